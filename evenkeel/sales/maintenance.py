@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
 from evenkeel.functions.times import clock_time
 from evenkeel.plans.materialize import materialize
 from evenkeel.quality.parity import require_control_totals
@@ -15,7 +16,14 @@ from evenkeel.sources.schemas import DAILY_SALES
 from evenkeel.sources.snapshots import JournaledTable
 
 
-def reprocess(transactions: DataFrame, customers: DataFrame, path: str, first: date, last: date) -> None:
+def reprocess(
+    transactions: DataFrame,
+    customers: DataFrame,
+    path: str,
+    first: date,
+    last: date,
+    rule: BucketRule = STANDARD_BUCKETS,
+) -> None:
     """Rebuild the event dates `first` to `last` of the rollup at `path` and leave all others untouched.
 
     Every day folder is searched, because a row may arrive at any distance from its date. The rebuilt
@@ -28,7 +36,7 @@ def reprocess(transactions: DataFrame, customers: DataFrame, path: str, first: d
     happened = F.col("event_ts")
     in_range = transactions.where((happened >= clock_time(first)) & (happened < clock_time(last + timedelta(1))))
 
-    rebuilt = materialize(sales_totals(in_range, customers))
+    rebuilt = materialize(sales_totals(in_range, customers, rule=rule))
     control = sales_totals(in_range, customers, ["event_date", "segment"], strategy=JoinStrategy.PREAGGREGATED)
     require_control_totals(rebuilt, control)
 
