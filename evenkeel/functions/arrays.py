@@ -1,24 +1,15 @@
-"""Expressions over small sorted arrays."""
-
-from collections.abc import Callable
+"""Expressions over small arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_at_most(
-    ascending: Column, length: int, value: Column, then: Callable[[Column], Column] | None = None
-) -> Column:
-    """How many of the `length` elements of a sorted array are at most `value`, by binary search.
+def computed_once(value: Column) -> Column:
+    """`value` as a new column that later filters read, instead of having its whole expression copied in.
 
-    A null value gives 0. `then` is applied to the count, which it may use repeatedly at no cost.
+    Spark pushes a filter through a projection however costly that is, but not through a generator.
     """
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    steps = [1 << power for power in reversed(range(max(1, length.bit_length())))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, then)
+    return F.explode(F.array(value))
 
 
 def sorted_median(ascending: Column) -> Column:

@@ -12,12 +12,13 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.arrays import count_at_most
 from evenkeel.operators.profiling import union_all
+from evenkeel.operators.search import with_boundaries_passed
 from evenkeel.plans.materialize import as_literal
 
 _RANK_BITS = 10
 _PROBES_PER_COLUMN = 9
+_QUANTILE_SAMPLE_ROWS = 100_000
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
@@ -26,7 +27,9 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
         raise ValueError(f"cannot cluster on {len(columns)} columns")
     steps = 2**_RANK_BITS - 1
     boundaries = _quantiles(rows, columns, steps)
-    ranks = {f"_rank_{name}": count_at_most(boundaries[name], steps, F.col(name)) for name in columns}
+    ranks, ranked = [f"_rank_{name}" for name in columns], rows
+    for rank, name in zip(ranks, columns):
+        ranked = with_boundaries_passed(ranked, rank, name, boundaries[name], steps)
     interleaved_bits = [
         F.shiftleft(F.getbit(rank, F.lit(bit)).cast("bigint"), bit * len(ranks) + lane)
         for lane, rank in enumerate(ranks)
@@ -34,8 +37,8 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     ]
     # The hash lets a crowded point of the curve run on into the next file.
     return (
-        rows.withColumns(ranks)
-        .select(*rows.columns, reduce(add, interleaved_bits).alias("_curve"), F.xxhash64(*rows.columns).alias("_tie"))
+        ranked.select(*rows.columns, reduce(add, interleaved_bits).alias("_curve"))
+        .withColumn("_tie", F.xxhash64(*rows.columns))
         .repartitionByRange(files, "_curve", "_tie")
         .sortWithinPartitions("_curve")
         .select(*rows.columns)
@@ -79,6 +82,10 @@ def file_skipping(layouts: dict[str, DataFrame], columns: Sequence[str]) -> Data
 
 
 def _quantiles(rows: DataFrame, columns: Sequence[str], count: int) -> Column:
-    """A literal struct with, per column, `count` values that divide it into nearly equal parts."""
+    """A literal struct with, per column, `count` values that divide it into nearly equal parts.
+
+    Only the evenness of the layout depends on them, so they are estimated from a sample.
+    """
+    sample = rows.select(*columns).sample(min(1.0, _QUANTILE_SAMPLE_ROWS / max(1, rows.count())), seed=0)
     shares = F.expr(f"array({', '.join(f'{step / (count + 1)!r}D' for step in range(1, count + 1))})")
-    return as_literal(rows.agg(*[F.percentile_approx(name, shares).alias(name) for name in columns])).column
+    return as_literal(sample.agg(*[F.percentile_approx(name, shares).alias(name) for name in columns])).column

@@ -15,8 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenkeel.functions.arrays import count_at_most
 from evenkeel.functions.numbers import floor_div
+from evenkeel.operators.search import with_boundaries_passed
 from evenkeel.plans.materialize import as_literal
 from evenkeel.plans.settings import slice_rows
 
@@ -78,7 +78,7 @@ class OrderedGroups:
         self.rows = rows
         self.keys = list(keys)
         self.order = list(order)
-        self._slice = self._slice_expression()
+        self._cuts, self._cut_count = self._choose_cuts()
 
     def with_rows(self, rows: DataFrame) -> "OrderedGroups":
         """The same groups and cuts over rows derived from these, for a second pass."""
@@ -89,10 +89,10 @@ class OrderedGroups:
     def scan(self, **aggregates: Running) -> DataFrame:
         """Add one column per aggregate."""
         rows = self.rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
-        if self._slice is None:
+        if not self._cut_count:
             return self._scan_within(rows, self.keys, aggregates)
 
-        rows = rows.withColumn(_SLICE, self._slice)
+        rows = self._with_slices(rows)
         per_slice = (
             rows.where(F.col(_SLICE) != _UNCUT)
             .groupBy(*self.keys, _SLICE)
@@ -117,7 +117,7 @@ class OrderedGroups:
             frame = Window.partitionBy(*partition).orderBy(*self.order).rowsBetween(-count, -1)
             return F.collect_list(value).over(frame)
 
-        if self._slice is None:
+        if not self._cut_count:
             return self.rows.withColumn(name, history(self.keys))
 
         # Numbered rows fall into blocks, and the last `count` rows of a block are lent to the next one.
@@ -142,44 +142,38 @@ class OrderedGroups:
             }
         )
 
-    def _cut_points(self) -> DataFrame:
-        """Every eighth row of each group in a sample, so a group smaller than a slice is rarely cut."""
+    def _choose_cuts(self) -> tuple[Column, int]:
+        """A sorted literal array of the places at which a new slice starts, and its length.
+
+        They are every eighth row of each group in a sample, so a group smaller than a slice is rarely cut.
+        """
         columns = [*self.keys, *self.order]
         rows_per_sample = max(1, slice_rows(self.rows.sparkSession) // _SAMPLES_PER_SLICE)
         draw = F.xxhash64(*columns)
-        sample = (
+        number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        chosen = as_literal(
             self.rows.select(*columns)
             .where(F.pmod(draw, F.lit(rows_per_sample)) == 0)
             .orderBy(draw)
             .limit(MAX_CUTS * _SAMPLES_PER_SLICE)
+            .withColumn("_is_cut", number % _SAMPLES_PER_SLICE == 0)
+            .where("_is_cut")
+            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("cuts"))
         )
-        number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        return sample.withColumn("_cut", number % _SAMPLES_PER_SLICE == 0).where("_cut").drop("_cut")
+        return chosen.column["cuts"], len(chosen.values["cuts"])
 
-    def _slice_expression(self) -> Column | None:
-        """A row's slice: a number that rises along its group and that no other group uses.
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Number the slices of the cut groups: rising along each group, and never the same in two groups."""
+        passed = F.col(_SLICE)
 
-        None if no group needs a cut.
-        """
-        points = self._cut_points()
-        place = F.struct(*points.columns)
-        chosen = as_literal(points.agg(F.sort_array(F.collect_list(place)).alias("cuts")))
-        cuts, count = chosen.column["cuts"], len(chosen.values["cuts"])
-        if not count:
-            return None
-
-        def in_own_group(index: Column) -> Column:
-            cut = F.get(cuts, index)
+        def cuts_own_group(index: Column) -> Column:
+            cut = F.get(self._cuts, index)
             return reduce(and_, [cut[key].eqNullSafe(F.col(key)) for key in self.keys], cut.isNotNull())
 
-        def slice_number(passed: Column) -> Column:
-            return (
-                F.when(in_own_group(passed - 1), passed * 2)
-                .when(in_own_group(passed), passed * 2 + 1)
-                .otherwise(_UNCUT)
-            )
-
-        return count_at_most(cuts, count, place, then=slice_number)
+        number = F.when(cuts_own_group(passed - 1), passed * 2).when(cuts_own_group(passed), passed * 2 + 1)
+        placed = rows.withColumn("_place", F.struct(*self.keys, *self.order))
+        searched = with_boundaries_passed(placed, _SLICE, "_place", self._cuts, self._cut_count)
+        return searched.withColumn(_SLICE, number.otherwise(_UNCUT)).drop("_place")
 
 
 def _window(partition: list[str], order: list[str], frame: Frame, with_current: bool) -> WindowSpec:

@@ -10,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.arrays import computed_once
 from evenkeel.functions.numbers import parse_number
 from evenkeel.functions.runs import HOURLY_RATE_EUR, estimated_cost
 from evenkeel.functions.times import parse_clock_time, parse_offset_time
@@ -86,9 +87,8 @@ def merge_into_history(lines: DataFrame, path: str, initial: DataFrame | None =
 
 
 def _parsed(lines: DataFrame, run: Column) -> DataFrame:
-    # Passing the run through a generator keeps Spark from repeating the parse in each later filter.
     with_fields = lines.withColumn("fields", F.split("line_text", ",", len(RUNS) + 1))
-    return with_fields.select(*lines.columns, F.explode(F.array(run)).alias("run"))
+    return with_fields.select(*lines.columns, computed_once(run).alias("run"))
 
 
 def _current_layout() -> Column:

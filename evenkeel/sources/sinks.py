@@ -24,6 +24,8 @@ _SHUFFLE_BYTES_PER_FILE_BYTE = 2
 _FILE_SIZED_TASKS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": TARGET_FILE_BYTES * _SHUFFLE_BYTES_PER_FILE_BYTE,
+    # Creating a file takes time however small it is, so many tiny folders are still written in parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
 }
 
 # RFC 4180 quoting, with text kept exactly as it is.

@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,7 +43,9 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType, files_per
 def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that looks for files at the interval `every`, or without one ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with overridden(spark, _STATE_ON_DISK):
+    # Adaptive execution cannot merge the partitions of a stream's state, so by default there is one per core.
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with overridden(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
