@@ -1,10 +1,15 @@
 """Dependencies between models: one depends on another if it ever read a path that the other ever wrote."""
 
+from functools import cached_property
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.blocks import blocks_holding, blocks_tiling
 from evenkeel.lineage.datasets import is_read, is_written, path_usage
-from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.joins import fanout_join, lookup_join
+from evenkeel.operators.ordered import Frame, OrderedGroups, running_count
 from evenkeel.operators.profiling import union_all
 from evenkeel.plans.materialize import materialize, materialize_counting
 
@@ -12,6 +17,16 @@ from evenkeel.plans.materialize import materialize, materialize_counting
 _MODEL, _PATH = "m", "p"
 
 
+class Channels(NamedTuple):
+    """Dependencies in bundles: a model depends on each upstream that publishes on a channel it subscribes to.
+
+    Every dependency runs through exactly one channel, so figures per channel add up to figures per model.
+    """
+
+    publications: DataFrame
+    subscriptions: DataFrame
+
+
 def model_node(name: Column | str = "model_name") -> Column:
     """The graph node of a model."""
     return F.concat(F.lit(_MODEL), name)
@@ -49,11 +64,11 @@ class ModelGraph:
             )
             .where("crowded")
         )
+        self._crowd = None
+        ordinary = usage
         if count:
             flagged = materialize(lookup_join(usage, crowded, "path"))
-            ordinary, self._crowded = flagged.where(F.col("crowded").isNull()), flagged.where("crowded")
-        else:
-            ordinary, self._crowded = usage, usage.join(crowded, "path").limit(0)
+            ordinary, self._crowd = flagged.where(F.col("crowded").isNull()), _Crowd(flagged.where("crowded"))
 
         self.models = usage.select("model_name").distinct()
         self._direct = materialize(
@@ -66,58 +81,112 @@ class ModelGraph:
 
     def nodes(self, weights: DataFrame) -> DataFrame:
         """`node` and `weight` for the given `model_name` and `weight` rows, plus the weightless junctions."""
-        junctions = self._crowded.select(_junction(), F.lit(0)).distinct()
-        return weights.select(model_node().alias("node"), "weight").union(junctions)
+        models = weights.select(model_node().alias("node"), "weight")
+        return models.union(self._crowd.junctions().withColumn("weight", F.lit(0))) if self._crowd else models
 
     def edges(self) -> DataFrame:
         """`src`, `dst` edges along which one model reaches another exactly if the latter depends on it."""
-        crowded = self._crowded
+        direct = self._direct.select(model_node("upstream").alias("src"), model_node().alias("dst"))
+        return direct.union(self._crowd.edges()) if self._crowd else direct
+
+    def upstream_counts(self) -> DataFrame:
+        """Every model with the number of `upstream_models` on which it directly depends."""
+        parts = [self.models.select("model_name", F.lit(0)), self._single_links().select("model_name", F.lit(1))]
+        if self._crowd:
+            parts.append(self._crowd.upstream_ranges().select("model_name", F.col("stop") - F.col("start")))
+        tally = union_all(part.toDF("model_name", "count") for part in parts)
+        return tally.groupBy("model_name").agg(F.sum("count").alias("upstream_models"))
+
+    def channels(self, loads: DataFrame) -> Channels:
+        """The dependencies among the models of `loads`, each of which sends `load` rows into its channels.
+
+        A single dependency is bundled at its busier end, so a hot model has two channels however many
+        neighbours it has.
+        """
+        links = (
+            self._single_links()
+            .join(loads.select(F.col("model_name").alias("upstream"), F.col("load").alias("upstream_load")), "upstream")
+            .join(loads, "model_name")
+        )
+        outgoing, incoming = F.concat(F.lit("from "), "upstream"), F.concat(F.lit("to "), "model_name")
+        channel = F.when(F.col("upstream_load") >= F.col("load"), outgoing).otherwise(incoming)
+        links = materialize(links.select("upstream", "model_name", channel.alias("channel")))
+        single = Channels(*(links.select(end, "channel").distinct() for end in ("upstream", "model_name")))
+        if not self._crowd:
+            return single
+        return Channels(*(own.union(shared) for own, shared in zip(single, self._crowd.channels())))
+
+    def _single_links(self) -> DataFrame:
+        """The dependencies that run through no crowded path."""
+        return self._crowd.without_implied(self._direct) if self._crowd else self._direct
+
+
+class _Crowd:
+    """The dependencies through crowded paths, which are never listed one by one.
+
+    Models that write the same set of crowded paths form a *cohort*, in which they are numbered. A reader
+    depends on none of a cohort, or on all of it except itself.
+    """
+
+    def __init__(self, usage: DataFrame) -> None:
+        self._usage = usage
+
+    def junctions(self) -> DataFrame:
+        """The graph node of each crowded path."""
+        return self._usage.select(_junction().alias("node")).distinct()
+
+    def edges(self) -> DataFrame:
+        """Edges from writers to junctions and from junctions to readers."""
         # Through the junction, a model that rereads its own output would seem to depend on itself. If several
         # do, they really are on a cycle; a sole one goes around the junction to the other readers.
-        others = crowded.where(~F.col("model_name").eqNullSafe(F.col("sole_rereader")))
+        others = self._usage.where(~F.col("model_name").eqNullSafe(F.col("sole_rereader")))
         bypassed = others.where(is_read() & F.col("sole_rereader").isNotNull())
         parts = [
-            self._direct.select(model_node("upstream"), model_node()),
             others.where(is_written()).select(model_node(), _junction()),
-            crowded.where(is_read()).select(_junction(), model_node()),
+            self._usage.where(is_read()).select(_junction(), model_node()),
             bypassed.select(model_node("sole_rereader"), model_node()),
         ]
         return union_all(part.toDF("src", "dst") for part in parts)
 
-    def publications(self) -> DataFrame:
-        """`upstream` and each `channel` through which others may depend on it: itself, and its crowded paths."""
-        own = self._direct.select("upstream", model_node("upstream").alias("channel")).distinct()
-        return own.union(_writers(self._crowded).select("upstream", _junction()))
-
-    def subscriptions(self) -> DataFrame:
-        """`model_name` and each `channel` it uses. It depends on the other models that publish on those."""
-        direct = self._direct.select("model_name", model_node("upstream").alias("channel"))
-        return direct.union(_readers(self._crowded).select("model_name", _junction()))
+    def upstream_ranges(self) -> DataFrame:
+        """Each `model_name` with the members of a `cohort`, from `start` up to `stop`, on which it depends."""
+        own = self._members.select(F.col("upstream").alias("model_name"), "cohort", "number")
+        number, size = F.col("number"), F.col("size")
+        before = F.struct(F.lit(0).cast("bigint").alias("start"), F.coalesce(number, size).alias("stop"))
+        after = F.struct((number + 1).alias("start"), size.alias("stop"))
+        return (
+            self._reached.join(own, ["model_name", "cohort"], "left")
+            .select("model_name", "cohort", F.inline(F.array(before, after)))
+            .where(F.col("start") < F.col("stop"))
+        )
 
-    def upstream_counts(self) -> DataFrame:
-        """Every model with the number of `upstream_models` on which it directly depends.
+    def channels(self) -> Channels:
+        """One channel per block of consecutive members of a cohort."""
+        held = self._members.withColumn("block", F.explode(blocks_holding(F.col("number"), F.col("size"))))
+        tiled = self.upstream_ranges().withColumn("block", F.explode(blocks_tiling(F.col("start"), F.col("stop"))))
+        channel = F.concat_ws(" ", "cohort", "block.level", "block.index").alias("channel")
+        return Channels(held.select("upstream", channel), tiled.select("model_name", channel))
+
+    def without_implied(self, links: DataFrame) -> DataFrame:
+        """Those `upstream`, `model_name` pairs that no crowded path already stands for."""
+        in_cohorts = links.join(self._members, "upstream", "left")
+        return in_cohorts.join(self._reached, ["model_name", "cohort"], "anti").select(*links.columns)
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        # Two independent 64-bit digests name a set of paths without gathering it.
+        digests = [F.bit_xor(F.xxhash64(F.lit(seed), "path")) for seed in (1, 2)]
+        cohorts = _writers(self._usage).groupBy("upstream").agg(F.concat_ws(":", *digests).alias("cohort"))
+        numbered = OrderedGroups(cohorts, ["cohort"], ["upstream"]).scan(
+            number=running_count(), size=running_count(frame=Frame.GROUP)
+        )
+        return materialize(numbered.withColumn("number", F.col("number") - 1))
 
-        Models that write the same set of crowded paths form a cohort. A reader depends on all of a cohort
-        or on none of it, so cohorts are counted by their size and their members are never enumerated.
-        """
-        writers = _writers(self._crowded)
-        # Two independent 64-bit digests of the set, which need no list of its paths.
-        digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "path")).alias(f"half{seed}") for seed in (1, 2)])
-        members = writers.groupBy("upstream").agg(digest.alias("cohort"))
-        cohort_paths = writers.join(members, "upstream").groupBy("path", "cohort").agg(F.count("*").alias("count"))
-        reached = _readers(self._crowded).join(cohort_paths, "path").drop("path").distinct()
-
-        # A direct upstream, or the model itself, may be inside a cohort that it reaches.
-        known = self._direct.union(self.models.select("model_name", "model_name"))
-        counted_already = known.join(members, "upstream").join(reached, ["model_name", "cohort"], "semi")
-        parts = [
-            self.models.select("model_name", F.lit(0)),
-            self._direct.select("model_name", F.lit(1)),
-            reached.select("model_name", "count"),
-            counted_already.select("model_name", F.lit(-1)),
-        ]
-        tally = union_all(part.toDF("model_name", "count") for part in parts)
-        return tally.groupBy("model_name").agg(F.sum("count").alias("upstream_models"))
+    @cached_property
+    def _reached(self) -> DataFrame:
+        paths = _writers(self._usage).join(self._members.where(F.col("number") == 0), "upstream")
+        reads = fanout_join(_readers(self._usage), paths.select("path", "cohort", "size"), "path")
+        return materialize(reads.select("model_name", "cohort", "size").distinct())
 
 
 def _junction() -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import floor_div
+from evenkeel.functions.blocks import blocks_holding, blocks_tiling
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_count, running_max
 from evenkeel.plans.materialize import materialize
 
 _TIMELINE_ORDER = ["_time", "_turn", "_tie"]
-_BLOCK_POINTS = 128
 
 
 def asof_join(
@@ -32,47 +31,52 @@ def asof_join(
     )
 
 
-def interval_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
-    """Pair each point with every distinct interval of its key for which `start <= at < end`.
+def covering_intervals(
+    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, value: str
+) -> DataFrame:
+    """Each point that intervals of its key cover, with their number `covering` and their least `value`.
 
-    A null `end` leaves the interval open. Points are numbered along the timeline, which turns an interval
-    into a range of numbers, and both sides meet in short blocks of numbers. The work therefore follows
-    the number of matches, however the times are distributed.
+    An interval covers `start <= at < end`, and a null `end` leaves it open. Points are numbered along the
+    timeline, which turns an interval into a range of numbers and that into a few aligned blocks. Intervals
+    are summed up per block and a point looks up the few blocks that hold it, so the two are never paired.
     """
-    points, intervals = points.dropna(subset=[key, at]), intervals.dropna(subset=[key, start])
-    interval = F.struct(*[name for name in intervals.columns if name != key])
+    points = points.dropna(subset=[key, at])
+    intervals = intervals.select(key, start, end, value).dropna(subset=[key, start])
+    interval = F.struct(start, end, value)
     timeline = _entries(points, key, F.col(at), 2, _point=F.struct(*points.columns)).unionByName(
         _entries(intervals, key, F.col(start), 0, _interval=interval).union(
             _entries(intervals.dropna(subset=[end]), key, F.col(end), 1, _interval=interval)
         ),
         allowMissingColumns=True,
     )
-    turn = F.col("_turn")
+    opens, closes, is_point = (F.col("_turn") == turn for turn in range(3))
+    seen = F.col("_seen")
     numbered = materialize(
         OrderedGroups(timeline, [key], _TIMELINE_ORDER).scan(
-            _seen=running_count(turn == 2), _points=running_count(turn == 2, Frame.GROUP)
+            _seen=running_count(is_point), _points=running_count(is_point, Frame.GROUP)
         )
     )
-
-    def block(number: str) -> Column:
-        return floor_div(F.col(number), _BLOCK_POINTS)
-
     ranges = (
-        numbered.where(turn < 2)
+        numbered.where(~is_point)
         .groupBy(key, "_interval")
         .agg(
-            (F.max(F.when(turn == 0, F.col("_seen"))) + 1).alias("_first"),
-            F.coalesce(F.max(F.when(turn == 1, F.col("_seen"))), F.max("_points")).alias("_last"),
+            F.count_if(opens).alias("covering"),
+            F.max(F.when(opens, seen)).alias("_from"),
+            F.coalesce(F.max(F.when(closes, seen)), F.max("_points")).alias("_to"),
         )
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_block", F.explode(F.sequence(block("_first"), block("_last"))))
+    )
+    summed_up = [F.sum("covering").alias("covering"), F.min(value).alias(value)]
+    tiles = F.explode(blocks_tiling(F.col("_from"), F.col("_to"))).alias("_block")
+    per_block = materialize(
+        ranges.select(key, tiles, "covering", f"_interval.{value}").groupBy(key, "_block").agg(*summed_up)
     )
     return (
-        numbered.where(turn == 2)
-        .select(key, "_point", "_seen", block("_seen").alias("_block"))
-        .join(ranges, [key, "_block"])
-        .where(F.col("_seen").between(F.col("_first"), F.col("_last")))
-        .select("_point.*", "_interval.*")
+        numbered.where(is_point)
+        .select(key, "_point", seen, F.explode(blocks_holding(seen - 1, F.col("_points"))).alias("_block"))
+        .join(per_block, [key, "_block"])
+        .groupBy("_point", seen)
+        .agg(*summed_up)
+        .select("_point.*", "covering", value)
     )
 
 

@@ -8,7 +8,7 @@ from evenkeel.functions.times import latest_first, minutes_between
 from evenkeel.lineage.dependencies import ModelGraph
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_min
-from evenkeel.operators.temporal import interval_join
+from evenkeel.operators.temporal import covering_intervals
 from evenkeel.plans.materialize import materialize
 
 
@@ -99,36 +99,32 @@ def blame_upstreams(runs: DataFrame, graph: ModelGraph) -> DataFrame:
     """For each failed run, how many of its model's direct upstreams were broken when it started.
 
     A model is broken from the end of a failed run until its next run ends. `suspect_model` is the one
-    that broke last. A run is only ever paired with outages that really cover its start.
+    that broke last. Starts and outages meet on the timelines of the graph's channels, so a run is paired
+    neither with each of its upstreams nor with each of their outages.
     """
-    finished = runs.select("model_name", "end_ts", "run_id", failed().alias("failed"))
-    outages = (
+    finished = runs.select("model_name", "end_ts", "run_id", "start_ts", failed().alias("failed"))
+    failures = materialize(
         OrderedGroups(finished, ["model_name"], ["end_ts", "run_id"])
         .scan(until=running_min(F.col("end_ts"), Frame.AFTER))
         .where("failed")
-        .select(F.col("model_name").alias("upstream"), F.col("end_ts").alias("since"), "until")
     )
-    failures = runs.where(failed()).select("run_id", "model_name", "start_ts")
-    covering = interval_join(
-        failures.join(graph.subscriptions(), "model_name"),
-        materialize(outages).join(graph.publications(), "upstream"),
+    channels = graph.channels(failures.groupBy("model_name").agg(F.count("*").alias("load")))
+    suspect = F.struct(latest_first(F.col("end_ts")).alias("age"), "model_name")
+    outages = failures.select(F.col("model_name").alias("upstream"), "end_ts", "until", suspect.alias("suspect"))
+    per_channel = covering_intervals(
+        failures.join(channels.subscriptions, "model_name").select("channel", "run_id", "start_ts"),
+        outages.join(channels.publications, "upstream"),
         "channel",
         at="start_ts",
-        start="since",
+        start="end_ts",
         end="until",
+        value="suspect",
     )
-    blamed = (
-        covering.where(F.col("upstream") != F.col("model_name"))
-        .select("run_id", "upstream", "since")
-        .distinct()
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("broken_upstreams"),
-            F.min_by("upstream", F.struct(latest_first(F.col("since")), "upstream")).alias("suspect_model"),
-        )
+    blamed = per_channel.groupBy("run_id").agg(
+        F.sum("covering").alias("broken_upstreams"), F.min("suspect")["model_name"].alias("suspect_model")
     )
     return (
-        lookup_join(failures, materialize(graph.upstream_counts()), "model_name")
+        lookup_join(failures.select("run_id", "model_name"), materialize(graph.upstream_counts()), "model_name")
         .join(blamed, "run_id", "left")
         .fillna(0, ["upstream_models", "broken_upstreams"])
         .select("run_id", "model_name", "upstream_models", "broken_upstreams", "suspect_model")
