@@ -5,22 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.catalog import models
 from evenkeel.catalog.registry import consolidate
 from evenkeel.lake import Lake
+from evenkeel.sources.data_folder import load
 from evenkeel.sources.sinks import export_csv, store
-from evenkeel.sources.tables import load
 
 
-def model_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_registry_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the registry with one entry per model, as a table and as CSV, showing where its rows disagree."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     entries = store(consolidate(load(spark, data_dir, "models_registry")), lake.path("ops/models_registry"))
     export_csv(entries, lake.path("ops/models_registry_csv"))
     return entries
 
 
-def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the model catalog, and return each model's owner and tier beside its runtime, cost and failure rate."""
+    lake = lake or Lake.scratch(spark)
     catalog = models.build_catalog(load(spark, data_dir, "models_registry"), load(spark, data_dir, "job_runs"))
-    return store(catalog, Lake.scratch(spark).path("ops/model_catalog")).drop("inputs", "outputs")
+    return store(catalog, lake.path("ops/model_catalog")).drop("inputs", "outputs")
 
 
 def orphan_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from evenkeel.cli import diagnostics, jobs
+from evenkeel.cli import diagnostics, jobs, named_queries
+from evenkeel.cli.command import assignments
 from evenkeel.session import build_session
 
 
@@ -19,15 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="evenkeel", description="Skew-safe sales rollups and platform checks.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, else all local cores")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    name, settings = assignments("--conf", "a Spark setting")
+    parser.add_argument(name, **settings)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in (*jobs.COMMANDS, *diagnostics.COMMANDS):
+    for command in (*jobs.COMMANDS, *diagnostics.COMMANDS, *named_queries.COMMANDS):
         command.add_to(commands)
     return parser
-
-
-def _setting(text: str) -> tuple[str, str]:
-    name, sign, value = text.partition("=")
-    if not sign:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return name, value

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.lake import Lake
 
@@ -43,4 +43,23 @@ def option(name: str, description: str, **settings: Any) -> Option:
     return name, {"help": description, **settings}
 
 
+def assignments(name: str, description: str) -> Option:
+    """A repeatable `KEY=VALUE` argument, parsed into a list of pairs."""
+    return name, {"help": description, "action": "append", "default": [], "type": _assignment, "metavar": "KEY=VALUE"}
+
+
+def show(title: str, table: DataFrame, rows: int) -> None:
+    """Print up to `rows` rows of a table under a title."""
+    print(title)
+    table.show(rows, truncate=False)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return name, value
+
+
 LAKE = option("lake", "root folder of the lake", type=Lake)
+ROWS = option("--rows", "most rows to print per table", default=100)

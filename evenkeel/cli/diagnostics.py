@@ -1,14 +1,11 @@
 """Commands that look at tables."""
 
-import inspect
 from argparse import Namespace
-from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.cli.command import LAKE, command, option
+from evenkeel.cli.command import LAKE, ROWS, command, option, show
 from evenkeel.layout.audits import day_folder_sizes
 from evenkeel.plans.materialize import materialize
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER
@@ -17,21 +14,6 @@ from evenkeel.sources.listing import list_tree
 from evenkeel.sources.schemas import STORAGE_FILES, TRANSACTIONS, conform, describe_schema
 from evenkeel.sources.tables import read_checked
 
-_AREAS = ("sales", "skew", "layout", "quality", "runs", "reliability", "catalog", "lineage", "streaming")
-
-_ROWS = option("--rows", "most rows to print per table", default=100)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every area's `queries` module."""
-    modules = [import_module(f"evenkeel.{area}.queries") for area in _AREAS]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 @command(LAKE)
 def inspect_customers(spark: SparkSession, options: Namespace) -> None:
@@ -39,7 +21,7 @@ def inspect_customers(spark: SparkSession, options: Namespace) -> None:
     _show_outline(spark.read.parquet(options.lake.raw.customers), preview_rows=5)
 
 
-@command(LAKE, option("--hot-key", "the customer whose share to show", default=WALK_IN_CUSTOMER), _ROWS)
+@command(LAKE, option("--hot-key", "the customer whose share to show", default=WALK_IN_CUSTOMER), ROWS)
 def inspect_transactions(spark: SparkSession, options: Namespace) -> None:
     """Show the schema, ten rows, the skew and the day folders of the raw transactions."""
     path = options.lake.raw.transactions
@@ -47,11 +29,11 @@ def inspect_transactions(spark: SparkSession, options: Namespace) -> None:
     _show_outline(transactions, preview_rows=10)
     overview = materialize(fact_overview(conform(transactions, TRANSACTIONS, path), options.hot_key))
     keys = overview.where("section != 'day'").drop("day").orderBy(F.desc("row_count"), "section", "customer_id")
-    _show("Rows in all and of the heaviest customers", keys, options.rows)
+    show("Rows in all and of the heaviest customers", keys, options.rows)
     days = overview.where("section = 'day'").select("day", "row_count", "pct").orderBy("day")
-    _show("Rows per day folder", days, options.rows)
+    show("Rows per day folder", days, options.rows)
     files = day_folder_sizes(list_tree(spark, path)).select("day", "files").orderBy("day")
-    _show("Parquet files per day folder", files, options.rows)
+    show("Parquet files per day folder", files, options.rows)
 
 
 @command(LAKE, option("--key", "the join key", default="customer_id"), option("--limit", "keys to list", default=10))
@@ -59,46 +41,25 @@ def top_keys(spark: SparkSession, options: Namespace) -> None:
     """Save the most frequent keys of the raw transactions as diagnostics."""
     transactions = read_checked(spark, options.lake.raw.transactions, TRANSACTIONS)
     saved = save_top_keys(transactions, options.key, options.lake.diagnostics, options.limit)
-    _show(f"Saved in {options.lake.diagnostics}", saved, options.limit)
+    show(f"Saved in {options.lake.diagnostics}", saved, options.limit)
 
 
 @command(
     option("path", "folder tree to examine"),
     option("--listing", "the path is a Parquet table of path, size_bytes and modified_ts", action="store_true"),
-    _ROWS,
+    ROWS,
 )
 def small_files(spark: SparkSession, options: Namespace) -> None:
     """Show files and sizes per day folder, and warn of small-file storms."""
     files = read_checked(spark, options.path, STORAGE_FILES) if options.listing else list_tree(spark, options.path)
     folders = materialize(day_folder_sizes(files)).orderBy("dataset", "day")
-    _show("Day folders", folders.select("dataset", "day", "files", "total_text", "avg_text"), options.rows)
-    _show("Folders whose files average below 8 MB", folders.where("tiny").select("dataset", "day"), options.rows)
-
-
-@command(
-    option("name", f"one of: {', '.join(named_queries())}", choices=named_queries(), metavar="name"),
-    option("data", "folder with one <table>.parquet per input table"),
-    option("--output", "write the whole result to this new Parquet folder instead of printing it"),
-    _ROWS,
-)
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run any named query on a data folder."""
-    run = named_queries()[options.name]
-    result = run(spark, options.data)
-    if options.output:
-        result.write.mode("errorifexists").parquet(options.output)
-    else:
-        _show(inspect.getdoc(run).splitlines()[0], result, options.rows)
+    show("Day folders", folders.select("dataset", "day", "files", "total_text", "avg_text"), options.rows)
+    show("Folders whose files average below 8 MB", folders.where("tiny").select("dataset", "day"), options.rows)
 
 
 def _show_outline(table: DataFrame, preview_rows: int) -> None:
     print("Columns", *describe_schema(table), sep="\n  ")
-    _show("Preview", preview(table, preview_rows), preview_rows)
-
-
-def _show(title: str, table: DataFrame, rows: int) -> None:
-    print(title)
-    table.show(rows, truncate=False)
+    show("Preview", preview(table, preview_rows), preview_rows)
 
 
-COMMANDS = (inspect_customers, inspect_transactions, top_keys, small_files, query)
+COMMANDS = (inspect_customers, inspect_transactions, top_keys, small_files)

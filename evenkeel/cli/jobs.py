@@ -12,6 +12,7 @@ from evenkeel.functions.runs import HOURLY_RATE_EUR
 from evenkeel.lake import RawZone
 from evenkeel.layout import compaction
 from evenkeel.operators.joins import Salting
+from evenkeel.plans.settings import TARGET_FILE_BYTES
 from evenkeel.quality.parity import compare_rollups, publish_if_equal, require_parity
 from evenkeel.runs.log import read_run_log
 from evenkeel.runs.report import write_report
@@ -20,7 +21,6 @@ from evenkeel.sales.rollup import WALK_IN_SALTING
 from evenkeel.sales.synthetic import StarShape, generate_customers, generate_transactions
 from evenkeel.sales.workflow import compare_jobs
 from evenkeel.sources.schemas import CUSTOMERS, DAILY_SALES, LINEAGE, RUNS, TRANSACTIONS
-from evenkeel.sources.sinks import TARGET_FILE_BYTES
 from evenkeel.sources.tables import read_checked
 from evenkeel.streaming import boards, transactions
 from evenkeel.streaming.runner import arriving_files

@@ -1,5 +1,8 @@
 """Taking storage paths apart: `dataset/column=value/.../file`."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +16,9 @@ def file_format(path: Column) -> Column:
 
 def is_data_file(path: Column, formats: tuple[str, ...] = DATA_FORMATS) -> Column:
     """Whether a reader would open the file: a known format, and no name that starts with `_` or `.`."""
-    rooted = F.concat(F.lit("/"), path)
-    hidden = rooted.contains("/_") | rooted.contains("/.")
-    return F.coalesce(file_format(path).isin(*formats), F.lit(False)) & ~hidden
+    known = [path.endswith(f".{name}") for name in formats]
+    hidden = [path.startswith(mark) | path.contains(f"/{mark}") for mark in "_."]
+    return reduce(or_, known) & ~reduce(or_, hidden)
 
 
 def parent_folder(path: Column) -> Column:

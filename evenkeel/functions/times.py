@@ -85,3 +85,9 @@ def parse_offset_time(text: Column) -> Column:
     local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
     offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
     return F.when(text.rlike(rf"\A{_DATE}T{_CLOCK}{_OFFSET}\z"), local - offset)
+
+
+def parse_logged_time(text: Column) -> Column:
+    """A time as loggers write it, with `T` or a space and with an offset, `Z` or nothing for UTC; else null."""
+    with_offset = F.when(text.rlike(rf"{_OFFSET}\z"), text).otherwise(F.regexp_replace(text, r"(\d)Z?\z", "$1+00:00"))
+    return parse_offset_time(F.replace(with_offset, F.lit(" "), F.lit("T")))

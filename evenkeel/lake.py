@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.plans.materialize import scratch_folder
 from evenkeel.sources import storage
+from evenkeel.sources.data_folder import table_path
 from evenkeel.sources.schemas import CUSTOMERS, TRANSACTIONS
-from evenkeel.sources.tables import read_checked, table_path
+from evenkeel.sources.tables import read_checked
 
 # The sales tables, relative to the root of a lake.
 RAW_CUSTOMERS = "raw/customers"
@@ -67,12 +68,12 @@ class Lake:
     @property
     def run_log(self) -> str:
         """The CSV log with one line per job run."""
-        return self.path("ops/job_runs")
+        return self.path("ops/job_runs.csv")
 
     @property
     def lineage_log(self) -> str:
         """The CSV log with one line per tracked read or write."""
-        return self.path("ops/model_lineage")
+        return self.path("ops/model_lineage.csv")
 
     @property
     def report(self) -> str:

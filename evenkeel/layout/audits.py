@@ -7,7 +7,7 @@ from evenkeel.functions.numbers import ceil_div, floor_div
 from evenkeel.functions.paths import dataset_root, file_format, is_data_file, parent_folder, partition_folders
 from evenkeel.functions.text import size_text
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_count, running_sum
-from evenkeel.sources.sinks import TARGET_FILE_BYTES
+from evenkeel.plans.settings import TARGET_FILE_BYTES
 
 MB = 1024 * 1024
 
@@ -106,22 +106,24 @@ def size_grades(files: DataFrame) -> DataFrame:
 def partition_cardinality(files: DataFrame) -> DataFrame:
     """Per dataset and partition column, its number of values and whether they hold too little data each."""
     path, folders = F.col("path"), F.col("folders")
+    # Files of one folder share their partition values, so only one path per folder is taken apart.
+    per_folder = (
+        files.where(is_data_file(path) & path.contains("="))
+        .groupBy(F.concat(parent_folder(path), F.lit("/")).alias("path"))
+        .agg(*_files_and_bytes())
+    )
     # Where a path names a column twice, the outer folder counts.
     outermost = F.filter(folders, lambda folder, place: F.array_position(folders.column, folder.column) == place + 1)
+    added_up = [F.sum(name).alias(name) for name in ("files", "total_bytes")]
     per_value = (
-        files.where(is_data_file(path) & path.contains("="))
-        .select(dataset_root(path).alias("dataset"), partition_folders(path).alias("folders"), "size_bytes")
-        .select("dataset", F.inline(outermost), "size_bytes")
+        per_folder.withColumns({"dataset": dataset_root(path), "folders": partition_folders(path)})
+        .select("dataset", F.inline(outermost), "files", "total_bytes")
         .groupBy("dataset", F.col("column").alias("partition_column"), "value")
-        .agg(*_files_and_bytes())
+        .agg(*added_up)
     )
     return (
         per_value.groupBy("dataset", "partition_column")
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.sum("files").alias("files"),
-            F.sum("total_bytes").alias("total_bytes"),
-        )
+        .agg(F.count("*").alias("distinct_values"), *added_up)
         .withColumn("bytes_per_value", F.col("total_bytes") / F.col("distinct_values"))
         .withColumn("over_partitioned", (F.col("distinct_values") > 1) & (F.col("bytes_per_value") < TINY_BYTES))
     )

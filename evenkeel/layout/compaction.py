@@ -12,9 +12,10 @@ from evenkeel.functions.times import parse_date
 from evenkeel.layout.audits import HUGE_BYTES, TINY_BYTES
 from evenkeel.operators.profiling import row_differences
 from evenkeel.plans.materialize import materialize
+from evenkeel.plans.settings import TARGET_FILE_BYTES
 from evenkeel.sources import storage
 from evenkeel.sources.listing import table_files
-from evenkeel.sources.sinks import TARGET_FILE_BYTES, overwrite_in_files
+from evenkeel.sources.sinks import overwrite_in_files
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +57,11 @@ def compact(
     tiny, huge = after.agg(F.sum("tiny_files"), F.sum("huge_files")).first()
     if tiny or huge:
         log.warning("%s still has %d files below 8 MB and %d above 1 GB", target, tiny, huge)
-    return before.select(column, F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before")).join(
-        after.select(column, F.col("files").alias("files_after")), column
+    return before.join(after, before[column].eqNullSafe(after[column])).select(
+        before[column],
+        before["files"].alias("files_before"),
+        before["bytes"].alias("bytes_before"),
+        after["files"].alias("files_after"),
     )
 
 

@@ -1,29 +1,30 @@
 """Choosing a partition key for the fact table."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import percent
 from evenkeel.functions.times import epoch_seconds, floor_to_hours
+from evenkeel.operators.frequencies import rows_per_key
+from evenkeel.operators.profiling import union_all
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER
 
 
 def compare_partition_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """For each candidate column, how many folders it would make and how evenly filled, from one scan."""
+    """For each candidate column, how many folders it would make and how evenly filled.
+
+    Each candidate is counted from a scan of its own column alone.
+    """
     row_count = F.col("row_count")
-    partitions = rows.groupingSets([[name] for name in candidates], *candidates).agg(
-        F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in candidates]).alias("candidate"),
-        F.count("*").alias("row_count"),
+    partitions = union_all(
+        rows_per_key(rows, name).select(F.lit(name).alias("candidate"), F.isnull(name).alias("is_null"), row_count)
+        for name in candidates
     )
-    # The other candidates are null in a candidate's grouping set.
-    is_null = reduce(and_, [F.col(name).isNull() for name in candidates])
     return partitions.groupBy("candidate").agg(
         F.count("*").alias("partition_count"),
-        F.sum(F.when(is_null, row_count).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(F.col("is_null"), row_count).otherwise(0)).alias("null_rows"),
         F.min(row_count).alias("min_rows"),
         F.max(row_count).alias("max_rows"),
         F.avg(row_count).alias("mean_rows"),

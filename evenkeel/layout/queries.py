@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from evenkeel.functions.times import floor_to_hours
 from evenkeel.lake import Lake
 from evenkeel.layout import audits, clustering, compaction, partitioning
+from evenkeel.plans.settings import TARGET_FILE_BYTES
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER, classify
 from evenkeel.sources import sinks
+from evenkeel.sources.data_folder import load, table_path
 from evenkeel.sources.listing import table_files
 from evenkeel.sources.schemas import TRANSACTIONS
-from evenkeel.sources.tables import load, read_own, table_path
+from evenkeel.sources.tables import read_own
 
 
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +56,13 @@ def hourly_load_profile(spark: SparkSession, data_dir: str, hot_key: int = WALK_
     return partitioning.hourly_load(load(spark, data_dir, "raw_transactions"), hot_key)
 
 
-def compact_day_partitions(
-    spark: SparkSession, data_dir: str, target_bytes: int = sinks.TARGET_FILE_BYTES
-) -> DataFrame:
+def compact_day_partitions(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store the transactions in several small files per day, compact them, and describe both copies."""
     lake = Lake.scratch(spark)
     scattered, compacted = lake.raw.transactions, lake.path("bronze/transactions_compacted")
     # An untuned producer leaves one file per input split in every day folder.
     (stored_bytes,) = table_files(spark, table_path(data_dir, "raw_transactions")).agg(F.sum("size_bytes")).first()
-    files_per_day = min(max(math.ceil((stored_bytes or 0) / sinks.TARGET_FILE_BYTES), 4), 120)
+    files_per_day = min(max(math.ceil((stored_bytes or 0) / TARGET_FILE_BYTES), 4), 120)
     sinks.scatter_partitioned(load(spark, data_dir, "raw_transactions"), scattered, "day", files_per_day)
 
     file_counts = compaction.compact(spark, scattered, compacted, target_bytes=target_bytes, schema=TRANSACTIONS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.lineage import datasets, ordering
 from evenkeel.lineage.dependencies import ModelGraph
-from evenkeel.sources.tables import load
+from evenkeel.sources.data_folder import load
 
 
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,26 +21,27 @@ def top_keys(rows: DataFrame, key: str, limit: int = 10) -> DataFrame:
     return rows_per_key(rows, key).orderBy(F.desc("row_count"), F.asc_nulls_last(key)).limit(limit)
 
 
-def frequent_keys(rows: DataFrame, key: str, min_share: float) -> tuple[Hashable, ...]:
-    """At most `1 / min_share` non-null keys, among them every one with at least that share of the rows.
+def sampled_hot_keys(rows: DataFrame, key: str, one_in: int, fraction: float = 0.01) -> tuple[Hashable, ...]:
+    """The at most `one_in` non-null keys that each hold one row in `one_in` or more, judged by a sample.
 
-    Takes one scan with a Misra-Gries summary per task and shuffles no key. Rare keys may be listed too.
+    Meant for choosing a plan, where a key near the threshold may go either way.
     """
-    (candidates,) = rows.select(key).dropna().stat.freqItems([key], min_share).first()
-    return tuple(sorted(candidates))
+    counts = rows_per_key(rows.select(key).dropna().sample(fraction, seed=0), key)
+    sampled = counts.agg(F.sum("row_count")).scalar()
+    return tuple(sorted(row[key] for row in counts.where(F.col("row_count") * one_in >= sampled).collect()))
 
 
 def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The non-null keys with at least `min_share` of the rows, without counting every key.
 
-    A summary of `1 / error` counters names the candidates and a second scan counts only those, so
-    `estimated_rows` is well within `error * total_rows`: it is exact.
+    A Misra-Gries summary of `1 / error` counters per task names the candidates and a second scan counts only
+    those, so `estimated_rows` is well within `error * total_rows`: it is exact.
     """
     if not 1e-4 <= error <= min_share:
         raise ValueError(f"error must lie between 0.0001 and min_share, got {error}")
-    candidates = frequent_keys(rows, key, error)
+    (candidates,) = rows.select(key).dropna().stat.freqItems([key], error).first()
     return (
-        rows_per_key(rows.where(F.col(key).isin(list(candidates))), key)
+        rows_per_key(rows.where(F.col(key).isin(candidates)), key)
         .select(key, F.col("row_count").alias("estimated_rows"), total_rows(rows).alias("total_rows"))
         .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
     )

@@ -1,13 +1,13 @@
 """Equi-joins that hot keys cannot unbalance. Each returns exactly the rows of a plain join."""
 
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.frequencies import frequent_keys
+from evenkeel.operators.frequencies import sampled_hot_keys
 from evenkeel.plans.settings import shuffle_partitions, slice_rows
 from evenkeel.plans.sizing import fits_broadcast
 
@@ -16,8 +16,8 @@ JoinType = Literal["left", "inner"]
 SALT = "salt"
 _JOIN_SALT = "_salt"
 
-# Keys with a smaller share of the rows are left to adaptive skew handling.
-_HOT_SHARE = 0.005
+# Bounds on the list of keys that get special treatment. Lighter keys are left to adaptive skew handling.
+_FEW_HOT_KEYS, _MOST_HOT_KEYS = 200, 20_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,12 @@ class Salting:
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str) -> "Salting":
-        """Find the keys that may be hot, in one scan, and spread each over all shuffle tasks."""
-        return cls(frequent_keys(rows, key, _HOT_SHARE), shuffle_partitions(rows.sparkSession))
+        """Find the keys that would fill a shuffle task on their own, and spread each over all tasks.
+
+        The more tasks a cluster runs, the smaller the share of the rows that makes a key hot.
+        """
+        tasks = shuffle_partitions(rows.sparkSession)
+        return cls(sampled_hot_keys(rows, key, one_in=_hot_key_limit(tasks)), tasks)
 
     def is_hot(self, key: str) -> Column:
         """Whether the column `key` holds a hot key; false for null."""
@@ -61,25 +65,34 @@ def salted_key(key: str, salt: str = SALT) -> Column:
 
 
 def salted_join(
-    fact: DataFrame, dimension: DataFrame, key: str, salting: Salting, how: JoinType = "left"
+    fact: DataFrame, dimension: DataFrame, on: str | Sequence[str], salting: Salting, how: JoinType = "left"
 ) -> DataFrame:
-    """Shuffle join in which hot keys, and null keys, are spread over `salting.salts` tasks."""
+    """Shuffle join in which hot keys, and null keys, are spread over `salting.salts` tasks.
+
+    Of several join columns, the first holds the hot keys.
+    """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join keeps no unmatched dimension rows, so it cannot be {how!r}")
-    scattered = salting.scatter(fact, key, _JOIN_SALT, nulls_too=True)
-    return scattered.join(salting.replicate(dimension, key, _JOIN_SALT), [key, _JOIN_SALT], how).drop(_JOIN_SALT)
+    keys = _as_list(on)
+    scattered = salting.scatter(fact, keys[0], _JOIN_SALT, nulls_too=True)
+    return scattered.join(salting.replicate(dimension, keys[0], _JOIN_SALT), [*keys, _JOIN_SALT], how).drop(_JOIN_SALT)
 
 
 def lookup_join(
-    fact: DataFrame, dimension: DataFrame, key: str, how: JoinType = "left", salting: Salting | None = None
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: JoinType = "left",
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Broadcast the dimension if its measured size allows it, else join on salted keys.
 
     Without `salting`, the hot keys are detected when they are needed.
     """
+    keys = _as_list(on)
     if fits_broadcast(dimension):
-        return fact.join(F.broadcast(dimension), key, how)
-    return salted_join(fact, dimension, key, salting or Salting.detect(fact, key), how)
+        return fact.join(F.broadcast(dimension), keys, how)
+    return salted_join(fact, dimension, keys, salting or Salting.detect(fact, keys[0]), how)
 
 
 def joined_rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -99,16 +112,24 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Here the keys that produce most rows are salted and pinned to separate tasks.
     """
     spark = left.sparkSession
+    tasks = shuffle_partitions(spark)
     heavy = (
         joined_rows_per_key(left, right, key)
         .where(F.col("joined_rows") > slice_rows(spark))
         .orderBy(F.desc("joined_rows"))
-        .take(int(1 / _HOT_SHARE))
+        .take(_hot_key_limit(tasks))
     )
     if not heavy:
         return left.join(right, key)
-    tasks = shuffle_partitions(spark)
     salting = Salting(tuple(row[key] for row in heavy), tasks)
     scattered = salting.scatter(left, key, _JOIN_SALT).repartition(tasks, key, _JOIN_SALT)
     replicated = salting.replicate(right, key, _JOIN_SALT).repartition(tasks, key, _JOIN_SALT)
     return scattered.join(replicated, [key, _JOIN_SALT]).drop(_JOIN_SALT)
+
+
+def _hot_key_limit(tasks: int) -> int:
+    return min(max(tasks, _FEW_HOT_KEYS), _MOST_HOT_KEYS)
+
+
+def _as_list(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

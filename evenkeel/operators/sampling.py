@@ -6,43 +6,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import ceil_div, floor_div
+from evenkeel.operators.frequencies import rows_per_key
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_sum
+from evenkeel.plans.materialize import materialize
 from evenkeel.plans.settings import slice_rows
+from evenkeel.plans.sizing import broadcast_if_small
+
+# The pool exceeds the sample by this many standard deviations; it falls short less than once in 10 ** 13 draws.
+_POOL_MARGIN = 8
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw exactly `n / one_in` rows, rounded up, from each stratum of `n` rows, with their `weight`.
 
-    Distinct rows are shuffled by a seeded hash and evenly spaced positions are drawn from a random start.
-    Every row has the same chance, a much-repeated row is drawn in proportion to its copies, and neither
-    row order nor file layout changes the sample.
+    A seeded hash first thins each stratum to a pool slightly larger than its sample, so only that is sorted.
+    Evenly spaced positions are then drawn from a random start. Every row has the same chance, a much-repeated
+    row is drawn in proportion to its copies, and neither row order nor file layout changes the sample.
     """
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, got {one_in}")
     others = [name for name in rows.columns if name not in strata]
-    shuffled = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns))
-    )
-    copies, size, through = F.col("_copies"), F.col("_size"), F.col("_through")
-    placed = OrderedGroups(shuffled, strata, ["_lot", *others]).scan(
-        _through=running_sum(copies), _size=running_sum(copies, Frame.GROUP)
+    copies, size, pool, through = map(F.col, ("_copies", "_size", "_pool", "_through"))
+    placed = OrderedGroups(_thinned(rows, strata, one_in, seed), strata, ["_lot", *others]).scan(
+        _through=running_sum(copies), _pool=running_sum(copies, Frame.GROUP)
     )
     wanted = ceil_div(size, one_in)
-    start = F.pmod(F.xxhash64(F.lit(seed), *strata), size)
+    start = F.pmod(F.xxhash64(F.lit(seed), *strata), pool)
 
     def drawn_up_to(position: Column) -> Column:
-        return floor_div(position.cast("decimal(18,0)") * wanted + start, size)
+        return floor_div(position.cast("decimal(18,0)") * wanted + start, pool)
 
+    times = F.when(pool >= wanted, drawn_up_to(through) - drawn_up_to(through - copies))
     drawn = placed.select(
         *rows.columns,
         (size / wanted).alias("weight"),
-        (drawn_up_to(through) - drawn_up_to(through - copies)).alias("_times"),
+        times.otherwise(F.raise_error(f"seed {seed} leaves too few rows to draw from")).alias("_times"),
     )
     return _repeat(drawn, "_times")
 
 
+def _thinned(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """The distinct rows of the pool, each with its `_copies` in it, its `_lot` and its stratum's full `_size`."""
+    sizes = materialize(rows_per_key(rows, *strata).withColumnRenamed("row_count", "_size"))
+    distinct = _distinct_with_copies(rows)
+    wanted = ceil_div(F.col("_size"), one_in)
+    kept_share = F.least((wanted + _POOL_MARGIN * F.sqrt(wanted) + _POOL_MARGIN**2) / F.col("_size"), F.lit(1.0))
+    return materialize(
+        distinct.join(broadcast_if_small(sizes), [distinct[name].eqNullSafe(sizes[name]) for name in strata])
+        .select(distinct["*"], "_size")
+        .withColumn("_lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 32) / 2**32)
+        .withColumn("_copies", F.ceil(F.col("_copies") * kept_share - F.col("_lot")))
+        .where(F.col("_copies") > 0)
+    )
+
+
+def _distinct_with_copies(rows: DataFrame) -> DataFrame:
+    """Grouping turns -0.0 into 0.0, so zeros are grouped by their text as well and restored from it."""
+    floating = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    zeros = [F.when(F.col(name) == 0, F.col(name).cast("string")).alias(f"_zero_{name}") for name in floating]
+    return (
+        rows.groupBy(*rows.columns, *zeros)
+        .agg(F.count("*").alias("_copies"))
+        .withColumns({name: F.coalesce(F.col(f"_zero_{name}").cast(kind), name) for name, kind in floating.items()})
+        .select(*rows.columns, "_copies")
+    )
+
+
 def _repeat(rows: DataFrame, times: str) -> DataFrame:
     """Each row `times` times. A large number is dealt out in chunks, so no one task produces it all."""
     chunk = slice_rows(rows.sparkSession)

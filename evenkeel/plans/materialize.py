@@ -8,6 +8,9 @@ so later joins are planned on facts.
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +25,9 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The folders that `materialize` has made inside the innermost `scratch_scope` of this thread.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
@@ -35,13 +41,34 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(shared, f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` saves inside the block when it ends, so a job that runs for good stays small."""
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            filesystem, location = storage.locate(spark, folder)
+            filesystem.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them without their lineage. The copy lasts as long as the application."""
+    """Compute `rows` now and return them without their lineage.
+
+    The copy lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.mode("errorifexists").parquet(folder)
-    filesystem, location = storage.locate(spark, folder)
-    filesystem.deleteOnExit(location)
+    scope = _scoped_folders.get()
+    if scope is None:
+        filesystem, location = storage.locate(spark, folder)
+        filesystem.deleteOnExit(location)
+    else:
+        scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.evenkeel.broadcastBytes"
 SLICE_ROWS = "spark.evenkeel.sliceRows"
+FILE_BYTES = "spark.evenkeel.fileBytes"
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -22,6 +25,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "250000"))
 
 
+def file_bytes(spark: SparkSession) -> int:
+    """About how large a file of a partitioned table grows before its folder gets another."""
+    return int(spark.conf.get(FILE_BYTES, str(TARGET_FILE_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,3 +26,8 @@ def measured_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is small enough to be sent to every executor."""
     return measured_bytes(table) <= broadcast_bytes(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark `table` for a broadcast if it fits. Otherwise it is shuffled, and adaptive execution splits hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table

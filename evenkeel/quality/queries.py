@@ -13,8 +13,8 @@ from evenkeel.plans.materialize import materialize
 from evenkeel.quality import health, parity, validation
 from evenkeel.sales.landing import with_redelivery
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
+from evenkeel.sources.data_folder import load
 from evenkeel.sources.sinks import distinct_dates, on_dates
-from evenkeel.sources.tables import load
 
 TRANSACTION_KEY = ("day", "customer_id", "id")
 
@@ -39,15 +39,16 @@ FRESHNESS_COLUMNS = {
 NULLS_HIGH = AmountBuckets(missing="high")
 
 
-def quality_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_snapshot(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Log row counts and nulls per column for the inputs and the output of the daily sales job."""
+    lake = lake or Lake.scratch(spark)
     transactions, customers = RawZone.of_data_folder(data_dir).read(spark)
     tables = {
         "raw_transactions": transactions,
         "raw_customers": customers,
         "daily_sales": sales_totals(transactions, customers),
     }
-    return health.record_snapshot(tables, Lake.scratch(spark).path("ops/quality_snapshots"))
+    return health.record_snapshot(tables, lake.path("ops/quality_snapshots"))
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +62,17 @@ def duplicate_transaction_keys(spark: SparkSession, data_dir: str, key: Sequence
     return duplicate_keys(load(spark, data_dir, "raw_transactions"), key)
 
 
-def data_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_contract_validation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Pass valid transactions on, quarantine the rest, and count both per day and verdict."""
+    lake = lake or Lake.scratch(spark)
     judged = validation.with_verdicts(*RawZone.of_data_folder(data_dir).read(spark))
-    stored = validation.separate(judged, Lake.scratch(spark).path("bronze/transactions_checked"))
+    stored = validation.separate(judged, lake.path("bronze/transactions_checked"))
     return validation.verdict_totals(stored)
 
 
-def rollup_parity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_parity_gate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Hold two candidate rollups against the baseline date by date, publishing only one that passes."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     transactions, customers = RawZone.of_data_folder(data_dir).read(spark)
     baseline = materialize(sales_totals(transactions, customers, strategy=JoinStrategy.PLAIN))
     verdicts = []

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.lineage.dependencies import ModelGraph
 from evenkeel.reliability import incidents, risk, service_levels
 from evenkeel.reliability.goals import STANDARD_GOALS, Goals
-from evenkeel.sources.tables import load
+from evenkeel.sources.data_folder import load
 
 
 def success_rate(spark: SparkSession, data_dir: str, goals: Goals = STANDARD_GOALS) -> DataFrame:

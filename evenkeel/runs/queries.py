@@ -8,13 +8,13 @@ from evenkeel.functions.runs import HOURLY_RATE_EUR
 from evenkeel.lake import Lake
 from evenkeel.runs import costs, forecast, ingest, runtimes, trends
 from evenkeel.runs.report import write_report
+from evenkeel.sources.data_folder import load
 from evenkeel.sources.sinks import store
-from evenkeel.sources.tables import load
 
 
-def run_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the CSV run logs into a typed table, quarantine damaged lines, and return each line's outcome."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     lines = load(spark, data_dir, "run_log_lines")
     return ingest.ingest(lines, lake.path("ops/loaded_runs"), lake.path("ops/rejected_run_lines"))
 
@@ -24,20 +24,23 @@ def run_log_unify_layouts(spark: SparkSession, data_dir: str, hourly_rate: float
     return ingest.unify_layouts(load(spark, data_dir, "run_log_lines"), hourly_rate)
 
 
-def run_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Upsert newly logged runs into the run history, so that replayed and corrected lines never double a run."""
-    path = Lake.scratch(spark).path("ops/run_history")
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("ops/run_history")
     return ingest.merge_into_history(load(spark, data_dir, "run_log_lines"), path, load(spark, data_dir, "job_runs"))
 
 
-def runtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def runtime_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the runtime report and return its summary: runs, mean, median and p95 per model."""
-    return write_report(load(spark, data_dir, "job_runs"), Lake.scratch(spark).report).summary
+    lake = lake or Lake.scratch(spark)
+    return write_report(load(spark, data_dir, "job_runs"), lake.report).summary
 
 
-def before_after_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+def before_after_p95(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the runtime report and return its comparison of baseline and optimized p95 per family."""
-    return write_report(load(spark, data_dir, "job_runs"), Lake.scratch(spark).report).before_after
+    lake = lake or Lake.scratch(spark)
+    return write_report(load(spark, data_dir, "job_runs"), lake.report).before_after
 
 
 def approx_runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +48,21 @@ def approx_runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return runtimes.estimated_percentiles(load(spark, data_dir, "job_runs"))
 
 
-def run_cost_backfill(spark: SparkSession, data_dir: str, hourly_rate: float = HOURLY_RATE_EUR) -> DataFrame:
+def run_cost_backfill(
+    spark: SparkSession, data_dir: str, hourly_rate: float = HOURLY_RATE_EUR, lake: Lake | None = None
+) -> DataFrame:
     """Write the run log with a duration and a cost for every run, and return what was filled in."""
+    lake = lake or Lake.scratch(spark)
     completed = costs.complete_costs(load(spark, data_dir, "job_runs"), hourly_rate)
-    return store(completed, Lake.scratch(spark).path("ops/completed_runs")).select(
+    return store(completed, lake.path("ops/completed_runs")).select(
         "run_id", "model_name", "duration_seconds", "estimated_cost_eur", "cost_eur", "duration_filled", "cost_filled"
     )
 
 
-def cost_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_per_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return each model's average, total and wasted compute cost."""
-    return store(costs.model_costs(load(spark, data_dir, "job_runs")), Lake.scratch(spark).path("ops/cost_summary"))
+    lake = lake or Lake.scratch(spark)
+    return store(costs.model_costs(load(spark, data_dir, "job_runs")), lake.path("ops/cost_summary"))
 
 
 def cost_reduction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ GROUP BY family
 
 COMPLETED_COSTS = f"""
 SELECT run_id, model_name, seconds AS duration_seconds, seconds / 3600 * 2.5 AS estimated_cost_eur,
-       coalesce(price, estimated_cost_eur) AS cost_eur, logged_s IS NULL AS duration_filled, price IS NULL AS cost_filled
+       coalesce(price, estimated_cost_eur) AS cost_eur,
+       logged_s IS NULL AS duration_filled, price IS NULL AS cost_filled
 FROM (
     SELECT *, if(isnan(duration_seconds), NULL, duration_seconds) AS logged_s,
            coalesce(logged_s, span_us / 1e6) AS seconds

@@ -28,54 +28,70 @@ class Variant:
     strategy: JoinStrategy = JoinStrategy.SHUFFLE
     python_rule: bool = True
     compact_output: bool = False
-    adaptive: bool = True
+    adaptive: bool = False
 
+    def rollup(self, spark: SparkSession, raw: RawZone) -> DataFrame:
+        """The daily sales figures, computed this way."""
+        rule = per_value(STANDARD_BUCKETS.as_value_function()) if self.python_rule else STANDARD_BUCKETS
+        return sales_totals(*raw.read(spark), rule=rule, strategy=self.strategy)
 
-UNTUNED = Variant()
+
+# Each step changes one setting of the variant before it. Salting comes before the broadcast, which
+# leaves no shuffle to balance.
 TUNING_STEPS = {
-    "salt_hot_key": replace(UNTUNED, strategy=JoinStrategy.SALTED),
-    "preaggregate": replace(UNTUNED, strategy=JoinStrategy.PREAGGREGATED),
-    "broadcast_dimension": replace(UNTUNED, strategy=JoinStrategy.BROADCAST),
-    "native_bucket_rule": replace(UNTUNED, python_rule=False),
-    "compact_output": replace(UNTUNED, compact_output=True),
-    "all_steps": Variant(JoinStrategy.BROADCAST, python_rule=False, compact_output=True),
+    "native_bucket_rule": {"python_rule": False},
+    "adaptive_execution": {"adaptive": True},
+    "compact_output": {"compact_output": True},
+    "salt_hot_key": {"strategy": JoinStrategy.SALTED},
+    "broadcast_dimension": {"strategy": JoinStrategy.BROADCAST},
 }
 
 
 def measure_tuning_steps(
-    spark: SparkSession, raw: RawZone, lake: Lake, steps: Mapping[str, Variant] = TUNING_STEPS, repeats: int = 1
+    spark: SparkSession,
+    raw: RawZone,
+    lake: Lake,
+    steps: Mapping[str, Mapping[str, object]] = TUNING_STEPS,
+    repeats: int = 1,
 ) -> DataFrame:
-    """Time the untuned rollup and each of `steps` from read to commit; `seconds` is the median of `repeats`.
+    """Time the untuned rollup from read to commit, and again after each of `steps` is added to the earlier ones.
 
-    A first, untimed run warms the cluster up and provides the figures that every variant must reproduce;
-    one that does not raises `ParityError`. `gain_pct` is negative where a step costs time.
+    A first, untimed run warms the cluster up and provides the figures that every variant must reproduce; one
+    that does not raises `ParityError`. `seconds` is the median of `repeats`. `step_gain_pct` compares it with
+    the row before and `total_gain_pct` with the untuned row; both are negative where tuning costs time.
     """
-    _run(spark, raw, UNTUNED, lake.path("ablation/warm_up"))
-    expected = materialize(read_rollup(spark, lake.path("ablation/warm_up")))
-
-    measured = {}
-    for step, variant in {"untuned": UNTUNED, **steps}.items():
-        path = lake.path(f"ablation/{step}")
-        seconds, plans = zip(*(_run(spark, raw, variant, path) for _ in range(repeats)))
+    variant = Variant()
+    expected = materialize(variant.rollup(spark, raw))
+    measured = []
+    for position, (step, change) in enumerate({"untuned": {}, **steps}.items()):
+        variant, path = replace(variant, **change), lake.path(f"ablation/{step}")
+        times, plans = zip(*(_run(spark, raw, variant, path) for _ in range(repeats)))
         written = read_rollup(spark, path)
         require_parity(compare_rollups(expected, written))
-        measured[step] = {
-            "step": step,
-            "join_operator": ", ".join(plans[0].joins),
-            "shuffles": plans[0].shuffles,
-            "runs_python": plans[0].runs_python,
-            "output_files": len(written.inputFiles()),
-            "seconds": median(seconds),
-        }
-    table = spark.createDataFrame(pa.Table.from_pylist(list(measured.values())))
-    return table.withColumn("gain_pct", reduction_pct(F.lit(measured["untuned"]["seconds"]), F.col("seconds")))
+        measured.append(
+            {
+                "position": position,
+                "step": step,
+                "join_operator": ", ".join(plans[0].joins),
+                "shuffles": plans[0].shuffles,
+                "runs_python": plans[0].runs_python,
+                "output_files": len(written.inputFiles()),
+                "seconds": median(times),
+                "seconds_before": measured[-1]["seconds"] if measured else median(times),
+            }
+        )
+    seconds = F.col("seconds")
+    gains = {
+        "step_gain_pct": reduction_pct(F.col("seconds_before"), seconds),
+        "total_gain_pct": reduction_pct(F.lit(measured[0]["seconds"]), seconds),
+    }
+    return spark.createDataFrame(pa.Table.from_pylist(measured)).withColumns(gains).drop("seconds_before")
 
 
 def _run(spark: SparkSession, raw: RawZone, variant: Variant, path: str) -> tuple[float, PlanFacts]:
-    rule = per_value(STANDARD_BUCKETS.as_value_function()) if variant.python_rule else STANDARD_BUCKETS
     with overridden(spark, {"spark.sql.adaptive.enabled": variant.adaptive}):
         started = time.perf_counter()
-        rollup = sales_totals(*raw.read(spark), rule=rule, strategy=variant.strategy)
+        rollup = variant.rollup(spark, raw)
         if variant.compact_output:
             overwrite_partitioned(rollup, path, "event_date")
         else:

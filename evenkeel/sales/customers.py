@@ -2,16 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenkeel.lake import RawZone
 from evenkeel.operators.joins import Salting, lookup_join
 from evenkeel.operators.profiling import union_all
+from evenkeel.plans.materialize import materialize
 from evenkeel.sales.rollup import add_up
 from evenkeel.sources import storage
+from evenkeel.sources.listing import files_digest
+from evenkeel.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from evenkeel.sources.sinks import overwrite_table
+from evenkeel.sources.tables import read_own
 
 _TOTALS = ("customer_tx_count", "customer_revenue", "day_tx_count", "day_revenue")
+_MATCHES = schema_of(customer_id=LONG, amount=DOUBLE, segment=TEXT, signup_date=DATE)
 
 
 def default_segment(customer_id: Column) -> Column:
@@ -47,10 +53,10 @@ def with_customer_totals(transactions: DataFrame, salting: Salting | None = None
     """Each transaction with its customer's count and revenue, overall and in its day folder.
 
     Ordinary customers take one shuffle and no join. Hot customers, detected unless `salting` names them,
-    are not shuffled at all: their totals are aggregated and sent to their rows.
+    never meet in one task: their totals are aggregated and looked up from their rows.
     """
-    hot = (salting or Salting.detect(transactions, "customer_id")).is_hot("customer_id")
-    known = F.col("customer_id").isNotNull()
+    salting = salting or Salting.detect(transactions, "customer_id")
+    hot, known = salting.is_hot("customer_id"), F.col("customer_id").isNotNull()
     by_day = Window.partitionBy("customer_id").orderBy("day")
     overall = by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
@@ -58,30 +64,30 @@ def with_customer_totals(transactions: DataFrame, salting: Salting | None = None
     figures = [figure.over(frame) for frame in (overall, same_day) for figure in (F.count("*"), F.sum("amount"))]
     ordinary = transactions.where(known & ~hot).withColumns(dict(zip(_TOTALS, figures)))
 
-    hot_totals = (
+    hot_totals = materialize(
         transactions.where(hot)
         .groupBy("customer_id", "day")
         .agg(F.count("*").alias("day_tx_count"), F.sum("amount").alias("day_revenue"))
         .withColumn("customer_tx_count", F.sum("day_tx_count").over(overall))
         .withColumn("customer_revenue", F.sum("day_revenue").over(overall))
     )
-    # One row per hot customer and day: bounded by the short list of hot keys and the calendar.
-    hot_or_unknown = transactions.where(hot | ~known).join(F.broadcast(hot_totals), ["customer_id", "day"], "left")
+    hot_or_unknown = lookup_join(transactions.where(hot | ~known), hot_totals, ["customer_id", "day"], salting=salting)
     return ordinary.unionByName(hot_or_unknown)
 
 
-def saved_matches(transactions: DataFrame, customers: DataFrame, path: str) -> DataFrame:
+def saved_matches(spark: SparkSession, raw: RawZone, path: str) -> DataFrame:
     """Transactions paired with their customer rows, computed once and kept at `path`.
 
-    If a complete result is already there, as after a restart, the inputs are not read again.
+    A complete result of the same input files, as after a restart, is used without reading them again.
     """
-    spark = transactions.sparkSession
-    complete = storage.join(path, "_COMPLETE")
-    if not storage.exists(spark, complete):
+    marker = storage.join(path, "_MATCHED")
+    inputs = files_digest(spark, raw.transactions, raw.customers)
+    if not storage.exists(spark, marker) or storage.read_text(spark, marker) != inputs:
+        transactions, customers = raw.read(spark)
         sales = transactions.select("customer_id", "amount")
         overwrite_table(lookup_join(sales, customers, "customer_id", "inner"), path)
-        storage.write_text(spark, complete)
-    return spark.read.parquet(path)
+        storage.write_text(spark, marker, inputs)
+    return read_own(spark, path, _MATCHES)
 
 
 def summarize_matches(matches: DataFrame) -> DataFrame:

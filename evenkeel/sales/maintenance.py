@@ -52,11 +52,10 @@ def merge_new_days(transactions: DataFrame, customers: DataFrame, path: str) ->
     Only the event dates that those folders touch are rewritten. The list of counted folders is committed
     together with the new figures, so a load that is offered again, or interrupted, counts exactly once.
     """
-    spark = transactions.sparkSession
-    table = JournaledTable(spark, path, DAILY_SALES, "event_date")
+    table = JournaledTable(transactions.sparkSession, path, DAILY_SALES, "event_date")
     table.recover()
     record = table.journal.note()
-    if not record and sinks.stored_dates(spark, path, "event_date"):
+    if not record and table.journal.latest():
         raise ValueError(f"{path} holds figures but no record of the day folders behind them")
     counted = {date.fromisoformat(day) for day in json.loads(record or "[]")}
 

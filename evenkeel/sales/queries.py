@@ -1,4 +1,4 @@
-"""The sales jobs, ready to run on a data folder. What they write goes to a new scratch lake."""
+"""The sales jobs, ready to run on a data folder. They write to `lake`, by default a new scratch lake."""
 
 from datetime import date
 
@@ -13,21 +13,23 @@ from evenkeel.sales import customers as customer_views
 from evenkeel.sales import jobs, landing, maintenance, synthetic, workflow
 from evenkeel.sales.ablation import measure_tuning_steps
 from evenkeel.sales.rollup import ROLLUP_KEY, WALK_IN_SALTING, JoinStrategy, enrich, sales_totals
+from evenkeel.sources.data_folder import load
 from evenkeel.sources.schemas import TRANSACTIONS
 from evenkeel.sources.sinks import on_dates, overwrite_partitioned, store
-from evenkeel.sources.tables import load, read_own
+from evenkeel.sources.tables import read_own
 
 
-def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_zone_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land customers and day folders of transactions, and return control totals of what is read back."""
-    raw = Lake.scratch(spark).raw
-    landing.land(*_star(spark, data_dir), raw)
-    return landing.describe_raw_zone(spark, raw)
+    lake = lake or Lake.scratch(spark)
+    landing.land(*_star(spark, data_dir), lake.raw)
+    return landing.describe_raw_zone(spark, lake.raw)
 
 
-def resent_days_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_days_overwrite(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the transactions, replace the days that were delivered again, and describe every stored day."""
-    path = Lake.scratch(spark).raw.transactions
+    lake = lake or Lake.scratch(spark)
+    path = lake.raw.transactions
     overwrite_partitioned(load(spark, data_dir, "raw_transactions"), path, "day")
     resent = on_dates("day", landing.apply_redelivery(load(spark, data_dir, "resent_transactions"), path))
     return landing.day_totals(read_own(spark, path, TRANSACTIONS)).select(
@@ -39,25 +41,34 @@ def resent_days_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pruned_day_scan(spark: SparkSession, data_dir: str, event_date: date = date(2025, 2, 14)) -> DataFrame:
+def pruned_day_scan(
+    spark: SparkSession, data_dir: str, event_date: date = date(2025, 2, 14), lake: Lake | None = None
+) -> DataFrame:
     """Store the transactions by event date and fetch one date without opening the others."""
-    path = Lake.scratch(spark).path("bronze/transactions_by_date")
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("bronze/transactions_by_date")
     landing.store_by_event_date(load(spark, data_dir, "raw_transactions"), path)
     return landing.read_event_date(spark, path, event_date)
 
 
 def daily_sales_baseline(
-    spark: SparkSession, data_dir: str, files: int = jobs.BASELINE_FILES, rule: BucketRule = STANDARD_BUCKETS
+    spark: SparkSession,
+    data_dir: str,
+    files: int = jobs.BASELINE_FILES,
+    rule: BucketRule = STANDARD_BUCKETS,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Run the untuned daily sales job and return its flat bronze table."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     jobs.run_baseline(spark, lake, RawZone.of_data_folder(data_dir), files=files, rule=rule)
     return jobs.read_rollup(spark, lake.bronze_sales)
 
 
-def daily_sales_optimized(spark: SparkSession, data_dir: str, salting: Salting = WALK_IN_SALTING) -> DataFrame:
+def daily_sales_optimized(
+    spark: SparkSession, data_dir: str, salting: Salting = WALK_IN_SALTING, lake: Lake | None = None
+) -> DataFrame:
     """Run the tuned daily sales job and return its date-partitioned silver table."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     jobs.run_optimized(spark, lake, RawZone.of_data_folder(data_dir), salting=salting)
     return jobs.read_rollup(spark, lake.silver_sales)
 
@@ -80,10 +91,14 @@ def daily_rollup_preagg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_date_range(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 2, 10), last: date = date(2025, 2, 16)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 2, 10),
+    last: date = date(2025, 2, 16),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Publish the rollup, rebuild a range of dates from the corrected deliveries, and return the table."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     jobs.run_optimized(spark, lake, RawZone.of_data_folder(data_dir))
     transactions, customers = _star(spark, data_dir)
     corrected = landing.with_redelivery(transactions, load(spark, data_dir, "resent_transactions"))
@@ -92,10 +107,15 @@ def reprocess_date_range(
 
 
 def incremental_rollup_merge(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 2, 24), last: date = date(2025, 2, 27)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 2, 24),
+    last: date = date(2025, 2, 27),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Build the rollup in three loads of day folders, offering the one from `first` to `last` twice."""
-    path = Lake.scratch(spark).silver_sales
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("silver/transactions_incremental")
     transactions, customers = _star(spark, data_dir)
     day = F.col("day")
     for arrived in (day < first, day.between(first, last), day.between(first, last), day > last):
@@ -103,9 +123,9 @@ def incremental_rollup_merge(
     return jobs.read_rollup(spark, path)
 
 
-def before_after_workflow(spark: SparkSession, data_dir: str, repeats: int = 2) -> DataFrame:
+def before_after_workflow(spark: SparkSession, data_dir: str, repeats: int = 2, lake: Lake | None = None) -> DataFrame:
     """Land the data, run both jobs repeatedly, confirm parity, and report runtime and cost per job."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     landing.land(*_star(spark, data_dir), lake.raw)
     return workflow.compare_jobs(spark, lake, repeats)
 
@@ -115,9 +135,9 @@ def failed_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.restart_drill(spark, Lake.scratch(spark), RawZone.of_data_folder(data_dir))
 
 
-def tracked_rollup_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_rollup_lineage(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run the silver and gold models through tracked reads and writes, and return the lineage they log."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     landing.land(*_star(spark, data_dir), lake.raw)
     workflow.run_tracked_models(spark, lake)
     return events_with_row_counts(spark, lake, workflow.TRACKED_TABLES)
@@ -143,17 +163,21 @@ def customer_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_totals(*_star(spark, data_dir), ["customer_id", *ROLLUP_KEY])
 
 
-def customer_dimension_build(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 4)) -> DataFrame:
+def customer_dimension_build(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 4), lake: Lake | None = None
+) -> DataFrame:
     """Write and return a dimension with exactly one row, and a segment, for every known customer."""
-    path = Lake.scratch(spark).path("silver/customers")
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("silver/customers")
     transactions, customers = _star(spark, data_dir)
     return store(customer_views.build_dimension(customers, transactions, as_of), path)
 
 
-def matched_join_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_join_summaries(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Match transactions to known customers once, save that, and summarise it three ways."""
-    path = Lake.scratch(spark).path("bronze/matched_transactions")
-    return customer_views.summarize_matches(customer_views.saved_matches(*_star(spark, data_dir), path))
+    lake = lake or Lake.scratch(spark)
+    matches = customer_views.saved_matches(spark, RawZone.of_data_folder(data_dir), lake.path("bronze/matches"))
+    return customer_views.summarize_matches(matches)
 
 
 def synthetic_stand_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import ceil_div, percent
-from evenkeel.operators.frequencies import rows_per_key
+from evenkeel.operators.frequencies import rows_per_key, total_rows
 from evenkeel.operators.joins import SALT, Salting, joined_rows_per_key
 from evenkeel.operators.sampling import stratified_sample
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER, WALK_IN_SALTING
@@ -13,8 +13,8 @@ from evenkeel.sales.rollup import WALK_IN_CUSTOMER, WALK_IN_SALTING
 SHUFFLE_TASKS = 200
 MIN_SALTS, MAX_SALTS = 8, 32
 
-# A theta sketch of 2 ** 16 hashes counts exactly up to that many keys, and beyond with an error near 0.4 %.
-_SKETCH_BITS = 16
+# A theta sketch of 2 ** 14 hashes counts exactly up to that many keys, and beyond with an error near 0.8 %.
+_SKETCH_BITS = 14
 
 
 def hot_keys(rows: DataFrame, key: str, min_pct: float = 1, tasks: int = SHUFFLE_TASKS) -> DataFrame:
@@ -22,19 +22,17 @@ def hot_keys(rows: DataFrame, key: str, min_pct: float = 1, tasks: int = SHUFFLE
 
     A key is split into as many parts as it fills even shares of `tasks` tasks.
     """
-    counts = rows_per_key(rows, key)
-    row_count, known = F.col("row_count"), F.col(key).isNotNull()
-    overall = counts.agg(F.struct(F.sum(row_count).alias("rows"), F.avg(F.when(known, row_count)).alias("mean")))
-    total = F.col("overall.rows")
+    counts = rows_per_key(rows.where(F.col(key).isNotNull()), key)
+    row_count, total = F.col("row_count"), F.col("total")
     shares = ceil_div(row_count * tasks, total)
     return (
-        counts.withColumn("overall", overall.scalar())
-        .where(known & (row_count * 100 >= total * min_pct))
+        counts.withColumn("total", total_rows(rows))
+        .where(row_count * 100 >= total * min_pct)
         .select(
             key,
             "row_count",
             percent(row_count, total).alias("pct"),
-            (row_count / F.col("overall.mean")).alias("times_mean"),
+            (row_count / counts.agg(F.avg(row_count)).scalar()).alias("times_mean"),
             F.least(F.greatest(shares, F.lit(MIN_SALTS)), F.lit(MAX_SALTS)).cast("int").alias("salts"),
         )
     )
@@ -69,8 +67,13 @@ def modulo_slot_load(
     return _slot_load(transactions, slots, plain=plain, salted=salted)
 
 
-def shuffle_slot_load(rows: DataFrame, key: str, salting: Salting, slots: int = SHUFFLE_TASKS) -> DataFrame:
-    """The rows that each task of a real shuffle on `key` would get, `plain` and `salted`, without running it."""
+def shuffle_slot_load(rows: DataFrame, key: str, slots: int = SHUFFLE_TASKS) -> DataFrame:
+    """The rows that each task of a real shuffle on `key` would get, without running it.
+
+    Under the scheme `salted`, each of the at most `slots` keys that would fill a task is spread over all tasks.
+    """
+    heavy = hot_keys(rows, key, min_pct=100 / slots).select(key).collect()
+    salting = Salting(tuple(row[key] for row in heavy), salts=slots)
     return _slot_load(
         salting.scatter(rows, key, nulls_too=True),
         slots,

@@ -7,7 +7,7 @@ from evenkeel.operators.frequencies import heavy_keys
 from evenkeel.operators.joins import Salting, salted_key
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER, WALK_IN_SALTING
 from evenkeel.skew import analysis, inspection
-from evenkeel.sources.tables import load
+from evenkeel.sources.data_folder import load
 
 
 def inspect_customers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -20,10 +20,11 @@ def inspect_transactions(spark: SparkSession, data_dir: str, hot_key: int = WALK
     return inspection.fact_overview(load(spark, data_dir, "raw_transactions"), hot_key)
 
 
-def top_keys_report(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_keys_report(spark: SparkSession, data_dir: str, limit: int = 10, lake: Lake | None = None) -> DataFrame:
     """The most frequent customers with their share of all transactions, saved as CSV and as a summary."""
+    lake = lake or Lake.scratch(spark)
     transactions = load(spark, data_dir, "raw_transactions")
-    return inspection.save_top_keys(transactions, "customer_id", Lake.scratch(spark).diagnostics, limit)
+    return inspection.save_top_keys(transactions, "customer_id", lake.diagnostics, limit)
 
 
 def hot_key_detection(spark: SparkSession, data_dir: str, min_pct: float = 1.0) -> DataFrame:
@@ -55,9 +56,7 @@ def partition_skew_profile(spark: SparkSession, data_dir: str, slots: int = anal
 
 def shuffle_load_forecast(spark: SparkSession, data_dir: str, slots: int = analysis.SHUFFLE_TASKS) -> DataFrame:
     """Rows per task under Spark's own hash partitioning by customer, before and after salting all hot keys."""
-    transactions = load(spark, data_dir, "raw_transactions")
-    salting = Salting(Salting.detect(transactions, "customer_id").hot_keys, salts=slots)
-    return analysis.shuffle_slot_load(transactions, "customer_id", salting, slots)
+    return analysis.shuffle_slot_load(load(spark, data_dir, "raw_transactions"), "customer_id", slots)
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

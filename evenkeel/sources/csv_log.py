@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.times import parse_offset_time
+from evenkeel.functions.times import parse_logged_time
 from evenkeel.sources import storage
 from evenkeel.sources.documents import csv_text
 from evenkeel.sources.schemas import TEXT, TIME, schema_of
@@ -54,4 +54,4 @@ class CsvLog:
         times = [field.name for field in self.schema if field.dataType == TIME]
         as_written = schema_of(**{f.name: TEXT if f.name in times else f.dataType for f in self.schema})
         lines = self.spark.read.schema(as_written).options(**CSV_OPTIONS).csv(self.folder)
-        return lines.withColumns({name: parse_offset_time(F.col(name)) for name in times}).dropna(subset=times)
+        return lines.withColumns({name: parse_logged_time(F.col(name)) for name in times}).dropna(subset=times)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.times import utc_clock
+from evenkeel.operators.profiling import union_all
 from evenkeel.plans.materialize import materialize_counting
 from evenkeel.sources import storage
 from evenkeel.sources.schemas import STORAGE_FILES
@@ -31,6 +32,13 @@ def table_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a Parquet file of one of the tables is added, removed or rewritten."""
+    files = union_all(table_files(spark, path) for path in paths)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count} files, digest {digest}"
+
+
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, including the empty, hidden and leftover ones that a scan skips.
 

@@ -10,23 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.plans.materialize import materialize
-from evenkeel.plans.settings import overridden
+from evenkeel.plans.settings import file_bytes, overridden, shuffle_partitions
 from evenkeel.sources import storage
 from evenkeel.sources.tables import empty_table, read_own
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
 # The folder value under which Spark stores rows whose partition column is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Rows take about twice as much room in shuffle files as in Parquet.
 _SHUFFLE_BYTES_PER_FILE_BYTE = 2
-_FILE_SIZED_TASKS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": TARGET_FILE_BYTES * _SHUFFLE_BYTES_PER_FILE_BYTE,
-    # Creating a file takes time however small it is, so many tiny folders are still written in parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
-}
+
+# Dates hashed onto a handful of tasks pile up on some. From this many pieces, Spark assembles even tasks.
+_REBALANCE_PIECES = 200
 
 # RFC 4180 quoting, with text kept exactly as it is.
 CSV_OPTIONS = {
@@ -146,10 +141,18 @@ def on_dates(column: str, dates: set[date | None]) -> Column:
 
 
 def _write_partitioned(rows: DataFrame, path: str, columns: tuple[str, ...], overwrite_mode: str) -> None:
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    with overridden(rows.sparkSession, _FILE_SIZED_TASKS):
+    """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+    spark = rows.sparkSession
+    pieces = max(_REBALANCE_PIECES, shuffle_partitions(spark))
+    file_sized_tasks = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes(spark) * _SHUFFLE_BYTES_PER_FILE_BYTE,
+        # Creating a file takes time however small it is, so many tiny folders are still written in parallel.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    with overridden(spark, file_sized_tasks):
         (
-            rows.hint("rebalance", *columns)
+            rows.hint("rebalance", pieces, *columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(*columns)

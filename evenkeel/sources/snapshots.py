@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from evenkeel.sources import storage
-from evenkeel.sources.sinks import distinct_dates, on_dates, overwrite_table, replace_partitions
+from evenkeel.sources.sinks import distinct_dates, on_dates, overwrite_table, replace_partitions, stored_dates
 from evenkeel.sources.tables import empty_table, read_own
 
 _SLOTS = 3
@@ -114,9 +114,11 @@ class JournaledTable:
         self.recover()
 
     def recover(self) -> None:
-        """Publish the last journaled change, unless that has been done."""
+        """Publish the last journaled change, unless that has been done. Refuses a table written another way."""
         latest = self.journal.latest()
         if latest is None:
+            if stored_dates(self.spark, self.path, self.date_column):
+                raise ValueError(f"{self.path} holds rows but no journal of the changes behind them")
             return
         published = storage.join(latest.folder, "_PUBLISHED")
         if not storage.exists(self.spark, published):

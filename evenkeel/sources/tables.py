@@ -5,18 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.sources import storage
-from evenkeel.sources.schemas import TABLES, conform
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table `name`: a file or a folder called `<name>.parquet`."""
-    return storage.join(data_dir, f"{name}.parquet")
-
-
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the platform's tables from a data folder, checked against its declared schema."""
-    return read_checked(spark, table_path(data_dir, name), TABLES[name])
+from evenkeel.sources.schemas import conform
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,45 +5,55 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.lake import Lake
 from evenkeel.reliability.goals import FRESHNESS_MINUTES
 from evenkeel.sales.jobs import read_rollup
+from evenkeel.sources.data_folder import load, table_path
 from evenkeel.sources.schemas import TABLES, TRANSACTIONS
-from evenkeel.sources.tables import load, read_own, table_path
+from evenkeel.sources.tables import read_own
 from evenkeel.streaming import boards, transactions
 from evenkeel.streaming.runner import arriving_files
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The daily sales rollup as the stream of transactions publishes it."""
-    path = Lake.scratch(spark).silver_sales
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("silver/transactions_streamed")
     arrivals, customers = _stream(spark, data_dir, "raw_transactions"), load(spark, data_dir, "raw_customers")
     transactions.start_daily_sales(arrivals, customers, path).awaitTermination()
     return read_rollup(spark, path)
 
 
-def stream_dedup_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The transactions landed exactly once each, although files are replayed within and across days."""
-    path = Lake.scratch(spark).raw.transactions
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("bronze/transactions_unique")
     transactions.start_unique_landing(_stream(spark, data_dir, "raw_transactions"), path).awaitTermination()
     return read_own(spark, path, TRANSACTIONS)
 
 
-def stream_hot_key_alerts(spark: SparkSession, data_dir: str, min_rows: int = 5, min_pct: float = 5.0) -> DataFrame:
+def stream_hot_key_alerts(
+    spark: SparkSession, data_dir: str, min_rows: int = 5, min_pct: float = 5.0, lake: Lake | None = None
+) -> DataFrame:
     """The standing alerts on customers that dominate a six-hour window."""
-    path = Lake.scratch(spark).path("ops/hot_key_alerts")
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("ops/hot_key_alerts")
     arrivals = _stream(spark, data_dir, "raw_transactions")
     transactions.start_hot_key_alerts(arrivals, path, min_rows=min_rows, min_pct=min_pct).awaitTermination()
     return transactions.alert_table(spark, path).read()
 
 
-def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_health(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The health board of all models, kept from the stream of finished runs."""
-    path = Lake.scratch(spark).path("ops/model_health")
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("ops/model_health")
     boards.start_model_health(_stream(spark, data_dir, "job_runs"), path).awaitTermination()
     return boards.read_model_health(spark, path)
 
 
-def stream_dataset_freshness(spark: SparkSession, data_dir: str, goal_minutes: float = FRESHNESS_MINUTES) -> DataFrame:
+def stream_dataset_freshness(
+    spark: SparkSession, data_dir: str, goal_minutes: float = FRESHNESS_MINUTES, lake: Lake | None = None
+) -> DataFrame:
     """Each dataset's last write, last use and freshness, kept from the stream of lineage events."""
-    path = Lake.scratch(spark).path("ops/dataset_freshness")
+    lake = lake or Lake.scratch(spark)
+    path = lake.path("ops/dataset_freshness")
     boards.start_dataset_freshness(_stream(spark, data_dir, "model_lineage"), path).awaitTermination()
     return boards.read_dataset_freshness(spark, path, goal_minutes)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from evenkeel.plans.materialize import materialize
+from evenkeel.plans.materialize import materialize, scratch_scope
 from evenkeel.plans.settings import overridden
 from evenkeel.sources import storage
 from evenkeel.sources.snapshots import SnapshotTable
@@ -49,6 +49,17 @@ def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def checkpoint_of(table: SnapshotTable) -> str:
+    """Where the stream that feeds `table` keeps its progress: inside it, as neither is of use without the other.
+
+    A stream numbers its batches from zero, so on a table of unknown origin it would take new ones for replays.
+    """
+    checkpoint = storage.join(table.path, "_checkpoint")
+    if table.latest() and not storage.exists(table.spark, checkpoint):
+        raise ValueError(f"{table.path} has versions but no checkpoint of a stream that wrote them")
+    return checkpoint
+
+
 def start_folding(
     changes: DataFrame,
     table: SnapshotTable,
@@ -57,15 +68,15 @@ def start_folding(
 ) -> StreamingQuery:
     """Replace `table` by `fold(table, batch)` for each batch of `changes`, exactly once.
 
-    The batch's number is committed as the table's version, so a batch that is replayed after a stop is
-    recognised. The checkpoint lies inside the table, because neither means anything without the other.
+    The batch's number is committed as the table's version, so a batch that is replayed after a stop is recognised.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Even a replayed batch must be computed, for its state to be stored.
-        batch = materialize(batch)
-        if not table.has_version(number):
-            table.commit(fold(table.read(), batch), version=number)
+        with scratch_scope(table.spark):
+            # Even a replayed batch must be computed, for its state to be stored.
+            batch = materialize(batch)
+            if not table.has_version(number):
+                table.commit(fold(table.read(), batch), version=number)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return start(writer, table.spark, storage.join(table.path, "_checkpoint"), every)
+    return start(writer, table.spark, checkpoint_of(table), every)

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from evenkeel.functions.numbers import percent
 from evenkeel.functions.times import floor_to_hours
 from evenkeel.operators.joins import lookup_join
-from evenkeel.plans.materialize import materialize
+from evenkeel.plans.materialize import materialize, scratch_scope
 from evenkeel.sales.rollup import add_up, sales_totals
 from evenkeel.sources import storage
 from evenkeel.sources.schemas import DAILY_SALES, DOUBLE, LONG, TIME, schema_of
 from evenkeel.sources.snapshots import JournaledTable, SnapshotTable
-from evenkeel.streaming.runner import start, start_folding
+from evenkeel.streaming.runner import checkpoint_of, start, start_folding
 
 ALERTS = schema_of(window_start=TIME, customer_id=LONG, row_count=LONG, window_rows=LONG, pct=DOUBLE)
 
@@ -33,11 +33,13 @@ def start_daily_sales(
 
     def add_batch(batch: DataFrame, number: int) -> None:
         table.recover()
-        if not table.journal.has_version(number):
+        if table.journal.has_version(number):
+            return
+        with scratch_scope(spark):
             added = materialize(sales_totals(batch, customers))
             table.replace_dates(add_up(table.read_dates_of(added).unionByName(added)), version=number)
 
-    return start(transactions.writeStream.foreachBatch(add_batch), spark, storage.join(path, "_checkpoint"), every)
+    return start(transactions.writeStream.foreachBatch(add_batch), spark, checkpoint_of(table.journal), every)
 
 
 def start_unique_landing(transactions: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
