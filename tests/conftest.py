@@ -7,6 +7,7 @@ import pytest
 from evenkeel.lake import Lake
 from evenkeel.plans.settings import BROADCAST_BYTES, SLICE_ROWS, overridden
 from evenkeel.session import build_session
+from evenkeel.sources.data_folder import load
 from tests import awkward
 from tests.support import write_data_folder
 
@@ -23,6 +24,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward.all_tables())
@@ -33,6 +39,27 @@ def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def transactions(spark, awkward_dir):
+    return load(spark, awkward_dir, "raw_transactions")
+
+
+@pytest.fixture
+def customers(spark, awkward_dir):
+    return load(spark, awkward_dir, "raw_customers")
+
+
+@pytest.fixture
+def path(tmp_path):
+    """A place for one table, where nothing is yet."""
+    return str(tmp_path / "table")
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake(str(tmp_path / "lake"))

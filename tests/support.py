@@ -1,13 +1,13 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,12 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str) -> list:
+    """What a column expression makes of each value, in order."""
+    table = frame(spark, enumerate(values), f"place int, value {kind}")
+    return [result for _, result in sorted(rows_of(table.select("place", expression(table["value"]))))]
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
@@ -55,6 +61,20 @@ def parquet_files(folder: Path | str) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
 
 
+def rewritten_folders(before: Mapping[str, int], after: Mapping[str, int]) -> set[str]:
+    """The top folders in which two results of `parquet_files` differ, leaving out hidden ones."""
+    changed = {Path(file).parts[0] for file, _ in before.items() ^ after.items()}
+    return {folder for folder in changed if not folder.startswith("_")}
+
+
+class Stopped(Exception):
+    """Stands for a process that ends abruptly."""
+
+
+def stop(*_arguments: object, **_options: object) -> None:
+    raise Stopped
+
+
 def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
     result = run_sql(sql, data_dir)
     kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
