@@ -44,20 +44,26 @@ class Salting:
         """Whether the column `key` holds a hot key; false for null."""
         return F.coalesce(F.col(key).isin(list(self.hot_keys)), F.lit(False))
 
-    def scatter(self, rows: DataFrame, key: str, salt: str = SALT, *, nulls_too: bool = False) -> DataFrame:
-        """Give each hot row one of the salts and every other row salt 0.
+    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Give each hot row a `salt` that depends on nothing but its content, and every other row salt 0."""
+        return rows.withColumn(SALT, self._salt(self.is_hot(key), *rows.columns))
 
-        The salt is a hash of the row and not a random number, so a retried task assigns it again.
+    def scatter_for_shuffle(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
+        """Like `scatter`, but null keys are spread too, and so are copies of one row that lie in many partitions.
+
+        The salt depends neither on chance nor on the order of rows, so a retried task assigns it again.
         """
-        spread = self.is_hot(key) | F.col(key).isNull() if nulls_too else self.is_hot(key)
-        drawn = F.pmod(F.xxhash64(*rows.columns), F.lit(self.salts)).cast("int")
-        return rows.withColumn(salt, F.when(spread, drawn).otherwise(0))
+        spread = self.is_hot(key) | F.col(key).isNull()
+        return rows.withColumn(salt, self._salt(spread, F.spark_partition_id(), *rows.columns))
 
     def replicate(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Copy each hot row once per salt and keep every other row once, with salt 0."""
         last_salt = F.when(self.is_hot(key), self.salts - 1).otherwise(0)
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def _salt(self, spread: Column, *hashed: Column | str) -> Column:
+        return F.when(spread, F.pmod(F.xxhash64(*hashed), F.lit(self.salts)).cast("int")).otherwise(0)
+
 
 def salted_key(key: str, salt: str = SALT) -> Column:
     """A readable virtual key such as `0_7`. It is null for a null key, which must match nothing."""
@@ -74,7 +80,7 @@ def salted_join(
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join keeps no unmatched dimension rows, so it cannot be {how!r}")
     keys = _as_list(on)
-    scattered = salting.scatter(fact, keys[0], _JOIN_SALT, nulls_too=True)
+    scattered = salting.scatter_for_shuffle(fact, keys[0], _JOIN_SALT)
     return scattered.join(salting.replicate(dimension, keys[0], _JOIN_SALT), [*keys, _JOIN_SALT], how).drop(_JOIN_SALT)
 
 
@@ -122,7 +128,7 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if not heavy:
         return left.join(right, key)
     salting = Salting(tuple(row[key] for row in heavy), tasks)
-    scattered = salting.scatter(left, key, _JOIN_SALT).repartition(tasks, key, _JOIN_SALT)
+    scattered = salting.scatter_for_shuffle(left, key, _JOIN_SALT).repartition(tasks, key, _JOIN_SALT)
     replicated = salting.replicate(right, key, _JOIN_SALT).repartition(tasks, key, _JOIN_SALT)
     return scattered.join(replicated, [key, _JOIN_SALT]).drop(_JOIN_SALT)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.numbers import floor_div
 from evenkeel.operators.search import with_boundaries_passed
 from evenkeel.plans.materialize import as_literal
-from evenkeel.plans.settings import slice_rows
+from evenkeel.plans.settings import shuffle_partitions, slice_rows
 
 # Bounds the cut points and the carried table. Beyond it slices grow longer; no row is left out.
 MAX_CUTS = 16_384
@@ -145,21 +145,28 @@ class OrderedGroups:
     def _choose_cuts(self) -> tuple[Column, int]:
         """A sorted literal array of the places at which a new slice starts, and its length.
 
-        They are every eighth row of each group in a sample, so a group smaller than a slice is rarely cut.
+        They are every eighth row of a sample, within the groups that would fill a shuffle task on their own.
         """
-        columns = [*self.keys, *self.order]
-        rows_per_sample = max(1, slice_rows(self.rows.sparkSession) // _SAMPLES_PER_SLICE)
+        spark, columns = self.rows.sparkSession, [*self.keys, *self.order]
         draw = F.xxhash64(*columns)
-        number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        chosen = as_literal(
+        sample = (
             self.rows.select(*columns)
-            .where(F.pmod(draw, F.lit(rows_per_sample)) == 0)
+            .where(F.pmod(draw, F.lit(max(1, slice_rows(spark) // _SAMPLES_PER_SLICE))) == 0)
             .orderBy(draw)
             .limit(MAX_CUTS * _SAMPLES_PER_SLICE)
-            .withColumn("_is_cut", number % _SAMPLES_PER_SLICE == 0)
-            .where("_is_cut")
-            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("cuts"))
         )
+        group = Window.partitionBy(*self.keys)
+        numbered = sample.select(
+            F.struct(*columns).alias("place"),
+            F.row_number().over(group.orderBy(*self.order)).alias("number"),
+            F.count("*").over(group).alias("size"),
+        )
+        candidate = F.when(F.col("number") % _SAMPLES_PER_SLICE == 0, F.struct("place", "size"))
+        summary = numbered.agg(
+            F.collect_list(candidate).alias("candidates"), (F.count("*") / shuffle_partitions(spark)).alias("per_task")
+        )
+        needed = F.filter("candidates", lambda cut: cut["size"] >= F.col("per_task"))
+        chosen = as_literal(summary.select(F.sort_array(needed["place"]).alias("cuts")))
         return chosen.column["cuts"], len(chosen.values["cuts"])
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one group a task handles before the group is split."""
-    return int(spark.conf.get(SLICE_ROWS, "250000"))
+    """About how many rows make one slice of a group that is too large for a task."""
+    return int(spark.conf.get(SLICE_ROWS, "25000"))
 
 
 def file_bytes(spark: SparkSession) -> int:

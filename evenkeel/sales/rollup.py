@@ -67,7 +67,8 @@ def sales_totals(
 
     `by` may name `segment`, `event_date`, `bucket` and any column of the transactions.
     """
-    sales = classify(transactions, rule).withColumns({"tx_count": F.lit(1), "revenue": F.col("amount")})
+    grain = ["customer_id", *(name for name in by if name not in ("customer_id", "segment"))]
+    sales = classify(transactions, rule).select(*grain, F.lit(1).alias("tx_count"), F.col("amount").alias("revenue"))
     segments = customers.select("customer_id", "segment")
     if strategy is JoinStrategy.PLAIN:
         matched = sales.join(segments, "customer_id", "left")
@@ -78,9 +79,7 @@ def sales_totals(
     elif strategy is JoinStrategy.BROADCAST and fits_broadcast(segments):
         matched = _once_per_listing(sales.join(F.broadcast(_listings(segments)), "customer_id", "left"))
     else:
-        own_columns = [name for name in by if name not in ("customer_id", "segment")]
-        per_customer = add_up(sales, ["customer_id", *own_columns])
-        matched = _once_per_listing(salted_join(per_customer, _listings(segments), "customer_id", salting))
+        matched = _once_per_listing(salted_join(add_up(sales, grain), _listings(segments), "customer_id", salting))
     return add_up(matched, by)
 
 

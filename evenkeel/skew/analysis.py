@@ -75,7 +75,7 @@ def shuffle_slot_load(rows: DataFrame, key: str, slots: int = SHUFFLE_TASKS) ->
     heavy = hot_keys(rows, key, min_pct=100 / slots).select(key).collect()
     salting = Salting(tuple(row[key] for row in heavy), salts=slots)
     return _slot_load(
-        salting.scatter(rows, key, nulls_too=True),
+        salting.scatter(rows, key),
         slots,
         plain=F.pmod(F.hash(key), F.lit(slots)),
         salted=F.pmod(F.hash(key, SALT), F.lit(slots)),

@@ -73,6 +73,7 @@ def large_data_plans(spark):
         SLICE_ROWS: 16,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": 32,
     }
     with overridden(spark, settings):
         yield

@@ -65,6 +65,12 @@ def test_an_undeclared_hot_key_is_found_and_spread(spark, skewed, large_data_pla
         assert largest_task_share(lookup_join(skewed, dimension, "key")) < 1 / 10
 
 
+def test_copies_of_one_row_are_spread(spark, large_data_plans):
+    copies = spark.range(0, 6400, numPartitions=32).select(F.lit(7).alias("key"))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(salted_join(copies, spark.range(9).toDF("key"), "key", Salting((7,), 64))) < 1 / 3
+
+
 def test_adaptive_execution_splits_a_hot_key_in_a_plain_join(spark, skewed, large_data_plans):
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,

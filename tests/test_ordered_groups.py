@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_count, running_max, running_min, running_sum
 from evenkeel.operators.percentiles import percentile, rank_values
 from evenkeel.operators.temporal import asof_join, covering_intervals
+from evenkeel.plans.explain import plan_facts
 from evenkeel.plans.settings import SLICE_ROWS, overridden
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -19,7 +20,7 @@ KEYS = ["hot"] * 6 + ["a", "b", None]
 
 @pytest.fixture(params=[250_000, 16], ids=["whole", "sliced"])
 def slicing(spark, request):
-    with overridden(spark, {SLICE_ROWS: request.param}):
+    with overridden(spark, {SLICE_ROWS: request.param, "spark.sql.shuffle.partitions": 32}):
         yield
 
 
@@ -59,6 +60,13 @@ def test_a_hot_group_is_spread_over_tasks(spark):
     assert max(tasks.values()) < 30_000
 
 
+def test_groups_that_fit_a_task_take_a_plain_window(spark):
+    rows = spark.range(10_000).withColumn("key", F.col("id") % 100)
+    with overridden(spark, {SLICE_ROWS: 16}):
+        plan = plan_facts(OrderedGroups(rows, ["key"], ["id"]).scan(number=running_count()))
+    assert (plan.joins, plan.shuffles) == ((), 1)
+
+
 def test_histories_reach_across_slices(spark, measurements, slicing):
     expected = []
     for key, number, value in measurements:
