@@ -16,16 +16,21 @@ from evenkeel.operators.profiling import union_all
 from evenkeel.operators.search import with_boundaries_passed
 from evenkeel.plans.materialize import as_literal
 
-_RANK_BITS = 10
+# Ranks get enough bits to tell the files apart and a few more to order the rows inside each.
+_SPARE_RANK_BITS = 3
+_MOST_RANK_BITS = 12
+_CURVE_BITS = 63
+
 _PROBES_PER_COLUMN = 9
 _QUANTILE_SAMPLE_ROWS = 100_000
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Arrange `rows` in `files` equally large partitions along the curve over numeric or time `columns`."""
-    if not 0 < len(columns) * _RANK_BITS < 64:
+    if not 0 < len(columns) <= _CURVE_BITS:
         raise ValueError(f"cannot cluster on {len(columns)} columns")
-    steps = 2**_RANK_BITS - 1
+    bits = min(files.bit_length() // len(columns) + _SPARE_RANK_BITS, _MOST_RANK_BITS, _CURVE_BITS // len(columns))
+    steps = 2**bits - 1
     boundaries = _quantiles(rows, columns, steps)
     ranks, ranked = [f"_rank_{name}" for name in columns], rows
     for rank, name in zip(ranks, columns):
@@ -33,7 +38,7 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     interleaved_bits = [
         F.shiftleft(F.getbit(rank, F.lit(bit)).cast("bigint"), bit * len(ranks) + lane)
         for lane, rank in enumerate(ranks)
-        for bit in range(_RANK_BITS)
+        for bit in range(bits)
     ]
     # The hash lets a crowded point of the curve run on into the next file.
     return (

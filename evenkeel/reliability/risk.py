@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.runs import failed, succeeded
 from evenkeel.functions.times import clock_time, minutes_between
+from evenkeel.operators.frequencies import rows_per_key
 from evenkeel.operators.ordered import OrderedGroups, running_count, running_max
 from evenkeel.plans.materialize import materialize
 
@@ -64,10 +65,12 @@ class FailureModel:
         if failures in (0, total):
             return cls(share, math.log(share / (1 - share)), {})
         features = _features(share)
-        examples = records.withColumns(features).withColumn("label", F.col("failed").cast("double"))
+        # Runs whose features agree to one decimal are one weighted example, however long the history is.
+        cells = [F.round(value, 1).alias(name) for name, value in features.items()]
+        examples = materialize(rows_per_key(records, F.col("failed").cast("double").alias("label"), *cells))
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
         # The penalty equals a fixed prior, so it steadies a short history and vanishes for a long one.
-        fitted = LogisticRegression(regParam=1 / total, tol=1e-4, maxIter=50).fit(vectors)
+        fitted = LogisticRegression(weightCol="row_count", regParam=1 / total, tol=1e-4, maxIter=50).fit(vectors)
         return cls(share, fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
 
     def risk(self) -> Column:
