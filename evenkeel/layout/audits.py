@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.numbers import ceil_div, floor_div
 from evenkeel.functions.paths import dataset_root, file_format, is_data_file, parent_folder, partition_folders
 from evenkeel.functions.text import size_text
+from evenkeel.lineage.datasets import counted_events
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_count, running_sum
 from evenkeel.plans.settings import TARGET_FILE_BYTES
 
@@ -66,6 +67,30 @@ def folder_advice(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> Da
     )
 
 
+def compaction_payoff(files: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Per dataset with folders to merge, the `surplus_files` that would go and how often the dataset was read.
+
+    `opens_saved` is their product: what the logged reads, if they were full scans, would have been spared.
+    """
+    surplus = (
+        folder_advice(files)
+        .where(F.col("advice") == "merge")
+        .groupBy(dataset_root(F.concat("folder", F.lit("/"))).alias("dataset"))
+        .agg(F.count("*").alias("folders"), F.sum(F.col("files") - F.col("target_files")).alias("surplus_files"))
+    )
+    demand = (
+        counted_events(lineage)
+        .where(F.col("action") == "read")
+        .groupBy(F.col("path").alias("dataset"))
+        .agg(F.count_distinct("model_name", "logged_ts").alias("reads"))
+    )
+    return (
+        surplus.join(demand, "dataset", "left")
+        .fillna(0, "reads")
+        .withColumn("opens_saved", F.col("surplus_files") * F.col("reads"))
+    )
+
+
 def merge_groups(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES, tiny_bytes: int = TINY_BYTES) -> DataFrame:
     """Pack the tiny Parquet files of each folder that has several into groups of at most `target_bytes`.
 

@@ -27,6 +27,11 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.folder_advice(load(spark, data_dir, "storage_files"))
 
 
+def compaction_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which datasets to compact first: the files that merging would remove, weighed by how often they are read."""
+    return audits.compaction_payoff(load(spark, data_dir, "storage_files"), load(spark, data_dir, "model_lineage"))
+
+
 def compaction_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's tiny Parquet files, packed into groups that each make one file of about 128 MB."""
     return audits.merge_groups(load(spark, data_dir, "storage_files"))

@@ -91,3 +91,16 @@ SELECT hour_start, epoch(hour_start)::BIGINT AS epoch_seconds, strftime(hour_sta
 FROM (SELECT date_trunc('hour', event_ts) AS hour_start, customer_id FROM raw_transactions WHERE event_ts IS NOT NULL)
 GROUP BY hour_start
 """
+
+COMPACTION_PAYOFF = f"""
+WITH surplus AS (
+    SELECT regexp_replace(folder, '(^|/)[^/]*=.*', '', 's') AS dataset, count(*) AS folders,
+           sum(files - target_files)::BIGINT AS surplus_files
+    FROM ({FOLDER_ADVICE}) WHERE advice = 'merge' GROUP BY ALL
+), uses AS (
+    SELECT DISTINCT path, model_name, logged_ts FROM model_lineage WHERE action = 'read' AND model_name IS NOT NULL
+)
+SELECT dataset, folders, surplus_files, count(path) AS reads, surplus_files * count(path) AS opens_saved
+FROM surplus LEFT JOIN uses ON path = dataset
+GROUP BY dataset, folders, surplus_files
+"""

@@ -1,4 +1,4 @@
-"""Health figures of whole tables: completeness, keys, freshness and lateness."""
+"""Health figures of whole tables: completeness, keys, freshness, lateness and unusual deliveries."""
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -7,13 +7,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import percent
+from evenkeel.functions.numbers import nan_to_null, percent
 from evenkeel.functions.times import clock_time, minutes_between
 from evenkeel.operators.profiling import null_counts, union_all, uniqueness
 from evenkeel.reliability.goals import FRESHNESS_MINUTES
 from evenkeel.sales.rollup import event_date
 from evenkeel.sources.tables import read_own
 
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SIGMA_PER_MAD = 1.4826
+
 
 def record_snapshot(tables: Mapping[str, DataFrame], log_path: str) -> DataFrame:
     """Append row counts and nulls per column of `tables` to the quality log, and return the new entries."""
@@ -55,5 +58,35 @@ def arrival_lags(transactions: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_pct", F.when(dated, arrived))
 
 
+def unusual_days(transactions: DataFrame, min_sigmas: float = 6.0) -> DataFrame:
+    """The day folders whose count of all `rows`, or of one kind of flawed row, is far from what is `expected`.
+
+    A folder is expected to have the median size, and flaws at their median rate. `sigmas` measures the distance
+    in the folders' usual spread, but at least in the noise of counting, so a small folder raises no false alarm.
+    """
+    flaws = {
+        "missing_customer": F.isnull("customer_id"),
+        "missing_amount": nan_to_null("amount").isNull(),
+        "missing_time": F.isnull("event_ts"),
+        "other_date": event_date() != F.col("day"),
+    }
+    counts = transactions.groupBy("day").agg(
+        F.count("*").alias("rows"), *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()]
+    )
+    # One row per day folder and measure, so the calendar bounds this window.
+    all_days = Window.partitionBy("measure")
+    found, base, usual, expected = map(F.col, ("found", "base", "usual", "expected"))
+    spread = F.median(F.abs(found / base - usual)).over(all_days) * base * _SIGMA_PER_MAD
+    return (
+        counts.unpivot(["day", F.col("rows").alias("base")], ["rows", *flaws], "measure", "found")
+        .withColumn("base", F.when(F.col("measure") == "rows", 1).otherwise(base))
+        .withColumn("usual", F.median(found / base).over(all_days))
+        .withColumn("expected", usual * base)
+        .withColumn("sigmas", (found - expected) / F.greatest(spread, F.sqrt(expected + 1)))
+        .where(F.abs("sigmas") >= min_sigmas)
+        .select("day", "measure", "found", "expected", "sigmas")
+    )
+
+
 def _named(name: str, figures: DataFrame) -> DataFrame:
     return figures.select(F.lit(name).alias("table_name"), "*")

@@ -113,6 +113,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.arrival_lags(load(spark, data_dir, "raw_transactions"))
 
 
+def day_folder_anomalies(spark: SparkSession, data_dir: str, min_sigmas: float = 6.0) -> DataFrame:
+    """Day folders of unusual size or with unusually many flawed rows, which may have to be delivered again."""
+    return health.unusual_days(load(spark, data_dir, "raw_transactions"), min_sigmas)
+
+
 def table_freshness(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 4)) -> DataFrame:
     """How old the newest data of each table is, against the freshness goal."""
     times = {name: load(spark, data_dir, name).select(column) for name, column in FRESHNESS_COLUMNS.items()}

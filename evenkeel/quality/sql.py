@@ -146,3 +146,23 @@ FROM (
     UNION ALL SELECT 'storage_files', max(modified_ts) FROM storage_files
 )
 """
+
+UNUSUAL_DAYS = """
+WITH counts AS (
+    SELECT day, count(*) AS size, count(*) AS "rows",
+           count(*) - count(customer_id) AS missing_customer,
+           count(*) FILTER (amount IS NULL OR isnan(amount)) AS missing_amount,
+           count(*) - count(event_ts) AS missing_time,
+           count(*) FILTER (event_ts::DATE <> day) AS other_date
+    FROM raw_transactions GROUP BY day
+), rates AS (
+    SELECT *, if(measure = 'rows', 1, size) AS base, found / base AS rate
+    FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (day, size)) INTO NAME measure VALUE found)
+), usual AS (
+    SELECT measure, median(rate) AS level, mad(rate) * 1.4826 AS spread FROM rates GROUP BY measure
+)
+SELECT day, measure, found, level * base AS expected,
+       (found - expected) / greatest(spread * base, sqrt(expected + 1)) AS sigmas
+FROM rates JOIN usual USING (measure)
+WHERE abs(sigmas) >= 6
+"""

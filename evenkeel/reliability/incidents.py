@@ -38,6 +38,17 @@ def find_incidents(runs: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(runs: DataFrame) -> DataFrame:
+    """The failed runs. Each leaves its model broken from `end_ts` `until` its next run ends; null if none has."""
+    finished = runs.select("model_name", "run_id", "start_ts", "end_ts", failed().alias("failed"))
+    return (
+        OrderedGroups(finished, ["model_name"], ["end_ts", "run_id"])
+        .scan(until=running_min(F.col("end_ts"), Frame.AFTER))
+        .where("failed")
+        .drop("failed")
+    )
+
+
 def error_classes(runs: DataFrame) -> DataFrame:
     """Per error class, how often it broke which models, when, and how much cluster time that wasted."""
     per_model = (
@@ -98,16 +109,10 @@ def missed_days(runs: DataFrame, registry: DataFrame) -> DataFrame:
 def blame_upstreams(runs: DataFrame, graph: ModelGraph) -> DataFrame:
     """For each failed run, how many of its model's direct upstreams were broken when it started.
 
-    A model is broken from the end of a failed run until its next run ends. `suspect_model` is the one
-    that broke last. Starts and outages meet on the timelines of the graph's channels, so a run is paired
-    neither with each of its upstreams nor with each of their outages.
+    `suspect_model` is the one that broke last. Starts and outages meet on the timelines of the graph's
+    channels, so a run is paired neither with each of its upstreams nor with each of their outages.
     """
-    finished = runs.select("model_name", "end_ts", "run_id", "start_ts", failed().alias("failed"))
-    failures = materialize(
-        OrderedGroups(finished, ["model_name"], ["end_ts", "run_id"])
-        .scan(until=running_min(F.col("end_ts"), Frame.AFTER))
-        .where("failed")
-    )
+    failures = materialize(find_outages(runs))
     channels = graph.channels(failures.groupBy("model_name").agg(F.count("*").alias("load")))
     suspect = F.struct(latest_first(F.col("end_ts")).alias("age"), "model_name")
     outages = failures.select(F.col("model_name").alias("upstream"), "end_ts", "until", suspect.alias("suspect"))

@@ -25,6 +25,11 @@ def mttr(spark: SparkSession, data_dir: str, goals: Goals = STANDARD_GOALS) -> D
     return service_levels.repair_times(load(spark, data_dir, "job_runs"), goals)
 
 
+def model_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of time in which each model was not broken, which unlike a repair time counts open outages too."""
+    return service_levels.uptimes(load(spark, data_dir, "job_runs"))
+
+
 def tier_slo_scorecard(spark: SparkSession, data_dir: str, goals: Goals = STANDARD_GOALS) -> DataFrame:
     """One scorecard per tier: success rate, runtime compliance and mean time to repair."""
     registry = load(spark, data_dir, "models_registry")

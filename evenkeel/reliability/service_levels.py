@@ -7,9 +7,9 @@ from evenkeel.catalog.registry import model_tiers
 from evenkeel.functions.numbers import percent
 from evenkeel.functions.paths import dataset_root, first_partition, is_data_file
 from evenkeel.functions.runs import BASELINE_SUFFIX, is_timed, succeeded, timed_seconds
-from evenkeel.functions.times import exact_seconds_between, parse_date, seconds_after_midnight
+from evenkeel.functions.times import exact_seconds_between, parse_date, seconds_after_midnight, seconds_between
 from evenkeel.reliability.goals import STANDARD_GOALS, Goals
-from evenkeel.reliability.incidents import find_incidents
+from evenkeel.reliability.incidents import find_incidents, find_outages
 
 # Partition columns whose value is the date that the data is for.
 DATE_COLUMNS = ("day", "event_date")
@@ -66,6 +66,34 @@ def repair_times(runs: DataFrame, goals: Goals = STANDARD_GOALS) -> DataFrame:
     )
 
 
+def uptimes(runs: DataFrame) -> DataFrame:
+    """Per model, the share of time in which its latest run was no failure.
+
+    A model is observed from the end of its first run to the end of the platform's last one.
+    """
+    now = runs.agg(F.max("end_ts")).scalar()
+    outage_seconds = exact_seconds_between(F.col("end_ts"), F.coalesce("until", now))
+    outages = (
+        find_outages(runs)
+        .withColumn("seconds", outage_seconds)
+        .groupBy("model_name")
+        .agg(F.sum("seconds").alias("seconds"), F.bool_or(F.isnull("until")).alias("broken_now"))
+    )
+    observed, broken = F.col("observed_hours"), F.col("broken_hours")
+    return (
+        runs.groupBy("model_name")
+        .agg(F.min("end_ts").alias("first_ts"))
+        .join(outages, "model_name", "left")
+        .select(
+            "model_name",
+            F.coalesce("broken_now", F.lit(False)).alias("broken_now"),
+            (seconds_between(F.col("first_ts"), now) / 3600).alias("observed_hours"),
+            F.coalesce(F.col("seconds").cast("double") / 3600, F.lit(0.0)).alias("broken_hours"),
+        )
+        .withColumn("uptime_pct", percent(observed - broken, observed))
+    )
+
+
 def tier_scorecard(runs: DataFrame, registry: DataFrame, goals: Goals = STANDARD_GOALS) -> DataFrame:
     """Success rate, runtime compliance and repair time pooled per tier; untiered models form one of their own."""
     counted = {

@@ -129,3 +129,15 @@ SELECT run_id, model_name, count(probes.upstream) AS upstream_models, count(*) F
 FROM probes ASOF LEFT JOIN states ON probes.upstream = states.upstream AND start_ts >= end_ts
 GROUP BY run_id, model_name
 """
+
+UPTIMES = f"""
+WITH spells AS (
+    SELECT model_name, failed, lead(end_ts) OVER (PARTITION BY model_name ORDER BY end_ts, run_id) AS next_ts,
+           date_diff('microsecond', end_ts, coalesce(next_ts, max(end_ts) OVER ())) / 3.6e9 AS hours
+    FROM ({RUN_FACTS})
+)
+SELECT model_name, bool_or(failed AND next_ts IS NULL) AS broken_now, sum(hours) AS observed_hours,
+       sum(if(failed, hours, 0)) AS broken_hours, 100 - broken_hours / nullif(observed_hours, 0) * 100 AS uptime_pct
+FROM spells
+GROUP BY model_name
+"""

@@ -3,19 +3,49 @@
 import json
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
 from evenkeel.functions.times import clock_time
+from evenkeel.operators.profiling import row_differences
 from evenkeel.plans.materialize import materialize
 from evenkeel.quality.parity import require_control_totals
-from evenkeel.sales.rollup import JoinStrategy, add_up, sales_totals
+from evenkeel.sales.rollup import JoinStrategy, add_up, event_date, sales_totals
 from evenkeel.sources import sinks
 from evenkeel.sources.schemas import DAILY_SALES
 from evenkeel.sources.snapshots import JournaledTable
 
 
+def affected_ranges(transactions: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The runs of consecutive event dates to reprocess once `delivery` replaces its day folders.
+
+    Late rows carry a correction far from its folders. Only what the rollup sees of a row counts as a change.
+    Changed rows without a time, which only a full rebuild corrects, form one range with null dates.
+    """
+    replaced = transactions.where(sinks.on_dates("day", sinks.distinct_dates(delivery, "day")))
+    before, after = (rows.select("customer_id", "amount", event_date().alias("date")) for rows in (replaced, delivery))
+    change = F.col("right_copies") - F.col("left_copies")
+    dates = (
+        row_differences(before, after)
+        .groupBy("date")
+        .agg(F.sum(F.greatest(-change, F.lit(0))).alias("removed"), F.sum(F.greatest(change, F.lit(0))).alias("added"))
+    )
+    # One row per date, so the calendar bounds this window.
+    number = F.row_number().over(Window.partitionBy(F.isnull("date")).orderBy("date"))
+    return (
+        dates.withColumn("range", F.date_sub("date", number))
+        .groupBy("range")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("removed").alias("rows_removed"),
+            F.sum("added").alias("rows_added"),
+        )
+        .drop("range")
+    )
+
+
 def reprocess(
     transactions: DataFrame,
     customers: DataFrame,

@@ -90,6 +90,12 @@ def daily_rollup_preagg(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_totals(*_star(spark, data_dir), strategy=JoinStrategy.PREAGGREGATED)
 
 
+def reprocess_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of event dates that the re-delivered day folders change, and that need a reprocess."""
+    delivery = load(spark, data_dir, "resent_transactions")
+    return maintenance.affected_ranges(load(spark, data_dir, "raw_transactions"), delivery)
+
+
 def reprocess_date_range(
     spark: SparkSession,
     data_dir: str,

@@ -26,6 +26,22 @@ UNION ALL
 SELECT * FROM ({CORRECTED_DAILY_SALES}) WHERE event_date BETWEEN '2025-02-10' AND '2025-02-16'
 """
 
+AFFECTED_DATE_RANGES = f"""
+WITH before AS (
+    SELECT customer_id, amount, event_ts::DATE AS happened FROM raw_transactions
+), after AS (
+    SELECT customer_id, amount, event_ts::DATE AS happened FROM ({CORRECTED_TRANSACTIONS})
+), changes AS (
+    SELECT happened, false AS added FROM (FROM before EXCEPT ALL FROM after)
+    UNION ALL
+    SELECT happened, true FROM (FROM after EXCEPT ALL FROM before)
+)
+SELECT min(happened) AS first_date, max(happened) AS last_date,
+       count(*) FILTER (NOT added) AS rows_removed, count(*) FILTER (added) AS rows_added
+FROM (SELECT *, happened - (dense_rank() OVER (ORDER BY happened))::INTEGER AS stretch FROM changes)
+GROUP BY stretch
+"""
+
 RAW_ZONE_TOTALS = """
 SELECT 'transactions' AS table_name, day, count(*) AS row_count,
        count(DISTINCT customer_id) AS distinct_customers, sum(amount) AS amount_sum

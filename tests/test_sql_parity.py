@@ -31,6 +31,7 @@ EXPECTED = {
     sales.daily_rollup_broadcast: sales_sql.DAILY_SALES,
     sales.daily_rollup_salted: sales_sql.DAILY_SALES,
     sales.daily_rollup_preagg: sales_sql.DAILY_SALES,
+    sales.reprocess_plan: sales_sql.AFFECTED_DATE_RANGES,
     sales.reprocess_date_range: sales_sql.REPROCESSED_DAILY_SALES,
     sales.incremental_rollup_merge: sales_sql.DAILY_SALES,
     sales.enrich_transactions: sales_sql.ENRICHED_TRANSACTIONS,
@@ -48,6 +49,7 @@ EXPECTED = {
     skew.join_fanout_audit: skew_sql.JOIN_FANOUT,
     layout.small_file_report: layout_sql.DAY_FOLDER_SIZES,
     layout.compaction_plan: layout_sql.FOLDER_ADVICE,
+    layout.compaction_priorities: layout_sql.COMPACTION_PAYOFF,
     layout.file_size_audit: layout_sql.SIZE_GRADES,
     layout.partition_cardinality_audit: layout_sql.PARTITION_CARDINALITY,
     layout.partition_key_candidates: layout_sql.PARTITION_KEY_BALANCE,
@@ -61,6 +63,7 @@ EXPECTED = {
     quality.resent_row_diff: quality_sql.RESENT_ROW_DIFFERENCES,
     quality.bucket_rule_migration_check: quality_sql.BUCKET_RULE_DIFFERENCES,
     quality.late_arrival_profile: quality_sql.ARRIVAL_LAGS,
+    quality.day_folder_anomalies: quality_sql.UNUSUAL_DAYS,
     quality.table_freshness: quality_sql.TABLE_FRESHNESS,
     runs.run_log_ingest: runs_sql.LINE_OUTCOMES,
     runs.run_log_unify_layouts: runs_sql.UNIFIED_LINES,
@@ -76,6 +79,7 @@ EXPECTED = {
     reliability.success_rate: reliability_sql.SUCCESS_RATES,
     reliability.runtime_slo_compliance: reliability_sql.RUNTIME_COMPLIANCE,
     reliability.mttr: reliability_sql.REPAIR_TIMES,
+    reliability.model_uptime: reliability_sql.UPTIMES,
     reliability.tier_slo_scorecard: reliability_sql.TIER_SCORECARD,
     reliability.partition_freshness_slo: reliability_sql.PARTITION_PUNCTUALITY,
     reliability.incident_log: reliability_sql.INCIDENTS,
