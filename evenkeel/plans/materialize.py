@@ -16,6 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.plans.settings import is_local
 from evenkeel.sources import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -33,8 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="evenkeel-"))
         shared = spark.sparkContext.getCheckpointDir()

@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.evenkeel.broadcastBytes"
 SLICE_ROWS = "spark.evenkeel.sliceRows"
 FILE_BYTES = "spark.evenkeel.fileBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(50 * 1024 * 1024)))
@@ -32,7 +38,7 @@ def file_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -53,9 +53,7 @@ def describe_raw_zone(spark: SparkSession, raw: RawZone) -> DataFrame:
 
 def apply_redelivery(delivery: DataFrame, path: str) -> set[date]:
     """Replace the stored folders of the days that `delivery` holds, and return those days."""
-    delivery = conform(delivery, TRANSACTIONS, "delivery")
-    sinks.replace_partitions(delivery, path, "day")
-    return sinks.distinct_dates(delivery, "day")
+    return sinks.replace_partitions(conform(delivery, TRANSACTIONS, "delivery"), path, "day")
 
 
 def with_redelivery(transactions: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -70,10 +70,9 @@ def reprocess(
     control = sales_totals(in_range, customers, ["event_date", "segment"], strategy=JoinStrategy.PREAGGREGATED)
     require_control_totals(rebuilt, control)
 
-    sinks.replace_partitions(rebuilt, path, "event_date")
+    written = sinks.replace_partitions(rebuilt, path, "event_date")
     stored = {day for day in sinks.stored_dates(spark, path, "event_date") if day and first <= day <= last}
-    emptied = stored - sinks.distinct_dates(rebuilt, "event_date")
-    sinks.blank_partitions(spark, path, DAILY_SALES, "event_date", emptied)
+    sinks.blank_partitions(spark, path, DAILY_SALES, "event_date", stored - written)
 
 
 def merge_new_days(transactions: DataFrame, customers: DataFrame, path: str) -> set[date]:

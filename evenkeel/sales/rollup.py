@@ -77,7 +77,9 @@ def sales_totals(
     elif strategy is JoinStrategy.SALTED:
         matched = salted_join(sales, segments.hint("merge"), "customer_id", salting)
     elif strategy is JoinStrategy.BROADCAST and fits_broadcast(segments):
-        matched = _once_per_listing(sales.join(F.broadcast(_listings(segments)), "customer_id", "left"))
+        # What fits a broadcast fits one task, which spares the shuffle before it.
+        listings = F.broadcast(_listings(segments.coalesce(1)))
+        matched = _once_per_listing(sales.join(listings, "customer_id", "left"))
     else:
         matched = _once_per_listing(salted_join(add_up(sales, grain), _listings(segments), "customer_id", salting))
     return add_up(matched, by)

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from evenkeel.plans.settings import SHUFFLE_PARTITIONS, is_local
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,8 +25,14 @@ DEFAULTS = {
 def build_session(
     app_name: str = "evenkeel", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session. Without `master`, the one given to spark-submit applies.
+
+    On a single machine, a shuffle has one partition per core unless another number is set.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

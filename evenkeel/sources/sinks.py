@@ -1,11 +1,12 @@
 """Table writers that control the number and size of files."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,15 +47,21 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def overwrite_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace a whole table with one folder per value of `columns`. No earlier folder remains."""
-    _write_partitioned(rows, path, columns, "static")
+    with _in_file_sized_tasks(rows, columns) as balanced:
+        _write_folders(balanced, path, columns, "static")
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replace the folders for which `rows` has values and leave all others untouched.
+def replace_partitions(rows: DataFrame, path: str, column: str) -> set[date | None]:
+    """Replace the folders of the dates that occur in `rows`, leave all others untouched, and return those dates.
 
     New files are staged first, so a job that fails before its commit changes nothing.
     """
-    _write_partitioned(rows, path, columns, "dynamic")
+    written = Observation()
+    # A struct keeps the null date, which a set of plain values would leave out.
+    dates = F.collect_set(F.struct(column)).alias("dates")
+    with _in_file_sized_tasks(rows, [column]) as balanced:
+        _write_folders(balanced.observe(written, dates), path, [column], "dynamic")
+    return {value for (value,) in written.get["dates"]}
 
 
 def scatter_partitioned(rows: DataFrame, path: str, column: str, files: int) -> None:
@@ -81,32 +88,31 @@ def overwrite_in_files(
     # One row per date, so the calendar bounds it.
     per_date = F.broadcast(rows.sparkSession.createDataFrame(plan))
     task = F.col("_first_task") + F.pmod("_hash", "_files").cast("int")
-    (
+    placed = (
         rows.withColumn("_hash", row_hash)
         .join(per_date, F.col(column).eqNullSafe(F.col("_date")), "left")
         .select(*rows.columns, task.alias("_task"))
         .repartitionById(max(1, first_tasks[-1]), "_task")
         .drop("_task")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(column)
-        .parquet(path)
     )
+    _write_folders(placed, path, [column], "static")
 
 
 def publish_by_date(rows: DataFrame, path: str, column: str) -> None:
     """Replace a date-partitioned table, keeping the old one readable for as long as possible.
 
-    The new rows are saved in full before an existing table is touched. Its folders are then swapped
-    one by one; only when a date has to vanish is the table cleared first.
+    The new rows are staged in full before an existing table is touched. Its folders are then swapped
+    one by one; only when a date has to vanish is the table cleared and written once more.
     """
-    stored = stored_dates(rows.sparkSession, path, column)
-    if stored:
-        rows = materialize(rows)
-    if stored and stored <= distinct_dates(rows, column):
-        replace_partitions(rows, path, column)
-    else:
+    spark = rows.sparkSession
+    stored = stored_dates(spark, path, column)
+    if not stored:
         overwrite_partitioned(rows, path, column)
+        return
+    written = replace_partitions(rows, path, column)
+    if stored - written:
+        current = read_own(spark, path, rows.schema).where(on_dates(column, written))
+        overwrite_partitioned(materialize(current), path, column)
 
 
 def blank_partitions(
@@ -140,21 +146,19 @@ def on_dates(column: str, dates: set[date | None]) -> Column:
     return wanted | F.col(column).isNull() if None in dates else wanted
 
 
-def _write_partitioned(rows: DataFrame, path: str, columns: tuple[str, ...], overwrite_mode: str) -> None:
-    """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+@contextmanager
+def _in_file_sized_tasks(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """`rows` arranged so that a write inside the block gives a small folder one file and splits a large one."""
     spark = rows.sparkSession
-    pieces = max(_REBALANCE_PIECES, shuffle_partitions(spark))
-    file_sized_tasks = {
+    settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes(spark) * _SHUFFLE_BYTES_PER_FILE_BYTE,
         # Creating a file takes time however small it is, so many tiny folders are still written in parallel.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
     }
-    with overridden(spark, file_sized_tasks):
-        (
-            rows.hint("rebalance", pieces, *columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*columns)
-            .parquet(path)
-        )
+    with overridden(spark, settings):
+        yield rows.hint("rebalance", max(_REBALANCE_PIECES, shuffle_partitions(spark)), *columns)
+
+
+def _write_folders(rows: DataFrame, path: str, columns: Sequence[str], overwrite_mode: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*columns).parquet(path)

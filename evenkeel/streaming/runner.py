@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from evenkeel.plans.materialize import materialize, scratch_scope
-from evenkeel.plans.settings import overridden
+from evenkeel.plans.settings import SHUFFLE_PARTITIONS, overridden
 from evenkeel.sources import storage
 from evenkeel.sources.snapshots import SnapshotTable
 
@@ -44,7 +44,7 @@ def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every:
     """Start a stream that looks for files at the interval `every`, or without one ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # Adaptive execution cannot merge the partitions of a stream's state, so by default there is one per core.
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
     with overridden(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

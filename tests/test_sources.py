@@ -65,6 +65,8 @@ def test_publishing_drops_vanished_dates_and_survives_a_failing_plan(spark, path
     assert_same_rows(read_own(spark, path, DATED), [(MONDAY, 1), (None, 2)])
     sinks.publish_by_date(second, path, "day")
     assert_same_rows(read_own(spark, path, DATED), second)
+    sinks.publish_by_date(read_own(spark, path, DATED).where("value < 0"), path, "day")
+    assert sinks.stored_dates(spark, path, "day") == set()
 
 
 def test_a_listing_holds_every_file_with_its_size(spark, tmp_path):
