@@ -18,7 +18,7 @@ from evenkeel.runs.log import read_run_log
 from evenkeel.runs.report import write_report
 from evenkeel.sales import jobs, landing, maintenance
 from evenkeel.sales.rollup import WALK_IN_SALTING
-from evenkeel.sales.synthetic import StarShape, generate_customers, generate_transactions
+from evenkeel.sales.synthetic import StarShape, generate_star
 from evenkeel.sales.workflow import compare_jobs
 from evenkeel.sources.schemas import CUSTOMERS, DAILY_SALES, LINEAGE, RUNS, TRANSACTIONS
 from evenkeel.sources.tables import read_checked
@@ -55,8 +55,7 @@ _STREAMS = {
 def generate(spark: SparkSession, options: Namespace) -> None:
     """Fill the raw zone with synthetic customers and skewed transactions."""
     shape = StarShape(**{field.name: getattr(options, field.name) for field in fields(StarShape)})
-    tables = generate_transactions(spark, shape), generate_customers(spark, shape)
-    landing.land(*tables, options.lake.raw, options.files_per_day)
+    landing.land(*generate_star(spark, shape), options.lake.raw, options.files_per_day)
 
 
 @command(_DATA, LAKE)

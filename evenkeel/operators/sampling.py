@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from evenkeel.functions.numbers import ceil_div, floor_div
 from evenkeel.operators.frequencies import rows_per_key
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_sum
+from evenkeel.operators.repetition import repeat_rows
 from evenkeel.plans.materialize import materialize
-from evenkeel.plans.settings import slice_rows
 from evenkeel.plans.sizing import broadcast_if_small
 
 # The pool exceeds the sample by this many standard deviations; it falls short less than once in 10 ** 13 draws.
@@ -42,7 +42,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         (size / wanted).alias("weight"),
         times.otherwise(F.raise_error(f"seed {seed} leaves too few rows to draw from")).alias("_times"),
     )
-    return _repeat(drawn, "_times")
+    return repeat_rows(drawn, "_times", "_copy").drop("_times", "_copy")
 
 
 def _thinned(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -70,15 +70,3 @@ def _distinct_with_copies(rows: DataFrame) -> DataFrame:
         .withColumns({name: F.coalesce(F.col(f"_zero_{name}").cast(kind), name) for name, kind in floating.items()})
         .select(*rows.columns, "_copies")
     )
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Each row `times` times. A large number is dealt out in chunks, so no one task produces it all."""
-    chunk = slice_rows(rows.sparkSession)
-    return (
-        rows.where(F.col(times) > 0)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))))
-        .repartition(*rows.columns, "_done")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(F.col(times) - F.col("_done"), F.lit(chunk)))))
-        .drop(times, "_done", "_copy")
-    )

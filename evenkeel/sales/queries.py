@@ -186,10 +186,9 @@ def matched_join_summaries(spark: SparkSession, data_dir: str, lake: Lake | None
     return customer_views.summarize_matches(matches)
 
 
-def synthetic_stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched synthetic transactions with the volume, days and hot-key share of the real ones."""
-    shape = synthetic.StarShape.measure(*_star(spark, data_dir))
-    return enrich(synthetic.generate_transactions(spark, shape), synthetic.generate_customers(spark, shape))
+def synthetic_stand_in(spark: SparkSession, data_dir: str, seed: int = synthetic.StarShape.seed) -> DataFrame:
+    """Synthetic transactions with each real day's volume and hot-key share, for use where real ones may not go."""
+    return synthetic.stand_in(*_star(spark, data_dir), seed)
 
 
 def _star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """A synthetic star schema with a hot customer, for trying tunings where real data may not go.
 
-Every value is a function of the row number and the seed, so a retried task, or a cluster of another
+Every value is a function of the seed and of the row's place, so a retried task, or a cluster of another
 size, produces the same rows.
 """
 
@@ -10,8 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import floor_div
 from evenkeel.functions.times import seconds_after_midnight
+from evenkeel.operators.repetition import repeat_rows
 from evenkeel.sales.customers import default_segment
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER
 
@@ -36,49 +36,56 @@ class StarShape:
         if self.customers < 2 or self.transactions < 0 or self.days < 1 or not 0 <= self.hot_share <= 1:
             raise ValueError(f"no star schema has the shape {self}")
 
-    @classmethod
-    def measure(cls, transactions: DataFrame, customers: DataFrame) -> "StarShape":
-        """The shape of real tables. Nothing but these few totals is taken from them."""
-        rows, hot_rows, first, last = transactions.agg(
-            F.count("*"), F.count_if(F.col("customer_id") == WALK_IN_CUSTOMER), F.min("day"), F.max("day")
-        ).first()
-        listed = max(2, customers.count())
-        if not rows:
-            return cls(listed, 0)
-        return cls(listed, rows, (last - first).days + 1, hot_rows / rows, first)
-
-
-def generate_customers(spark: SparkSession, shape: StarShape) -> DataFrame:
-    """Customers numbered from 0, who signed up in the five years before the history ends."""
-    history_ends = shape.first_day + timedelta(shape.days)
-    return spark.range(shape.customers).select(
-        F.col("id").alias("customer_id"),
-        default_segment(F.col("id")).alias("segment"),
-        F.date_sub(F.lit(history_ends), _draw(shape, "signup", _TENURE_DAYS).cast("int")).alias("signup_date"),
+
+def generate_star(spark: SparkSession, shape: StarShape) -> tuple[DataFrame, DataFrame]:
+    """Transactions, equally many on each day, and their customers, who signed up in the last five years."""
+    per_day, number = shape.transactions // shape.days, F.col("id")
+    volumes = spark.range(shape.days).select(
+        F.date_add(F.lit(shape.first_day), number.cast("int")).alias("day"),
+        F.lit(per_day).alias("sales"),
+        F.lit(int(per_day * shape.hot_share)).alias("walk_ins"),
+    )
+    tenure = _draw(shape.seed, "signup", _TENURE_DAYS, "id").cast("int")
+    customers = spark.range(shape.customers).select(
+        number.alias("customer_id"),
+        default_segment(number).alias("segment"),
+        F.date_sub(F.lit(shape.first_day + timedelta(shape.days)), tenure).alias("signup_date"),
     )
+    return _fill_days(volumes, shape.customers, shape.seed), customers
 
 
-def generate_transactions(spark: SparkSession, shape: StarShape) -> DataFrame:
-    """Equally many transactions on each day, in two feeds that number their rows separately.
+def stand_in(transactions: DataFrame, customers: DataFrame, seed: int = StarShape.seed) -> DataFrame:
+    """Synthetic transactions with the size and the walk-in trade of each real day folder.
 
-    The walk-in feed holds `hot_share` of them; the other is spread evenly over the remaining customers.
+    Nothing but these counts, and the number of customers, is taken from the real tables.
     """
-    per_day = shape.transactions // shape.days
-    walk_ins = int(per_day * shape.hot_share)
-    place = F.col("id") % max(1, per_day)
+    volumes = transactions.groupBy("day").agg(
+        F.count("*").alias("sales"), F.count_if(F.col("customer_id") == WALK_IN_CUSTOMER).alias("walk_ins")
+    )
+    return _fill_days(volumes, max(2, customers.count()), seed)
+
+
+def _fill_days(volumes: DataFrame, customers: int, seed: int) -> DataFrame:
+    """`sales` transactions per `day`, in two feeds that number their rows separately.
+
+    The first feed holds the `walk_ins`; the other is spread evenly over the remaining customers.
+    """
+
+    def draw(purpose: str, below: Column | int) -> Column:
+        return _draw(seed, purpose, below, "day", "place")
+
+    place, walk_ins = F.col("place"), F.col("walk_ins")
     is_walk_in = place < walk_ins
-    day = F.date_add(F.lit(shape.first_day), floor_div(F.col("id"), max(1, per_day)).cast("int"))
     opens = F.when(is_walk_in, _WALK_IN_OPENS * 3600).otherwise(0)
-    regular = _draw(shape, "customer", shape.customers - 1) + 1
-    return spark.range(per_day * shape.days).select(
+    return repeat_rows(volumes, "sales", "place").select(
         F.when(is_walk_in, place).otherwise(place - walk_ins).alias("id"),
-        F.when(is_walk_in, WALK_IN_CUSTOMER).otherwise(regular).alias("customer_id"),
-        (_draw(shape, "amount", _MAX_AMOUNT * 100) / 100).alias("amount"),
-        seconds_after_midnight(day, opens + _draw(shape, "time", 24 * 3600 - opens)).alias("event_ts"),
-        day.alias("day"),
+        F.when(is_walk_in, WALK_IN_CUSTOMER).otherwise(draw("customer", customers - 1) + 1).alias("customer_id"),
+        (draw("amount", _MAX_AMOUNT * 100) / 100).alias("amount"),
+        seconds_after_midnight(F.col("day"), opens + draw("time", 24 * 3600 - opens)).alias("event_ts"),
+        "day",
     )
 
 
-def _draw(shape: StarShape, purpose: str, below: Column | int) -> Column:
-    """A whole number from 0 up to `below`, independent for each row and purpose."""
-    return F.pmod(F.xxhash64(F.lit(shape.seed), F.lit(purpose), "id"), F.lit(below))
+def _draw(seed: int, purpose: str, below: Column | int, *row: str) -> Column:
+    """A whole number from 0 up to `below`, independent for each purpose and each value of the columns `row`."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *row), F.lit(below))

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,11 @@ def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values
     return [result for _, result in sorted(rows_of(table.select("place", expression(table["value"]))))]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:

@@ -9,7 +9,7 @@ from evenkeel.plans.settings import BROADCAST_BYTES, overridden
 from evenkeel.plans.sizing import measured_bytes
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
 from evenkeel.sales.sql import DAILY_SALES
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, largest_task_share
 
 
 @pytest.fixture
@@ -19,11 +19,6 @@ def skewed(spark):
     return spark.range(60_000).withColumn("key", F.when(number % 3 == 0, 7).when(number % 10 != 1, number))
 
 
-def largest_task_share(rows):
-    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("salting", [Salting((), 4), Salting((0,), 1), Salting((0, 1, 6, 99, 12345), 7)], ids=str)
 def test_salting_never_changes_a_row(transactions, customers, salting, how):

@@ -69,3 +69,17 @@ def test_the_old_rule_may_be_any_python_code(spark):
             (None, "unknown", 1, None, None, False),
         ],
     )
+
+
+def test_only_the_spoiled_day_folders_are_unusual(spark):
+    sales = spark.range(20_000).selectExpr("id", "date_add(DATE '2025-02-01', int(id % 20)) AS day")
+    spoiled = sales.where("day != '2025-02-05' OR id < 2000").selectExpr(
+        "day",
+        "if(id % 97 = 0, NULL, id) AS customer_id",
+        "if(day = '2025-02-11' AND id % 3 = 0, NULL, 1.0D) AS amount",
+        "CAST(day AS timestamp_ntz) AS event_ts",
+    )
+    assert_same_rows(
+        health.unusual_days(spoiled).drop("sigmas"),
+        [(date(2025, 2, 5), "rows", 100, 1000.0), (date(2025, 2, 11), "missing_amount", 333, 0.0)],
+    )

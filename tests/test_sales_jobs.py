@@ -18,7 +18,7 @@ from evenkeel.sales import ablation, jobs, landing, maintenance, queries
 from evenkeel.sales.customers import saved_matches
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
 from evenkeel.sales.sql import DAILY_SALES
-from evenkeel.sales.synthetic import StarShape, generate_customers, generate_transactions
+from evenkeel.sales.synthetic import StarShape, generate_star
 from evenkeel.sources import sinks, snapshots
 from evenkeel.sources.schemas import CUSTOMERS, TRANSACTIONS, SchemaError
 from evenkeel.sources.tables import read_own
@@ -232,7 +232,7 @@ class TestAblation:
 
 class TestSyntheticData:
     def test_the_default_shape(self, spark):
-        sales, dimension = generate_transactions(spark, StarShape()), generate_customers(spark, StarShape())
+        sales, dimension = generate_star(spark, StarShape())
         per_day = sales.groupBy("day").agg(F.count("*"), F.count_if(F.col("customer_id") == 0))
         assert rows_of(per_day.drop("day")) == [(8571, 1714)] * 14
         assert_same_rows(dimension.groupBy("segment").count(), [("VIP", 2000), ("STD", 8000)])
@@ -241,14 +241,15 @@ class TestSyntheticData:
 
     def test_the_seed_alone_decides_the_rows(self, spark):
         first, again, other = (
-            sorted(rows_of(generate_transactions(spark, StarShape(transactions=50, seed=seed)))) for seed in (1, 1, 2)
+            sorted(rows_of(generate_star(spark, StarShape(transactions=50, seed=seed))[0])) for seed in (1, 1, 2)
         )
         assert first == again != other
 
-    def test_a_stand_in_has_the_shape_of_the_real_tables(self, spark, small_dir):
-        real, dimension = RawZone.of_data_folder(small_dir).read(spark)
-        wanted = StarShape.measure(real, dimension)
-        found = StarShape.measure(queries.synthetic_stand_in(spark, small_dir), dimension)
-        assert (found.first_day, found.days) == (wanted.first_day, wanted.days)
-        assert 0 <= wanted.transactions - found.transactions < wanted.days
-        assert found.hot_share == pytest.approx(wanted.hot_share, abs=wanted.days / found.transactions)
+    def test_a_stand_in_has_the_volume_and_skew_of_each_real_day(self, spark, any_dir, large_data_plans):
+        def volumes(sales):
+            return sales.groupBy("day").agg(F.count("*"), F.count_if(F.col("customer_id") == 0))
+
+        real, _ = RawZone.of_data_folder(any_dir).read(spark)
+        invented = queries.synthetic_stand_in(spark, any_dir)
+        assert invented.dtypes == real.dtypes
+        assert_same_rows(volumes(invented), volumes(real))

@@ -8,6 +8,7 @@ from evenkeel.layout import queries as layout
 from evenkeel.layout import sql as layout_sql
 from evenkeel.lineage import queries as lineage
 from evenkeel.lineage import sql as lineage_sql
+from evenkeel.plans.explain import plan_facts
 from evenkeel.quality import queries as quality
 from evenkeel.quality import sql as quality_sql
 from evenkeel.reliability import queries as reliability
@@ -115,7 +116,9 @@ def test_platform_tables(spark, data_dir, query):
 
 @every_query
 def test_awkward_tables_on_the_large_data_plans(spark, awkward_dir, large_data_plans, query):
-    assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
+    result = query(spark, awkward_dir)
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(plan_facts(result).joins)
+    assert_matches_sql(result, EXPECTED[query], awkward_dir)
 
 
 @every_query
