@@ -137,7 +137,7 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 @command(
     option("source", "table with one folder per date"),
     option("target", "new location for the compacted copy"),
-    option("--column", "the partition column", default="day"),
+    option("--column", "the date column that names the folders", default="day"),
     option("--target-bytes", "size to aim for per file", default=TARGET_FILE_BYTES),
 )
 def compact(spark: SparkSession, options: Namespace) -> None:

@@ -15,6 +15,7 @@ from evenkeel.plans.materialize import materialize
 from evenkeel.plans.settings import TARGET_FILE_BYTES
 from evenkeel.sources import storage
 from evenkeel.sources.listing import table_files
+from evenkeel.sources.schemas import DATE, conform, schema_of
 from evenkeel.sources.sinks import overwrite_in_files
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ def compact(
     if storage.exists(spark, target) or f"{target}/".startswith(f"{source.rstrip('/')}/"):
         raise ValueError(f"{target} must be a new location outside {source}")
     rows = spark.read.load(source, format="parquet", schema=schema, mergeSchema=True)
+    conform(rows, schema_of(**{column: DATE}), source)
     before = _files_per_date(spark, source, column)
     wanted_files = {row[column]: math.ceil(row.bytes / target_bytes) for row in before.collect()}
     # A row's place in its source file spreads identical rows too, and is the same when a task is retried.

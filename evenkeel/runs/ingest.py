@@ -15,6 +15,7 @@ from evenkeel.functions.numbers import parse_number
 from evenkeel.functions.runs import HOURLY_RATE_EUR, estimated_cost
 from evenkeel.functions.times import parse_clock_time, parse_offset_time
 from evenkeel.plans.materialize import materialize
+from evenkeel.plans.sizing import broadcast_if_small
 from evenkeel.sources.schemas import RUN_LOG_LINES, RUNS, TEXT, schema_of
 from evenkeel.sources.sinks import overwrite_table
 from evenkeel.sources.snapshots import SnapshotTable
@@ -56,23 +57,21 @@ def unify_layouts(lines: DataFrame, hourly_rate: float = HOURLY_RATE_EUR) -> Dat
 def upsert_runs(history: DataFrame, lines: DataFrame) -> DataFrame:
     """The history with each logged run added or replaced whole, and the `origin` of every row.
 
-    Of several lines for one run, the last line of the last file wins.
+    Of several lines for one run, the last line of the last file wins. While the logged ids are few enough
+    to broadcast, as those of a day are, the history is not shuffled.
     """
-    latest = (
+    latest = materialize(
         _parsed(lines, _current_layout())
         .dropna(subset="run")
         .groupBy("run.run_id")
-        .agg(F.max_by("run", F.struct("log_file", "line_no")).alias("logged"))
-    )
-    stored = history.select("run_id", F.struct(*RUNS.names).alias("stored"))
-    logged = F.col("logged").dropFields("layout")
-    origin = F.when(logged.isNull(), "kept").when(F.col("stored").isNull(), "inserted").otherwise("replaced")
-    return (
-        stored.join(latest, "run_id", "full")
-        .select(F.coalesce(logged, "stored").alias("run"), origin.alias("origin"))
-        .select("run.*", "origin")
-        .select(*HISTORY.names)
+        .agg(F.max_by("run", F.struct("log_file", "line_no")).alias("run"))
+        .select("run.*")
     )
+    logged_ids = broadcast_if_small(latest.select("run_id"))
+    kept = history.join(logged_ids, "run_id", "anti").withColumn("origin", F.lit("kept"))
+    replaced = history.join(logged_ids, "run_id", "semi").select("run_id", F.lit("replaced").alias("origin"))
+    logged = latest.join(replaced, "run_id", "left").fillna("inserted", "origin")
+    return kept.select(*HISTORY.names).union(logged.select(*HISTORY.names))
 
 
 def merge_into_history(lines: DataFrame, path: str, initial: DataFrame | None = None) -> DataFrame:

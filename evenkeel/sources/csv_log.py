@@ -19,7 +19,7 @@ from evenkeel.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class CsvLog:
-    """A folder of headed CSV files whose times are written in ISO-8601 with an offset.
+    """A folder of headed CSV files, or one existing file, whose times are written in ISO-8601 with an offset.
 
     Lines go to one file, whose header is written once. Where appending is impossible (an object store,
     or another job holding the file) a line gets a headed file of its own, so none is lost. No Spark job
@@ -27,21 +27,21 @@ class CsvLog:
     """
 
     spark: SparkSession
-    folder: str
+    path: str
     schema: StructType
 
     def append(self, **fields: object) -> None:
         """Add one line. Every column of the schema must be given; None is written as an empty field."""
         header = csv_text([self.schema.names])
         line = csv_text([[fields[name] for name in self.schema.names]])
-        shared = storage.join(self.folder, "log.csv")
+        shared = self.path if storage.is_file(self.spark, self.path) else storage.join(self.path, "log.csv")
         try:
             if storage.exists(self.spark, shared):
                 storage.append_text(self.spark, shared, line)
             else:
                 storage.write_text(self.spark, shared, header + line, overwrite=False)
         except (Py4JJavaError, UnsupportedOperationException):
-            own = storage.join(self.folder, f"log-{uuid.uuid4().hex}.csv")
+            own = storage.join(self.path, f"log-{uuid.uuid4().hex}.csv")
             storage.write_text(self.spark, own, header + line, overwrite=False)
 
     def read(self) -> DataFrame:
@@ -49,9 +49,9 @@ class CsvLog:
 
         Lines without real times, such as repeated headers and torn lines, are no entries.
         """
-        if not storage.exists(self.spark, self.folder):
+        if not storage.exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
         times = [field.name for field in self.schema if field.dataType == TIME]
         as_written = schema_of(**{f.name: TEXT if f.name in times else f.dataType for f in self.schema})
-        lines = self.spark.read.schema(as_written).options(**CSV_OPTIONS).csv(self.folder)
+        lines = self.spark.read.schema(as_written).options(**CSV_OPTIONS).csv(self.path)
         return lines.withColumns({name: parse_logged_time(F.col(name)) for name in times}).dropna(subset=times)

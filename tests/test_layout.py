@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.layout import clustering, compaction, queries
 from evenkeel.sources import sinks
 from evenkeel.sources.data_folder import load
-from evenkeel.sources.schemas import TRANSACTIONS
+from evenkeel.sources.schemas import TRANSACTIONS, SchemaError
 from evenkeel.sources.tables import read_own
 from tests.awkward import MB
 from tests.support import assert_matches_sql, assert_same_rows, parquet_files, rows_of
@@ -76,6 +76,10 @@ class TestCompaction:
             with pytest.raises(ValueError, match="new location"):
                 compaction.compact(spark, source, target)
 
+    def test_the_folders_must_be_dates(self, spark, source, path):
+        with pytest.raises(SchemaError, match="expected date"):
+            compaction.compact(spark, source, path, column="id")
+
     def test_lost_rows_are_noticed(self, spark, source, path, monkeypatch):
         def losing_rows(rows, *placement):
             sinks.overwrite_in_files(rows.where("id != 5"), *placement)

@@ -106,6 +106,10 @@ class TestCsvLog:
         self.append_twice(spark, path)
         assert [file.read_text().count("logged_ts") for file in Path(path).iterdir()] == [1]
 
+    def test_an_existing_single_file_is_continued(self, spark, path):
+        Path(path).write_text("timestamp,action,model_name,path,version\n")
+        self.append_twice(spark, path)
+
     def test_no_line_is_lost_where_appending_fails(self, spark, path, monkeypatch):
         append = storage.append_text
         monkeypatch.setattr(storage, "append_text", lambda spark, file, text: append(spark, f"{file}/nowhere", text))
