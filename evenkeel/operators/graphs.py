@@ -47,7 +47,8 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     A node's total is the greatest of what is `settled` for it and of its waits, each "`length` plus the
     total of `via`". A pass resolves waits on finished nodes and forwards waits on a node that itself
-    waits on only one other, so their number never grows.
+    waits on only one other, so their number never grows. Where paths branch at every step, nothing can be
+    forwarded and each level takes a pass.
     """
     weights = nodes.select("node", F.col("weight").alias("length"))
     waits = edges.select(F.col("dst").alias("node"), F.col("src").alias("via")).join(weights, "node")

@@ -75,7 +75,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join in which hot keys, and null keys, are spread over `salting.salts` tasks.
 
-    Of several join columns, the first holds the hot keys.
+    Of several join columns, the first holds the hot keys. Filter `fact` before the join: Spark moves no filter
+    past the salt, which depends on a row's partition.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join keeps no unmatched dimension rows, so it cannot be {how!r}")

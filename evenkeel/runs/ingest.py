@@ -85,9 +85,13 @@ def merge_into_history(lines: DataFrame, path: str, initial: DataFrame | None =
     return store.read()
 
 
-def _parsed(lines: DataFrame, run: Column) -> DataFrame:
+def _parsed(lines: DataFrame, layout: Column) -> DataFrame:
+    """Add `run`: what `layout` makes of the line's `fields`, or null if a value that every run has is unreadable."""
     with_fields = lines.withColumn("fields", F.split("line_text", ",", len(RUNS) + 1))
-    return with_fields.select(*lines.columns, computed_once(run).alias("run"))
+    run = F.col("run")
+    complete = reduce(and_, [run[name].isNotNull() for name in RUNS.names if name not in ("run_id", "cost_eur")])
+    candidates = with_fields.select(*lines.columns, computed_once(layout).alias("run"))
+    return candidates.withColumn("run", F.when(complete, run))
 
 
 def _current_layout() -> Column:
@@ -103,7 +107,7 @@ def _current_layout() -> Column:
         parse_number(cost).alias("cost_eur"),
     )
     cost_is_readable = cost.isNull() | parse_number(cost).isNotNull()
-    return F.when((F.size("fields") == 7) & cost_is_readable, _if_complete(run, optional="cost_eur"))
+    return F.when((F.size("fields") == 7) & run_id.isNotNull() & cost_is_readable, run)
 
 
 def _old_layout(hourly_rate: float) -> Column:
@@ -118,19 +122,10 @@ def _old_layout(hourly_rate: float) -> Column:
         F.upper(status).alias("status"),
         estimated_cost(parse_number(seconds), hourly_rate).alias("cost_eur"),
     )
-    return F.when(F.size("fields") == 5, _if_complete(run, optional="run_id"))
+    return F.when(F.size("fields") == 5, run)
 
 
 def _field(index: int) -> Column:
     """One field of the line; null if it is absent or empty."""
     text = F.get("fields", index)
     return F.when(text != "", text)
-
-
-def _if_complete(run: Column, optional: str) -> Column:
-    """`run`, evaluated once, if none of its columns but `optional` is null."""
-
-    def is_complete(parsed: Column) -> Column:
-        return reduce(and_, [parsed[name].isNotNull() for name in RUNS.names if name != optional])
-
-    return F.get(F.filter(F.array(run), is_complete), 0)

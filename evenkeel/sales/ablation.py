@@ -23,12 +23,15 @@ from evenkeel.sources.sinks import overwrite_partitioned, overwrite_table
 
 @dataclass(frozen=True)
 class Variant:
-    """One way to run the rollup. The defaults are the habits that tuning removes."""
+    """One way to run the rollup. The defaults are the habits that tuning removes.
+
+    Adaptive execution stays on, because without it a hot key lands in one task. Turn it off on a sample only.
+    """
 
     strategy: JoinStrategy = JoinStrategy.SHUFFLE
     python_rule: bool = True
     compact_output: bool = False
-    adaptive: bool = False
+    adaptive: bool = True
 
     def rollup(self, spark: SparkSession, raw: RawZone) -> DataFrame:
         """The daily sales figures, computed this way."""
@@ -40,7 +43,6 @@ class Variant:
 # leaves no shuffle to balance.
 TUNING_STEPS = {
     "native_bucket_rule": {"python_rule": False},
-    "adaptive_execution": {"adaptive": True},
     "compact_output": {"compact_output": True},
     "salt_hot_key": {"strategy": JoinStrategy.SALTED},
     "broadcast_dimension": {"strategy": JoinStrategy.BROADCAST},

@@ -214,8 +214,8 @@ class TestAblation:
         measured = sorted(queries.tuning_ablation(spark, small_dir).collect())
         steps = {row.step: row for row in measured}
         assert list(steps) == ["untuned", *ablation.TUNING_STEPS]
-        assert [row.runs_python for row in measured] == [True] + [False] * 5
-        assert [row.join_operator for row in measured] == ["SortMergeJoin"] * 5 + ["BroadcastHashJoin"]
+        assert [row.runs_python for row in measured] == [True] + [False] * 4
+        assert [row.join_operator for row in measured] == ["SortMergeJoin"] * 4 + ["BroadcastHashJoin"]
         assert steps["compact_output"].output_files < steps["untuned"].output_files
         for before, after in zip(measured, measured[1:]):
             assert after.step_gain_pct == pytest.approx((1 - after.seconds / before.seconds) * 100)
@@ -225,7 +225,7 @@ class TestAblation:
             return sales_totals(rows.where("id > 0") if strategy is JoinStrategy.SALTED else rows, dimension, rule=rule)
 
         monkeypatch.setattr(ablation, "sales_totals", lossy)
-        steps = {"salt": {"strategy": JoinStrategy.SALTED}}
+        steps = {"salt": {"strategy": JoinStrategy.SALTED, "adaptive": False}}
         with pytest.raises(ParityError):
             ablation.measure_tuning_steps(spark, RawZone.of_data_folder(awkward_dir), lake, steps)
 
