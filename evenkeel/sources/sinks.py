@@ -1,4 +1,8 @@
-"""Table writers that control the number and size of files."""
+"""Table writers that control the number and size of files.
+
+Date literals and observed dates are passed as text. As objects they would go through Java's old calendar,
+which lacks or shifts the placeholder dates of dirty data, such as 0001-01-01.
+"""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -57,11 +61,10 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> set[date | No
     New files are staged first, so a job that fails before its commit changes nothing.
     """
     written = Observation()
-    # A struct keeps the null date, which a set of plain values would leave out.
-    dates = F.collect_set(F.struct(column)).alias("dates")
+    dates = F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(NULL_FOLDER))).alias("dates")
     with _in_file_sized_tasks(rows, [column]) as balanced:
         _write_folders(balanced.observe(written, dates), path, [column], "dynamic")
-    return {value for (value,) in written.get["dates"]}
+    return _folder_dates(written.get["dates"])
 
 
 def scatter_partitioned(rows: DataFrame, path: str, column: str, files: int) -> None:
@@ -131,8 +134,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
 def stored_dates(spark: SparkSession, path: str, column: str) -> set[date | None]:
     """The dates for which the table at `path` has a folder."""
-    values = (name.partition("=")[2] for name in storage.child_names(spark, path, f"{column}=*"))
-    return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
+    return _folder_dates(name.partition("=")[2] for name in storage.child_names(spark, path, f"{column}=*"))
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -142,10 +144,14 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
 
 def on_dates(column: str, dates: set[date | None]) -> Column:
     """A filter for `dates`, null included, that prunes partition folders."""
-    wanted = F.col(column).isin(sorted(value for value in dates if value is not None))
+    wanted = F.col(column).isin([F.lit(str(value)).cast("date") for value in sorted(dates - {None})])
     return wanted | F.col(column).isNull() if None in dates else wanted
 
 
+def _folder_dates(values: Iterable[str]) -> set[date | None]:
+    return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
+
+
 @contextmanager
 def _in_file_sized_tasks(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """`rows` arranged so that a write inside the block gives a small folder one file and splits a large one."""

@@ -69,6 +69,15 @@ def test_publishing_drops_vanished_dates_and_survives_a_failing_plan(spark, path
     assert sinks.stored_dates(spark, path, "day") == set()
 
 
+def test_dates_from_the_whole_calendar_are_replaced_and_found_again(spark, path):
+    # The middle one falls into the days that the change to the Gregorian calendar skipped.
+    dates = {None, date.min, date(1582, 10, 10), date.max}
+    rows = [(day, 1) for day in dates]
+    assert sinks.replace_partitions(frame(spark, rows, DATED), path, "day") == dates
+    assert sinks.stored_dates(spark, path, "day") == dates
+    assert_same_rows(read_own(spark, path, DATED).where(sinks.on_dates("day", dates)), rows)
+
+
 def test_a_listing_holds_every_file_with_its_size(spark, tmp_path):
     sizes = {"t/day=1/a b.parquet": 3, "t/day=1/_SUCCESS": 0, "t/day=2/_temporary/0/.c.crc": 8, "t/top.csv": 1}
     for name, size in sizes.items():
