@@ -8,7 +8,7 @@ so later joins are planned on facts.
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -42,12 +42,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what `materialize` saves inside the block when it ends, so a job that runs for good stays small."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what `materialize` saves inside the block when it ends, so a job that runs for good stays small.
+
+    The block is handed a variant of `materialize` for the results that must outlast it.
+    """
     folders: list[str] = []
+    enclosing = _scoped_folders.get()
     outer = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: _save(rows, enclosing)
     finally:
         _scoped_folders.reset(outer)
         for folder in folders:
@@ -60,10 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy lasts until the enclosing `scratch_scope` ends, or else as long as the application.
     """
+    return _save(rows, _scoped_folders.get())
+
+
+def _save(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.mode("errorifexists").parquet(folder)
-    scope = _scoped_folders.get()
     if scope is None:
         filesystem, location = storage.locate(spark, folder)
         filesystem.deleteOnExit(location)
