@@ -11,8 +11,6 @@ from evenkeel.llm.spans import or_none_found
 from evenkeel.operators.joins import lookup_join
 from evenkeel.plans.materialize import materialize, scratch_scope
 
-_LINE_HASH = ["hash", "check"]
-
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
     """Take from every `text` the lines found in `min_documents` or more; add `n_lines` and `dropped_lines`.
@@ -41,22 +39,21 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
 
 
 def _common_positions(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
-    def line_hash(line: Column) -> Column:
-        halves = F.struct(F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check"))
-        return F.when(F.length(line) >= min_chars, halves)
-
-    hashes = F.transform(F.transform(_lines(), _normalised), line_hash)
+    # The hashes are strings, since `array_distinct` takes quadratic time on structs and bytes.
+    hashes = F.transform(
+        F.transform(_lines(), _normalised), lambda line: F.when(F.length(line) >= min_chars, F.md5(line))
+    )
     hashed = materialize(docs.select(document_key().alias(KEY), hashes.alias("lines")))
     common = materialize(
-        hashed.select(F.inline(F.array_distinct(F.array_compact("lines"))))
-        .groupBy(*_LINE_HASH)
+        hashed.select(F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+        .groupBy("line")
         .count()
         .where(F.col("count") >= min_documents)
         .drop("count")
     )
     lines = hashed.select(KEY, F.posexplode("lines").alias("position", "line")).where(F.col("line").isNotNull())
     return (
-        lookup_join(lines.select(KEY, "position", "line.*"), common, _LINE_HASH, "inner")
+        lookup_join(lines, common, "line", "inner")
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
     )
