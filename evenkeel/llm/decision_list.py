@@ -113,14 +113,17 @@ def _best_cuts(name: str, values: np.ndarray, target: np.ndarray) -> list[tuple[
 def _prune(
     grown: list[Threshold], features: Mapping[str, np.ndarray], target: np.ndarray, rows: np.ndarray
 ) -> Rule | None:
-    """The shortest start of `grown` that does best on the held-back `rows`, unless it is mostly wrong there."""
+    """The shortest start of `grown` that does best on the held-back `rows`.
+
+    There is none unless it gets one more row right than wrong for each threshold beyond the first.
+    """
 
     def worth(rule: Rule) -> int:
         covered = target[rows & rule.covers(features)]
         return 2 * int(covered.sum()) - len(covered)
 
     best = max((Rule(tuple(grown[:length])) for length in range(1, len(grown) + 1)), key=worth, default=None)
-    return best if best and worth(best) >= 0 else None
+    return best if best and worth(best) >= len(best.thresholds) - 1 else None
 
 
 def _is_sound(covered: np.ndarray) -> bool:
