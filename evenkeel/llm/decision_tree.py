@@ -1,6 +1,6 @@
 """A small classification tree that is evaluated as a Spark expression."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.decision_list import Threshold
 
+_LEAST_LEAF_ROWS = 3
+
 
 @dataclass(frozen=True)
 class Split:
@@ -22,20 +24,23 @@ class Split:
 Tree = Split | bool
 
 
-def fit_tree(features: Mapping[str, np.ndarray], target: np.ndarray, max_depth: int = 7, min_leaf: int = 2) -> Tree:
-    """Split by least Gini impurity until the leaves are pure, `max_depth` deep or down to `min_leaf` rows.
+def fit_tree(
+    features: Mapping[str, np.ndarray], target: np.ndarray, first: Sequence[str] = (), max_depth: int = 6
+) -> Tree:
+    """Split by least Gini impurity until the leaves are pure, `max_depth` deep or too small.
 
-    A leaf answers with its majority, and with true on a tie or without rows.
+    The features named in `first` are asked before all others, in that order. A leaf answers with its majority,
+    and with true on a tie or without rows.
     """
     majority = bool(2 * target.sum() >= len(target))
     if not max_depth or (target == majority).all():
         return majority
-    cuts = [cut for name, values in features.items() if (cut := _purest_cut(name, values, target, min_leaf))]
+    cuts = {name: cut for name, values in features.items() if (cut := _purest_cut(name, values, target))}
     if not cuts:
         return majority
-    _, test = min(cuts, key=lambda cut: cut[0])
+    _, test = next((cuts[name] for name in first if name in cuts), min(cuts.values(), key=lambda cut: cut[0]))
     passed, failed = (
-        fit_tree({name: values[rows] for name, values in features.items()}, target[rows], max_depth - 1, min_leaf)
+        fit_tree({name: values[rows] for name, values in features.items()}, target[rows], first, max_depth - 1)
         for rows in (test.holds(features), ~test.holds(features))
     )
     return passed if passed == failed else Split(test, passed, failed)
@@ -48,11 +53,11 @@ def verdict(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(tree.test.holds(features), verdict(tree.passed, features)).otherwise(verdict(tree.failed, features))
 
 
-def _purest_cut(name: str, values: np.ndarray, target: np.ndarray, min_leaf: int) -> tuple[float, Threshold] | None:
+def _purest_cut(name: str, values: np.ndarray, target: np.ndarray) -> tuple[float, Threshold] | None:
     order = np.argsort(values, kind="stable")
     ordered = values[order]
     below = np.flatnonzero(np.diff(ordered)) + 1
-    below = below[(below >= min_leaf) & (below <= len(values) - min_leaf)]
+    below = below[(below >= _LEAST_LEAF_ROWS) & (below <= len(values) - _LEAST_LEAF_ROWS)]
     if not len(below):
         return None
     true_below = np.cumsum(target[order])[below - 1]

@@ -50,7 +50,9 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 200_000) -> Tree:
     )
     examples = blocks.where(drawn(max_blocks / max(blocks.count(), 1), "draw", "pos")).select("col.*").toArrow()
     is_main, *names = examples.column_names
-    return fit_tree({name: examples[name].to_numpy() for name in names}, examples[is_main].to_numpy().astype(bool))
+    features = {name: examples[name].to_numpy() for name in names}
+    # Counts mean different things in each kind of region, so each kind gets a subtree of its own.
+    return fit_tree(features, examples[is_main].to_numpy().astype(bool), first=("set_apart", "in_article"))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -80,9 +82,8 @@ def _features(page: Column, index: Column) -> dict[str, Column]:
     """What the tree knows about block `index` of a page. A missing neighbour has no words and no links."""
     block = page["blocks"][index]
     features = {
-        "in_furniture": block["in_furniture"],
+        "set_apart": block["in_furniture"] | (page["has_article"] & ~block["in_article"]),
         "in_article": block["in_article"] & ~block["in_furniture"],
-        "outside_article": page["has_article"] & ~block["in_article"],
         "heading": block["heading"],
     }
     for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
