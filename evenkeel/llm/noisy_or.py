@@ -9,9 +9,13 @@ import numpy as np
 
 # The log-odds of an instance before any feature counts.
 _BIAS = -4.0
-# What a unit of weight costs, in units of log-likelihood: a feature has to explain more than one bag.
-_PENALTY = 0.75
-_STEPS = 400
+# What a unit of weight costs, in units of log-likelihood.
+_PENALTY = 0.35
+# How far the other instances of a bag excuse one. At 1, features that never come alone would not be learned.
+_EXCUSE = 0.3
+# A feature is dropped unless its instances are this likely positive on average; weak ones add up in large bags.
+_LEAST_PROBABILITY = 0.3
+_STEPS = 300
 _STEP_SIZE = 0.25
 # The leak is estimated as if this many negative bags and one unexplained positive one had been seen before.
 _PRIOR_BAGS = 50
@@ -23,22 +27,37 @@ def hazards(sums: np.ndarray) -> np.ndarray:
 
 
 def fit(features: np.ndarray, instances: np.ndarray, bags: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Sparse weights and the leak probability that make the `labels` of the bags most likely.
+    """Sparse weights and the leak probability that explain the `labels` of the bags.
 
     Instance `instances[i]` has feature `features[i]`, and instance `j` is in bag `bags[j]`.
 
-    A weight moves by the balance of the pull of the positive bags and the push of the negative ones and of the
-    penalty. A feature whose positive bags other features explain loses its pull, and falls back to zero.
+    A weight follows the gradient of the likelihood: the pull of the positive bags against the push of the negative
+    ones and of the penalty. A feature whose positive bags are well explained without it falls back to zero.
     """
     weights = np.zeros(features.max(initial=-1) + 1)
     leak = 1 / _PRIOR_BAGS
     in_positive = labels[bags]
+
+    def per_instance() -> np.ndarray:
+        return np.bincount(instances, weights[features], len(bags))
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(features, values[instances], len(weights))
+
     for step in range(_STEPS):
-        sums = np.bincount(instances, weights[features], len(bags))
-        surprise = labels / np.expm1(np.minimum(leak + np.bincount(bags, hazards(sums), len(labels)), 50))
+        sums = per_instance()
+        own = hazards(sums)
+        totals = np.bincount(bags, own, len(labels))
         slopes = 1 / (1 + np.exp(-_BIAS - sums))
-        pull = np.bincount(features, (slopes * surprise[bags])[instances], len(weights))
-        push = np.bincount(features, (slopes * ~in_positive)[instances], len(weights)) + _PENALTY
+        pull = per_feature(slopes * in_positive * _odds_against(leak + own + _EXCUSE * (totals[bags] - own)))
+        push = per_feature(slopes * ~in_positive) + _PENALTY
         weights = np.maximum(weights + _STEP_SIZE * (1 - step / _STEPS) * (pull - push) / (pull + push), 0)
-        leak = (leak * surprise.sum() + 1) / (np.count_nonzero(~labels) + _PRIOR_BAGS)
-    return weights, float(-np.expm1(-leak))
+        leaked_bags = leak * _odds_against(leak + totals[labels]).sum()
+        leak = (leaked_bags + 1) / (np.count_nonzero(~labels) + _PRIOR_BAGS)
+
+    is_strong = per_feature(-np.expm1(-hazards(per_instance())) - _LEAST_PROBABILITY) >= 0
+    return weights * is_strong, float(-np.expm1(-leak))
+
+
+def _odds_against(hazard: np.ndarray) -> np.ndarray:
+    return np.exp(-hazard) / -np.expm1(-hazard)

@@ -21,8 +21,8 @@ from evenkeel.llm.batches import NOT_ALPHANUMERIC, Words
 from evenkeel.llm.corpus import labelled_sample, with_fields
 
 _STEM_LENGTHS = (4, 5, 6)
-# A cue must be this much more likely, as a natural logarithm, to lean toxic than to be like any other.
-_LEAST_EVIDENCE = 4.0
+# The log-likelihood ratio by which a cue must lean toxic. Of tens of thousands of words, few reach it by chance.
+_LEAST_EVIDENCE = 8.0
 
 
 @dataclass(frozen=True)
