@@ -1,5 +1,6 @@
 """Turns documents into pieces of token ids that fit a training sequence."""
 
+import os
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from evenkeel.llm.vocabularies import broadcast_vocabulary
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_ENCODED_AT_ONCE = 1_000
+_ENCODED_AT_ONCE = 64
 _PROBE = "It's  one,\ttwo\n3 é. "
 
 
@@ -50,6 +51,8 @@ class _Encoder:
     """A tokenizer that encodes each distinct word once, if it is one that drops white space between words."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core, so the tokenizer's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
