@@ -1,16 +1,17 @@
 """Packs pieces of documents into as few training sequences as it can, without cutting any of them."""
 
+import math
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import floor_div
 from evenkeel.llm.packing_plan import Lengths, plan_sequences
 from evenkeel.operators.joins import lookup_join
-from evenkeel.operators.ordered import OrderedGroups, running_count
 from evenkeel.plans.materialize import materialize
+from evenkeel.plans.settings import shuffle_partitions
 
 _ALLOTMENT = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
@@ -34,11 +35,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     allotments = rows.sparkSession.createDataFrame(_allotments(plan_sequences(counts, capacity)))
 
-    ranked = OrderedGroups(rows, ["length"], ["draw"]).scan(number=running_count())
-    rank = F.col("number") - 1
+    rank = F.col("rank")
     place = rank - F.col("first_rank")
     return (
-        lookup_join(ranked, allotments, "length", "inner")
+        lookup_join(_ranked(rows, counts), allotments, "length", "inner")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .select(
             "row.*",
@@ -48,6 +48,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     )
 
 
+def _ranked(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Add each row's `rank`, from 0, among those of its length. A length has a slice for each task it would fill."""
+    per_task = sum(counts.values()) / shuffle_partitions(rows.sparkSession) or 1
+    slices = [math.ceil(counts.get(length, 0) / per_task) for length in range(max(counts, default=0) + 1)]
+    sliced = rows.withColumn("slice", F.pmod("draw", F.expr(f"array({str(slices)[1:-1]})[int(length)]")))
+    through = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
+    # One row per length and at most one more per task.
+    starts = sliced.groupBy("length", "slice").count().withColumn("before", through - F.col("count"))
+    within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("draw"))
+    return sliced.join(F.broadcast(starts), ["length", "slice"]).withColumn("rank", F.col("before") + within - 1)
+
+
 def _allotments(plan: Counter[Lengths]) -> pa.Table:
     """For each combination and each length in it, the ranks that it takes and where those pieces go."""
     rows, allotted, sequence = [], Counter(), 0
