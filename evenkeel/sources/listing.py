@@ -2,7 +2,6 @@
 
 import posixpath
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -16,9 +15,6 @@ from evenkeel.sources import storage
 from evenkeel.sources.schemas import STORAGE_FILES
 from evenkeel.sources.tables import empty_table
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def table_files(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet files that a scan of the table at `path` would read, under their full URIs."""
@@ -45,12 +41,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     Paths start with the name of `root`. Executors walk the tree one level at a time, each taking a share
     of that level's folders, so the listing is never held in one place. A missing root gives no rows.
     """
-    hadoop, location = storage.locate(spark, root)
-    uri = hadoop.makeQualified(location).toUri()
-    parts = urlsplit(uri.toASCIIString())
-    scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
-    filesystem, start = FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
-
+    filesystem, start = storage.locate_for_arrow(spark, root)
     files = empty_table(spark, STORAGE_FILES)
     folders, pending = spark.range(1).select(F.lit(start).alias("path")), 1
     while pending:

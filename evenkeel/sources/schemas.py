@@ -45,6 +45,9 @@ REGISTRY = schema_of(
 )
 STORAGE_FILES = schema_of(path=TEXT, size_bytes=LONG, modified_ts=TIME)
 
+# The columns that are supposed to identify a transaction.
+TRANSACTION_KEY = ("day", "customer_id", "id")
+
 TABLES = {
     "raw_transactions": TRANSACTIONS,
     "resent_transactions": TRANSACTIONS,
@@ -76,21 +79,20 @@ def conform(rows: DataFrame, schema: StructType, name: str = "input") -> DataFra
     Narrower numbers are widened, instants become UTC clock times and other columns are left out.
     """
     found = dict(rows.dtypes)
-    columns: list[Column | str] = []
-    problems = []
-    for field in schema:
-        wanted, actual = field.dataType.simpleString(), found.get(field.name)
-        if actual == wanted:
-            columns.append(field.name)
-        elif actual in _LOSSLESS.get(wanted, ()):
-            columns.append(_widened(field))
-        elif actual is None:
-            problems.append(f"{field.name} is missing")
-        else:
-            problems.append(f"{field.name} is {actual}, expected {wanted}")
+    problems = [problem for field in schema if (problem := type_problem(field, found.get(field.name)))]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return rows.select(*columns)
+    return rows.select(
+        *[field.name if found[field.name] == field.dataType.simpleString() else _widened(field) for field in schema]
+    )
+
+
+def type_problem(field: StructField, actual: str | None) -> str | None:
+    """Why a column of the type `actual`, or a missing one, cannot serve as `field`; None if it can."""
+    wanted = field.dataType.simpleString()
+    if actual == wanted or actual in _LOSSLESS.get(wanted, ()):
+        return None
+    return f"{field.name} is {actual}, expected {wanted}" if actual else f"{field.name} is missing"
 
 
 def describe_schema(rows: DataFrame) -> list[str]:

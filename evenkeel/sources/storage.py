@@ -1,12 +1,17 @@
 """Small control files (markers, log lines, summaries) on any file system that Spark can reach."""
 
 import posixpath
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject, is_instance_of
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
@@ -14,6 +19,21 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_for_arrow(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system through which Python tasks reach `path`, and the path in its terms."""
+    hadoop, location = locate(spark, path)
+    parts = urlsplit(hadoop.makeQualified(location).toUri().toASCIIString())
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}{parts.path}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the new, unused name `target`, creating the folders above it."""
+    filesystem, destination = locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(locate(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = locate(spark, path)

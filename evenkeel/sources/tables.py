@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.sources.schemas import conform
+from evenkeel.sources import storage
+from evenkeel.sources.footers import check_every_file
+from evenkeel.sources.schemas import DOUBLE, LONG, conform, schema_of
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that someone else wrote, refusing it if its files do not fit `schema`.
+    """Read a table that someone else wrote, refusing it unless every one of its files fits `schema`.
 
     A folder without files is an empty table; a missing folder is an error.
     """
@@ -19,6 +21,14 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return empty_table(spark, schema)
+    if not storage.is_file(spark, path):
+        check_every_file(spark, path, schema)
+        # The file that Spark took the types from may have narrower numbers than the others.
+        found = {field.name: field.dataType for field in rows.schema}
+        widest = found | {f.name: f.dataType for f in schema if f.dataType in (LONG, DOUBLE) and f.name in found}
+        if widest != found:
+            conform(rows, schema, path)
+            rows = spark.read.schema(schema_of(**widest)).parquet(path)
     return conform(rows, schema, path)
 
 

@@ -1,7 +1,5 @@
 """One Spark session and the data folders that the tests share."""
 
-import os
-
 import pytest
 
 from evenkeel.lake import Lake
@@ -9,7 +7,7 @@ from evenkeel.plans.settings import BROADCAST_BYTES, SLICE_ROWS, overridden
 from evenkeel.session import build_session
 from evenkeel.sources.data_folder import load
 from tests import awkward
-from tests.support import write_data_folder
+from tests.support import stored_folder, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,12 +19,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
