@@ -50,6 +50,10 @@ class Lake:
         """The full path of a table below the root."""
         return storage.join(self.root, relative)
 
+    def relative(self, location: str) -> str:
+        """The inverse of `path`. A location outside the lake stays as it is."""
+        return location.removeprefix(self.path(""))
+
     @property
     def raw(self) -> RawZone:
         """The landed inputs."""
@@ -75,6 +79,16 @@ class Lake:
         """The CSV log with one line per tracked read or write."""
         return self.path("ops/model_lineage.csv")
 
+    @property
+    def quality_log(self) -> str:
+        """The CSV log with the row count, nulls and key uniqueness of what each job wrote."""
+        return self.path("ops/job_quality.csv")
+
+    @property
+    def stale_dates(self) -> str:
+        """The list of event dates that re-deliveries have changed and that await a reprocess."""
+        return self.path("ops/stale_dates.txt")
+
     @property
     def report(self) -> str:
         """The folder of the runtime report."""

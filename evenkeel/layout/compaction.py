@@ -15,8 +15,9 @@ from evenkeel.plans.materialize import materialize
 from evenkeel.plans.settings import TARGET_FILE_BYTES
 from evenkeel.sources import storage
 from evenkeel.sources.listing import table_files
-from evenkeel.sources.schemas import DATE, conform, schema_of
-from evenkeel.sources.sinks import overwrite_in_files
+from evenkeel.sources.schemas import DATE, LONG, conform, schema_of
+from evenkeel.sources.sinks import overwrite_in_files, replacing, stored_dates
+from evenkeel.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,22 @@ def compact(
     """
     if storage.exists(spark, target) or f"{target}/".startswith(f"{source.rstrip('/')}/"):
         raise ValueError(f"{target} must be a new location outside {source}")
+    return _copy(spark, source, target, column, target_bytes, schema)
+
+
+def compact_in_place(
+    spark: SparkSession, path: str, *, column: str = "day", target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Like `compact`, but the confirmed copy takes the place of the table. One without dates is left alone."""
+    if not stored_dates(spark, path, column):
+        return empty_table(spark, schema_of(**{column: DATE}, files_before=LONG, bytes_before=LONG, files_after=LONG))
+    with replacing(spark, path) as folder:
+        return _copy(spark, path, folder, column, target_bytes, None)
+
+
+def _copy(
+    spark: SparkSession, source: str, target: str, column: str, target_bytes: int, schema: StructType | None
+) -> DataFrame:
     rows = spark.read.load(source, format="parquet", schema=schema, mergeSchema=True)
     conform(rows, schema_of(**{column: DATE}), source)
     before = _files_per_date(spark, source, column)

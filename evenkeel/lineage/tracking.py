@@ -13,7 +13,7 @@ from evenkeel.operators.frequencies import rows_per_key
 from evenkeel.operators.profiling import union_all
 from evenkeel.sources.csv_log import CsvLog
 from evenkeel.sources.schemas import LINEAGE
-from evenkeel.sources.sinks import overwrite_table, publish_by_date
+from evenkeel.sources.sinks import publish, publish_by_date
 from evenkeel.sources.tables import read_checked
 
 
@@ -30,23 +30,27 @@ class Tracker:
         """Open a Parquet table, checked against `schema` if there is one, and log the read."""
         location = self.lake.path(path)
         rows = read_checked(self.spark, location, schema) if schema else self.spark.read.parquet(location)
-        self._log("read", path)
+        self.log("read", location)
         return rows
 
     def write(self, rows: DataFrame, path: str, by_date: str | None = None) -> None:
-        """Replace a Parquet table, flat or partitioned by a date column, and log the write once it succeeded."""
+        """Replace a Parquet table, flat or partitioned by a date column, and log the write once it succeeded.
+
+        A failed write leaves the table as it was.
+        """
         if by_date:
             publish_by_date(rows, self.lake.path(path), by_date)
         else:
-            overwrite_table(rows, self.lake.path(path))
-        self._log("write", path)
+            publish(rows, self.lake.path(path))
+        self.log("write", self.lake.path(path))
 
-    def _log(self, action: str, path: str) -> None:
+    def log(self, action: str, location: str) -> None:
+        """Log a `read` or a finished `write` that the model did by its own means, given the table's full path."""
         CsvLog(self.spark, self.lake.lineage_log, LINEAGE).append(
             logged_ts=datetime.now(timezone.utc),
             action=action,
             model_name=self.model_name,
-            path=path,
+            path=self.lake.relative(location),
             version=self.version,
         )
 

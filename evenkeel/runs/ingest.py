@@ -17,7 +17,7 @@ from evenkeel.functions.times import parse_clock_time, parse_offset_time
 from evenkeel.plans.materialize import materialize
 from evenkeel.plans.sizing import broadcast_if_small
 from evenkeel.sources.schemas import RUN_LOG_LINES, RUNS, TEXT, schema_of
-from evenkeel.sources.sinks import overwrite_table
+from evenkeel.sources.sinks import publish
 from evenkeel.sources.snapshots import SnapshotTable
 
 HISTORY = schema_of(**{"run_id": TEXT, **{field.name: field.dataType for field in RUNS}, "origin": TEXT})
@@ -43,8 +43,8 @@ def ingest(lines: DataFrame, runs_path: str, quarantine_path: str) -> DataFrame:
     """Write the loaded runs as a typed table and the rejected lines as they are; return every line's outcome."""
     outcome = F.col("outcome")
     judged = materialize(judge_lines(lines).withColumn("line_text", F.when(outcome == "rejected", F.col("line_text"))))
-    overwrite_table(judged.where(outcome == "loaded").select(*RUNS.names), runs_path)
-    overwrite_table(judged.where(outcome == "rejected").select(*RUN_LOG_LINES.names), quarantine_path)
+    publish(judged.where(outcome == "loaded").select(*RUNS.names), runs_path)
+    publish(judged.where(outcome == "rejected").select(*RUN_LOG_LINES.names), quarantine_path)
     return judged.drop("line_text")
 
 

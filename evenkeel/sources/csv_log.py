@@ -1,6 +1,7 @@
 """An append-only CSV log that jobs add single lines to."""
 
 import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -32,17 +33,21 @@ class CsvLog:
 
     def append(self, **fields: object) -> None:
         """Add one line. Every column of the schema must be given; None is written as an empty field."""
+        self.extend([fields])
+
+    def extend(self, entries: Iterable[Mapping[str, object]]) -> None:
+        """Add several lines at once."""
         header = csv_text([self.schema.names])
-        line = csv_text([[fields[name] for name in self.schema.names]])
+        lines = csv_text([fields[name] for name in self.schema.names] for fields in entries)
         shared = self.path if storage.is_file(self.spark, self.path) else storage.join(self.path, "log.csv")
         try:
             if storage.exists(self.spark, shared):
-                storage.append_text(self.spark, shared, line)
+                storage.append_text(self.spark, shared, lines)
             else:
-                storage.write_text(self.spark, shared, header + line, overwrite=False)
+                storage.write_text(self.spark, shared, header + lines, overwrite=False)
         except (Py4JJavaError, UnsupportedOperationException):
             own = storage.join(self.path, f"log-{uuid.uuid4().hex}.csv")
-            storage.write_text(self.spark, own, header + line, overwrite=False)
+            storage.write_text(self.spark, own, header + lines, overwrite=False)
 
     def read(self) -> DataFrame:
         """The log as a typed table, empty if it is missing.

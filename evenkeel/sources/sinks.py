@@ -4,6 +4,7 @@ Date literals and observed dates are passed as text. As objects they would go th
 which lacks or shifts the placeholder dates of dirty data, such as 0001-01-01.
 """
 
+import posixpath
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.plans.materialize import materialize
 from evenkeel.plans.settings import file_bytes, overridden, shuffle_partitions
 from evenkeel.sources import storage
 from evenkeel.sources.tables import empty_table, read_own
@@ -45,7 +45,7 @@ def overwrite_table(rows: DataFrame, path: str, files: int | None = None) -> Non
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table and return it as stored."""
-    overwrite_table(rows, path)
+    publish(rows, path)
     return read_own(rows.sparkSession, path, rows.schema)
 
 
@@ -64,7 +64,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> set[date | No
     dates = F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(NULL_FOLDER))).alias("dates")
     with _in_file_sized_tasks(rows, [column]) as balanced:
         _write_folders(balanced.observe(written, dates), path, [column], "dynamic")
-    return _folder_dates(written.get["dates"])
+    return dates_from_text(written.get["dates"])
 
 
 def scatter_partitioned(rows: DataFrame, path: str, column: str, files: int) -> None:
@@ -101,30 +101,66 @@ def overwrite_in_files(
     _write_folders(placed, path, [column], "static")
 
 
-def publish_by_date(rows: DataFrame, path: str, column: str) -> None:
-    """Replace a date-partitioned table, keeping the old one readable for as long as possible.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield the folder in which to write the next version of a table, and publish it if the block succeeds.
 
-    The new rows are staged in full before an existing table is touched. Its folders are then swapped
-    one by one; only when a date has to vanish is the table cleared and written once more.
+    An existing table stays as it is, and readable, until it changes places with that folder. Its old version then
+    stands by, hidden beside it, until the next one is written. A switch that was stopped is completed first.
     """
-    spark = rows.sparkSession
-    stored = stored_dates(spark, path, column)
-    if not stored:
-        overwrite_partitioned(rows, path, column)
+    parent, name = posixpath.split(path.rstrip("/"))
+    standby, outgoing = (storage.join(parent, f"_{name}.{role}") for role in ("standby", "outgoing"))
+
+    def complete_switch() -> None:
+        if not storage.exists(spark, path):
+            storage.move(spark, standby, path)
+        storage.move(spark, outgoing, standby)
+
+    if storage.exists(spark, outgoing):
+        complete_switch()
+    if not storage.exists(spark, path):
+        yield path
         return
-    written = replace_partitions(rows, path, column)
-    if stored - written:
-        current = read_own(spark, path, rows.schema).where(on_dates(column, written))
-        overwrite_partitioned(materialize(current), path, column)
+    yield standby
+    storage.move(spark, path, outgoing)
+    complete_switch()
+
+
+def publish(rows: DataFrame, path: str, files: int | None = None) -> None:
+    """Like `overwrite_table`, but a failure leaves the table as it was, and `rows` may be derived from it."""
+    with replacing(rows.sparkSession, path) as folder:
+        overwrite_table(rows, folder, files)
+
+
+def publish_by_date(rows: DataFrame, path: str, column: str) -> None:
+    """Like `publish`, with one folder per date. No earlier folder remains."""
+    with replacing(rows.sparkSession, path) as folder:
+        overwrite_partitioned(rows, folder, column)
+
+
+def append_once(rows: DataFrame, path: str, column: str, batch: int) -> None:
+    """Add batch number `batch` to a table with one folder per date, in one file per small date.
+
+    The files are staged in full and then moved into place, so repeating the latest call completes a stopped
+    append and changes nothing otherwise.
+    """
+    spark, staging = rows.sparkSession, storage.join(path, "_staging")
+    marker = storage.join(staging, f"_BATCH-{batch}")
+    if not storage.exists(spark, marker):
+        overwrite_partitioned(rows, staging, column)
+        storage.write_text(spark, marker)
+    for folder in storage.child_names(spark, staging, f"{column}=*"):
+        for file in storage.child_names(spark, storage.join(staging, folder), "*.parquet"):
+            storage.move(spark, storage.join(staging, folder, file), storage.join(path, folder, file))
 
 
 def blank_partitions(
-    spark: SparkSession, path: str, schema: StructType, column: str, dates: Iterable[date]
+    spark: SparkSession, path: str, schema: StructType, column: str, dates: Iterable[date | None]
 ) -> None:
     """Overwrite the folders of `dates` with no rows, which `replace_partitions` cannot express."""
     nothing = empty_table(spark, schema).drop(column)
     for value in dates:
-        overwrite_table(nothing, storage.join(path, f"{column}={value}"))
+        overwrite_table(nothing, storage.join(path, f"{column}={value or NULL_FOLDER}"))
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -134,7 +170,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
 def stored_dates(spark: SparkSession, path: str, column: str) -> set[date | None]:
     """The dates for which the table at `path` has a folder."""
-    return _folder_dates(name.partition("=")[2] for name in storage.child_names(spark, path, f"{column}=*"))
+    return dates_from_text(name.partition("=")[2] for name in storage.child_names(spark, path, f"{column}=*"))
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -142,13 +178,20 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
-def on_dates(column: str, dates: set[date | None]) -> Column:
+def on_dates(column: Column | str, dates: set[date | None]) -> Column:
     """A filter for `dates`, null included, that prunes partition folders."""
-    wanted = F.col(column).isin([F.lit(str(value)).cast("date") for value in sorted(dates - {None})])
-    return wanted | F.col(column).isNull() if None in dates else wanted
+    column = F.col(column) if isinstance(column, str) else column
+    wanted = column.isin([F.lit(str(value)).cast("date") for value in sorted(dates - {None})])
+    return wanted | column.isNull() if None in dates else wanted
+
+
+def dates_as_text(dates: Iterable[date | None]) -> list[str]:
+    """Dates as their folders spell them, in order."""
+    return sorted(str(value or NULL_FOLDER) for value in dates)
 
 
-def _folder_dates(values: Iterable[str]) -> set[date | None]:
+def dates_from_text(values: Iterable[str]) -> set[date | None]:
+    """The inverse of `dates_as_text`."""
     return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
 
 

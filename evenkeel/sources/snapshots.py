@@ -40,9 +40,9 @@ class SnapshotTable:
     def latest(self) -> Snapshot | None:
         """The current version, or None before the first commit."""
         committed = (
-            Snapshot(int(marker.removeprefix(_MARKER)), slot, self._folder(slot))
+            Snapshot(int(marker.removeprefix(_MARKER)), slot, self.slot_folder(slot))
             for slot in range(_SLOTS)
-            for marker in storage.child_names(self.spark, self._folder(slot), f"{_MARKER}*")
+            for marker in storage.child_names(self.spark, self.slot_folder(slot), f"{_MARKER}*")
         )
         return max(committed, default=None)
 
@@ -70,12 +70,13 @@ class SnapshotTable:
         version = next_version if version is None else version
         if version < next_version:
             raise ValueError(f"{self.path} is already past version {version}")
-        folder = self._folder(slot)
+        folder = self.slot_folder(slot)
         overwrite_table(rows.select(*self.schema.names), folder)
         storage.write_text(self.spark, storage.join(folder, "_NOTE"), note)
         storage.write_text(self.spark, storage.join(folder, f"{_MARKER}{version}"))
 
-    def _folder(self, slot: int) -> str:
+    def slot_folder(self, slot: int) -> str:
+        """The folder with the number `slot`."""
         return storage.join(self.path, f"slot-{slot}")
 
 
@@ -113,6 +114,12 @@ class JournaledTable:
         self.journal.commit(rows, version, note)
         self.recover()
 
+    def start_journal(self, note: str) -> None:
+        """Begin the journal of a table that has just been written in full, with a change that is no change."""
+        folder = self.journal.slot_folder(0)
+        for name, text in (("_NOTE", note), ("_PUBLISHED", ""), (f"{_MARKER}0", "")):
+            storage.write_text(self.spark, storage.join(folder, name), text)
+
     def recover(self) -> None:
         """Publish the last journaled change, unless that has been done. Refuses a table written another way."""
         latest = self.journal.latest()

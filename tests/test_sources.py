@@ -69,6 +69,34 @@ def test_publishing_drops_vanished_dates_and_survives_a_failing_plan(spark, path
     assert sinks.stored_dates(spark, path, "day") == set()
 
 
+def stopping_move(after):
+    """A stand-in for `storage.move` that stops once it has moved `after` times."""
+    moves = iter([storage.move] * after)
+    return lambda *arguments: next(moves, stop)(*arguments)
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_stopped_switch_is_completed_by_the_next_publication(spark, path, monkeypatch, moves):
+    sinks.publish(spark.range(1), path)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "move", stopping_move(moves))
+        sinks.publish(spark.range(2), path)
+    with sinks.replacing(spark, path) as folder:
+        assert spark.read.parquet(path).count() == (2 if moves else 1)
+        sinks.overwrite_table(spark.range(3), folder)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_a_stopped_append_takes_effect_once(spark, path, monkeypatch):
+    rows = frame(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], DATED)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "move", stopping_move(1))
+        sinks.append_once(rows, path, "day", 0)
+    for batch in (0, 0, 1):
+        sinks.append_once(rows, path, "day", batch)
+    assert_same_rows(read_own(spark, path, DATED), rows.union(rows))
+
+
 def test_dates_from_the_whole_calendar_are_replaced_and_found_again(spark, path):
     # The middle one falls into the days that the change to the Gregorian calendar skipped.
     dates = {None, date.min, date(1582, 10, 10), date.max}
@@ -161,9 +189,11 @@ def test_intermediates_lie_in_the_shared_folder_until_their_scope_ends(spark):
         return Path(urlsplit(materialize(rows).inputFiles()[0]).path)
 
     lasting = first_file(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
         scoped = first_file(spark.range(3))
         assert scoped.exists()
+        kept = keep(spark.read.parquet(str(scoped.parent)))
+    assert kept.count() == 3
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert lasting.is_relative_to(urlsplit(shared).path)
     assert lasting.exists()
