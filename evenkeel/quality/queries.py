@@ -14,10 +14,9 @@ from evenkeel.quality import health, parity, validation
 from evenkeel.sales.landing import with_redelivery
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
 from evenkeel.sources.data_folder import load
+from evenkeel.sources.schemas import TRANSACTION_KEY
 from evenkeel.sources.sinks import distinct_dates, on_dates
 
-TRANSACTION_KEY = ("day", "customer_id", "id")
-
 # The columns that are supposed to identify the rows of each table.
 SUPPOSED_KEYS = {
     "raw_customers": [("customer_id",)],
@@ -74,7 +73,7 @@ def rollup_parity_gate(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Hold two candidate rollups against the baseline date by date, publishing only one that passes."""
     lake = lake or Lake.scratch(spark)
     transactions, customers = RawZone.of_data_folder(data_dir).read(spark)
-    baseline = materialize(sales_totals(transactions, customers, strategy=JoinStrategy.PLAIN))
+    baseline = materialize(sales_totals(transactions, customers, strategy=JoinStrategy.PREAGGREGATED))
     verdicts = []
     for name, rule in (("optimized", STANDARD_BUCKETS), ("nulls_high", NULLS_HIGH)):
         candidate = materialize(sales_totals(transactions, customers, rule=rule))

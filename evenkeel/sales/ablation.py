@@ -54,7 +54,7 @@ def measure_tuning_steps(
     raw: RawZone,
     lake: Lake,
     steps: Mapping[str, Mapping[str, object]] = TUNING_STEPS,
-    repeats: int = 1,
+    repeats: int = 3,
 ) -> DataFrame:
     """Time the untuned rollup from read to commit, and again after each of `steps` is added to the earlier ones.
 
@@ -63,7 +63,7 @@ def measure_tuning_steps(
     the row before and `total_gain_pct` with the untuned row; both are negative where tuning costs time.
     """
     variant = Variant()
-    expected = materialize(variant.rollup(spark, raw))
+    expected = materialize(Variant(JoinStrategy.PREAGGREGATED, python_rule=False).rollup(spark, raw))
     measured = []
     for position, (step, change) in enumerate({"untuned": {}, **steps}.items()):
         variant, path = replace(variant, **change), lake.path(f"ablation/{step}")

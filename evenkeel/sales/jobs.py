@@ -1,17 +1,27 @@
-"""The two versions of the daily sales job. They publish the same figures and log every run."""
+"""The jobs that fill a lake and keep its daily sales rollup right.
 
-from pyspark.sql import DataFrame, SparkSession
+Each logs its run, its reads and writes and the quality of what it wrote. If one fails, the published tables stay
+readable, and running it again is all the repair that is needed.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
 from evenkeel.functions.runs import HOURLY_RATE_EUR
 from evenkeel.lake import Lake, RawZone
+from evenkeel.layout.compaction import compact_in_place
 from evenkeel.operators.joins import Salting
-from evenkeel.plans.materialize import materialize
-from evenkeel.runs.log import logged_run
-from evenkeel.sales.rollup import WALK_IN_SALTING, JoinStrategy, sales_totals
-from evenkeel.sources.schemas import DAILY_SALES
-from evenkeel.sources.sinks import overwrite_table, publish_by_date
-from evenkeel.sources.tables import read_own
+from evenkeel.plans.settings import TARGET_FILE_BYTES
+from evenkeel.quality.audit import Audit, audited
+from evenkeel.sales import landing, maintenance
+from evenkeel.sales.day_folders import DayFolders
+from evenkeel.sales.rollup import ROLLUP_KEY, WALK_IN_SALTING, JoinStrategy, event_date, sales_totals
+from evenkeel.sources import sinks, storage
+from evenkeel.sources.schemas import CUSTOMERS, DAILY_SALES, TRANSACTION_KEY, TRANSACTIONS
+from evenkeel.sources.tables import read_checked, read_own
 
 BASELINE_MODEL = "transactions_baseline"
 OPTIMIZED_MODEL = "transactions_optimized"
@@ -20,6 +30,15 @@ OPTIMIZED_MODEL = "transactions_optimized"
 BASELINE_FILES = 120
 
 
+def run_land(spark: SparkSession, lake: Lake, delivered: RawZone, before: date | None = None) -> None:
+    """Replace the raw zone with the `delivered` tables; with `before`, leave later day folders for a merge."""
+    with audited(spark, lake, "transactions_land") as audit:
+        transactions, customers = _inputs(audit, delivered)
+        landing.land(transactions.where(F.col("day") < str(before)) if before else transactions, customers, lake.raw)
+        audit.wrote(lake.raw.customers, read_own(spark, lake.raw.customers, CUSTOMERS), ["customer_id"])
+        _wrote_transactions(audit)
+
+
 def run_baseline(
     spark: SparkSession,
     lake: Lake,
@@ -29,14 +48,14 @@ def run_baseline(
     rule: BucketRule = STANDARD_BUCKETS,
     hourly_rate: float = HOURLY_RATE_EUR,
 ) -> None:
-    """The untuned job: a plain join, written to the bronze zone as one flat table of many files.
+    """The untuned job: a shuffle join of totals per customer, written to the bronze zone as many flat files.
 
-    It reads the lake's own raw zone unless given another. The rollup is computed in full before the
-    published table is touched, so bad or missing input leaves that table as it was.
+    It reads the lake's own raw zone unless given another.
     """
-    with logged_run(spark, lake.run_log, BASELINE_MODEL, hourly_rate):
-        rollup = sales_totals(*(raw or lake.raw).read(spark), rule=rule, strategy=JoinStrategy.PLAIN)
-        overwrite_table(materialize(rollup), lake.bronze_sales, files)
+    with audited(spark, lake, BASELINE_MODEL, hourly_rate) as audit:
+        rollup = sales_totals(*_inputs(audit, raw or lake.raw), rule=rule, strategy=JoinStrategy.PREAGGREGATED)
+        sinks.publish(rollup, lake.bronze_sales, files)
+        _wrote_rollup(audit, lake.bronze_sales)
 
 
 def run_optimized(
@@ -48,12 +67,107 @@ def run_optimized(
     rule: BucketRule = STANDARD_BUCKETS,
     hourly_rate: float = HOURLY_RATE_EUR,
 ) -> None:
-    """The tuned job: a skew-safe join, written to the silver zone with one compact folder per date."""
-    with logged_run(spark, lake.run_log, OPTIMIZED_MODEL, hourly_rate):
-        rollup = sales_totals(*(raw or lake.raw).read(spark), rule=rule, salting=salting)
-        publish_by_date(rollup, lake.silver_sales, "event_date")
+    """The tuned job: a broadcast join if it can be, written to the silver zone with one compact folder per date."""
+    with audited(spark, lake, OPTIMIZED_MODEL, hourly_rate) as audit:
+        transactions, customers = _inputs(audit, raw or lake.raw)
+        rollup = sales_totals(transactions, customers, rule=rule, salting=salting)
+        maintenance.publish_rollup(rollup, transactions, lake.silver_sales)
+        storage.write_text(spark, lake.stale_dates)
+        _wrote_rollup(audit, lake.silver_sales)
+
+
+def run_merge(
+    spark: SparkSession,
+    lake: Lake,
+    delivery: str | None = None,
+    *,
+    table: str | None = None,
+    rule: BucketRule = STANDARD_BUCKETS,
+) -> set[date]:
+    """Add the raw day folders that the silver rollup, or another `table`, has not counted, and return them.
+
+    The days of a `delivery` that the raw zone lacks are stored there first.
+    """
+    with audited(spark, lake, "transactions_merge") as audit:
+        if delivery:
+            known = sinks.on_dates("day", sinks.stored_dates(spark, lake.raw.transactions, "day"))
+            _store_days(audit, _delivered(audit, delivery).where(~known))
+        table = table or lake.silver_sales
+        merged = maintenance.merge_new_days(*_inputs(audit, lake.raw), table, rule)
+        _wrote_rollup(audit, table)
+        return merged
+
+
+def run_redeliver(spark: SparkSession, lake: Lake, delivery: str) -> set[date]:
+    """Replace or add the raw day folders of `delivery` and return them. The rollup is left to `run_reprocess`.
+
+    Every event date that those folders held or will hold is noted as stale before any of them changes.
+    """
+    with audited(spark, lake, "transactions_redeliver") as audit:
+        rows = _delivered(audit, delivery)
+        stale = DayFolders(spark, lake.raw.transactions).dates_held(sinks.distinct_dates(rows, "day"))
+        stale |= sinks.distinct_dates(rows.select(event_date().alias("date")), "date") | stale_dates(spark, lake)
+        storage.write_text(spark, lake.stale_dates, "\n".join(sinks.dates_as_text(stale)))
+        return _store_days(audit, rows)
+
+
+def run_reprocess(
+    spark: SparkSession, lake: Lake, dates: Column | None = None, *, rule: BucketRule = STANDARD_BUCKETS
+) -> None:
+    """Rebuild a `date_range` of the silver rollup, or else its `stale_dates`, from the folders that hold them."""
+    with audited(spark, lake, "transactions_reprocess") as audit:
+        wanted = sinks.on_dates("event_date", stale_dates(spark, lake)) if dates is None else dates
+        transactions, customers = _inputs(audit, lake.raw)
+        fetched = DayFolders(spark, lake.raw.transactions).fetch(transactions, wanted)
+        maintenance.rebuild_dates(fetched, customers, lake.silver_sales, wanted, rule)
+        if dates is None:
+            storage.write_text(spark, lake.stale_dates)
+        _wrote_rollup(audit, lake.silver_sales)
+
+
+def run_compact(spark: SparkSession, lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the raw transactions into files of about `target_bytes`, and return the files per day."""
+    with audited(spark, lake, "transactions_compact") as audit:
+        audit.read(lake.raw.transactions)
+        file_counts = compact_in_place(spark, lake.raw.transactions, target_bytes=target_bytes)
+        DayFolders(spark, lake.raw.transactions).update_record()
+        _wrote_transactions(audit)
+        return file_counts
+
+
+def stale_dates(spark: SparkSession, lake: Lake) -> set[date | None]:
+    """The event dates whose transactions were delivered again since the rollup was last brought up to date."""
+    listed = storage.read_text(spark, lake.stale_dates) if storage.exists(spark, lake.stale_dates) else ""
+    return sinks.dates_from_text(listed.split())
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """A stored daily sales rollup, flat or partitioned."""
     return read_own(spark, path, DAILY_SALES)
+
+
+def _inputs(audit: Audit, raw: RawZone) -> tuple[DataFrame, DataFrame]:
+    tables = raw.read(audit.tracker.spark)
+    audit.read(raw.customers, raw.transactions)
+    return tables
+
+
+def _delivered(audit: Audit, delivery: str) -> DataFrame:
+    rows = read_checked(audit.tracker.spark, delivery, TRANSACTIONS)
+    audit.read(delivery)
+    return rows
+
+
+def _store_days(audit: Audit, rows: DataFrame) -> set[date]:
+    days = landing.apply_redelivery(rows, audit.tracker.lake.raw.transactions)
+    _wrote_transactions(audit, sinks.on_dates("day", days))
+    return days
+
+
+def _wrote_transactions(audit: Audit, folders: Column | bool = True) -> None:
+    path = audit.tracker.lake.raw.transactions
+    audit.wrote(path, read_own(audit.tracker.spark, path, TRANSACTIONS).where(F.lit(folders)), TRANSACTION_KEY)
+
+
+def _wrote_rollup(audit: Audit, path: str) -> None:
+    audit.wrote(path, read_rollup(audit.tracker.spark, path), ROLLUP_KEY)

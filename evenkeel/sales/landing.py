@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from evenkeel.lake import RawZone
 from evenkeel.operators.profiling import union_all
+from evenkeel.plans.materialize import materialize
+from evenkeel.sales.day_folders import DayFolders
 from evenkeel.sales.rollup import event_date
 from evenkeel.sources import sinks
 from evenkeel.sources.schemas import CUSTOMERS, DATE, TRANSACTIONS, conform
@@ -17,17 +19,20 @@ _DATED_TRANSACTIONS = StructType([*TRANSACTIONS, StructField("event_date", DATE)
 
 
 def land(transactions: DataFrame, customers: DataFrame, raw: RawZone, files_per_day: int | None = None) -> None:
-    """Replace the raw zone with the given rows, unchanged. Nothing is written unless both schemas fit.
+    """Replace the raw zone with the given rows, unchanged. It stays as it was unless both tables are written.
 
     Files are about 128 MB, unless `files_per_day` asks for a fixed number of them.
     """
     transactions = conform(transactions, TRANSACTIONS, "transactions")
     customers = conform(customers, CUSTOMERS, "customers")
-    sinks.overwrite_table(customers, raw.customers)
-    if files_per_day is None:
-        sinks.overwrite_partitioned(transactions, raw.transactions, "day")
-    else:
-        sinks.scatter_partitioned(transactions, raw.transactions, "day", files_per_day)
+    spark = transactions.sparkSession
+    with sinks.replacing(spark, raw.customers) as dimension, sinks.replacing(spark, raw.transactions) as facts:
+        sinks.overwrite_table(customers, dimension)
+        if files_per_day is None:
+            sinks.overwrite_partitioned(transactions, facts, "day")
+        else:
+            sinks.scatter_partitioned(transactions, facts, "day", files_per_day)
+    DayFolders(spark, raw.transactions).update_record()
 
 
 def day_totals(transactions: DataFrame) -> DataFrame:
@@ -53,7 +58,9 @@ def describe_raw_zone(spark: SparkSession, raw: RawZone) -> DataFrame:
 
 def apply_redelivery(delivery: DataFrame, path: str) -> set[date]:
     """Replace the stored folders of the days that `delivery` holds, and return those days."""
-    return sinks.replace_partitions(conform(delivery, TRANSACTIONS, "delivery"), path, "day")
+    days = sinks.replace_partitions(conform(delivery, TRANSACTIONS, "delivery"), path, "day")
+    DayFolders(delivery.sparkSession, path).update_record()
+    return days
 
 
 def with_redelivery(transactions: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -62,6 +69,22 @@ def with_redelivery(transactions: DataFrame, delivery: DataFrame) -> DataFrame:
     return transactions.where(~replaced).unionByName(delivery)
 
 
+def describe_fetch(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    """Fetch the `wanted` event dates now, and tell per day folder whether it was `opened` and what it gave."""
+    folders, stored = DayFolders(spark, path), read_own(spark, path, TRANSACTIONS)
+    fetched = folders.fetch(stored, wanted).groupBy("day")
+    found = fetched.agg(
+        F.count("*").alias("range_rows"),
+        F.count_distinct(event_date()).alias("range_dates"),
+        F.sum("amount").alias("amount_sum"),
+    )
+    sizes = stored.groupBy("day").agg(F.count("*").alias("folder_rows"))
+    opened = ~sinks.on_dates("day", folders.days_without(wanted))
+    return materialize(
+        sizes.withColumn("opened", opened).join(found, "day", "left").fillna(0, ["range_rows", "range_dates"])
+    )
+
+
 def store_by_event_date(transactions: DataFrame, path: str) -> None:
     """Store transactions under the date on which they happened instead of the day they arrived."""
     sinks.overwrite_partitioned(transactions.withColumn("event_date", event_date()), path, "event_date")

@@ -1,15 +1,16 @@
-"""Changing part of the published rollup: rebuilding a date range, and merging in new day folders."""
+"""Publishing the rollup, and changing part of it: rebuilding some dates, and merging in new day folders."""
 
 import json
-from datetime import date, timedelta
+from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
-from evenkeel.functions.times import clock_time
 from evenkeel.operators.profiling import row_differences
-from evenkeel.plans.materialize import materialize
+from evenkeel.plans.materialize import materialize, scratch_scope
 from evenkeel.quality.parity import require_control_totals
 from evenkeel.sales.rollup import JoinStrategy, add_up, event_date, sales_totals
 from evenkeel.sources import sinks
@@ -46,6 +47,53 @@ def affected_ranges(transactions: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Coverage:
+    """The transactions that a rollup has counted: all of the folders `days`, and some event dates of others.
+
+    A folder is counted `partly` when a reprocess picks up its rows before it has been merged.
+    """
+
+    days: set[date | None] = field(default_factory=set)
+    partly: dict[date | None, set[date | None]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, table: JournaledTable) -> "Coverage":
+        """What the journal of `table` has noted; nothing if it has no note."""
+        note = json.loads(table.journal.note() or '{"days": [], "partly": {}}')
+        partly = {date.fromisoformat(day): sinks.dates_from_text(dates) for day, dates in note["partly"].items()}
+        return cls(sinks.dates_from_text(note["days"]), partly)
+
+    def as_note(self) -> str:
+        """The text to commit together with the figures."""
+        partly = {str(day): sinks.dates_as_text(dates) for day, dates in self.partly.items() if day not in self.days}
+        return json.dumps({"days": sinks.dates_as_text(self.days), "partly": partly})
+
+    def with_rows(self, transactions: DataFrame) -> "Coverage":
+        """The coverage once the event dates of `transactions` have been rebuilt from them."""
+        unmerged = transactions.where(~sinks.on_dates("day", self.days)).groupBy("day").agg(
+            F.collect_set(F.struct(event_date()))
+        )
+        grown = {day: self.partly.get(day, set()) | {value for (value,) in dates} for day, dates in unmerged.collect()}
+        return Coverage(self.days, self.partly | grown)
+
+    def uncounted(self, transactions: DataFrame) -> DataFrame:
+        """The `transactions` that the rollup still lacks."""
+        counted = sinks.on_dates("day", self.days)
+        for day, dates in self.partly.items():
+            counted |= sinks.on_dates("day", {day}) & sinks.on_dates(event_date(), dates).eqNullSafe(True)
+        return transactions.where(~counted)
+
+
+def publish_rollup(rollup: DataFrame, transactions: DataFrame, path: str) -> None:
+    """Publish the full `rollup` of `transactions` by date, noting their day folders so that merges can go on."""
+    spark = rollup.sparkSession
+    counted = Coverage(sinks.distinct_dates(transactions, "day"))
+    with sinks.replacing(spark, path) as folder:
+        sinks.overwrite_partitioned(rollup, folder, "event_date")
+        _rollup_table(spark, folder).start_journal(counted.as_note())
+
+
 def reprocess(
     transactions: DataFrame,
     customers: DataFrame,
@@ -54,44 +102,66 @@ def reprocess(
     last: date,
     rule: BucketRule = STANDARD_BUCKETS,
 ) -> None:
-    """Rebuild the event dates `first` to `last` of the rollup at `path` and leave all others untouched.
+    """Rebuild the event dates `first` to `last` of the rollup at `path` and leave all others untouched."""
+    rebuild_dates(transactions, customers, path, date_range(first, last), rule)
 
-    Every day folder is searched, because a row may arrive at any distance from its date. The rebuilt
-    rows are published only if they agree with control totals that are computed another way. The result
-    does not depend on what the range held before, so a stopped run can simply be repeated.
-    """
+
+def date_range(first: date, last: date) -> Column:
+    """Whether `event_date` lies from `first` to `last`."""
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
-    spark = transactions.sparkSession
-    happened = F.col("event_ts")
-    in_range = transactions.where((happened >= clock_time(first)) & (happened < clock_time(last + timedelta(1))))
+    return F.col("event_date").between(str(first), str(last))
 
-    rebuilt = materialize(sales_totals(in_range, customers, rule=rule))
-    control = sales_totals(in_range, customers, ["event_date", "segment"], strategy=JoinStrategy.PREAGGREGATED)
-    require_control_totals(rebuilt, control)
 
-    written = sinks.replace_partitions(rebuilt, path, "event_date")
-    stored = {day for day in sinks.stored_dates(spark, path, "event_date") if day and first <= day <= last}
-    sinks.blank_partitions(spark, path, DAILY_SALES, "event_date", stored - written)
+def rebuild_dates(
+    transactions: DataFrame, customers: DataFrame, path: str, wanted: Column, rule: BucketRule = STANDARD_BUCKETS
+) -> None:
+    """Rebuild the folders of the rollup at `path` whose `event_date` is `wanted`.
+
+    The transactions are read once; `DayFolders.fetch` narrows that scan to the folders that matter. The rebuilt
+    rows are published only if they agree with control totals that are computed another way. The result does not
+    depend on what the dates held before, so a stopped run can simply be repeated.
+    """
+    spark = transactions.sparkSession
+    table = _rollup_table(spark, path)
+    with scratch_scope(spark):
+        rows = materialize(transactions.drop("id").withColumn("event_date", event_date()).where(wanted))
+        rebuilt = materialize(sales_totals(rows, customers, rule=rule))
+        control = sales_totals(rows, customers, ["event_date", "segment"], strategy=JoinStrategy.PREAGGREGATED)
+        require_control_totals(rebuilt, control)
+
+        if table.journal.note():
+            table.recover()
+            table.replace_dates(rebuilt, note=Coverage.of(table).with_rows(rows).as_note())
+        else:
+            sinks.replace_partitions(rebuilt, path, "event_date")
+        stored = pa.table({"event_date": pa.array(sinks.stored_dates(spark, path, "event_date"), pa.date32())})
+        emptied = spark.createDataFrame(stored).where(wanted).subtract(rebuilt.select("event_date"))
+        sinks.blank_partitions(spark, path, DAILY_SALES, "event_date", sinks.distinct_dates(emptied, "event_date"))
 
 
-def merge_new_days(transactions: DataFrame, customers: DataFrame, path: str) -> set[date]:
+def merge_new_days(
+    transactions: DataFrame, customers: DataFrame, path: str, rule: BucketRule = STANDARD_BUCKETS
+) -> set[date]:
     """Add the day folders that the rollup at `path` has not counted yet, and return them.
 
     Only the event dates that those folders touch are rewritten. The list of counted folders is committed
     together with the new figures, so a load that is offered again, or interrupted, counts exactly once.
     """
-    table = JournaledTable(transactions.sparkSession, path, DAILY_SALES, "event_date")
+    table = _rollup_table(transactions.sparkSession, path)
     table.recover()
-    record = table.journal.note()
-    if not record and table.journal.latest():
+    is_new = not table.journal.latest()
+    if not is_new and not table.journal.note():
         raise ValueError(f"{path} holds figures but no record of the day folders behind them")
-    counted = {date.fromisoformat(day) for day in json.loads(record or "[]")}
+    counted = Coverage.of(table)
 
-    unseen = transactions.where(~sinks.on_dates("day", counted))
-    new_days = sinks.distinct_dates(unseen, "day")
-    if new_days or not record:
-        added = materialize(sales_totals(unseen, customers))
+    new_days = sinks.distinct_dates(transactions.where(~sinks.on_dates("day", counted.days)), "day")
+    if new_days or is_new:
+        added = materialize(sales_totals(counted.uncounted(transactions), customers, rule=rule))
         merged = add_up(table.read_dates_of(added).unionByName(added))
-        table.replace_dates(merged, note=json.dumps(sorted(map(str, counted | new_days))))
+        table.replace_dates(merged, note=Coverage(counted.days | new_days, counted.partly).as_note())
     return new_days
+
+
+def _rollup_table(spark: SparkSession, path: str) -> JournaledTable:
+    return JournaledTable(spark, path, DAILY_SALES, "event_date")

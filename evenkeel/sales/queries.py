@@ -12,10 +12,11 @@ from evenkeel.operators.joins import Salting
 from evenkeel.sales import customers as customer_views
 from evenkeel.sales import jobs, landing, maintenance, synthetic, workflow
 from evenkeel.sales.ablation import measure_tuning_steps
+from evenkeel.sales.day_folders import DayFolders
 from evenkeel.sales.rollup import ROLLUP_KEY, WALK_IN_SALTING, JoinStrategy, enrich, sales_totals
-from evenkeel.sources.data_folder import load
+from evenkeel.sources.data_folder import load, table_path
 from evenkeel.sources.schemas import TRANSACTIONS
-from evenkeel.sources.sinks import on_dates, overwrite_partitioned, store
+from evenkeel.sources.sinks import on_dates, publish_by_date, store
 from evenkeel.sources.tables import read_own
 
 
@@ -30,7 +31,7 @@ def resent_days_overwrite(spark: SparkSession, data_dir: str, lake: Lake | None
     """Store the transactions, replace the days that were delivered again, and describe every stored day."""
     lake = lake or Lake.scratch(spark)
     path = lake.raw.transactions
-    overwrite_partitioned(load(spark, data_dir, "raw_transactions"), path, "day")
+    publish_by_date(load(spark, data_dir, "raw_transactions"), path, "day")
     resent = on_dates("day", landing.apply_redelivery(load(spark, data_dir, "resent_transactions"), path))
     return landing.day_totals(read_own(spark, path, TRANSACTIONS)).select(
         "day",
@@ -107,11 +108,35 @@ def reprocess_date_range(
     lake = lake or Lake.scratch(spark)
     jobs.run_optimized(spark, lake, RawZone.of_data_folder(data_dir))
     transactions, customers = _star(spark, data_dir)
-    corrected = landing.with_redelivery(transactions, load(spark, data_dir, "resent_transactions"))
+    folders = DayFolders(spark, table_path(data_dir, "raw_transactions"))
+    in_range = folders.fetch(transactions, maintenance.date_range(first, last))
+    corrected = landing.with_redelivery(in_range, load(spark, data_dir, "resent_transactions"))
     maintenance.reprocess(corrected, customers, lake.silver_sales, first, last)
     return jobs.read_rollup(spark, lake.silver_sales)
 
 
+def reprocess_input_selection(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 2, 10),
+    last: date = date(2025, 2, 16),
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Which day folders a reprocess opens for a range of event dates, before and after the re-delivery."""
+    lake = lake or Lake.scratch(spark)
+    path, wanted = lake.raw.transactions, maintenance.date_range(first, last)
+    landing.land(*_star(spark, data_dir), lake.raw)
+    landed = landing.describe_fetch(spark, path, wanted).select(F.lit("landed").alias("state"), "*")
+    landing.apply_redelivery(load(spark, data_dir, "resent_transactions"), path)
+    return landed.union(landing.describe_fetch(spark, path, wanted).select(F.lit("corrected"), "*"))
+
+
+def audited_lake_lifecycle(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 24)) -> DataFrame:
+    """Land, publish, merge, re-deliver, reprocess and compact on one lake, and show its totals after each job."""
+    delivered, redelivery = RawZone.of_data_folder(data_dir), table_path(data_dir, "resent_transactions")
+    return workflow.run_lifecycle(spark, Lake.scratch(spark), delivered, redelivery, cutoff)
+
+
 def incremental_rollup_merge(
     spark: SparkSession,
     data_dir: str,
@@ -149,7 +174,7 @@ def tracked_rollup_lineage(spark: SparkSession, data_dir: str, lake: Lake | None
     return events_with_row_counts(spark, lake, workflow.TRACKED_TABLES)
 
 
-def tuning_ablation(spark: SparkSession, data_dir: str, repeats: int = 1) -> DataFrame:
+def tuning_ablation(spark: SparkSession, data_dir: str, repeats: int = 3) -> DataFrame:
     """Time the daily rollup with one tuning step at a time, after confirming that its output is the same."""
     return measure_tuning_steps(spark, RawZone.of_data_folder(data_dir), Lake.scratch(spark), repeats=repeats)
 

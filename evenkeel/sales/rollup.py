@@ -24,8 +24,7 @@ WALK_IN_SALTING = Salting((WALK_IN_CUSTOMER,), salts=16)
 class JoinStrategy(Enum):
     """How transactions meet their customers. All strategies give the same figures."""
 
-    PLAIN = "an ordinary join, left to Spark"
-    SHUFFLE = "a sort-merge join of every transaction"
+    SHUFFLE = "a sort-merge join of every transaction, only there to measure what tuning gains"
     SALTED = "a sort-merge join of every transaction, with hot customers split"
     PREAGGREGATED = "totals per customer first, so a hot customer is a few rows by the time of the join"
     BROADCAST = "no shuffle of transactions if the customers' measured size allows it, else pre-aggregated"
@@ -62,21 +61,21 @@ def sales_totals(
     rule: BucketRule = STANDARD_BUCKETS,
     strategy: JoinStrategy = JoinStrategy.BROADCAST,
     salting: Salting = WALK_IN_SALTING,
+    measured: bool = False,
 ) -> DataFrame:
     """`tx_count` and `revenue` per group; by default the daily sales rollup.
 
-    `by` may name `segment`, `event_date`, `bucket` and any column of the transactions.
+    `by` may name `segment`, `event_date`, `bucket` and any column of the transactions. With `measured`, the
+    `strategy` comes from `strategy_for` and the customers are not measured again.
     """
     grain = ["customer_id", *(name for name in by if name not in ("customer_id", "segment"))]
     sales = classify(transactions, rule).select(*grain, F.lit(1).alias("tx_count"), F.col("amount").alias("revenue"))
     segments = customers.select("customer_id", "segment")
-    if strategy is JoinStrategy.PLAIN:
-        matched = sales.join(segments, "customer_id", "left")
-    elif strategy is JoinStrategy.SHUFFLE:
+    if strategy is JoinStrategy.SHUFFLE:
         matched = sales.join(segments.hint("merge"), "customer_id", "left")
     elif strategy is JoinStrategy.SALTED:
         matched = salted_join(sales, segments.hint("merge"), "customer_id", salting)
-    elif strategy is JoinStrategy.BROADCAST and fits_broadcast(segments):
+    elif strategy is JoinStrategy.BROADCAST and (measured or fits_broadcast(segments)):
         # What fits a broadcast fits one task, which spares the shuffle before it.
         listings = F.broadcast(_listings(segments.coalesce(1)))
         matched = _once_per_listing(sales.join(listings, "customer_id", "left"))
@@ -85,6 +84,12 @@ def sales_totals(
     return add_up(matched, by)
 
 
+def strategy_for(customers: DataFrame) -> JoinStrategy:
+    """The strategy that the measured size of `customers` calls for."""
+    fits = fits_broadcast(customers.select("customer_id", "segment"))
+    return JoinStrategy.BROADCAST if fits else JoinStrategy.PREAGGREGATED
+
+
 def add_up(totals: DataFrame, by: Sequence[str] = ROLLUP_KEY) -> DataFrame:
     """Combine finer or partial totals into one row per group."""
     return totals.groupBy(*by).agg(

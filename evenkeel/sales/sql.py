@@ -109,3 +109,14 @@ FROM (
 )
 GROUP BY GROUPING SETS ((), (segment), (signup_year))
 """
+
+FETCHED_DAY_FOLDERS = f"""
+SELECT state, day, count(*) AS folder_rows, count(*) FILTER (wanted) > 0 AS opened,
+       count(*) FILTER (wanted) AS range_rows, count(DISTINCT event_ts::DATE) FILTER (wanted) AS range_dates,
+       sum(amount) FILTER (wanted) AS amount_sum
+FROM (
+    SELECT *, event_ts::DATE BETWEEN '2025-02-10' AND '2025-02-16' AS wanted
+    FROM (SELECT 'landed' AS state, * FROM raw_transactions UNION ALL SELECT 'corrected', * FROM ({CORRECTED_TRANSACTIONS}))
+)
+GROUP BY state, day
+"""

@@ -1,6 +1,7 @@
-"""Whole procedures around the sales jobs: the before-and-after comparison and the restart drill."""
+"""Whole procedures around the sales jobs: the comparison, the restart drill and the life of a lake."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,16 +9,20 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.runs import HOURLY_RATE_EUR
 from evenkeel.lake import GOLD_REVENUE, RAW_CUSTOMERS, RAW_TRANSACTIONS, SILVER_SALES, Lake, RawZone
-from evenkeel.lineage.tracking import Tracker
+from evenkeel.lineage.tracking import read_lineage_log
 from evenkeel.operators.profiling import union_all
 from evenkeel.plans.materialize import materialize
+from evenkeel.quality.audit import audited
 from evenkeel.quality.parity import compare_rollups, require_parity
 from evenkeel.runs.costs import model_costs
 from evenkeel.runs.log import read_run_log
 from evenkeel.runs.report import write_report
+from evenkeel.sales import jobs
 from evenkeel.sales.jobs import BASELINE_MODEL, OPTIMIZED_MODEL, read_rollup, run_baseline, run_optimized
-from evenkeel.sales.rollup import add_up, sales_totals
-from evenkeel.sources.schemas import CUSTOMERS, DAILY_SALES, TRANSACTIONS
+from evenkeel.sales.rollup import add_up
+from evenkeel.sources import storage
+from evenkeel.sources.schemas import DAILY_SALES, TRANSACTIONS
+from evenkeel.sources.tables import read_own
 
 TRACKED_TABLES = (RAW_CUSTOMERS, RAW_TRANSACTIONS, SILVER_SALES, GOLD_REVENUE)
 
@@ -77,16 +82,47 @@ def restart_drill(spark: SparkSession, lake: Lake, raw: RawZone) -> DataFrame:
     )
 
 
-def run_tracked_models(spark: SparkSession, lake: Lake, version: str | None = None) -> None:
+def run_tracked_models(spark: SparkSession, lake: Lake) -> None:
     """Build the silver rollup and the gold daily revenue from the landed data, recording their lineage."""
-    rollup = Tracker(spark, lake, OPTIMIZED_MODEL, version)
-    customers = rollup.read(RAW_CUSTOMERS, CUSTOMERS)
-    transactions = rollup.read(RAW_TRANSACTIONS, TRANSACTIONS)
-    rollup.write(sales_totals(transactions, customers), SILVER_SALES, by_date="event_date")
-
-    revenue = Tracker(spark, lake, "daily_revenue", version)
-    daily_sales = revenue.read(SILVER_SALES, DAILY_SALES)
-    revenue.write(add_up(daily_sales, ["event_date"]), GOLD_REVENUE)
+    run_optimized(spark, lake)
+    with audited(spark, lake, "daily_revenue") as audit:
+        daily_sales = audit.tracker.read(SILVER_SALES, DAILY_SALES)
+        audit.tracker.write(add_up(daily_sales, ["event_date"]), GOLD_REVENUE)
+
+
+def run_lifecycle(spark: SparkSession, lake: Lake, delivered: RawZone, redelivery: str, cutoff: date) -> DataFrame:
+    """Take an empty lake through all its jobs, landing the days before `cutoff` and merging the others in.
+
+    Returns each job with its logged status and number of lineage events, and the tables' totals after it.
+    """
+    steps = {
+        "land": lambda: jobs.run_land(spark, lake, delivered, cutoff),
+        "optimized": lambda: run_optimized(spark, lake),
+        "merge": lambda: jobs.run_merge(spark, lake, delivered.transactions),
+        "redeliver": lambda: jobs.run_redeliver(spark, lake, redelivery),
+        "reprocess": lambda: jobs.run_reprocess(spark, lake),
+        "compact": lambda: jobs.run_compact(spark, lake),
+    }
+    states = []
+    for job, run in steps.items():
+        run()
+        state = read_own(spark, lake.raw.transactions, TRANSACTIONS).agg(
+            F.lit(job).alias("job"),
+            F.lit(f"transactions_{job}").alias("model_name"),
+            F.count("*").alias("stored_rows"),
+            F.count_if(F.isnull("amount")).alias("null_amounts"),
+        )
+        if storage.exists(spark, lake.silver_sales):
+            totals = _grand_totals(read_rollup(spark, lake.silver_sales)).select(F.struct("*"))
+            state = state.withColumn("rollup", totals.scalar())
+        states.append(materialize(state))
+
+    events = read_lineage_log(spark, lake).groupBy("model_name").agg(F.count("*").alias("lineage_events"))
+    return (
+        union_all(states)
+        .join(read_run_log(spark, lake.run_log).join(events, "model_name"), "model_name")
+        .select("job", "status", "stored_rows", "null_amounts", "rollup.*", "lineage_events")
+    )
 
 
 def _grand_totals(rollup: DataFrame) -> DataFrame:

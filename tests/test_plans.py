@@ -1,16 +1,21 @@
 """The physical plans that the core jobs rely on at scale."""
 
-from datetime import date
-
+import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.functions.times import clock_time
-from evenkeel.lake import RawZone
+from evenkeel.functions.runs import succeeded
+from evenkeel.operators.joins import salted_join
 from evenkeel.operators.repetition import repeat_rows
 from evenkeel.plans.explain import plan_facts, plan_text
+from evenkeel.plans.settings import overridden
+from evenkeel.quality.queries import rollup_parity_gate
 from evenkeel.reliability.queries import runtime_slo_compliance
 from evenkeel.sales import queries
-from tests.support import largest_task_share, rows_of
+from evenkeel.sales import rollup as rollup_module
+from evenkeel.sources.data_folder import load
+from evenkeel.sources.schemas import RUNS
+from evenkeel.sources.tables import read_checked
+from tests.support import largest_task_share, rows_of, scanned_rows, write_file
 
 
 def test_the_tuned_rollup_shuffles_only_its_totals(spark, small_dir):
@@ -27,14 +32,32 @@ def test_enrichment_from_a_small_dimension_takes_no_shuffle(spark, small_dir):
     assert plan_facts(queries.enrich_transactions(spark, small_dir)).shuffles == 0
 
 
-def test_filters_on_time_and_status_reach_the_scan(spark, small_dir):
-    transactions, _ = RawZone.of_data_folder(small_dir).read(spark)
-    (on_time,) = plan_facts(transactions.where(F.col("event_ts") < clock_time(date(2025, 2, 1)))).pushed_filters
-    assert "LessThan(event_ts" in on_time
+def test_a_filter_on_status_skips_the_files_without_it(spark, tmp_path):
+    for status in ("SUCCESS", "FAIL"):
+        write_file(tmp_path / f"{status}.parquet", [("model", "id", None, None, None, status, None)] * 10, RUNS)
+    assert scanned_rows(read_checked(spark, str(tmp_path), RUNS).where(succeeded())) == 10
+
+
+def test_the_runtime_goal_filters_on_status_in_its_scan(spark, small_dir):
     (on_status,) = plan_facts(runtime_slo_compliance(spark, small_dir)).pushed_filters
     assert "StringStartsWith(status,SUCCESS)" in on_status
 
 
+@pytest.mark.parametrize("query", [queries.daily_sales_baseline, rollup_parity_gate])
+def test_no_join_task_gets_the_transactions_of_the_hot_key(spark, data_dir, large_data_plans, monkeypatch, query):
+    largest_tasks = []
+
+    def watched_join(*arguments):
+        joined = salted_join(*arguments)
+        largest_tasks.append(largest_task_share(joined) * joined.count())
+        return joined
+
+    monkeypatch.setattr(rollup_module, "salted_join", watched_join)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, data_dir)
+    assert max(largest_tasks) < load(spark, data_dir, "raw_transactions").where("customer_id = 0").count() / 2
+
+
 def test_a_large_count_is_expanded_by_many_tasks(spark):
     counts = spark.range(3).withColumn("times", F.when(F.col("id") == 2, 2_000_001).otherwise(F.col("id")))
     repeated = repeat_rows(counts, "times", "number")
