@@ -56,21 +56,27 @@ def cost_before_after(runs: DataFrame) -> DataFrame:
     )
 
 
+def cost_per_family(runs: DataFrame) -> DataFrame:
+    """Every family with the mean cost of its successful runs before and after tuning; null without such runs."""
+    before, after = (F.avg(cost) for cost in _per_version(F.when(succeeded(), nan_to_null("cost_eur"))))
+    return runs.groupBy(model_family().alias("family")).agg(
+        before.alias("before_eur"), after.alias("after_eur"), reduction_pct(before, after).alias("reduction_pct")
+    )
+
+
 def gain_ranges(runs: DataFrame, min_runs: int = 5) -> DataFrame:
-    """Per tuned family and `metric` (`runtime`, `cost`), the gain in the mean with a 95 % confidence range.
+    """Per family and `metric` (`runtime`, `cost`), the gain in the mean with a 95 % confidence range.
 
     Successful runs with a finite, positive figure count. The range is a t interval for the logarithm of
     the ratio of the two means, with the smaller side's degrees of freedom; it needs two runs on each side.
     `verdict` is `too_few_runs` below `min_runs` per side, else `improved`, `worse` or `unclear` as the range
-    lies above, below or around zero.
+    lies above, below or around zero. A family without such a run on one side is listed too, with a null gain.
     """
     value = F.col("value")
-    baseline, optimized = _per_version(value)
+    baseline, optimized = _per_version(F.when(succeeded() & (value > 0) & (value < float("inf")), value))
     figures = (
-        runs.where(succeeded())
-        .select("model_name", F.col("duration_seconds").alias("runtime"), F.col("cost_eur").alias("cost"))
-        .unpivot("model_name", ["runtime", "cost"], "metric", "value")
-        .where((value > 0) & (value < float("inf")))
+        runs.withColumnsRenamed({"duration_seconds": "runtime", "cost_eur": "cost"})
+        .unpivot(["model_name", "status"], ["runtime", "cost"], "metric", "value")
         .groupBy(model_family().alias("family"), "metric")
         .agg(
             F.count(baseline).alias("baseline_runs"),
@@ -85,19 +91,14 @@ def gain_ranges(runs: DataFrame, min_runs: int = 5) -> DataFrame:
     spread = F.exp(_t_975(fewest - 1) * F.col("log_error"))
     low, high = (1 - ratio * spread) * 100, (1 - ratio / spread) * 100
     verdict = F.when(fewest < min_runs, "too_few_runs").when(low > 0, "improved").when(high < 0, "worse")
-    return (
-        figures.where(fewest > 0)
-        .withColumns(
-            {
-                "gain_pct": (1 - ratio) * 100,
-                "gain_low_pct": low,
-                "gain_high_pct": high,
-                "enough_runs": fewest >= min_runs,
-                "verdict": verdict.otherwise("unclear"),
-            }
-        )
-        .drop("log_error")
-    )
+    findings = {
+        "gain_pct": (1 - ratio) * 100,
+        "gain_low_pct": low,
+        "gain_high_pct": high,
+        "enough_runs": fewest >= min_runs,
+        "verdict": verdict.otherwise("unclear"),
+    }
+    return figures.withColumns(findings).drop("log_error")
 
 
 def _per_version(value: Column) -> tuple[Column, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.functions.runs import HOURLY_RATE_EUR
 from evenkeel.lake import Lake
 from evenkeel.runs import costs, forecast, ingest, runtimes, trends
-from evenkeel.runs.report import write_report
+from evenkeel.runs.report import numbered_entries, write_report
 from evenkeel.sources.data_folder import load
 from evenkeel.sources.sinks import store
 
@@ -43,6 +43,12 @@ def before_after_p95(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return write_report(load(spark, data_dir, "job_runs"), lake.report).before_after
 
 
+def summary_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Write the report and return its list of all runs and each family's cost reduction, numbered as written."""
+    lake = lake or Lake.scratch(spark)
+    return numbered_entries(write_report(load(spark, data_dir, "job_runs"), lake.report))
+
+
 def approx_runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and p95 runtime per model and for the whole platform, without sorting the history."""
     return runtimes.estimated_percentiles(load(spark, data_dir, "job_runs"))

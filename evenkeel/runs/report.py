@@ -1,43 +1,53 @@
-"""The runtime report: complete tables as CSV, and a page that shows their most important rows."""
+"""The results report: every run, the runtimes per model, and what tuning did to runtime and cost."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.plans.materialize import materialize_counting
+from evenkeel.operators.ordered import OrderedGroups, running_count
+from evenkeel.operators.profiling import union_all
+from evenkeel.plans.materialize import materialize
+from evenkeel.runs.costs import cost_per_family
 from evenkeel.runs.runtimes import p95_before_after, runtime_summary
 from evenkeel.sources import storage
-from evenkeel.sources.documents import markdown_table
+from evenkeel.sources.markdown import Section, write_document
+from evenkeel.sources.schemas import RUNS
 from evenkeel.sources.sinks import export_csv
 
 
-class RuntimeReport(NamedTuple):
-    """The two tables of a written report, and the text of its page."""
+class Report(NamedTuple):
+    """The tables of a written report, and the Markdown files that hold all their rows."""
 
+    runs: DataFrame
     summary: DataFrame
     before_after: DataFrame
-    page: str
+    costs: DataFrame
+    files: list[str]
 
 
-def write_report(runs: DataFrame, folder: str, page_rows: int = 50) -> RuntimeReport:
-    """Write `summary/` and `before_after/` with all rows, and `report.md` with the `page_rows` slowest of each."""
-    summary, models = materialize_counting(runtime_summary(runs))
+def write_report(runs: DataFrame, folder: str) -> Report:
+    """Write `markdown/report.md` with all rows of all four tables, and `summary/` and `before_after/` as CSV."""
+    runs, costs = runs.select(*RUNS.names), cost_per_family(runs)
+    summary = materialize(runtime_summary(runs))
     before_after = p95_before_after(summary)
     export_csv(summary, storage.join(folder, "summary"))
     export_csv(before_after, storage.join(folder, "before_after"))
-
-    slowest_models = summary.orderBy(F.desc("p95_s"), "model_name").take(page_rows)
-    slowest_families = before_after.orderBy(F.desc("baseline"), "model").take(page_rows)
-    paragraphs = [
-        "# Model runtimes",
-        f"Seconds taken by the successful runs of {models:,} models. Each table shows up to {page_rows} rows, "
-        "slowest first; the CSV folders beside this page hold them all.",
-        "## By model",
-        markdown_table(summary.columns, slowest_models),
-        "## 95th percentile before and after tuning",
-        markdown_table(before_after.columns, slowest_families),
+    sections = [
+        Section("Runs", runs, ["model_name", "start_ts", "run_id"]),
+        Section("Seconds of the successful runs, by model", summary, ["model_name"]),
+        Section("95th percentile before and after tuning", before_after, ["model"]),
+        Section("Mean cost of a successful run before and after tuning", costs, ["family"]),
     ]
-    page = "\n\n".join(paragraphs) + "\n"
-    storage.write_text(runs.sparkSession, storage.join(folder, "report.md"), page)
-    return RuntimeReport(summary, before_after, page)
+    files = write_document("Model runs", sections, storage.join(folder, "markdown"), "report")
+    return Report(runs, summary, before_after, costs, files)
+
+
+def numbered_entries(report: Report) -> DataFrame:
+    """The run list and the cost table in one, each entry with its `section` and its `position` as written."""
+    entries = union_all(
+        table.withColumnRenamed(name, "name").select(F.lit(section).alias("section"), "*")
+        for section, table, name in (("runs", report.runs, "model_name"), ("cost", report.costs, "family"))
+    )
+    numbered = OrderedGroups(entries, ["section"], ["name", "start_ts", "run_id"]).scan(position=running_count())
+    return numbered.select("section", "position", *entries.columns[1:])

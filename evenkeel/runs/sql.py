@@ -155,3 +155,13 @@ SELECT * EXCLUDE (misfit), after_s / before_s AS ratio
 FROM best
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY change_ts, change_run_id) = 1
 """
+
+REPORT_ENTRIES = f"""
+SELECT 'runs' AS section, row_number() OVER (ORDER BY model_name, start_ts, run_id) AS position, model_name AS name,
+       run_id, start_ts, end_ts, duration_seconds, status, cost_eur
+FROM job_runs
+UNION ALL BY NAME
+SELECT 'cost' AS section, row_number() OVER (ORDER BY family) AS position, family AS name,
+       baseline_cost_eur AS before_eur, optimized_cost_eur AS after_eur, reduction_pct
+FROM (SELECT DISTINCT family FROM ({RUN_FACTS})) LEFT JOIN ({COST_BEFORE_AFTER}) USING (family)
+"""

@@ -1,7 +1,6 @@
 """The run log: loading it, reporting on it, and what is estimated or learned from it."""
 
 import math
-import os
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -11,6 +10,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.plans.settings import FILE_BYTES, overridden
 from evenkeel.reliability.queries import run_failure_risk
 from evenkeel.reliability.risk import backtest_risk, with_track_record
 from evenkeel.runs import costs, ingest, queries
@@ -20,7 +20,7 @@ from evenkeel.runs.report import write_report
 from evenkeel.sources.data_folder import load
 from evenkeel.sources.schemas import RUNS
 from tests import awkward
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, stored_folder
 
 SPLIT = datetime(2025, 2, 24)
 
@@ -42,16 +42,41 @@ class TestReport:
         log.write_text("\n".join([",".join(RUNS.names), *lines, *noise]))
 
         write_report(read_run_log(spark, str(log)), path)
-        page = Path(path, "report.md").read_text()
+        page = Path(path, "markdown/report.md").read_text()
         assert "| sales_baseline | 3 | 26.7681 | 26.8266 | 26.9431 | sales | baseline |" in page
         assert "| sales_optimized | 3 | 5.8653 | 5.8797 | 6.0510 | sales | optimized |" in page
         assert "| sales | 26.9431 | 6.0510 | 77.54" in page
 
-    def test_the_csv_tables_are_whole_however_short_the_page(self, spark, awkward_dir, path):
-        report = write_report(load(spark, awkward_dir, "job_runs"), path, page_rows=2)
+    def test_the_csv_tables_are_whole(self, spark, awkward_dir, path):
+        report = write_report(load(spark, awkward_dir, "job_runs"), path)
         for name in ("summary", "before_after"):
             assert spark.read.csv(f"{path}/{name}", header=True).count() == getattr(report, name).count() > 2
 
+    def test_every_table_holds_all_its_rows_in_order_across_files(self, spark, path):
+        families = [f"f{number:04}" for number in range(1500)]
+        models = [f"{family}_{version}" for family in families for version in ("baseline", "optimized")]
+        with overridden(spark, {FILE_BYTES: 50_000}):
+            files = write_report(frame(spark, [run(model, SPLIT, 1.0) for model in models[::-1]], RUNS), path).files
+        _, *sections = "".join(Path(file).read_text() for file in files).split("\n## ")
+        names = [[line.split()[1] for line in section.splitlines()[4:]] for section in sections]
+        assert names == [models, models, families, families]
+        assert len(files) > 1
+
+        (file,) = write_report(frame(spark, [run("only", SPLIT, 1.0)], RUNS), path).files
+        assert list(Path(path, "markdown").glob("*.md")) == [Path(file)]
+
+    def test_runs_and_costs_are_spelled_out_and_no_name_breaks_a_table(self, spark, path, large_data_plans):
+        # This hour does not exist in the session's time zone.
+        start = datetime(2025, 3, 9, 2, 30)
+        runs = [
+            (f"a|b\nc_{version}", "id", start, start + timedelta(seconds=1.5), None, "SUCCESS", cost)
+            for version, cost in (("baseline", 0.02), ("optimized", 0.005))
+        ]
+        page = Path(*write_report(frame(spark, runs, RUNS), path).files).read_text().splitlines()
+        times = "2025-03-09T02:30:00+00:00 | 2025-03-09T02:30:01.5+00:00"
+        assert rf"| a\|b c_baseline | id | {times} |  | SUCCESS | 0.0200 |" in page
+        assert page[-1] == r"| a\|b c | 0.0200 | 0.0050 | 75.0000 |"
+
     def test_a_missing_log_gives_no_rows(self, spark, path):
         assert write_report(read_run_log(spark, f"{path}/missing"), path).summary.isEmpty()
 
@@ -114,7 +139,13 @@ class TestGainRanges:
             for seconds in durations
         ]
         verdicts = costs.gain_ranges(frame(spark, runs, RUNS)).select("family", "verdict").distinct()
-        assert_same_rows(verdicts, [(family, family) for family in tuned if tuned[family]])
+        assert_same_rows(verdicts, [(family, family if tuned[family] else "too_few_runs") for family in tuned])
+
+    def test_a_family_whose_tuned_runs_all_failed_is_listed_as_unsupported(self, spark):
+        runs = [run("a_baseline", SPLIT, 9.0), run("a_optimized", SPLIT, 1.0, "FAIL"), run("b", SPLIT, 1.0, "FAIL")]
+        ranges = costs.gain_ranges(frame(spark, runs, RUNS)).where("metric = 'runtime'")
+        found = ranges.select("family", "baseline_runs", "optimized_runs", "gain_pct", "enough_runs")
+        assert_same_rows(found, [("a", 1, 0, None, False), ("b", 0, 0, None, False)])
 
     def test_each_range_surrounds_its_gain(self, spark, any_dir):
         for row in queries.speedup_confidence_range(spark, any_dir).collect():
@@ -124,7 +155,7 @@ class TestGainRanges:
 class TestForecast:
     @every_scale
     def test_it_beats_each_models_median_on_later_runs(self, spark, scale):
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        folder = stored_folder(scale)
         earlier, later = defaultdict(list), set()
         for model, run_id, start, _, seconds, status, _ in rows_of(load(spark, folder, "job_runs")):
             if status.startswith("SUCCESS") and seconds is not None and 0 < seconds < math.inf:
@@ -158,7 +189,7 @@ class TestForecast:
 class TestFailureRisk:
     @every_scale
     def test_it_beats_the_overall_failure_share_on_later_runs(self, spark, scale):
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        folder = stored_folder(scale)
         runs = [row for row in load(spark, folder, "job_runs").collect() if row.status.startswith(("SUCCESS", "FAIL"))]
         share = mean(row.status.startswith("FAIL") for row in runs if max(row.start_ts, row.end_ts) < SPLIT)
         scored = run_failure_risk(spark, folder).collect()

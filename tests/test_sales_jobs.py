@@ -180,7 +180,7 @@ def test_the_workflow_reports_two_jobs_with_equal_output(spark, small_dir, lake)
     for result in results:
         assert 0 < result.p50_s <= result.p95_s
         assert result.avg_cost_eur == pytest.approx(result.p50_s / 3600 * 2.5)
-        assert result.model_name in Path(lake.report, "report.md").read_text()
+        assert result.model_name in Path(lake.report, "markdown/report.md").read_text()
 
 
 def test_the_restart_drill_shows_an_intact_table_after_each_attempt(spark, small_dir):
