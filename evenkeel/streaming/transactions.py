@@ -1,19 +1,18 @@
 """Jobs on the stream of transactions."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
 from evenkeel.functions.numbers import percent
 from evenkeel.functions.times import floor_to_hours
 from evenkeel.operators.joins import lookup_join
 from evenkeel.plans.materialize import materialize, scratch_scope
-from evenkeel.sales.rollup import add_up, sales_totals
+from evenkeel.sales.rollup import add_up, sales_totals, strategy_for
 from evenkeel.sources import storage
 from evenkeel.sources.schemas import DAILY_SALES, DOUBLE, LONG, TIME, schema_of
+from evenkeel.sources.sinks import append_once
 from evenkeel.sources.snapshots import JournaledTable, SnapshotTable
 from evenkeel.streaming.runner import checkpoint_of, start, start_folding
 
@@ -21,7 +20,11 @@ ALERTS = schema_of(window_start=TIME, customer_id=LONG, row_count=LONG, window_r
 
 
 def start_daily_sales(
-    transactions: DataFrame, customers: DataFrame, path: str, every: str | None = None
+    transactions: DataFrame,
+    customers: DataFrame,
+    path: str,
+    every: str | None = None,
+    rule: BucketRule = STANDARD_BUCKETS,
 ) -> StreamingQuery:
     """Keep the date-partitioned rollup at `path` equal to the batch rollup of all that has arrived.
 
@@ -30,13 +33,14 @@ def start_daily_sales(
     """
     spark = transactions.sparkSession
     table = JournaledTable(spark, path, DAILY_SALES, "event_date")
+    strategy = strategy_for(customers)
 
     def add_batch(batch: DataFrame, number: int) -> None:
         table.recover()
         if table.journal.has_version(number):
             return
         with scratch_scope(spark):
-            added = materialize(sales_totals(batch, customers))
+            added = materialize(sales_totals(batch, customers, rule=rule, strategy=strategy, measured=True))
             table.replace_dates(add_up(table.read_dates_of(added).unionByName(added)), version=number)
 
     return start(transactions.writeStream.foreachBatch(add_batch), spark, checkpoint_of(table.journal), every)
@@ -46,26 +50,28 @@ def start_unique_landing(transactions: DataFrame, path: str, every: str | None =
     """Append each transaction once to the day-partitioned table at `path`, however often it is replayed.
 
     Rows equal in everything but `day` are copies, however far apart they arrive, so one key per
-    transaction is remembered for good. The file sink's own log makes each append take effect once.
+    transaction is remembered for good. Each batch adds one file to each small day, exactly once.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    # Streaming deduplication shuffles every row, so a flood of copies would all meet in one task. Dropping
-    # the repeats within each Arrow batch first leaves at most one of them per batch.
-    thinned = transactions.mapInArrow(thin_out, transactions.schema)
+    spark = transactions.sparkSession
     # State keys are compared bit by bit, so every NaN, and both zeros, must look alike.
     comparable_amount = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan")))
-    unique = (
-        thinned.withColumn("_amount", comparable_amount)
-        .dropDuplicates(["id", "customer_id", "_amount", "event_ts"])
-        .drop("_amount")
+    # Unlike `dropDuplicates`, an aggregation folds the copies within each task before it shuffles. The current
+    # time is that of the batch, also when it is replayed, so a transaction is new if it has seen only one.
+    stamped = transactions.withColumn("seen", F.current_timestamp())
+    sightings = stamped.groupBy("id", "customer_id", comparable_amount.alias("comparable"), "event_ts").agg(
+        F.min_by("amount", "day").alias("amount"),
+        F.min("day").alias("day"),
+        (F.min("seen") == F.max("seen")).alias("is_new"),
     )
-    writer = unique.writeStream.format("parquet").partitionBy("day").option("path", path)
-    return start(writer, transactions.sparkSession, storage.join(path, "_checkpoint"), every)
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            # Even a replayed batch must be computed, for its state to be stored.
+            new = materialize(batch.where("is_new").select(*transactions.columns))
+            append_once(new, path, "day", number)
+
+    writer = sightings.writeStream.outputMode("update").foreachBatch(add_batch)
+    return start(writer, spark, storage.join(path, "_checkpoint"), every)
 
 
 def alert_table(spark: SparkSession, path: str) -> SnapshotTable:

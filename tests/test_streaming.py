@@ -1,11 +1,16 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they were stopped."""
 
+import io
 import random
+import re
+from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from evenkeel.plans.settings import overridden
 from evenkeel.sales.jobs import read_rollup
 from evenkeel.sales.sql import DAILY_SALES
 from evenkeel.sources.schemas import TABLES, TRANSACTIONS
@@ -14,7 +19,7 @@ from evenkeel.streaming import boards, queries, sql
 from evenkeel.streaming.runner import arriving_files
 from evenkeel.streaming.transactions import alert_table, start_daily_sales, start_hot_key_alerts, start_unique_landing
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_file
+from tests.support import assert_matches_sql, assert_same_rows, parquet_files, rows_of, run_sql, write_file
 
 
 @pytest.fixture
@@ -61,6 +66,21 @@ def test_unique_landing_of_a_data_folder(spark, any_dir):
     assert_landed_once(queries.stream_dedup_landing(spark, any_dir), any_dir)
 
 
+def test_unique_landing_adds_one_file_per_day_and_batch_without_python(spark, tmp_path, path):
+    for batch in range(2):
+        sales = [(number, batch, 1.0, None, date(2025, 2, 1 + number % 3)) for number in range(3000)]
+        write_file(tmp_path / f"inbox/{batch}.parquet", sales * 2, TRANSACTIONS)
+    with overridden(spark, {"spark.sql.shuffle.partitions": 64}):
+        stream = start_unique_landing(arriving_files(spark, f"{tmp_path}/inbox", TRANSACTIONS, files_per_batch=1), path)
+        stream.awaitTermination()
+    assert Counter(Path(file).parent.name for file in parquet_files(path)) == {f"day=2025-02-0{day}": 2 for day in (1, 2, 3)}
+    assert read_own(spark, path, TRANSACTIONS).count() == 6000
+    with redirect_stdout(plan := io.StringIO()):
+        stream.explain()
+    assert "partial_min" in plan.getvalue()
+    assert not re.search("Python|Arrow|Pandas", plan.getvalue())
+
+
 def test_hot_key_alerts(spark, deliver, path, awkward_dir):
     deliver("raw_transactions", lambda stream: start_hot_key_alerts(stream, path))
     assert_matches_sql(alert_table(spark, path).read(), sql.HOT_KEY_ALERTS, awkward_dir)
