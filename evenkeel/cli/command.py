@@ -54,6 +54,15 @@ def show(title: str, table: DataFrame, rows: int) -> None:
     table.show(rows, truncate=False)
 
 
+def show_all(title: str, table: DataFrame) -> None:
+    """Print every row of a table under a title, fetching one partition at a time, and then their number."""
+    print(title, f"|{'|'.join(table.columns)}|", sep="\n")
+    count = 0
+    for count, row in enumerate(table.toLocalIterator(), start=1):
+        print(f"|{'|'.join('NULL' if value is None else str(value) for value in row)}|")
+    print(f"{count:,} in all\n")
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, sign, value = text.partition("=")
     if not sign:
@@ -62,4 +71,4 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 LAKE = option("lake", "root folder of the lake", type=Lake)
-ROWS = option("--rows", "most rows to print per table", default=100)
+ROWS = option("--rows", "most rows to print", default=100)

@@ -5,13 +5,15 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.cli.command import LAKE, ROWS, command, option, show
+from evenkeel.cli.command import LAKE, command, option, show, show_all
 from evenkeel.layout.audits import day_folder_sizes
 from evenkeel.plans.materialize import materialize
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER
 from evenkeel.skew.inspection import fact_overview, preview, save_top_keys
+from evenkeel.sources import storage
 from evenkeel.sources.listing import list_tree
 from evenkeel.sources.schemas import STORAGE_FILES, TRANSACTIONS, conform, describe_schema
+from evenkeel.sources.sinks import export_csv
 from evenkeel.sources.tables import read_checked
 
 
@@ -21,7 +23,7 @@ def inspect_customers(spark: SparkSession, options: Namespace) -> None:
     _show_outline(spark.read.parquet(options.lake.raw.customers), preview_rows=5)
 
 
-@command(LAKE, option("--hot-key", "the customer whose share to show", default=WALK_IN_CUSTOMER), ROWS)
+@command(LAKE, option("--hot-key", "the customer whose share to show", default=WALK_IN_CUSTOMER))
 def inspect_transactions(spark: SparkSession, options: Namespace) -> None:
     """Show the schema, ten rows, the skew and the day folders of the raw transactions."""
     path = options.lake.raw.transactions
@@ -29,11 +31,11 @@ def inspect_transactions(spark: SparkSession, options: Namespace) -> None:
     _show_outline(transactions, preview_rows=10)
     overview = materialize(fact_overview(conform(transactions, TRANSACTIONS, path), options.hot_key))
     keys = overview.where("section != 'day'").drop("day").orderBy(F.desc("row_count"), "section", "customer_id")
-    show("Rows in all and of the heaviest customers", keys, options.rows)
+    show_all("Rows in all and of the heaviest customers", keys)
     days = overview.where("section = 'day'").select("day", "row_count", "pct").orderBy("day")
-    show("Rows per day folder", days, options.rows)
+    show_all("Rows per day folder", days)
     files = day_folder_sizes(list_tree(spark, path)).select("day", "files").orderBy("day")
-    show("Parquet files per day folder", files, options.rows)
+    show_all("Parquet files per day folder", files)
 
 
 @command(LAKE, option("--key", "the join key", default="customer_id"), option("--limit", "keys to list", default=10))
@@ -47,14 +49,22 @@ def top_keys(spark: SparkSession, options: Namespace) -> None:
 @command(
     option("path", "folder tree to examine"),
     option("--listing", "the path is a Parquet table of path, size_bytes and modified_ts", action="store_true"),
-    ROWS,
+    option("--output", "write both tables as CSV below this folder and print only their totals"),
 )
 def small_files(spark: SparkSession, options: Namespace) -> None:
     """Show files and sizes per day folder, and warn of small-file storms."""
     files = read_checked(spark, options.path, STORAGE_FILES) if options.listing else list_tree(spark, options.path)
     folders = materialize(day_folder_sizes(files)).orderBy("dataset", "day")
-    show("Day folders", folders.select("dataset", "day", "files", "total_text", "avg_text"), options.rows)
-    show("Folders whose files average below 8 MB", folders.where("tiny").select("dataset", "day"), options.rows)
+    tables = {
+        "day_folders": ("Day folders", folders.select("dataset", "day", "files", "total_text", "avg_text")),
+        "tiny_folders": ("Folders whose files average below 8 MB", folders.where("tiny").select("dataset", "day")),
+    }
+    for name, (title, table) in tables.items():
+        if options.output:
+            export_csv(table, storage.join(options.output, name))
+            print(f"{title}: {table.count():,}, in {storage.join(options.output, name)}")
+        else:
+            show_all(title, table)
 
 
 def _show_outline(table: DataFrame, preview_rows: int) -> None:

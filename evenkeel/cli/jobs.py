@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from evenkeel.cli.command import LAKE, command, option
+from evenkeel.cli.command import LAKE, command, option, show_all
 from evenkeel.functions.buckets import STANDARD_BUCKETS, AmountBuckets
 from evenkeel.functions.runs import HOURLY_RATE_EUR
 from evenkeel.lake import RawZone
@@ -27,6 +27,7 @@ from evenkeel.streaming.runner import arriving_files
 
 _DATA = option("data", "folder with raw_transactions.parquet and raw_customers.parquet")
 _RATE = option("--hourly-rate", "price of a cluster hour in euros", default=HOURLY_RATE_EUR)
+_TARGET_BYTES = option("--target-bytes", "size to aim for per file", default=TARGET_FILE_BYTES)
 _CUTOFFS = (
     option("--low-below", "amounts below this are low", default=STANDARD_BUCKETS.low_below),
     option("--mid-below", "other amounts below this are mid", default=STANDARD_BUCKETS.mid_below),
@@ -61,21 +62,19 @@ def generate(spark: SparkSession, options: Namespace) -> None:
 @command(_DATA, LAKE)
 def land(spark: SparkSession, options: Namespace) -> None:
     """Replace the raw zone with the delivered customers and transactions."""
-    landing.land(*RawZone.of_data_folder(options.data).read(spark), options.lake.raw)
+    jobs.run_land(spark, options.lake, RawZone.of_data_folder(options.data))
 
 
 @command(option("delivery", "Parquet table of whole day folders"), LAKE)
 def redeliver(spark: SparkSession, options: Namespace) -> None:
     """Replace the raw day folders that were delivered again."""
-    delivery = read_checked(spark, options.delivery, TRANSACTIONS)
-    print("Replaced days:", *sorted(landing.apply_redelivery(delivery, options.lake.raw.transactions)))
+    print("Replaced days:", *sorted(jobs.run_redeliver(spark, options.lake, options.delivery)))
 
 
 @command(LAKE, option("--files", "most output files", default=jobs.BASELINE_FILES), *_CUTOFFS, _RATE)
 def baseline(spark: SparkSession, options: Namespace) -> None:
     """Run the untuned daily sales job."""
-    rule = AmountBuckets(options.low_below, options.mid_below)
-    jobs.run_baseline(spark, options.lake, files=options.files, rule=rule, hourly_rate=options.hourly_rate)
+    jobs.run_baseline(spark, options.lake, files=options.files, rule=_rule(options), hourly_rate=options.hourly_rate)
 
 
 @command(
@@ -87,8 +86,8 @@ def baseline(spark: SparkSession, options: Namespace) -> None:
 )
 def optimized(spark: SparkSession, options: Namespace) -> None:
     """Run the tuned daily sales job."""
-    salting, rule = Salting(tuple(options.hot_keys), options.salts), AmountBuckets(options.low_below, options.mid_below)
-    jobs.run_optimized(spark, options.lake, salting=salting, rule=rule, hourly_rate=options.hourly_rate)
+    salting = Salting(tuple(options.hot_keys), options.salts)
+    jobs.run_optimized(spark, options.lake, salting=salting, rule=_rule(options), hourly_rate=options.hourly_rate)
 
 
 @command(
@@ -105,8 +104,10 @@ def parity(spark: SparkSession, options: Namespace) -> None:
 
 @command(LAKE, option("--log", "headed CSV run log, or a folder of them, to use instead of the lake's own"))
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Write the runtime report from the run log."""
-    print(write_report(read_run_log(spark, options.log or options.lake.run_log), options.lake.report).page)
+    """Write the report on all runs, their runtimes and their cost, and show its summary."""
+    written = write_report(read_run_log(spark, options.log or options.lake.run_log), options.lake.report)
+    show_all("Seconds of the successful runs", written.summary.orderBy("model_name"))
+    print("The whole report:", *written.files)
 
 
 @command(_DATA, LAKE, option("--repeats", "runs of each job", default=2), _RATE)
@@ -118,34 +119,46 @@ def workflow(spark: SparkSession, options: Namespace) -> None:
 
 @command(
     LAKE,
-    option("first", "first event date", type=date.fromisoformat),
-    option("last", "last event date, included", type=date.fromisoformat),
+    option("first", "first event date", type=date.fromisoformat, nargs="?"),
+    option("last", "last event date, included; by default the first", type=date.fromisoformat, nargs="?"),
     *_CUTOFFS,
 )
 def reprocess(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a range of dates of the silver rollup from the raw zone."""
-    lake, rule = options.lake, AmountBuckets(options.low_below, options.mid_below)
-    maintenance.reprocess(*lake.raw.read(spark), lake.silver_sales, options.first, options.last, rule)
+    """Rebuild a range of dates of the silver rollup, or else all dates that re-deliveries have changed."""
+    dates = maintenance.date_range(options.first, options.last or options.first) if options.first else None
+    jobs.run_reprocess(spark, options.lake, dates, rule=_rule(options))
 
 
-@command(LAKE, option("table", "the incrementally kept rollup, created by the first merge"))
+@command(
+    LAKE,
+    option("table", "a rollup to keep instead of the silver one; the first merge creates it", nargs="?"),
+    option("--delivery", "Parquet table whose new day folders to store in the raw zone first"),
+    *_CUTOFFS,
+)
 def merge(spark: SparkSession, options: Namespace) -> None:
-    """Add the raw day folders that a rollup has not counted yet."""
-    print("Merged days:", *sorted(maintenance.merge_new_days(*options.lake.raw.read(spark), options.table)))
+    """Add the raw day folders that the silver rollup has not counted yet."""
+    merged = jobs.run_merge(spark, options.lake, options.delivery, table=options.table, rule=_rule(options))
+    print("Merged days:", *sorted(merged))
 
 
 @command(
     option("source", "table with one folder per date"),
     option("target", "new location for the compacted copy"),
     option("--column", "the date column that names the folders", default="day"),
-    option("--target-bytes", "size to aim for per file", default=TARGET_FILE_BYTES),
+    _TARGET_BYTES,
 )
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Copy a table of many small files into few large ones."""
     days = compaction.compact(
         spark, options.source, options.target, column=options.column, target_bytes=options.target_bytes
     )
-    days.orderBy(options.column).show(days.count(), truncate=False)
+    show_all("Files per date", days.orderBy(options.column))
+
+
+@command(LAKE, _TARGET_BYTES)
+def compact_raw(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the raw transactions of a lake into few large files."""
+    show_all("Files per day", jobs.run_compact(spark, options.lake, options.target_bytes).orderBy("day"))
 
 
 @command(
@@ -154,16 +167,28 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     option("target", "the table to keep current"),
     option("--customers", "the customer table, for daily-sales"),
     option("--every", "look for files at this interval, such as '1 minute', instead of ending once caught up"),
+    *_CUTOFFS,
 )
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
     start, schema = _STREAMS[options.job]
-    inputs = [arriving_files(spark, options.source, schema)]
-    if options.job == "daily-sales":
-        if not options.customers:
-            raise SystemExit("daily-sales needs --customers")
-        inputs.append(read_checked(spark, options.customers, CUSTOMERS))
-    start(*inputs, options.target, options.every).awaitTermination()
+    arrivals = arriving_files(spark, options.source, schema)
+    if options.job != "daily-sales":
+        running = start(arrivals, options.target, options.every)
+    elif options.customers:
+        customers = read_checked(spark, options.customers, CUSTOMERS)
+        running = start(arrivals, customers, options.target, options.every, _rule(options))
+    else:
+        raise SystemExit("daily-sales needs --customers")
+    running.awaitTermination()
+
 
+def _rule(options: Namespace) -> AmountBuckets:
+    return AmountBuckets(options.low_below, options.mid_below)
 
-COMMANDS = (generate, land, redeliver, baseline, optimized, parity, report, workflow, reprocess, merge, compact, stream)
+
+COMMANDS = (
+    *(generate, land, redeliver, compact_raw),
+    *(baseline, optimized, reprocess, merge, stream),
+    *(parity, report, workflow, compact),
+)

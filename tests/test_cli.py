@@ -39,7 +39,7 @@ def test_from_generated_data_to_the_report(evenkeel, lake, path):
         evenkeel("parity", lake.bronze_sales, lake.silver_sales)
     evenkeel("optimized", lake.root, "--hot-keys", 0, 1, "--salts", 4)
     assert "agree" in evenkeel("parity", lake.bronze_sales, lake.silver_sales)
-    assert "| transactions_optimized| 2|" in evenkeel("report", lake.root)
+    assert "|transactions_optimized|2|" in evenkeel("report", lake.root)
     assert "|transactions_optimized|2|2|100.0|true|" in evenkeel("query", "success_rate", lake.path("ops"))
     assert evenkeel("query", "run_log_ingest", lake.path("ops")).count("|loaded|") == 3
 
@@ -56,6 +56,27 @@ def test_from_a_delivery_to_a_corrected_rollup(spark, evenkeel, lake, awkward_di
         assert_matches_sql(read_rollup(spark, f"{path}/{table}"), CORRECTED_DAILY_SALES, awkward_dir)
 
 
+def test_diagnostics_list_every_folder(spark, evenkeel, lake, path):
+    evenkeel("generate", lake.root, "--transactions", 1300, "--days", 130)
+    assert evenkeel("inspect-transactions", lake.root).count("|2025-05-10|") == 2
+    warnings = evenkeel("small-files", lake.raw.transactions).partition("below 8 MB")[2]
+    assert warnings.count("|transactions|") == 130
+    assert warnings.endswith("130 in all")
+    assert "below 8 MB: 130" in evenkeel("small-files", lake.raw.transactions, "--output", path)
+    assert spark.read.csv(f"{path}/tiny_folders", header=True).count() == 130
+
+
+def test_the_jobs_keep_one_table_and_leave_their_lineage(spark, evenkeel, lake, awkward_dir):
+    evenkeel("land", awkward_dir, lake.root)
+    evenkeel("optimized", lake.root)
+    edges = evenkeel("query", "lineage_edges", lake.path("ops"))
+    assert "|transactions_optimized|raw/transactions|silver/transactions_optimized|" in edges
+    evenkeel("redeliver", f"{awkward_dir}/resent_transactions.parquet", lake.root)
+    for command in ("merge", "compact-raw", "reprocess"):
+        evenkeel(command, lake.root)
+    assert_matches_sql(read_rollup(spark, lake.silver_sales), CORRECTED_DAILY_SALES, awkward_dir)
+
+
 def test_a_query_takes_parameters_a_lake_and_an_output(spark, evenkeel, awkward_dir, lake, path):
     settings = ["--set", "salting.hot_keys=4,5", "--set", "salting.salts=2"]
     evenkeel("query", "salted_customer_dimension", awkward_dir, *settings, "--output", path)
