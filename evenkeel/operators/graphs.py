@@ -14,6 +14,8 @@ from evenkeel.plans.materialize import materialize, materialize_counting
 
 # A doubling pass is taken while its join yields at most this many rows per known pair.
 _AFFORDABLE_GROWTH = 8
+# Trimming goes on while a pass leaves at most this share of the edges. A long chain is left to the labels.
+_WORTH_TRIMMING = 0.9
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -21,21 +23,23 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     With all distances up to `reach` known, a longer shortest path starts with exactly `reach` hops.
     Continuing those by any known pair doubles the reach; where that join would be too large, as around
-    hubs, they continue by a single edge.
+    hubs, they continue by a single edge. A pass shuffles only the known pairs that it can use: those that
+    continue a path, and those of the sources that still have one to continue.
     """
     links, pending = materialize_counting(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
-    known, frontier, reach = links, links, 1
+    known, frontier, reach, total = links, links, 1, pending
     while pending:
         ends = frontier.select("src", F.col("dst").alias("via"))
-        stride, onward = reach, known.withColumnRenamed("src", "via")
-        if reach > 1 and not _is_affordable(ends, onward):
+        stride, onward = reach, _starting_at(known, ends.select("via")).withColumnRenamed("src", "via")
+        if reach > 1 and not _is_affordable(ends, onward, total):
             stride, onward = 1, links.withColumnRenamed("src", "via")
         longer = fanout_join(ends, onward, "via").select("src", "dst", (F.col("hops") + reach).alias("hops"))
-        shortest = longer.where(F.col("src") != F.col("dst")).union(known).groupBy("src", "dst")
+        candidates = longer.where(F.col("src") != F.col("dst")).union(_starting_at(known, ends.select("src")))
         at_new_reach = F.col("hops") == reach + stride
         found, pending = materialize_counting(
-            shortest.agg(F.min("hops").alias("hops")).where(F.col("hops") > reach), at_new_reach
+            candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")).where(F.col("hops") > reach), at_new_reach
         )
+        total += found.count()
         known, frontier, reach = known.union(found), found.where(at_new_reach), reach + stride
     return known
 
@@ -49,21 +53,29 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     total of `via`". A pass resolves waits on finished nodes and forwards waits on a node that itself
     waits on only one other, so their number never grows. Where paths branch at every step, nothing can be
     forwarded and each level takes a pass.
+
+    A wait that returns to its own node, or spans more `hops` than there are nodes, has met a cycle. It becomes
+    an empty wait on the node itself, which never ends, never grows and blocks every wait that is forwarded to it.
     """
+    endless = nodes.count() + 1
     weights = nodes.select("node", F.col("weight").alias("length"))
-    waits = edges.select(F.col("dst").alias("node"), F.col("src").alias("via")).join(weights, "node")
+    waits = edges.select(F.col("dst").alias("node"), F.col("src").alias("via"), F.lit(1).cast("bigint").alias("hops"))
+    waits = waits.join(weights, "node")
     progress = waits.unionByName(weights.withColumnRenamed("length", "settled"), allowMissingColumns=True)
     is_wait, via = F.col("is_wait"), F.col("via")
+    is_circular = (via == F.col("node")) | (F.col("hops") >= endless)
+    blocked = {"via": F.col("node"), "length": 0, "hops": endless, "settled": None}
     unfinished_before = None
     while True:
         summaries = progress.groupBy("node").agg(
             F.max(via).alias("via"),
             F.max(F.when(via.isNotNull(), F.col("length"))).alias("length"),
+            F.max(F.when(via.isNotNull(), F.col("hops"))).alias("hops"),
             F.max("settled").alias("settled"),
             F.min(via).eqNullSafe(F.max(via)).alias("forwards"),
             F.lit(False).alias("is_wait"),
         )
-        waits = progress.where(via.isNotNull()).select("node", "via", "length", F.lit(True).alias("is_wait"))
+        waits = progress.where(via.isNotNull()).select("node", "via", "length", "hops", F.lit(True).alias("is_wait"))
         state, unfinished = materialize_counting(
             summaries.unionByName(waits, allowMissingColumns=True), ~is_wait & via.isNotNull()
         )
@@ -73,7 +85,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         unfinished_before = unfinished
 
         awaited = summaries.where("forwards").select(
-            F.col("node").alias("via"), F.struct("via", "length", "settled").alias("awaited")
+            F.col("node").alias("via"), F.struct("via", "length", "hops", "settled").alias("awaited")
         )
         progress = (
             state.where(is_wait)
@@ -82,8 +94,10 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 "node",
                 F.when(F.col("awaited").isNull(), via).otherwise(F.col("awaited.via")).alias("via"),
                 (F.col("length") + F.coalesce("awaited.length", F.lit(0))).alias("length"),
+                (F.col("hops") + F.coalesce("awaited.hops", F.lit(0))).alias("hops"),
                 (F.col("length") + F.col("awaited.settled")).alias("settled"),
             )
+            .withColumns({name: F.when(is_circular, value).otherwise(F.col(name)) for name, value in blocked.items()})
             .unionByName(summaries.select("node", "settled"), allowMissingColumns=True)
         )
 
@@ -121,10 +135,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every node on a cycle is listed. A node on no cycle is left out or listed as its own component.
 
+    Most edges go before any label is spread, because nothing leads to them or nothing follows them.
     Nodes on one cycle agree in their least ancestor and their least descendant. Where those two are the
     same node, it names a component. Edges whose ends disagree lie on no cycle, and the rest go again.
     """
-    edges, remaining = materialize_counting(_without_loops(edges))
+    edges, remaining = _trimmed(_without_loops(edges))
     components = edges.toDF("node", "component").limit(0)
     while remaining:
         extremes = materialize(
@@ -175,9 +190,27 @@ def _least_ancestors(arcs: DataFrame) -> DataFrame:
     return labels
 
 
-def _is_affordable(ends: DataFrame, onward: DataFrame) -> bool:
-    sizes = joined_rows_per_key(ends, onward, "via")
-    return sizes.agg(F.sum("joined_rows") <= F.sum("right_rows") * _AFFORDABLE_GROWTH).first()[0]
+def _starting_at(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    return pairs.join(nodes.toDF("src").distinct(), "src", "semi")
+
+
+def _is_affordable(ends: DataFrame, onward: DataFrame, known_pairs: int) -> bool:
+    (joined_rows,) = joined_rows_per_key(ends, onward, "via").agg(F.sum("joined_rows")).first()
+    return joined_rows <= known_pairs * _AFFORDABLE_GROWTH
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Peel off the edges that start at a source or end at a sink, for as long as that pays, and count the rest."""
+    edges, remaining = materialize_counting(edges)
+    while remaining:
+        before = remaining
+        entered, left = (edges.select(F.col(end).alias(other)) for end, other in (("dst", "src"), ("src", "dst")))
+        edges, remaining = materialize_counting(
+            edges.join(entered, "src", "semi").join(left, "dst", "semi").select("src", "dst")
+        )
+        if remaining > before * _WORTH_TRIMMING:
+            break
+    return edges, remaining
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.lineage.dependencies import ModelGraph
-from evenkeel.lineage.ordering import cycles, independent_groups, rebuild_waves
+from evenkeel.lineage.ordering import cycles, independent_groups, rebuild_waves, slow_day_finish
 from evenkeel.operators import graphs
-from evenkeel.sources.schemas import LINEAGE
+from evenkeel.sources.schemas import LINEAGE, RUNS
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -85,6 +85,20 @@ def test_strong_components(table, edges, nodes):
         assert found.get(node, node) == min(circle(edges, node), default=node)
 
 
+def test_cycles_block_only_what_lies_below_them_in_a_deep_branching_graph(spark):
+    ladder = [(f"{up}{level}", f"{down}{level + 1}") for level in range(70) for up in "ab" for down in "ab"]
+    links = ladder + [tuple(link) for link in ("pq", "qp", "xy", "yz", "zx", "zu", "uv")] + [("a70", "v")]
+    weights = {model: 1 + len(model) % 2 for link in links for model in link}
+    at = datetime(2025, 1, 1)
+    events = [(at, "write", model, model, None) for model in weights] + [(at, "read", down, up, None) for up, down in links]
+    graph = ModelGraph(frame(spark, events, LINEAGE))
+
+    waves = {model: int(model[1:]) if model[1:] else None for model in weights}
+    assert_same_rows(rebuild_waves(graph).select("model_name", "wave"), waves.items())
+    runs = frame(spark, [(model, model, at, at, float(seconds), "SUCCESS", None) for model, seconds in weights.items()], RUNS)
+    assert_same_rows(slow_day_finish(graph, runs).select("model_name", "finish_s"), longest(links, weights).items())
+
+
 class TestCrowdedPaths:
     """Paths with many writers and many readers are never expanded, and must still give exact results."""
 
