@@ -1,10 +1,15 @@
 """How often keys occur."""
 
+import math
 from collections.abc import Hashable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sketch with `n` counters is off by at most 3.5 / n of the rows.
+_COUNTERS_PER_ERROR = 8
+_MERGING_TASKS = 256
+
 
 def total_rows(rows: DataFrame) -> Column:
     """The number of rows as a scalar subquery, usable in any expression without a join."""
@@ -34,12 +39,22 @@ def sampled_hot_keys(rows: DataFrame, key: str, one_in: int, fraction: float = 0
 def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The non-null keys with at least `min_share` of the rows, without counting every key.
 
-    A Misra-Gries summary of `1 / error` counters per task names the candidates and a second scan counts only
-    those, so `estimated_rows` is well within `error * total_rows`: it is exact.
+    A sketch of frequent items per task names the candidates and a second scan counts only those, so
+    `estimated_rows` is well within `error * total_rows`: it is exact. Sketches are merged in two levels.
     """
     if not 1e-4 <= error <= min_share:
         raise ValueError(f"error must lie between 0.0001 and min_share, got {error}")
-    (candidates,) = rows.select(key).dropna().stat.freqItems([key], error).first()
+    counters = F.lit(math.ceil(_COUNTERS_PER_ERROR / error))
+    sketches = (
+        rows.select(key)
+        .dropna()
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.call_function("approx_top_k_accumulate", F.col(key), counters).alias("sketch"))
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share))).alias("heaviest")
+    # Grouping by a constant leaves no row where there is no sketch to merge.
+    candidates = [entry.item for row in sketches.groupBy(F.lit(True)).agg(heaviest).collect() for entry in row.heaviest]
     return (
         rows_per_key(rows.where(F.col(key).isin(candidates)), key)
         .select(key, F.col("row_count").alias("estimated_rows"), total_rows(rows).alias("total_rows"))

@@ -5,6 +5,7 @@ its order. Each slice gets its own window, and what the other slices contribute
 table with one row per slice. Groups that need no cut cost nothing beyond the plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import dataclass
@@ -71,7 +72,7 @@ class OrderedGroups:
     """`rows` grouped by `keys` and sorted by `order`, ascending with nulls first.
 
     Rows that tie in `order` stay in one slice, so it should end in a column that tells rows apart.
-    Construction scans the key and order columns once to choose the cuts.
+    Construction scans the key and order columns to choose the cuts.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -146,15 +147,17 @@ class OrderedGroups:
         """A sorted literal array of the places at which a new slice starts, and its length.
 
         They are every eighth row of a sample, within the groups that would fill a shuffle task on their own.
+        The sample passes through one task, so it is drawn more thinly the more rows there are.
         """
         spark, columns = self.rows.sparkSession, [*self.keys, *self.order]
         draw = F.xxhash64(*columns)
-        sample = (
-            self.rows.select(*columns)
-            .where(F.pmod(draw, F.lit(max(1, slice_rows(spark) // _SAMPLES_PER_SLICE))) == 0)
-            .orderBy(draw)
-            .limit(MAX_CUTS * _SAMPLES_PER_SLICE)
-        )
+        one_in, most = max(1, slice_rows(spark) // _SAMPLES_PER_SLICE), MAX_CUTS * _SAMPLES_PER_SLICE
+        drawn = self.rows.where(F.pmod(draw, F.lit(one_in)) == 0).count()
+        if drawn < _SAMPLES_PER_SLICE:
+            return F.array(), 0
+        # Equal rows are drawn together, so only a flood of them can reach the limit.
+        one_in *= math.ceil(drawn / most)
+        sample = self.rows.select(*columns).where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(most)
         group = Window.partitionBy(*self.keys)
         numbered = sample.select(
             F.struct(*columns).alias("place"),

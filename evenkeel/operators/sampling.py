@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import ceil_div, floor_div
 from evenkeel.operators.frequencies import rows_per_key
+from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_sum
 from evenkeel.operators.repetition import repeat_rows
 from evenkeel.plans.materialize import materialize
@@ -46,15 +47,24 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
 
 def _thinned(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
-    """The distinct rows of the pool, each with its `_copies` in it, its `_lot` and its stratum's full `_size`."""
+    """The distinct rows of the pool, each with its `_copies` in it, its `_lot` and its stratum's full `_size`.
+
+    A row without a copy is in the pool by its lot alone. So only hashes are shuffled to find the repeated rows,
+    and whole rows only if they are repeated or in the pool.
+    """
     sizes = materialize(rows_per_key(rows, *strata).withColumnRenamed("row_count", "_size"))
-    distinct = _distinct_with_copies(rows)
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns))
+    repeated = materialize(rows_per_key(hashed, "_hash").where(F.col("row_count") > 1).toDF("_hash", "_alike"))
     wanted = ceil_div(F.col("_size"), one_in)
     kept_share = F.least((wanted + _POOL_MARGIN * F.sqrt(wanted) + _POOL_MARGIN**2) / F.col("_size"), F.lit(1.0))
+    sized = (
+        hashed.join(broadcast_if_small(sizes), [hashed[name].eqNullSafe(sizes[name]) for name in strata])
+        .select(hashed["*"], "_size")
+        .withColumn("_lot", F.shiftrightunsigned("_hash", 32) / 2**32)
+    )
+    hopeful = lookup_join(sized, repeated, "_hash").where(F.coalesce("_alike", F.lit(1)) * kept_share > F.col("_lot"))
     return materialize(
-        distinct.join(broadcast_if_small(sizes), [distinct[name].eqNullSafe(sizes[name]) for name in strata])
-        .select(distinct["*"], "_size")
-        .withColumn("_lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 32) / 2**32)
+        _distinct_with_copies(hopeful.drop("_hash", "_alike"))
         .withColumn("_copies", F.ceil(F.col("_copies") * kept_share - F.col("_lot")))
         .where(F.col("_copies") > 0)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import ceil_div, percent
 from evenkeel.operators.frequencies import rows_per_key, total_rows
-from evenkeel.operators.joins import SALT, Salting, joined_rows_per_key
+from evenkeel.operators.joins import Salting, joined_rows_per_key
 from evenkeel.operators.sampling import stratified_sample
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER, WALK_IN_SALTING
 
@@ -67,21 +67,6 @@ def modulo_slot_load(
     return _slot_load(transactions, slots, plain=plain, salted=salted)
 
 
-def shuffle_slot_load(rows: DataFrame, key: str, slots: int = SHUFFLE_TASKS) -> DataFrame:
-    """The rows that each task of a real shuffle on `key` would get, without running it.
-
-    Under the scheme `salted`, each of the at most `slots` keys that would fill a task is spread over all tasks.
-    """
-    heavy = hot_keys(rows, key, min_pct=100 / slots).select(key).collect()
-    salting = Salting(tuple(row[key] for row in heavy), salts=slots)
-    return _slot_load(
-        salting.scatter(rows, key),
-        slots,
-        plain=F.pmod(F.hash(key), F.lit(slots)),
-        salted=F.pmod(F.hash(key, SALT), F.lit(slots)),
-    )
-
-
 def join_fanout(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """How many keys and rows would find no customer, one or several, and the size of the left join."""
     bought, listed = F.col("left_rows"), F.col("right_rows")

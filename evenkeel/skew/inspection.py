@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import percent, rounded_percent
 from evenkeel.functions.text import percent_text, with_thousands
-from evenkeel.operators.frequencies import rows_per_key, top_keys, total_rows
+from evenkeel.operators.frequencies import top_keys
 from evenkeel.operators.profiling import union_all
+from evenkeel.plans.materialize import materialize
 from evenkeel.sales.rollup import WALK_IN_CUSTOMER
 from evenkeel.sources import storage
 from evenkeel.sources.documents import csv_text, markdown_table
@@ -18,20 +19,27 @@ def preview(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def fact_overview(transactions: DataFrame, hot_key: int = WALK_IN_CUSTOMER, limit: int = 10) -> DataFrame:
-    """Row counts and shares in four sections: `total`, `hot_key`, each `top_key` and each `day`."""
-    hot = transactions.where(F.col("customer_id") == hot_key)
+    """Row counts and shares in four sections: `total`, `hot_key`, each `top_key` and each `day`, from one scan."""
+    counts = materialize(
+        transactions.groupingSets([["customer_id"], ["day"]], "customer_id", "day").agg(
+            (F.grouping("day") == 0).alias("is_day"), F.count("*").alias("row_count")
+        )
+    )
+    days, keys = counts.where("is_day"), counts.where(~F.col("is_day"))
+    rows = F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")
+    hot = keys.where(F.col("customer_id") == hot_key)
     sections = {
-        "total": rows_per_key(transactions),
-        "hot_key": rows_per_key(hot).withColumn("customer_id", F.lit(hot_key).cast("bigint")),
-        "top_key": top_keys(transactions, "customer_id", limit),
-        "day": rows_per_key(transactions, "day"),
+        "total": days.agg(rows),
+        "hot_key": hot.agg(rows, F.lit(hot_key).cast("bigint").alias("customer_id")),
+        "top_key": keys.orderBy(F.desc("row_count"), F.asc_nulls_last("customer_id")).limit(limit),
+        "day": days,
     }
     return union_all(part.withColumn("section", F.lit(name)) for name, part in sections.items()).select(
         "section",
         "customer_id",
         "day",
         "row_count",
-        F.coalesce(percent("row_count", total_rows(transactions)), F.lit(0.0)).alias("pct"),
+        F.coalesce(percent("row_count", days.agg(rows).scalar()), F.lit(0.0)).alias("pct"),
     )
 
 

@@ -54,11 +54,6 @@ def partition_skew_profile(spark: SparkSession, data_dir: str, slots: int = anal
     return analysis.modulo_slot_load(load(spark, data_dir, "raw_transactions"), slots=slots)
 
 
-def shuffle_load_forecast(spark: SparkSession, data_dir: str, slots: int = analysis.SHUFFLE_TASKS) -> DataFrame:
-    """Rows per task under Spark's own hash partitioning by customer, before and after salting all hot keys."""
-    return analysis.shuffle_slot_load(load(spark, data_dir, "raw_transactions"), "customer_id", slots)
-
-
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions would find no customer, one or several, and how large the join would be."""
     return analysis.join_fanout(load(spark, data_dir, "raw_transactions"), load(spark, data_dir, "raw_customers"))

@@ -53,15 +53,6 @@ def test_distinct_customers_of_large_days_are_close_and_ignore_repeats(spark):
         assert estimates == pytest.approx(exact, rel=0.05)
 
 
-def test_the_load_forecast_equals_a_real_shuffle(spark, data_dir):
-    forecast = queries.shuffle_load_forecast(spark, data_dir, slots=50)
-    shuffled = load(spark, data_dir, "raw_transactions").repartition(50, "customer_id")
-    plain = forecast.where("scheme = 'plain'").select("slot", "row_count")
-    assert_same_rows(plain, shuffled.groupBy(F.spark_partition_id()).count())
-    worst = dict(rows_of(forecast.where("heaviest").select("scheme", "times_mean")))
-    assert worst["salted"] < worst["plain"] / 2
-
-
 class TestSample:
     @staticmethod
     def assert_represents(sample, table):
