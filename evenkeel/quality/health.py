@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.numbers import nan_to_null, percent
 from evenkeel.functions.times import clock_time, minutes_between
 from evenkeel.operators.profiling import null_counts, union_all, uniqueness
+from evenkeel.plans.materialize import materialize
 from evenkeel.reliability.goals import FRESHNESS_MINUTES
 from evenkeel.sales.rollup import event_date
 from evenkeel.sources.tables import read_own
@@ -63,6 +64,7 @@ def unusual_days(transactions: DataFrame, min_sigmas: float = 6.0) -> DataFrame:
 
     A folder is expected to have the median size, and flaws at their median rate. `sigmas` measures the distance
     in the folders' usual spread, but at least in the noise of counting, so a small folder raises no false alarm.
+    A date between the first and the last folder that never arrived is always listed, with no rows `found`.
     """
     flaws = {
         "missing_customer": F.isnull("customer_id"),
@@ -70,21 +72,25 @@ def unusual_days(transactions: DataFrame, min_sigmas: float = 6.0) -> DataFrame:
         "missing_time": F.isnull("event_ts"),
         "other_date": event_date() != F.col("day"),
     }
-    counts = transactions.groupBy("day").agg(
-        F.count("*").alias("rows"), *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()]
+    counts = materialize(
+        transactions.groupBy("day").agg(
+            F.count("*").alias("rows"), *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()]
+        )
     )
+    absent = counts.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day")).subtract(counts.select("day"))
     # One row per day folder and measure, so the calendar bounds this window.
     all_days = Window.partitionBy("measure")
     found, base, usual, expected = map(F.col, ("found", "base", "usual", "expected"))
     spread = F.median(F.abs(found / base - usual)).over(all_days) * base * _SIGMA_PER_MAD
     return (
         counts.unpivot(["day", F.col("rows").alias("base")], ["rows", *flaws], "measure", "found")
+        .unionByName(absent.withColumn("measure", F.lit("rows")), allowMissingColumns=True)
         .withColumn("base", F.when(F.col("measure") == "rows", 1).otherwise(base))
         .withColumn("usual", F.median(found / base).over(all_days))
         .withColumn("expected", usual * base)
-        .withColumn("sigmas", (found - expected) / F.greatest(spread, F.sqrt(expected + 1)))
-        .where(F.abs("sigmas") >= min_sigmas)
-        .select("day", "measure", "found", "expected", "sigmas")
+        .withColumn("sigmas", (F.zeroifnull(found) - expected) / F.greatest(spread, F.sqrt(expected + 1)))
+        .where(found.isNull() | (F.abs("sigmas") >= min_sigmas))
+        .select("day", "measure", F.zeroifnull(found).alias("found"), "expected", "sigmas")
     )
 
 

@@ -160,9 +160,13 @@ WITH counts AS (
     FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (day, size)) INTO NAME measure VALUE found)
 ), usual AS (
     SELECT measure, median(rate) AS level, mad(rate) * 1.4826 AS spread FROM rates GROUP BY measure
+), absent AS (
+    SELECT day::DATE AS day, 'rows' AS measure, 0 AS found, 1 AS base, true AS never_arrived
+    FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM counts)
+    WHERE day NOT IN (SELECT day FROM counts)
 )
 SELECT day, measure, found, level * base AS expected,
        (found - expected) / greatest(spread * base, sqrt(expected + 1)) AS sigmas
-FROM rates JOIN usual USING (measure)
-WHERE abs(sigmas) >= 6
+FROM (FROM rates UNION ALL BY NAME FROM absent) JOIN usual USING (measure)
+WHERE never_arrived OR abs(sigmas) >= 6
 """

@@ -83,3 +83,9 @@ def test_only_the_spoiled_day_folders_are_unusual(spark):
         health.unusual_days(spoiled).drop("sigmas"),
         [(date(2025, 2, 5), "rows", 100, 1000.0), (date(2025, 2, 11), "missing_amount", 333, 0.0)],
     )
+
+
+def test_a_day_that_never_arrived_is_unusual_however_small_the_others(spark):
+    days = [(None, 1.0, None, date(2025, 2, day)) for day in (3, 4, 6, 7)] * 2
+    sales = frame(spark, days, "customer_id bigint, amount double, event_ts timestamp_ntz, day date")
+    assert_same_rows(health.unusual_days(sales).drop("sigmas"), [(date(2025, 2, 5), "rows", 0, 2.0)])
