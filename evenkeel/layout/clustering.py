@@ -56,7 +56,10 @@ def file_skipping(layouts: dict[str, DataFrame], columns: Sequence[str]) -> Data
     Each layout is a direct Parquet scan. A probe asks for one value of each filtered column; the values
     are the table's deciles, paired differently from column to column. One row per layout and `filter_on`.
     """
-    deciles = _quantiles(next(iter(layouts.values())), columns, _PROBES_PER_COLUMN)
+    table = next(iter(layouts.values()))
+    if unused := [name for name, kind in table.select(*columns).dtypes if kind.startswith("timestamp")]:
+        raise ValueError(f"Spark skips no file by {', '.join(unused)}; store a date or a number beside it")
+    deciles = _quantiles(table, columns, _PROBES_PER_COLUMN)
     filters = [chosen for size in range(len(columns)) for chosen in combinations(columns, size + 1)]
 
     def may_hold(name: str) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.times import floor_to_hours
 from evenkeel.lake import Lake
-from evenkeel.layout import audits, clustering, compaction, partitioning
+from evenkeel.layout import advice, audits, clustering, compaction, partitioning
 from evenkeel.plans.settings import TARGET_FILE_BYTES
-from evenkeel.sales.rollup import WALK_IN_CUSTOMER, classify
+from evenkeel.sales.rollup import WALK_IN_CUSTOMER, classify, event_date
 from evenkeel.sources import sinks
 from evenkeel.sources.data_folder import load, table_path
 from evenkeel.sources.listing import table_files
@@ -61,6 +61,11 @@ def hourly_load_profile(spark: SparkSession, data_dir: str, hot_key: int = WALK_
     return partitioning.hourly_load(load(spark, data_dir, "raw_transactions"), hot_key)
 
 
+def tuning_playbook_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the inputs small enough to broadcast, the small-file storms and the unpartitioned outputs."""
+    return advice.model_advice(load(spark, data_dir, "model_lineage"), load(spark, data_dir, "storage_files"))
+
+
 def compact_day_partitions(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store the transactions in several small files per day, compact them, and describe both copies."""
     lake = Lake.scratch(spark)
@@ -75,16 +80,20 @@ def compact_day_partitions(spark: SparkSession, data_dir: str, target_bytes: int
     return days.agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum")).join(file_counts, "day")
 
 
-def clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustered_rewrite(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Cluster the fact table by customer and time, and compare file skipping with its day-folder layout.
 
-    Both layouts get the same number of files, so that only the order of rows makes the difference.
+    Spark skips no file for a filter on the time itself, so both layouts store the `event_date` to filter on.
+    They get the same number of files, so that only the order of rows makes the difference.
     """
-    lake = Lake.scratch(spark)
-    columns, clustered = ["customer_id", "event_ts"], lake.path("bronze/transactions_clustered")
-    sinks.overwrite_partitioned(load(spark, data_dir, "raw_transactions"), lake.raw.transactions, "day")
-    by_day = read_own(spark, lake.raw.transactions, TRANSACTIONS)
-    files = max(1, table_files(spark, lake.raw.transactions).count())
-    sinks.overwrite_table(clustering.cluster(by_day, columns, files), clustered)
-    layouts = {"by_day": by_day, "clustered": read_own(spark, clustered, TRANSACTIONS)}
+    lake = lake or Lake.scratch(spark)
+    by_day, clustered = lake.path("bronze/transactions_by_day"), lake.path("bronze/transactions_clustered")
+    columns = ["customer_id", "event_date"]
+    dated = load(spark, data_dir, "raw_transactions").withColumn("event_date", event_date())
+    sinks.publish_by_date(dated, by_day, "day")
+    files = max(1, table_files(spark, by_day).count())
+    layouts = {
+        "by_day": read_own(spark, by_day, dated.schema),
+        "clustered": sinks.store(clustering.cluster(dated, columns, files), clustered),
+    }
     return clustering.file_skipping(layouts, columns)

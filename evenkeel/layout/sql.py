@@ -104,3 +104,29 @@ SELECT dataset, folders, surplus_files, count(path) AS reads, surplus_files * co
 FROM surplus LEFT JOIN uses ON path = dataset
 GROUP BY dataset, folders, surplus_files
 """
+
+MODEL_ADVICE = r"""
+WITH uses AS (
+    SELECT DISTINCT model_name, path, action = 'read' AS is_read
+    FROM model_lineage WHERE action IN ('read', 'write') AND model_name IS NOT NULL
+), datasets AS (
+    SELECT used.path, sum(size_bytes)::BIGINT AS bytes, count(*) > 1 AND avg(size_bytes) < 8388608 AS fragmented,
+           bool_or(regexp_matches(file.path, '(?s)=.*/')) AS partitioned
+    FROM (SELECT DISTINCT path FROM uses) AS used JOIN storage_files AS file ON starts_with(file.path, used.path || '/')
+    WHERE regexp_matches(file.path, '\.(parquet|orc|csv|json)$') AND NOT regexp_matches(file.path, '(^|/)[_.]')
+    GROUP BY 1
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY model_name, is_read ORDER BY bytes DESC NULLS LAST, path) AS place
+    FROM uses LEFT JOIN datasets USING (path)
+)
+SELECT model_name, count(bytes) FILTER (is_read) AS inputs,
+       coalesce(sum(bytes) FILTER (is_read), 0)::BIGINT AS input_bytes,
+       min(path) FILTER (is_read AND place = 1 AND bytes IS NOT NULL) AS largest_input,
+       count(*) FILTER (is_read AND place > 1 AND bytes < 209715200) AS small_inputs,
+       count(*) FILTER (is_read AND fragmented) AS fragmented_inputs,
+       count(*) FILTER (NOT is_read AND fragmented) AS fragmented_outputs,
+       count(*) FILTER (NOT is_read AND NOT partitioned) AS unpartitioned_outputs,
+       small_inputs + fragmented_inputs + fragmented_outputs + unpartitioned_outputs > 0 AS has_advice
+FROM ranked
+GROUP BY model_name
+"""

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from pathlib import Path
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from evenkeel.sources.data_folder import load
 from evenkeel.sources.schemas import TRANSACTIONS, SchemaError
 from evenkeel.sources.tables import read_own
 from tests.awkward import MB
-from tests.support import assert_matches_sql, assert_same_rows, parquet_files, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, parquet_files, rows_of, scanned_rows
 
 
 def test_merge_groups_cover_the_tiny_files_and_are_nearly_full(spark, any_dir):
@@ -93,15 +94,26 @@ def test_clustering_keeps_every_row(transactions):
     assert_same_rows(clustering.cluster(transactions, ["customer_id", "event_ts", "amount"], 4), transactions)
 
 
-def test_clustered_files_can_be_skipped_by_either_column(spark, data_dir):
+def test_clustered_files_can_be_skipped_by_either_column(spark, data_dir, lake):
     rows = load(spark, data_dir, "raw_transactions").count()
-    figures = queries.clustered_rewrite(spark, data_dir).collect()
+    figures = queries.clustered_rewrite(spark, data_dir, lake).collect()
     skipped = {(row.layout, row.filter_on): row.skipped_pct for row in figures}
     assert {(row.row_count, row.files) for row in figures} == {(rows, figures[0].files)}
     assert skipped["by_day", "customer_id"] < 10
     assert skipped["clustered", "customer_id"] > 50
-    assert skipped["clustered", "event_ts"] > 50
-    assert skipped["clustered", "customer_id,event_ts"] > skipped["by_day", "customer_id,event_ts"]
+    assert skipped["clustered", "event_date"] > 50
+    assert skipped["clustered", "customer_id,event_date"] > skipped["by_day", "customer_id,event_date"]
+
+    clustered = spark.read.parquet(lake.path("bronze/transactions_clustered"))
+    for column in ("customer_id", "event_date"):
+        (deciles,) = clustered.agg(F.percentile_approx(column, [step / 10 for step in range(1, 10)])).first()
+        scanned = mean(scanned_rows(clustered.where(F.col(column) == value)) for value in deciles)
+        assert (1 - scanned / rows) * 100 > skipped["clustered", column] - 2
+
+
+def test_no_skipping_is_claimed_for_a_time(transactions):
+    with pytest.raises(ValueError, match="skips no file by event_ts"):
+        clustering.file_skipping({"any": transactions}, ["event_ts"])
 
 
 def test_an_empty_table_has_nothing_to_skip(spark, empty_dir):
