@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.lineage import datasets, ordering
+from evenkeel.lineage import availability, datasets, ordering
 from evenkeel.lineage.dependencies import ModelGraph
 from evenkeel.sources.data_folder import load
 
@@ -28,6 +28,13 @@ def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.outdated_outputs(load(spark, data_dir, "model_lineage"))
 
 
+def load_to_availability_slo(
+    spark: SparkSession, data_dir: str, minutes: float = 60.0, target_pct: float = 99.0
+) -> DataFrame:
+    """Per model and input, whether newly loaded data reaches the model's output within the hour often enough."""
+    return availability.load_delivery(load(spark, data_dir, "model_lineage"), minutes, target_pct)
+
+
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dataset, everything built from it, directly or through any number of others."""
     return datasets.affected_datasets(load(spark, data_dir, "model_lineage"))

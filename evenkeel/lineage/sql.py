@@ -132,3 +132,29 @@ SELECT a.model_name, min(a.ancestor) AS cycle_name, count(*) AS cycle_size
 FROM ancestors a JOIN ancestors b ON a.model_name = b.ancestor AND a.ancestor = b.model_name
 GROUP BY a.model_name
 """
+
+LOAD_DELIVERY = """
+WITH events AS (
+    SELECT DISTINCT model_name, action, path, logged_ts
+    FROM model_lineage WHERE action IN ('read', 'write') AND model_name IS NOT NULL
+), reads AS (FROM events WHERE action = 'read'), writes AS (FROM events WHERE action = 'write'), loads AS (
+    SELECT DISTINCT path, logged_ts AS load_ts FROM writes
+    WHERE logged_ts + INTERVAL 60 MINUTE <= (SELECT max(logged_ts) FROM events)
+), offered AS (
+    FROM (SELECT model_name, path FROM reads EXCEPT SELECT model_name, path FROM writes) JOIN loads USING (path)
+    WHERE model_name IN (SELECT model_name FROM writes)
+), picked AS (
+    SELECT *, (SELECT min(logged_ts) FROM reads
+               WHERE (model_name, path) = (offered.model_name, offered.path) AND logged_ts >= load_ts) AS read_ts
+    FROM offered
+), delivered AS (
+    SELECT *, (SELECT epoch_us(min(logged_ts)) FROM writes
+               WHERE model_name = picked.model_name AND logged_ts >= read_ts) - epoch_us(load_ts) AS micros
+    FROM picked
+)
+SELECT model_name, path, count(*) AS loads, count(*) FILTER (micros <= 3600000000) AS on_time,
+       count(*) FILTER (micros > 3600000000) AS late, count(*) FILTER (micros IS NULL) AS undelivered,
+       max(micros) / 60000000 AS worst_minutes, on_time * 100 >= count(*) * 99 AS meets_slo
+FROM delivered
+GROUP BY model_name, path
+"""

@@ -34,6 +34,7 @@ EXPECTED = {
     sales.daily_rollup_preagg: sales_sql.DAILY_SALES,
     sales.reprocess_plan: sales_sql.AFFECTED_DATE_RANGES,
     sales.reprocess_date_range: sales_sql.REPROCESSED_DAILY_SALES,
+    sales.reprocess_input_selection: sales_sql.FETCHED_DAY_FOLDERS,
     sales.incremental_rollup_merge: sales_sql.DAILY_SALES,
     sales.enrich_transactions: sales_sql.ENRICHED_TRANSACTIONS,
     sales.transactions_with_customer_totals: sales_sql.TRANSACTIONS_WITH_TOTALS,
@@ -54,6 +55,7 @@ EXPECTED = {
     layout.file_size_audit: layout_sql.SIZE_GRADES,
     layout.partition_cardinality_audit: layout_sql.PARTITION_CARDINALITY,
     layout.partition_key_candidates: layout_sql.PARTITION_KEY_BALANCE,
+    layout.tuning_playbook_advice: layout_sql.MODEL_ADVICE,
     layout.hourly_load_profile: layout_sql.HOURLY_LOAD,
     quality.quality_snapshot: quality_sql.NULL_COUNTS,
     quality.key_uniqueness: quality_sql.KEY_UNIQUENESS,
@@ -71,6 +73,7 @@ EXPECTED = {
     runs.run_history_merge: runs_sql.MERGED_HISTORY,
     runs.runtime_report: runs_sql.RUNTIME_SUMMARY,
     runs.before_after_p95: runs_sql.P95_BEFORE_AFTER,
+    runs.summary_report: runs_sql.REPORT_ENTRIES,
     runs.run_cost_backfill: runs_sql.COMPLETED_COSTS,
     runs.cost_per_model: runs_sql.MODEL_COSTS,
     runs.cost_reduction: runs_sql.COST_BEFORE_AFTER,
@@ -95,6 +98,7 @@ EXPECTED = {
     lineage.lineage_vs_registry: lineage_sql.DECLARED_AGAINST_OBSERVED,
     lineage.read_provenance: lineage_sql.READ_PROVENANCE,
     lineage.stale_outputs: lineage_sql.OUTDATED_OUTPUTS,
+    lineage.load_to_availability_slo: lineage_sql.LOAD_DELIVERY,
     lineage.downstream_impact: lineage_sql.AFFECTED_DATASETS,
     lineage.rebuild_order: lineage_sql.REBUILD_WAVES,
     lineage.critical_path_runtime: lineage_sql.SLOW_DAY_FINISH,
