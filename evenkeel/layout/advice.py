@@ -58,5 +58,9 @@ def _folder_trees(files: DataFrame) -> DataFrame:
     return (
         folders.withColumn("path", F.explode(above))
         .groupBy("path")
-        .agg(*[F.sum(name).alias(name) for name in ("files", "bytes")], F.max(folder.contains("=")).alias("partitioned"))
+        .agg(
+            F.sum("files").alias("files"),
+            F.sum("bytes").alias("bytes"),
+            F.bool_or(folder.contains("=")).alias("partitioned"),
+        )
     )

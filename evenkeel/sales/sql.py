@@ -116,7 +116,8 @@ SELECT state, day, count(*) AS folder_rows, count(*) FILTER (wanted) > 0 AS open
        sum(amount) FILTER (wanted) AS amount_sum
 FROM (
     SELECT *, event_ts::DATE BETWEEN '2025-02-10' AND '2025-02-16' AS wanted
-    FROM (SELECT 'landed' AS state, * FROM raw_transactions UNION ALL SELECT 'corrected', * FROM ({CORRECTED_TRANSACTIONS}))
+    FROM (SELECT 'landed' AS state, * FROM raw_transactions
+          UNION ALL SELECT 'corrected', * FROM ({CORRECTED_TRANSACTIONS}))
 )
 GROUP BY state, day
 """

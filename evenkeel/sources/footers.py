@@ -27,11 +27,9 @@ def check_every_file(spark: SparkSession, path: str, schema: StructType) -> None
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     files = files.select("path").coalesce(spark.sparkContext.defaultParallelism) if filesystem else files
     kinds = _stored_types(files, filesystem, schema.names).groupBy("column", "type").agg(F.min("path"))
-    problems = [
-        f"{file}: {problem}" for column, kind, file in kinds.collect() if (problem := type_problem(schema[column], kind))
-    ]
-    if problems:
-        raise SchemaError("; ".join(sorted(problems)))
+    verdicts = [(file, type_problem(schema[column], kind)) for column, kind, file in kinds.collect()]
+    if problems := sorted(f"{file}: {problem}" for file, problem in verdicts if problem):
+        raise SchemaError("; ".join(problems))
 
 
 def _stored_types(files: DataFrame, filesystem: FileSystem | None, columns: list[str]) -> DataFrame:

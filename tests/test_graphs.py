@@ -90,13 +90,15 @@ def test_cycles_block_only_what_lies_below_them_in_a_deep_branching_graph(spark)
     links = ladder + [tuple(link) for link in ("pq", "qp", "xy", "yz", "zx", "zu", "uv")] + [("a70", "v")]
     weights = {model: 1 + len(model) % 2 for link in links for model in link}
     at = datetime(2025, 1, 1)
-    events = [(at, "write", model, model, None) for model in weights] + [(at, "read", down, up, None) for up, down in links]
+    events = [(at, "write", model, model, None) for model in weights]
+    events += [(at, "read", down, up, None) for up, down in links]
     graph = ModelGraph(frame(spark, events, LINEAGE))
 
     waves = {model: int(model[1:]) if model[1:] else None for model in weights}
     assert_same_rows(rebuild_waves(graph).select("model_name", "wave"), waves.items())
-    runs = frame(spark, [(model, model, at, at, float(seconds), "SUCCESS", None) for model, seconds in weights.items()], RUNS)
-    assert_same_rows(slow_day_finish(graph, runs).select("model_name", "finish_s"), longest(links, weights).items())
+    runs = [(model, model, at, at, float(seconds), "SUCCESS", None) for model, seconds in weights.items()]
+    finishes = slow_day_finish(graph, frame(spark, runs, RUNS))
+    assert_same_rows(finishes.select("model_name", "finish_s"), longest(links, weights).items())
 
 
 class TestCrowdedPaths:

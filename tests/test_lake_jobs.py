@@ -142,7 +142,8 @@ def test_each_job_of_the_lifecycle_leaves_the_right_tables_and_its_logs(spark, l
         groups = sql.ROLLUP_TEMPLATE.format(transactions=transactions, bucket=sql.AMOUNT_BUCKET)
         return run_sql(f"SELECT count(*), coalesce(sum(tx_count), 0), sum(revenue) FROM ({groups})", any_dir).fetchone()
 
-    early, whole, corrected = "(FROM raw_transactions WHERE day < '2025-02-24')", "raw_transactions", f"({sql.CORRECTED_TRANSACTIONS})"
+    early = "(FROM raw_transactions WHERE day < '2025-02-24')"
+    whole, corrected = "raw_transactions", f"({sql.CORRECTED_TRANSACTIONS})"
     expected = {
         "land": (*stored(early), None, None, None),
         "optimized": (*stored(early), *rollup(early)),

@@ -73,7 +73,8 @@ def test_unique_landing_adds_one_file_per_day_and_batch_without_python(spark, tm
     with overridden(spark, {"spark.sql.shuffle.partitions": 64}):
         stream = start_unique_landing(arriving_files(spark, f"{tmp_path}/inbox", TRANSACTIONS, files_per_batch=1), path)
         stream.awaitTermination()
-    assert Counter(Path(file).parent.name for file in parquet_files(path)) == {f"day=2025-02-0{day}": 2 for day in (1, 2, 3)}
+    files_per_folder = Counter(Path(file).parent.name for file in parquet_files(path))
+    assert files_per_folder == {f"day=2025-02-0{day}": 2 for day in (1, 2, 3)}
     assert read_own(spark, path, TRANSACTIONS).count() == 6000
     with redirect_stdout(plan := io.StringIO()):
         stream.explain()

@@ -122,7 +122,8 @@ def test_pareto_offenders(check):
 
 
 def test_model_catalog(check):
-    history = [run("a", 0, 1, cost=1.0), run("a", 5, 2, cost=NAN), run("a", 9, 9, "FAIL", 2.0), run("wild", 0, 1, "FAIL")]
+    history = [run("a", 0, 1, cost=1.0), run("a", 5, 2, cost=NAN), run("a", 9, 9, "FAIL", 2.0)]
+    history.append(run("wild", 0, 1, "FAIL"))
     registry = [entry("a", "zoo", tier="t2"), entry("a", " Web ", tier="T3"), entry("idle", ""), entry(None)]
     expected = [
         ("a", True, "Web", "T2", 3, 100 / 3, 117.0, 1.5, at(7)),
@@ -171,7 +172,8 @@ def test_weekly_run_trend(check):
 def test_stale_outputs(check):
     log = [event(0, "a", "read", path) for path in ("newer", "newest", "same", "out")]
     log += [event(minute, "a", "write", "out") for minute in (5, 10)]
-    log += [event(minute, "b", "write", path) for minute, path in ((10, "same"), (11, "newer"), (40, "newest"), (99, "out"))]
+    writes = {"same": 10, "newer": 11, "newest": 40, "out": 99}
+    log += [event(minute, "b", "write", path) for path, minute in writes.items()]
     check(lineage.stale_outputs, [("a", "out", at(10), 2, at(40), 30.0)], model_lineage=log)
 
 
@@ -189,7 +191,11 @@ def test_reprocess_plan(check):
 
     first = [sale(1, 2, 9), sale(2, 8, 9), sale(3, 9, 9), sale(4, 5, 9), sale(5, None, 9), sale(6, 3, 3)]
     again = [sale(2, 8, 9, 2.0), sale(3, 9, 9), sale(3, 9, 9), sale(44, 5, 9)]
-    expected = [(date(2025, 1, 2), date(2025, 1, 2), 1, 0), (date(2025, 1, 8), date(2025, 1, 9), 1, 2), (None, None, 1, 0)]
+    expected = [
+        (date(2025, 1, 2), date(2025, 1, 2), 1, 0),
+        (date(2025, 1, 8), date(2025, 1, 9), 1, 2),
+        (None, None, 1, 0),
+    ]
     check(sales.reprocess_plan, expected, raw_transactions=first, resent_transactions=again)
 
 
