@@ -6,8 +6,11 @@ disclosure of an entity is their pointwise mutual information as a share of the
 0 if the term says nothing about the entity, 1 if it implies it.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +18,13 @@ from pyspark.sql import functions as F
 from evenkeel.llm.corpus import KEY, attach, document_key, spare_name
 from evenkeel.llm.spans import or_none_found
 from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.profiling import union_all
 from evenkeel.plans.materialize import materialize, scratch_scope
 
-TERM = "term"
+NAME, TERM = "name", "term"
 
-_TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
+_IN_TERM = r"[\p{L}\p{M}\p{N}]"
+_TERM_PATTERN = f"{_IN_TERM}++"
 _UP_TO_255 = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 
 
@@ -83,20 +88,31 @@ class DisclosurePolicy:
     min_texts: int = 3
 
 
-def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+def sanitise(
+    docs: DataFrame,
+    policy: DisclosurePolicy = DisclosurePolicy(),
+    names: Sequence[str] = (),
+    taxonomy: DataFrame | None = None,
+) -> DataFrame:
     """Add the `spans` of personal data in each `text`, and the text without them as `sanitised`.
 
     A span has a `kind`, a `start` and `end` in code points, and its `replacement`; spans are ordered by start, then
-    as in `KINDS`. Every email address, IP address, card number and phone number is a protected entity, and is
-    replaced by its kind, as in `[email]`. Kinds may overlap. In the documents that mention an entity, each term
-    that discloses it is a span of the kind `term`, and is generalised to `[email-related]` or the like, or
-    removed. Documents without any entity are left as they are.
+    as in `KINDS`. Every email address, IP address, card number and phone number is a protected entity, and so is
+    each of the `names`, in any case. An entity is replaced by its kind, as in `[email]` or `[name]`. Kinds may overlap.
+
+    In the documents that mention an entity, each term that discloses it is a span of the kind `term`. It is removed,
+    or generalised: to the `broader` term that a `taxonomy` lists for that `term`, else to `[email-related]` or the
+    like. Documents without any entity are left as they are.
 
     A null or empty text has no spans and comes out empty. Repeated rows count in the probabilities, but as one
     text towards `min_texts`. Terms are counted over the whole corpus, within each task first.
     """
+    kinds = (*_KINDS, _named(names)) if any(names) else _KINDS
     with scratch_scope(docs.sparkSession) as keep:
-        spans = keep(_all_spans(docs, policy))
+        texts = materialize(_texts_with_entities(docs, kinds))
+        mentions = materialize(union_all(_mentions(texts, kind) for kind in kinds))
+        terms = _replacements(_disclosing_terms(docs, texts, mentions, policy), policy, taxonomy)
+        spans = keep(_per_document(mentions, terms))
     found = attach(docs, spans).withColumn("spans", or_none_found("spans"))
     characters = spare_name(found, "_characters")
     return (
@@ -107,19 +123,25 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     )
 
 
-def _all_spans(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    has_entity = F.when(~F.col("text").rlike("[0-9@]"), False)
-    for kind in _KINDS:
-        has_entity = has_entity.when(F.exists(_all_matches(kind.pattern), kind.is_valid), True)
-    texts = materialize(docs.where(has_entity).select(document_key().alias(KEY), "text").groupBy(KEY, "text").count())
+def _named(names: Sequence[str]) -> _Kind:
+    longest_first = "|".join(map(re.escape, sorted(filter(None, names), key=len, reverse=True)))
+    return _Kind(NAME, f"(?iu)(?<!{_IN_TERM})(?:{longest_first})(?!{_IN_TERM})", lambda _: F.lit(True), F.lower)
+
+
+def _texts_with_entities(docs: DataFrame, kinds: Sequence[_Kind]) -> DataFrame:
+    """The `key` and `text` of the documents that mention any entity, with the `count` of rows that repeat them."""
+    has_entity = reduce(or_, (F.exists(_all_matches(kind.pattern), kind.is_valid) for kind in kinds))
+    if kinds is _KINDS:
+        has_entity = F.when(F.col("text").rlike("[0-9@]"), has_entity)
+    return docs.where(has_entity).groupBy(document_key().alias(KEY), "text").count()
+
 
-    mentions = materialize(_mentions(texts))
-    spans = mentions.select(KEY, "kind", "start", "end", F.format_string("[%s]", "kind").alias("replacement"))
-    rank = F.array_position(F.lit([*KINDS, TERM]), F.col("kind"))
+def _per_document(mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    masks = mentions.select(KEY, "kind", "start", "end", F.format_string("[%s]", "kind").alias("replacement"))
     earlier = Window.partitionBy(KEY).orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        spans.unionByName(_disclosing_terms(docs, texts, mentions, policy))
-        .withColumn("rank", rank)
+        masks.unionByName(terms)
+        .withColumn("rank", F.array_position(F.lit([*KINDS, NAME, TERM]), F.col("kind")))
         .withColumn("resumed", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("start", "rank", "end", "kind", "replacement", "resumed")).alias("spans"))
@@ -148,22 +170,15 @@ def _located(texts: DataFrame, pattern: str) -> DataFrame:
     )
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """Where each `entity` is mentioned. Spellings of one address or number are the same entity."""
+def _mentions(texts: DataFrame, kind: _Kind) -> DataFrame:
+    """Where each `entity` of a kind is mentioned. Spellings of one address or number are the same entity."""
     match = F.col("match")
-    first, *others = (
-        _located(texts, kind.pattern)
-        .where(kind.is_valid(match))
-        .withColumns({"kind": F.lit(kind.name), "entity": F.concat_ws(":", F.lit(kind.name), kind.identity(match))})
-        for kind in _KINDS
-    )
-    for other in others:
-        first = first.unionByName(other)
-    return first.drop("match")
+    labels = {"kind": F.lit(kind.name), "entity": F.concat(F.lit(f"{kind.name}:"), kind.identity(match))}
+    return _located(texts, kind.pattern).where(kind.is_valid(match)).withColumns(labels).drop("match")
 
 
 def _disclosing_terms(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The spans of the terms that disclose an entity near which they occur in their document."""
+    """Where a document has a term that discloses an entity near it, with the `worst` disclosure and its entity."""
     entities = materialize(_supported(mentions, ["entity"], "with_entity", policy))
     concerned = lookup_join(mentions, entities, "entity", "inner")
     terms = materialize(_terms_among(texts.join(concerned, KEY, "semi"), mentions, policy.reach))
@@ -187,11 +202,16 @@ def _disclosing_terms(docs: DataFrame, texts: DataFrame, mentions: DataFrame, po
         .groupBy(KEY, TERM)
         .agg(F.max(F.struct("disclosure", "entity")).alias("worst"))
     )
+    return terms.join(worst, [KEY, TERM])
+
+
+def _replacements(terms: DataFrame, policy: DisclosurePolicy, taxonomy: DataFrame | None) -> DataFrame:
     generalised = F.format_string("[%s-related]", F.substring_index("worst.entity", ":", 1))
+    if taxonomy is not None:
+        broader = taxonomy.groupBy(F.lower(TERM).alias(TERM)).agg(F.min("broader").alias("broader"))
+        terms, generalised = lookup_join(terms, broader, TERM), F.coalesce("broader", generalised)
     replacement = F.when(F.col("worst.disclosure") >= policy.remove_at, "").otherwise(generalised)
-    return terms.join(worst, [KEY, TERM]).select(
-        KEY, F.lit(TERM).alias("kind"), "start", "end", replacement.alias("replacement")
-    )
+    return terms.select(KEY, F.lit(TERM).alias("kind"), "start", "end", replacement.alias("replacement"))
 
 
 def _supported(occurrences: DataFrame, columns: list[str], name: str, policy: DisclosurePolicy) -> DataFrame:
@@ -225,13 +245,15 @@ def _terms_among(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame
 
 
 def _replaced(characters: Column, spans: Column) -> Column:
-    """The text made of `characters` with each span replaced; null without them. `resumed` is where earlier spans end."""
+    """The text made of `characters` with each span replaced. `resumed` is where the spans before it end."""
 
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice(characters, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int")), "")
+        length = F.greatest(end - start, F.lit(0))
+        return F.array_join(F.slice(characters, (start + 1).cast("int"), length.cast("int")), "")
 
     def through(span: Column) -> Column:
         reaches_further = span["end"] > span["resumed"]
         return F.when(reaches_further, F.concat(between(span["resumed"], span["start"]), span["replacement"]))
 
-    return F.concat(F.array_join(F.transform(spans, through), ""), between(F.array_max(spans["end"]), F.size(characters)))
+    rest = between(F.array_max(spans["end"]), F.size(characters))
+    return F.concat(F.array_join(F.transform(spans, through), ""), rest)

@@ -3,13 +3,14 @@
 import random
 import re
 from hashlib import sha256
+from operator import itemgetter
 
 import pytest
 
 from evenkeel.llm import queries
 from evenkeel.llm.pii import KINDS, DisclosurePolicy, sanitise
 from tests.llm.support import ODD_ROWS, documents, stored_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def digits(text):
@@ -39,8 +40,8 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-def sanitised(spark, texts, policy=DisclosurePolicy()):
-    table = sanitise(documents(spark, enumerate(texts)), policy)
+def sanitised(spark, texts, **options):
+    table = sanitise(documents(spark, enumerate(texts)), **options)
     return [text for _, text in sorted(rows_of(table.select("doc_id", "sanitised")))]
 
 
@@ -51,7 +52,7 @@ def test_mentions_equal_those_of_plain_patterns(spark):
     rows = [*enumerate("".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(1500)), *ODD_ROWS]
     rows += [(None, "x@example.org"), *[(7, "again x@example.org")] * 2]
     found = sanitise(documents(spark, rows), DisclosurePolicy(min_texts=10_000)).select("doc_id", "spans")
-    listed = [(doc_id, [(span["kind"], span["start"], span["end"]) for span in spans]) for doc_id, spans in rows_of(found)]
+    listed = [(doc_id, [*map(itemgetter("kind", "start", "end"), spans)]) for doc_id, spans in rows_of(found)]
     assert_same_rows(listed, [(doc_id, plain_spans(text)) for doc_id, text in rows])
 
 
@@ -72,6 +73,14 @@ def test_terms_go_by_how_much_they_disclose(spark, request, plans):
     assert sanitised(spark, about + others) == [*expected, "the [email-related] : [email]", *others]
 
 
+def test_names_are_protected_and_a_taxonomy_generalises(spark):
+    about = [f"Dr. Émil Vash plays the Oboe, take{number}" for number in range(4)]
+    others = ["an oboe", "Dr. Émil Vashti"] + ["who plays the drum"] * 94
+    taxonomy = frame(spark, [("OBOE", "instrument"), ("drum", "instrument")], "term string, broader string")
+    texts = sanitised(spark, about + others, names=["dr. émil vash", ""], taxonomy=taxonomy)
+    assert texts == [f"[name] plays the instrument, take{number}" for number in range(4)] + others
+
+
 def test_copies_and_distant_terms_are_no_evidence(spark):
     copies = ["rare c@example.org"] * 5
     distant = [f"remote{' ' * (201 + extra)}d@example.org" for extra in range(5)]
