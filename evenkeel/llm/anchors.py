@@ -39,9 +39,8 @@ def excerpts_of(texts: pa.Array, window: int) -> pa.Array:
             listed[first + 1 : last + 1] = False
             echo_ends[first] = ends[last] - offsets[owners[first]]
 
-    excerpts = records(
-        bucket=buckets, start=starts - offsets[owners], length=ends - starts, anchor=anchors - starts, echo_end=echo_ends
-    )
+    places = {"start": starts - offsets[owners], "length": ends - starts, "anchor": anchors - starts}
+    excerpts = records(bucket=buckets, **places, echo_end=echo_ends)
     return lists(excerpts.filter(listed), owners[listed], len(texts))
 
 

@@ -1,5 +1,7 @@
 """Spans of a text, from `start` up to but excluding `end`, counted from 0."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +35,22 @@ def total_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, for a `use` that loops. Spark would otherwise copy a binary `value` anew in every step."""
+    return F.transform(F.array(value), use)[0]
+
+
 def bytes_outside(text: Column, spans: Column) -> Column:
     """The UTF-8 bytes of `text` that lie in none of the ordered, disjoint byte `spans`; none for a null text."""
-    data = F.coalesce(text, F.lit("")).cast("binary")
 
-    def gap(index: Column) -> Column:
+    def gap(data: Column, index: Column) -> Column:
         start = F.coalesce(F.get(spans, index - 1)["end"], F.lit(0))
         end = F.coalesce(F.get(spans, index)["start"], F.length(data))
         return data.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
+    gaps = evaluated_once(
+        F.coalesce(text, F.lit("")).cast("binary"),
+        lambda data: F.transform(F.sequence(F.lit(0), F.size(spans)), lambda index: gap(data, index)),
+    )
     # Casts between bytes and strings change no byte, even inside a character.
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), gap), "").cast("binary")
+    return F.array_join(gaps, "").cast("binary")

@@ -10,13 +10,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.anchors import EXCERPTS, excerpts_of
 from evenkeel.llm.batches import joined, text_udf
 from evenkeel.llm.corpus import KEY, attach, document_key
-from evenkeel.llm.spans import bytes_outside, merged_spans, or_none_found
+from evenkeel.llm.spans import bytes_outside, evaluated_once, merged_spans, or_none_found
 from evenkeel.llm.suffix_sort import Suffixes
 from evenkeel.operators.joins import lookup_join
 from evenkeel.plans.materialize import materialize, materialize_counting, scratch_scope
@@ -81,11 +81,16 @@ def _excerpts_of_shared_anchors(docs: DataFrame, anchors: DataFrame, bucket_rows
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor", "bucket", "crowded"))).alias("wanted"))
     )
-    data = F.col("text").cast("binary")
-    fetched = F.transform(
-        "wanted", lambda one: one.withField("bytes", data.substr(one["start"] + 1, one["length"])).dropFields("length")
+
+    def with_bytes(data: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("bytes", data.substr(one["start"] + 1, one["length"])))
+
+    return (
+        attach(docs.select("doc_id", "text"), wanted, "inner")
+        .withColumn(KEY, document_key())
+        .select(KEY, F.inline(evaluated_once(F.col("text").cast("binary"), with_bytes)))
+        .drop("length")
     )
-    return attach(docs.select("doc_id", "text"), wanted, "inner").select(document_key().alias(KEY), F.inline(fetched))
 
 
 def _without_copies(excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +151,8 @@ def _repeated_windows(excerpts: pa.RecordBatch, window: int) -> pa.RecordBatch:
     farthest, nearest = np.full(count, -1), np.full(count, window)
     for distance in range(shared_before.max() + 1):
         # Two windows are equal if neither suffix array has a shorter agreement anywhere between their anchors.
-        classes = np.cumsum(shared_after < window - distance) * count + np.cumsum(shared_before < distance)[backward_rank]
+        alike_after, alike_before = np.cumsum(shared_after < window - distance), np.cumsum(shared_before < distance)
+        classes = alike_after * count + alike_before[backward_rank]
         order = np.argsort(classes, kind="stable")
         twins = np.flatnonzero(np.diff(classes[order]) == 0)
         repeated = forwards[order[np.concatenate([twins, twins + 1])]]

@@ -44,7 +44,7 @@ def test_suffixes_are_sorted_whatever_the_hashes_do(base):
     starts, lengths = chance.integers(0, 470, 300), chance.integers(0, 30, 300)
     order, shared = Suffixes(data, starts, lengths, base).sort(sizes)
     groups = np.repeat(np.arange(len(sizes)), sizes)
-    suffixes = [(group, data[start : start + length].tobytes()) for group, start, length in zip(groups, starts, lengths)]
+    suffixes = [(group, data[start:][:length].tobytes()) for group, start, length in zip(groups, starts, lengths)]
     ordered = [suffixes[index] for index in order]
     assert ordered == sorted(suffixes)
     assert shared[1:].tolist() == [
@@ -66,7 +66,8 @@ def test_a_passage_goes_from_400_bytes_on(spark):
 def test_copies_periods_split_characters_and_a_very_long_text(spark):
     chance = random.Random(2)
     text, long = prose(chance, 600), prose(chance, 60_000)
-    texts = [text, text, *(edited(chance, text, 4) for _ in range(5)), long + long[1000:2000] + "!", long[65_000:66_000]]
+    texts = [text, text, *(edited(chance, text, 4) for _ in range(5))]
+    texts += [long + long[1000:2000] + "!", long[65_000:66_000]]
     texts += ["a" * 400, "b" * 401, "x" + "na " * 5000 + "y", "é" + "ñ" * 7 + text[:400] + "é", "ũ" + text[:400] + "è"]
     twice = (77, prose(chance, 100))
     assert_removes_like_plain(spark, [*enumerate(texts), twice, twice, *ODD_ROWS], 400)
