@@ -29,13 +29,15 @@ _FURNITURE_NAMES = frozenset(
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?P<opaque>script|style|title|textarea|noscript|template|iframe|svg)(?![\w-])[^>]*(?<!/)>.*?(?:</(?P=opaque)\s*>|\Z)"
+    r"|(?P<opaque>script|style|title|textarea|noscript|template|iframe|svg)(?![\w-])[^>]*(?<!/)>"
+    r".*?(?:</(?P=opaque)\s*>|\Z)"
     r"|(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)>?"
     r"|[!?/][^>]*>?)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of a class or id. A class such as `has-sidebar` tells what is inside an element, not what it is.
+_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\S*|[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has so long a number, and `unescape` refuses numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")

@@ -22,7 +22,8 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS number, is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT DISTINCT id AS item_id, words[place + 1:place + 10] AS run
     FROM (SELECT id, words, unnest(range(greatest(len(words) - 9, 1))) AS place FROM texts WHERE is_item)

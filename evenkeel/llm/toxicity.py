@@ -49,7 +49,8 @@ def train_toxicity(
     sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes)
     cues = _leaning_cues(sample, max_cues)
     find = batches.text_udf(docs.sparkSession, partial(_evidence, cues=cues), "array<struct<sentence:int,cue:int>>")
-    bags = sample.select(F.xxhash64("text").alias("draw"), "label", find("text").alias("found")).toArrow().sort_by("draw")
+    evidence = sample.select(F.xxhash64("text").alias("draw"), "label", find("text").alias("found"))
+    bags = evidence.toArrow().sort_by("draw")
 
     found = bags["found"].combine_chunks()
     owners, occurrences = found.value_parent_indices().to_numpy(), found.flatten()

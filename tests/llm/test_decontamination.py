@@ -39,11 +39,12 @@ def test_hits_equal_those_of_a_plain_search(spark, monkeypatch, shard_bytes, bas
     def text(length):
         return "".join(chance.choice("abcAéÉ7") + chance.choice([" ", ", ", "\n", "_"]) for _ in range(length))
 
-    items = [*enumerate(text(length) for length in (2, 3, 4, 5, 9, 9)), (1, text(6)), (None, text(5)), (7, None), (8, "?")]
-    items += [(20, items[4][1]), (21, "same row")]
+    items = [*enumerate(text(length) for length in (2, 3, 4, 5, 9, 9))]
+    items += [(1, text(6)), (None, text(5)), (7, None), (8, "?"), (20, items[4][1]), (21, "same row")]
     rows = [*enumerate(text(chance.randrange(60)) for _ in range(150)), *ODD_ROWS]
     found = find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK), 4, shard_bytes)
-    listed = [(*row, pairs(spans)) for *row, spans in rows_of(found.select("doc_id", "n_words", "n_hit", "items", "word_spans"))]
+    found = found.select("doc_id", "n_words", "n_hit", "items", "word_spans")
+    listed = [(*row, pairs(spans)) for *row, spans in rows_of(found)]
     assert_same_rows(listed, [(doc_id, *plain_hits(text, items, 4)) for doc_id, text in rows])
 
 

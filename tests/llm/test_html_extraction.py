@@ -55,7 +55,7 @@ def test_unseen_layouts_lose_their_boilerplate(spark, tree):
     pages = [
         f"<header>Site</header><nav>{MENU}</nav><article><h1>Title</h1><p>{LONG}<p>Yes.<div class='adBox'>{LONG}</div>"
         f"<section class='comments'><article><p>{LONG}</article></section></article><footer>{LONG}</footer>",
-        f"<div id=top>{MENU}</div><div class=entry-content><h2>Title</h2><p>{LONG}</p><p>Yes.</p></div>"
+        f"<div id=top>{MENU}</div><div class='entry-content has-sidebar'><h2>Title</h2><p>{LONG}</p><p>Yes.</p></div>"
         f"<div><p>{LONG} Unrelated.</p></div><form><p>{LONG}</p></form>",
         f"<div>{MENU}</div><h1>Title</h1><div>{LONG}</div><div>Yes.</div><div>{LONG}</div><div>{MENU}</div><p>© Us",
     ]
@@ -79,8 +79,8 @@ def test_the_stored_pages_give_their_articles(spark, data_dir):
 
 def test_the_labels_decide_what_is_kept(spark):
     page = f"<p>{LONG}</p><p>{MENU}</p>"
-    links_only = train_block_tree(frame(spark, [(page * 3, "Home News"), (None, None)], "html string, main_text string"))
-    assert extracted(spark, links_only, [page]) == ["Home News"]
+    links_only = frame(spark, [(page * 3, "Home News"), (None, None)], "html string, main_text string")
+    assert extracted(spark, train_block_tree(links_only), [page]) == ["Home News"]
 
 
 def test_a_tree_without_examples_keeps_everything():

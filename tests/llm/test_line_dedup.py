@@ -26,9 +26,11 @@ def test_the_result_equals_a_plain_count(spark, request, plans):
     chance = random.Random(0)
 
     def line():
-        return chance.choice(["", " ", " "]) + chance.choice("aAéÉİ") + chance.choice("xX") * chance.randrange(9) + chance.choice(["", "\r"])
+        letters = chance.choice("aAéÉİ") + chance.choice("xX") * chance.randrange(9)
+        padded = chance.choice(["", " ", "\xa0"]) + letters + chance.choice(["", "\r"])
+        return chance.choice([padded, padded, "", "\t"])
 
-    texts = ["\n".join(chance.choice([line(), line(), "", "\t"]) for _ in range(chance.randrange(9))) for _ in range(200)]
+    texts = ["\n".join(line() for _ in range(chance.randrange(9))) for _ in range(200)]
     texts.append("\n".join(f"ax\nline {number}" for number in range(50_000)))
     rows = [*enumerate(texts), *ODD_ROWS, (None, "ax"), *[(1, "AX\nstays")] * 2]
     found = drop_common_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "dropped_lines")

@@ -28,7 +28,8 @@ def scan(spark, texts):
 
 def test_known_shapes_equal_those_of_plain_patterns(spark):
     chance = random.Random(0)
-    parts = ["Token", "API_key", "apikey", "ſecret", "passwd", "=", ": ", " ", '"', "AKIA", "ABCDEF", "0123abcd" * 2, "x", "😀"]
+    parts = ["Token", "API_key", "apikey", "ſecret", "passwd", "=", ": ", " ", '"']
+    parts += ["AKIA", "ABCDEF", "0123abcd" * 2, "x", "😀"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(2000)] + [row[1] for row in ODD_ROWS]
     known = [[secret for secret in secrets if secret[0] != RANDOM] for secrets in scan(spark, texts)]
     assert known == [plain_spans(text or "") for text in texts]

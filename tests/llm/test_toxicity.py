@@ -53,7 +53,8 @@ def test_texts_without_cues_score_the_leak(spark, model):
 
 
 def test_a_score_is_the_noisy_or_of_the_sentences(spark):
-    scored = score_toxicity(documents(spark, [(0, "bad. fine. bad worse")]), ToxicityModel(("bad", "wors*"), (4, 1), 0.1))
+    model = ToxicityModel(("bad", "wors*"), (4, 1), 0.1)
+    scored = score_toxicity(documents(spark, [(0, "bad. fine. bad worse")]), model)
     ((score, (first, second)),) = rows_of(scored.select("score", "offending"))
     assert 0.3 < first["score"] < second["score"] < 0.9
     assert score == pytest.approx(1 - 0.9 * (1 - first["score"]) * (1 - second["score"]))
