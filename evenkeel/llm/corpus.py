@@ -38,16 +38,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, findings: DataFrame, how: str = "left", bulky: bool = False) -> DataFrame:
     """Add the columns of `findings`, a saved table with one row per document `key`, to the documents.
 
-    Findings of a small measured size are broadcast and the texts stay where they are. Otherwise the texts are
-    shuffled once, evenly and without being sorted.
+    Findings of a small measured size are broadcast and the texts stay where they are. Otherwise, or if the findings
+    are known to be `bulky`, the texts are shuffled once, evenly and without being sorted.
     """
     key = spare_name(docs, "_key")
     findings = findings.withColumnRenamed(KEY, key)
     keyed = docs.withColumn(key, document_key()).drop(*(name for name in findings.columns if name != key))
-    strategy = "broadcast" if fits_broadcast(findings) else "shuffle_hash"
+    strategy = "broadcast" if not bulky and fits_broadcast(findings) else "shuffle_hash"
     return keyed.join(findings.hint(strategy), key, how).drop(key)
 
 

@@ -86,7 +86,7 @@ def _excerpts_of_shared_anchors(docs: DataFrame, anchors: DataFrame, bucket_rows
         return F.transform("wanted", lambda one: one.withField("bytes", data.substr(one["start"] + 1, one["length"])))
 
     return (
-        attach(docs.select("doc_id", "text"), wanted, "inner")
+        attach(docs.select("doc_id", "text"), wanted, "inner", bulky=True)
         .withColumn(KEY, document_key())
         .select(KEY, F.inline(evaluated_once(F.col("text").cast("binary"), with_bytes)))
         .drop("length")
