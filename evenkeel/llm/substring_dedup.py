@@ -25,7 +25,7 @@ from evenkeel.plans.materialize import materialize, materialize_counting, scratc
 _NARROWING = 8
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, bucket_rows: int = 8192) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 400, bucket_rows: int = 1024) -> DataFrame:
     """Add the `spans` of each `text` that a repeated string of `window` bytes covers, and the `kept` bytes.
 
     Texts are read as UTF-8, and `spans` are the maximal runs of byte offsets. Every occurrence goes, the first
