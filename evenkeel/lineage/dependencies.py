@@ -72,8 +72,7 @@ class ModelGraph:
 
         self.models = usage.select("model_name").distinct()
         self._direct = materialize(
-            _writers(ordinary)
-            .join(_readers(ordinary), "path")
+            fanout_join(_readers(ordinary), _writers(ordinary), "path")
             .where(F.col("upstream") != F.col("model_name"))
             .select("upstream", "model_name")
             .distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.lineage.dependencies import ModelGraph, model_node, model_rows, node_name
 from evenkeel.operators.graphs import connected_components, longest_paths, strong_components
 from evenkeel.operators.joins import lookup_join
-from evenkeel.plans.materialize import materialize
+from evenkeel.plans.materialize import materialize, materialize_measuring
 from evenkeel.runs.runtimes import runtime_summary
 
 
@@ -52,6 +52,6 @@ def cycles(graph: ModelGraph) -> DataFrame:
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
-    members = materialize(members)
-    sized = lookup_join(members, members.groupBy("component").count(), "component")
+    members, _, fits = materialize_measuring(members)
+    sized = lookup_join(members, members.groupBy("component").count(), "component", fits=fits)
     return sized.select("model_name", node_name("component"), "count")

@@ -2,15 +2,17 @@
 
 There is no limit on depth: each loop runs until nothing changes, and jumps ahead along chains so that
 it usually takes a logarithmic number of passes. Every pass is saved to shared storage, which keeps
-plans short, survives lost executors and makes both sides of the next join plain scans, the shape in
-which adaptive execution splits a hub node over several tasks.
+plans short and survives lost executors. What is known per node is joined by `lookup_join`, which spreads
+a hub, or the label of a giant component, over many tasks.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import fanout_join, joined_rows_per_key
-from evenkeel.plans.materialize import materialize, materialize_counting
+from evenkeel.operators.joins import fanout_join, joined_rows_per_key, lookup_join
+from evenkeel.plans.materialize import materialize, materialize_counting, materialize_measuring
 
 # A doubling pass is taken while its join yields at most this many rows per known pair.
 _AFFORDABLE_GROWTH = 8
@@ -23,15 +25,15 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     With all distances up to `reach` known, a longer shortest path starts with exactly `reach` hops.
     Continuing those by any known pair doubles the reach; where that join would be too large, as around
-    hubs, they continue by a single edge. A pass shuffles only the known pairs that it can use: those that
-    continue a path, and those of the sources that still have one to continue.
+    hubs, they continue by a single edge. New paths are held only against the known pairs of the sources
+    that still have a path to continue.
     """
     links, pending = materialize_counting(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
-    known, frontier, reach, total = links, links, 1, pending
+    known, frontier, reach = links, links, 1
     while pending:
         ends = frontier.select("src", F.col("dst").alias("via"))
-        stride, onward = reach, _starting_at(known, ends.select("via")).withColumnRenamed("src", "via")
-        if reach > 1 and not _is_affordable(ends, onward, total):
+        stride, onward = reach, known.withColumnRenamed("src", "via")
+        if reach > 1 and not _is_affordable(ends, onward):
             stride, onward = 1, links.withColumnRenamed("src", "via")
         longer = fanout_join(ends, onward, "via").select("src", "dst", (F.col("hops") + reach).alias("hops"))
         candidates = longer.where(F.col("src") != F.col("dst")).union(_starting_at(known, ends.select("src")))
@@ -39,7 +41,6 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         found, pending = materialize_counting(
             candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")).where(F.col("hops") > reach), at_new_reach
         )
-        total += found.count()
         known, frontier, reach = known.union(found), found.where(at_new_reach), reach + stride
     return known
 
@@ -76,7 +77,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.lit(False).alias("is_wait"),
         )
         waits = progress.where(via.isNotNull()).select("node", "via", "length", "hops", F.lit(True).alias("is_wait"))
-        state, unfinished = materialize_counting(
+        state, unfinished, fits = materialize_measuring(
             summaries.unionByName(waits, allowMissingColumns=True), ~is_wait & via.isNotNull()
         )
         summaries = state.where(~is_wait)
@@ -88,8 +89,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("node").alias("via"), F.struct("via", "length", "hops", "settled").alias("awaited")
         )
         progress = (
-            state.where(is_wait)
-            .join(awaited, "via", "left")
+            lookup_join(state.where(is_wait), awaited, "via", fits=fits)
             .select(
                 "node",
                 F.when(F.col("awaited").isNull(), via).otherwise(F.col("awaited.via")).alias("via"),
@@ -109,19 +109,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the node its own label names (Zhang, Azad and Hu, "FastSV", 2020).
     """
     arcs = _both_directions(materialize(edges.select("src", "dst")))
-    labels, changed = materialize_counting(
+    labels, changed, fits = materialize_measuring(
         arcs.groupBy(F.col("dst").alias("node")).agg(F.min(F.least("src", "dst")).alias("label"))
     )
     while changed:
         labels = labels.select("node", "label")
+        join = partial(lookup_join, how="inner", fits=fits)
         offers = (
-            arcs.join(labels.toDF("src", "label"), "src")
-            .join(labels.toDF("dst", "rival"), "dst")
+            join(join(arcs, labels.toDF("src", "label"), "src"), labels.toDF("dst", "rival"), "dst")
             .where(F.col("label") < F.col("rival"))
             .select(F.explode(F.array("dst", "rival")).alias("node"), "label")
         )
-        jumps = labels.toDF("node", "earlier").join(labels.toDF("earlier", "label"), "earlier")
-        labels, changed = materialize_counting(
+        jumps = join(labels.toDF("node", "earlier"), labels.toDF("earlier", "label"), "earlier")
+        labels, changed, fits = materialize_measuring(
             jumps.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("label").alias("label"), F.min("earlier").alias("earlier")),
@@ -166,7 +166,7 @@ def _least_ancestors(arcs: DataFrame) -> DataFrame:
 
     Besides its direct predecessors, each node hears from one `far` ancestor whose distance doubles.
     """
-    labels, changed = materialize_counting(
+    labels, changed, fits = materialize_measuring(
         arcs.groupBy("forward", F.col("dst").alias("node")).agg(
             F.min(F.least("src", "dst")).alias("label"), F.min("src").alias("far")
         )
@@ -176,9 +176,9 @@ def _least_ancestors(arcs: DataFrame) -> DataFrame:
             "forward", F.col("far").alias("src"), F.col("node").alias("dst"), F.col("label").alias("earlier")
         )
         sources = labels.select("forward", F.col("node").alias("src"), "label", "far")
-        labels, changed = materialize_counting(
-            shortcuts.unionByName(arcs, allowMissingColumns=True)
-            .join(sources, ["forward", "src"], "left")
+        senders = shortcuts.unionByName(arcs, allowMissingColumns=True)
+        labels, changed, fits = materialize_measuring(
+            lookup_join(senders, sources, ["src", "forward"], fits=fits)
             .groupBy("forward", F.col("dst").alias("node"))
             .agg(
                 F.min(F.least("label", "earlier")).alias("label"),
@@ -194,9 +194,9 @@ def _starting_at(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(nodes.toDF("src").distinct(), "src", "semi")
 
 
-def _is_affordable(ends: DataFrame, onward: DataFrame, known_pairs: int) -> bool:
-    (joined_rows,) = joined_rows_per_key(ends, onward, "via").agg(F.sum("joined_rows")).first()
-    return joined_rows <= known_pairs * _AFFORDABLE_GROWTH
+def _is_affordable(ends: DataFrame, onward: DataFrame) -> bool:
+    sizes = joined_rows_per_key(ends, onward, "via")
+    return sizes.agg(F.sum("joined_rows") <= F.sum("right_rows") * _AFFORDABLE_GROWTH).first()[0]
 
 
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:

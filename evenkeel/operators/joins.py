@@ -91,13 +91,15 @@ def lookup_join(
     on: str | Sequence[str],
     how: JoinType = "left",
     salting: Salting | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Broadcast the dimension if its measured size allows it, else join on salted keys.
 
-    Without `salting`, the hot keys are detected when they are needed.
+    Without `salting`, the hot keys are detected when they are needed. `fits` is the outcome of an earlier
+    measurement of the dimension, or of a larger table that it comes from.
     """
     keys = _as_list(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if fits is None else fits:
         return fact.join(F.broadcast(dimension), keys, how)
     return salted_join(fact, dimension, keys, salting or Salting.detect(fact, keys[0]), how)
 

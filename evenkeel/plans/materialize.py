@@ -16,7 +16,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.plans.settings import is_local
+from evenkeel.plans.settings import broadcast_bytes, is_local
+from evenkeel.plans.sizing import row_bytes
 from evenkeel.sources import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -86,6 +87,14 @@ def materialize_counting(rows: DataFrame, condition: Column | bool = True) -> tu
     return saved, observation.get["rows"]
 
 
+def materialize_measuring(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int, bool]:
+    """Like `materialize_counting`, and tell from the same job whether the rows fit a broadcast."""
+    observation = Observation()
+    figures = F.count_if(F.lit(condition)).alias("rows"), F.sum(row_bytes(rows)).alias("bytes")
+    saved = materialize(rows.observe(observation, *figures))
+    return saved, observation.get["rows"], (observation.get["bytes"] or 0) <= broadcast_bytes(rows.sparkSession)
+
+
 class LiteralRow(NamedTuple):
     """One computed row: as a constant struct for use in plans, and as plain JSON values."""
 

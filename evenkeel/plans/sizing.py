@@ -1,6 +1,6 @@
 """The size check that stands before a broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -16,11 +16,16 @@ def measured_bytes(table: DataFrame) -> int:
 
     File sizes are no bound: a dictionary-encoded column can be a hundred times larger in memory.
     """
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """What each row adds to `measured_bytes`."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
 
 
 def fits_broadcast(table: DataFrame) -> bool:
