@@ -43,8 +43,12 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(scratch_folder(spark, "lake"))
+        """A new, empty lake in the cluster's shared folder, which lasts as long as the application."""
+        root = scratch_folder(spark, "lake")
+        filesystem, location = storage.locate(spark, root)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+        return cls(root)
 
     def path(self, relative: str) -> str:
         """The full path of a table below the root."""
