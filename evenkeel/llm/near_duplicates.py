@@ -2,39 +2,40 @@
 
 1. Documents with equal sets become one node, so copies cost nothing further.
 2. The rarest shingles of each node name the buckets in which it may find partners. Most nodes have none.
-3. Each bucket is joined in a prefix tree. One too large for a task is cut into blocks that are joined two by two.
-4. A task reports a spanning forest and numbers of links, never its pairs, and the forests are merged in Spark.
+3. Each bucket is joined in a prefix tree. One too large for a task is cut into blocks that all meet the first.
+4. That connects nearly all of a large group. Only the members left outside it still have to meet all the others.
+5. A task reports a spanning forest, never its pairs, and the forests are merged in Spark.
 """
 
-from collections import defaultdict
 from dataclasses import replace
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import ceil_div
+from evenkeel.llm.bucket_join import BucketJoin, blocks_per_bucket, components_of
 from evenkeel.llm.corpus import KEY, attach, document_key, spare_name, with_fields
-from evenkeel.llm.prefix_tree import similar_sets
-from evenkeel.llm.shingles import Prefixes, shingle_sets
-from evenkeel.operators.graphs import connected_components
+from evenkeel.llm.shingles import Prefixes
 from evenkeel.operators.joins import SALT, Salting, lookup_join
 from evenkeel.plans.materialize import materialize, materialize_counting, scratch_scope
 
-# A block is sized as if each of its sets had at least this many shingles.
-_SET_LOAD = 512
-
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, one_in: int = 10, block_sets: int = 1024
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    *,
+    count_links: bool = False,
+    one_in: int = 10,
+    block_sets: int = 128,
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id`, `n_links`, its `key` and whether it `leads`.
+    """One row per document: `doc_id`, `n_shingles`, `component_id`, its `key` and whether it `leads`.
 
     Two documents link if the Jaccard similarity of their `shingle_sets` reaches `threshold`. `component_id` is the
-    least `doc_id` reachable by links, `n_links` counts the other rows linked directly, copies included, and the
-    document with the least key of a component leads it.
+    least `doc_id` reachable by links, and the document with the least key of a component leads it.
+
+    `count_links` adds `n_links`, the number of other rows linked directly, copies included. Members of a group are
+    then compared even if they are known to be connected, which takes quadratic work in a group of near copies.
 
     A null text or one without words has no shingles and links with nothing. Repeated rows are copies of each
     other and lead together. A null id names a component only if no other id is in it.
@@ -57,17 +58,16 @@ def near_duplicate_groups(
             .withColumn("node", F.monotonically_increasing_id())
         )
         members, texts = _candidates(docs, profiles, nodes, prefixes, block_sets)
-        forests = materialize(_join_buckets(members, texts, prefixes, block_sets))
-        return keep(
-            lookup_join(profiles.drop("prefix"), _components(nodes, forests), "digest").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                KEY,
-                (F.coalesce(F.col("leader")[KEY], KEY) == F.col(KEY)).alias("leads"),
-            )
+        forests = BucketJoin(texts, width, prefixes.threshold, block_sets).forests(members, count_links)
+        groups = lookup_join(profiles.drop("prefix"), _components(nodes, forests), "digest").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
+            KEY,
+            (F.coalesce(F.col("leader")[KEY], KEY) == F.col(KEY)).alias("leads"),
+            F.zeroifnull("n_links").alias("n_links"),
         )
+        return keep(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -92,7 +92,7 @@ def _candidates(
     wanted = materialize(nodes.join(members, "node", "semi").select(KEY, "node", "copies"))
     texts = materialize(attach(docs.select("doc_id", "text"), wanted, "inner").drop("doc_id").distinct())
 
-    blocks, crowded = materialize_counting(_blocks(members, block_sets), F.col("blocks") > 1)
+    blocks, crowded = materialize_counting(blocks_per_bucket(members, block_sets), F.col("blocks") > 1)
     if crowded:
         # A passage in many short texts can fill their prefixes. Counting all their shingles tells them apart.
         members = lookup_join(members, blocks, "bucket", "inner")
@@ -138,71 +138,10 @@ def _buckets(profiles: DataFrame, nodes: DataFrame, prefixes: Prefixes) -> DataF
     )
 
 
-def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    """The number of `blocks` of each `bucket` that has more than one member."""
-    load = F.sum(F.greatest("size", F.lit(_SET_LOAD)))
-    blocks = F.least(ceil_div(load, block_sets * _SET_LOAD), F.count("*")).cast("int")
-    return members.groupBy("bucket").agg(F.when(F.count("*") > 1, blocks).alias("blocks")).dropna()
-
-
-def _join_buckets(members: DataFrame, texts: DataFrame, prefixes: Prefixes, block_sets: int) -> DataFrame:
-    """Per tile, which is one or two blocks of a bucket, each linked `node` with its `root` and its `links`."""
-    places = (
-        lookup_join(members, materialize(_blocks(members, block_sets)), "bucket", "inner")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "blocks")).alias("places"))
-    )
-    width, threshold = prefixes.width, prefixes.threshold
-    return (
-        texts.join(places, "node")
-        .select("node", "copies", "text", F.col("places.bucket").alias("buckets"), F.inline("places"))
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, width, threshold), "node bigint, root bigint, links bigint")
-    )
-
-
-def _join_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
-    stored, probes = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    linked = np.zeros((len(nodes), len(nodes)), bool)
-    if len(stored) and len(probes):
-        linked = similar_sets(shingle_sets(tile["text"].combine_chunks(), width), stored, probes, threshold)
-
-    # A pair counts only in the first of the buckets that it shares.
-    earlier = defaultdict(list)
-    for member, buckets in enumerate(tile["buckets"].to_pylist()):
-        for other in buckets:
-            if other < bucket:
-                earlier[other].append(member)
-    for met in earlier.values():
-        linked[np.ix_(met, met)] = False
-
-    found = np.flatnonzero(linked.any(axis=1))
-    links = np.array([copies[linked[member]].sum() for member in found], np.int64)
-    return pa.table({"node": nodes[found], "root": nodes[_roots(linked, found)[found]], "links": links})
-
-
-def _roots(linked: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """For each of the `members` of an adjacency matrix, the first one that it is connected to."""
-    roots = np.full(len(linked), -1)
-    for member in members:
-        frontier = [member] if roots[member] < 0 else []
-        while len(frontier):
-            roots[frontier] = member
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
-
-
 def _components(nodes: DataFrame, forests: DataFrame) -> DataFrame:
     """The `leader` and `n_links` of each `digest` whose documents have any link."""
-    components = connected_components(forests.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     linked = materialize(
-        nodes.join(components, "node", "left")
+        nodes.join(components_of(forests), "node", "left")
         .join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select(
             "digest",

@@ -71,7 +71,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where documents link if they share 85 % of their runs of four words."""
     groups = near_duplicate_groups(load(spark, data_dir, "documents"), width=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,8 @@ def _span_report(spans: str, base_kinds: Iterable[str]) -> list[Column]:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     def listed(chosen: Column | str) -> Column:
-        return F.array_join(F.transform(chosen, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelled = F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return [
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from evenkeel.llm import prefix_tree, queries
+from evenkeel.llm import bucket_join, prefix_tree, queries
 from evenkeel.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, edited, prose, stored_rows
 from tests.support import assert_same_rows
@@ -17,7 +17,7 @@ from tests.support import assert_same_rows
 def plain_groups(rows, width, percent):
     """Per row its id, set size, component and number of links, from a comparison of all pairs."""
     texts = [re.findall(r"[^ \t-\r]+", ascii_lower(text)) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in texts]
     groups, links = [{index} for index in range(len(rows))], [0] * len(rows)
     for (left, ours), (right, theirs) in combinations(enumerate(sets), 2):
         shared = len(ours & theirs)
@@ -32,8 +32,11 @@ def plain_groups(rows, width, percent):
 
 
 def assert_groups_like_plain(spark, rows, width, percent, **options):
+    expected = plain_groups(rows, width, percent)
+    counted = near_duplicate_groups(documents(spark, rows), width, percent / 100, count_links=True, **options)
+    assert_same_rows(counted.drop("key", "leads"), expected)
     groups = near_duplicate_groups(documents(spark, rows), width, percent / 100, **options)
-    assert_same_rows(groups.select("doc_id", "n_shingles", "component_id", "n_links"), plain_groups(rows, width, percent))
+    assert_same_rows(groups.drop("key", "leads"), [row[:3] for row in expected])
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20), Fraction(1)])
@@ -41,10 +44,13 @@ def assert_groups_like_plain(spark, rows, width, percent, **options):
 def test_the_tree_finds_exactly_the_similar_pairs(monkeypatch, threshold, cells):
     monkeypatch.setattr(prefix_tree, "_MEMBERSHIP_CELLS", cells)
     chance = random.Random(0)
-    sets = [{*chance.sample(range(10), chance.randint(1, 10)), *chance.sample(range(-99, 99), index % 2)} for index in range(120)]
+    sets = [set(chance.sample(range(10), chance.randint(1, 10))) for _ in range(120)]
+    for elements in sets[::2]:
+        elements.add(chance.randrange(-99, 99))
     stored, probes = np.arange(80), np.arange(40, 120)
     linked = prefix_tree.similar_sets([np.array(sorted(one)) for one in sets], stored, probes, threshold)
-    expected = {(a, b) for a in stored for b in probes if a != b and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    candidates = [(a, b) for a in stored for b in probes if a != b]
+    expected = {(a, b) for a, b in candidates if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
     assert set(zip(*np.nonzero(linked))) == expected | {(b, a) for a, b in expected}
 
 
@@ -75,6 +81,23 @@ def test_large_groups_and_a_common_passage_are_split_without_changing_the_result
     assert_groups_like_plain(spark, list(enumerate(texts)), 5, 80, block_sets=16)
 
 
+def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
+    chance = random.Random(5)
+    original = prose(chance, 200)
+    rows = [(number, f"{original} tail{number}") for number in range(2000)]
+    tile_rows, join_tile = spark.sparkContext.accumulator(0), bucket_join._join_tile
+
+    def counting(tile, *settings):
+        assert len(tile) < 100
+        tile_rows.add(len(tile))
+        return join_tile(tile, *settings)
+
+    monkeypatch.setattr(bucket_join, "_join_tile", counting)
+    groups = near_duplicate_groups(documents(spark, rows), block_sets=20)
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 2000)])
+    assert 2000 < tile_rows.value < 4 * 2000
+
+
 def test_one_row_of_each_group_stays(spark):
     chance = random.Random(4)
     text = prose(chance, 300)
@@ -85,4 +108,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_stored_documents(spark, data_dir):
     expected = plain_groups(stored_rows(data_dir, "documents", "doc_id", "text"), 4, 85)
-    assert_same_rows(queries.near_duplicates(spark, data_dir), expected)
+    assert_same_rows(queries.near_duplicates(spark, data_dir), [row[:3] for row in expected])
