@@ -4,6 +4,9 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data
 benchmark. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from evenkeel.llm.tables import load
 from evenkeel.llm.tokenizing import token_pieces
 from evenkeel.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
 from evenkeel.plans.materialize import scratch_scope
+from evenkeel.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +79,16 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs` again, with the text of `result`."""
     return result.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

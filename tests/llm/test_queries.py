@@ -1,6 +1,5 @@
 """What all operators promise, the queries that have SQL, and the pipeline."""
 
-import inspect
 import random
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from evenkeel.llm import queries, sql
+from evenkeel.llm.__main__ import all_queries, main
 from evenkeel.llm.decision_list import DecisionList
 from evenkeel.llm.decontamination import find_contamination
 from evenkeel.llm.html_extraction import extract_main_text
@@ -31,11 +31,7 @@ from evenkeel.plans.materialize import materialize
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, write_file
 
-QUERIES = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
+QUERIES = list(all_queries().values())
 SCHEMAS = {
     "documents": "doc_id bigint, text string, kept string, others string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -100,6 +96,12 @@ def test_a_query_equals_its_sql(spark, data_dir, query, statement):
     assert_same_rows(result, expected.fetchall())
 
 
+def test_the_command_writes_a_whole_result(spark, tmp_path, path):
+    copies = [(doc_id, "a b", "", "", 3) for doc_id in (4, 5)]
+    main(["near_duplicates", corpus_folder(tmp_path, documents=copies), path])
+    assert_same_rows(spark.read.parquet(path), [(4, 1, 4), (5, 1, 4)])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = random.Random(0)
     question = prose(chance, 12)
@@ -120,6 +122,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_same_rows(docs, [(doc_id, text, "a", None, len(text)) for doc_id, text in good.items()])
 
     tokenizer = Tokenizer.from_file(vocabulary_path(WORD_TOKENIZER))
-    packed = rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "ids"))
+    corpus_pipeline.main([folder, str(tmp_path / "packed")])
+    packed = rows_of(spark.read.parquet(str(tmp_path / "packed")).select("doc_id", "ids"))
     expected = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in good.items()}
     assert {doc_id: np.frombuffer(ids, ID_TYPE).tolist() for doc_id, ids in packed} == expected
