@@ -17,15 +17,19 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Counter[Lengths]
     """How many sequences to make of each combination of lengths.
 
     The longest remaining piece opens a sequence, and its gap is closed exactly by one, two or three others.
-    Pieces for which that is impossible are then placed by best fit.
+    Where that is impossible, the piece is set aside with those that come closest, which would otherwise be used
+    up elsewhere. These residuals are then placed by best fit.
     """
     stock = _Stock(counts, capacity)
-    plan, residuals = Counter(), {}
+    plan, residuals = Counter(), Counter()
     while longest := stock.longest_within(capacity):
-        if combination := _exact_fill(stock, longest, capacity):
-            plan[combination] += stock.consume(combination)
+        combination = _fill(stock, longest, capacity)
+        copies = stock.consume(combination)
+        if sum(combination) == capacity:
+            plan[combination] += copies
         else:
-            residuals[longest] = stock.consume((longest,))
+            for length in combination:
+                residuals[length] += copies
     return plan + best_fit(residuals, capacity)
 
 
@@ -49,8 +53,8 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Lengths]:
     return plan
 
 
-def _exact_fill(stock: "_Stock", first: int, capacity: int) -> Lengths | None:
-    """A full sequence that starts with `first`. A gap too wide for three pieces is narrowed by the longest ones."""
+def _fill(stock: "_Stock", first: int, capacity: int) -> Lengths:
+    """A sequence that starts with `first`. A gap that three pieces cannot close is narrowed by the longest one."""
     chosen, gap = Counter([first]), capacity - first
     while gap:
         for complement in stock.complements(gap):
@@ -58,7 +62,7 @@ def _exact_fill(stock: "_Stock", first: int, capacity: int) -> Lengths | None:
                 return (*chosen.elements(), *complement)
         filler = stock.longest_within(gap, besides=chosen)
         if not filler:
-            return None
+            break
         chosen[filler] += 1
         gap -= filler
     return tuple(chosen.elements())

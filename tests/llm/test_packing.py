@@ -47,7 +47,7 @@ def sequence_count(packed, capacity):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    texts = ["It's 'ok 42", "ΟΔΟΣ Σ é ́x", "a<|endoftext|> b", "a\x1cb\x85c", "a " * 63, "a " * 64]
+    texts = ["It's 'ok 42", "^ 2^3 ^^", "ΟΔΟΣ Σ é ́x", "a<|endoftext|> b", "a\x1cb\x85c", "a " * 63, "a " * 64]
     rows = [*enumerate([*texts, prose(random.Random(0), 30_000)]), *ODD_ROWS]
     assert_same_rows(token_pieces(documents(spark, rows), vocabulary_path(name), 64), plain_pieces(rows, name, 64))
 
@@ -71,6 +71,11 @@ def test_a_plan_places_each_piece_once(seed):
     assert best_fit(Counter(lengths), capacity).total() == plain_best_fit(lengths, capacity)
 
 
+def test_exact_fills_do_not_starve_the_long_pieces():
+    counts = Counter(np.random.default_rng(0).integers(1, 4097, 50_000).tolist())
+    assert plan_sequences(counts, 4096).total() < 1.005 * best_fit(counts, 4096).total()
+
+
 def test_a_plan_for_billions_of_pieces_stays_small_and_tight():
     lengths = np.random.default_rng(0).lognormal(6.5, 1, 100_000).clip(1, 4096).astype(int)
     counts = {length: count * 100_003 + length for length, count in Counter(lengths.tolist()).items()}
