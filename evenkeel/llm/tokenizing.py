@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from evenkeel.llm.batches import Words, lists, text_udf
+from evenkeel.llm.spans import evaluated_once
 from evenkeel.llm.vocabularies import broadcast_vocabulary
 
 # How ids are stored: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_ENCODED_AT_ONCE = 64
+_LEARNED_AT_ONCE = 100
+_DIVIDER = "^"
 _PROBE = "It's  one,\ttwo\n3 é. "
 
 
@@ -31,9 +34,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     spark = docs.sparkSession
     definition = broadcast_vocabulary(spark, tokenizer_path)
     encode = text_udf(spark, partial(_encode, end_id=end_id), "binary", lambda: _Encoder(definition.value))
-    piece_bytes = capacity * ID_TYPE.itemsize
-    cuts = F.sequence(F.lit(0), F.length("ids") - 1, F.lit(piece_bytes))
-    pieces = F.transform(cuts, lambda cut: F.col("ids").substr(cut + 1, F.lit(piece_bytes)))
+    piece_bytes = F.lit(capacity * ID_TYPE.itemsize)
+    cuts = F.sequence(F.lit(0), F.length("ids") - 1, piece_bytes)
+    pieces = evaluated_once(F.col("ids"), lambda ids: F.transform(cuts, lambda cut: ids.substr(cut + 1, piece_bytes)))
     return (
         docs.select("doc_id", encode("text").alias("ids"))
         .select("doc_id", F.posexplode(pieces).alias("piece", "ids"))
@@ -56,29 +59,38 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids([_PROBE]) == [b"".join(self._ids(_PROBE.split()))]
+        self._divider = self._ids(_DIVIDER)
+        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
+        self._by_word = len(self._divider) == 1 and np.array_equal(by_word, self._ids(_PROBE))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
         if not self._by_word:
-            return pa.array(self._ids(texts.to_pylist()), pa.binary())
+            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
         words = Words(texts)
-        distinct = words.distinct()
+        distinct = words.distinct().tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._ids([word.decode() for word in new])))
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.codes)
+        new = list(filterfalse(self._known.__contains__, distinct))
+        for start in range(0, len(new), _LEARNED_AT_ONCE):
+            self._learn(new[start : start + _LEARNED_AT_ONCE])
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.codes)
         return pc.binary_join(lists(ids, words.owners, len(texts)), b"")
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        groups = (texts[start : start + _ENCODED_AT_ONCE] for start in range(0, len(texts), _ENCODED_AT_ONCE))
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for group in groups
-            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-        ]
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode the words in one call, with a divider between them; one by one if any holds that sign itself."""
+        ids = self._ids(f" {_DIVIDER} ".encode().join(words).decode())
+        dividers = np.flatnonzero(ids == self._divider[0]).tolist()
+        if len(dividers) == len(words) - 1:
+            encoded = (ids[before + 1 : after] for before, after in pairwise([-1, *dividers, len(ids)]))
+        else:
+            encoded = (self._ids(word.decode()) for word in words)
+        self._known.update(zip(words, map(np.ndarray.tobytes, encoded)))
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 def _encode(texts: pa.Array, encoder: _Encoder, end_id: int) -> pa.Array:
