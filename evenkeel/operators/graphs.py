@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import fanout_join, joined_rows_per_key, lookup_join
 from evenkeel.plans.materialize import materialize, materialize_counting, materialize_measuring
+from evenkeel.plans.settings import slice_rows
+from evenkeel.plans.sizing import broadcast_if_small
 
 # A doubling pass is taken while its join yields at most this many rows per known pair.
 _AFFORDABLE_GROWTH = 8
@@ -28,19 +30,22 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     hubs, they continue by a single edge. New paths are held only against the known pairs of the sources
     that still have a path to continue.
     """
-    links, pending = materialize_counting(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
+    links, pending, fits = materialize_measuring(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
     known, frontier, reach = links, links, 1
     while pending:
         ends = frontier.select("src", F.col("dst").alias("via"))
         stride, onward = reach, known.withColumnRenamed("src", "via")
-        if reach > 1 and not _is_affordable(ends, onward):
+        sizes = joined_rows_per_key(ends, onward, "via")
+        joined_rows, known_rows = sizes.agg(F.sum("joined_rows"), F.sum("right_rows")).first()
+        if joined_rows > known_rows * _AFFORDABLE_GROWTH:
             stride, onward = 1, links.withColumnRenamed("src", "via")
-        longer = fanout_join(ends, onward, "via").select("src", "dst", (F.col("hops") + reach).alias("hops"))
-        candidates = longer.where(F.col("src") != F.col("dst")).union(_starting_at(known, ends.select("src")))
+        join = fanout_join if joined_rows > slice_rows(edges.sparkSession) else DataFrame.join
+        longer = join(ends, onward, "via").select("src", "dst", (F.col("hops") + reach).alias("hops"))
+        active = F.broadcast(ends.select("src")) if fits else broadcast_if_small(ends.select("src").distinct())
+        candidates = longer.where(F.col("src") != F.col("dst")).union(known.join(active, "src", "semi"))
+        shortest = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         at_new_reach = F.col("hops") == reach + stride
-        found, pending = materialize_counting(
-            candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")).where(F.col("hops") > reach), at_new_reach
-        )
+        found, pending, fits = materialize_measuring(shortest.where(F.col("hops") > reach), at_new_reach)
         known, frontier, reach = known.union(found), found.where(at_new_reach), reach + stride
     return known
 
@@ -190,15 +195,6 @@ def _least_ancestors(arcs: DataFrame) -> DataFrame:
     return labels
 
 
-def _starting_at(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    return pairs.join(nodes.toDF("src").distinct(), "src", "semi")
-
-
-def _is_affordable(ends: DataFrame, onward: DataFrame) -> bool:
-    sizes = joined_rows_per_key(ends, onward, "via")
-    return sizes.agg(F.sum("joined_rows") <= F.sum("right_rows") * _AFFORDABLE_GROWTH).first()[0]
-
-
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """Peel off the edges that start at a source or end at a sink, for as long as that pays, and count the rest."""
     edges, remaining = materialize_counting(edges)

@@ -34,13 +34,13 @@ def run_history_merge(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def runtime_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the runtime report and return its summary: runs, mean, median and p95 per model."""
     lake = lake or Lake.scratch(spark)
-    return write_report(load(spark, data_dir, "job_runs"), lake.report).summary
+    return write_report(load(spark, data_dir, "job_runs"), lake.report, runtimes_only=True).summary
 
 
 def before_after_p95(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the runtime report and return its comparison of baseline and optimized p95 per family."""
     lake = lake or Lake.scratch(spark)
-    return write_report(load(spark, data_dir, "job_runs"), lake.report).before_after
+    return write_report(load(spark, data_dir, "job_runs"), lake.report, runtimes_only=True).before_after
 
 
 def summary_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -26,20 +26,26 @@ class Report(NamedTuple):
     files: list[str]
 
 
-def write_report(runs: DataFrame, folder: str) -> Report:
-    """Write `markdown/report.md` with all rows of all four tables, and `summary/` and `before_after/` as CSV."""
+def write_report(runs: DataFrame, folder: str, runtimes_only: bool = False) -> Report:
+    """Write `markdown/report.md` with all rows of all four tables, and `summary/` and `before_after/` as CSV.
+
+    With `runtimes_only`, the document is `runtimes/report.md` and has just those two tables.
+    """
     runs, costs = runs.select(*RUNS.names), cost_per_family(runs)
     summary = materialize(runtime_summary(runs))
     before_after = p95_before_after(summary)
     export_csv(summary, storage.join(folder, "summary"))
     export_csv(before_after, storage.join(folder, "before_after"))
-    sections = [
-        Section("Runs", runs, ["model_name", "start_ts", "run_id"]),
+    runtimes = [
         Section("Seconds of the successful runs, by model", summary, ["model_name"]),
         Section("95th percentile before and after tuning", before_after, ["model"]),
-        Section("Mean cost of a successful run before and after tuning", costs, ["family"]),
     ]
-    files = write_document("Model runs", sections, storage.join(folder, "markdown"), "report")
+    if runtimes_only:
+        files = write_document("Model runtimes", runtimes, storage.join(folder, "runtimes"), "report")
+    else:
+        listing = Section("Runs", runs, ["model_name", "start_ts", "run_id"])
+        savings = Section("Mean cost of a successful run before and after tuning", costs, ["family"])
+        files = write_document("Model runs", [listing, *runtimes, savings], storage.join(folder, "markdown"), "report")
     return Report(runs, summary, before_after, costs, files)
 
 

@@ -46,7 +46,7 @@ def day_totals(transactions: DataFrame) -> DataFrame:
 
 def describe_raw_zone(spark: SparkSession, raw: RawZone) -> DataFrame:
     """Control totals of what is stored: one row per day of transactions and one for the customers."""
-    transactions, customers = raw.read(spark)
+    transactions, customers = read_own(spark, raw.transactions, TRANSACTIONS), read_own(spark, raw.customers, CUSTOMERS)
     days = day_totals(transactions).select(F.lit("transactions").alias("table_name"), "*")
     dimension = customers.agg(
         F.lit("customers").alias("table_name"),

@@ -77,6 +77,13 @@ class TestReport:
         assert rf"| a\|b c_baseline | id | {times} |  | SUCCESS | 0.0200 |" in page
         assert page[-1] == r"| a\|b c | 0.0200 | 0.0050 | 75.0000 |"
 
+    def test_the_runtime_report_lists_every_model_and_family(self, spark, data_dir, lake):
+        models = queries.runtime_report(spark, data_dir, lake).count()
+        families = queries.before_after_p95(spark, data_dir, lake).count()
+        _, *sections = Path(lake.report, "runtimes/report.md").read_text().split("\n## ")
+        assert [len(section.splitlines()[4:]) for section in sections] == [models, families]
+        assert families > 100
+
     def test_a_missing_log_gives_no_rows(self, spark, path):
         assert write_report(read_run_log(spark, f"{path}/missing"), path).summary.isEmpty()
 
