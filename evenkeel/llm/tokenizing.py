@@ -21,7 +21,9 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _LEARNED_AT_ONCE = 100
 _DIVIDER = "^"
-_PROBE = "It's  one,\ttwo\n3 é. "
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
+_PROBE = "It's  One,\ttwo;\n3 é. Why? SO: no! "
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -51,7 +53,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it is one that drops white space between words."""
+    """Gives the ids of each text as bytes, through `encode`.
+
+    A tokenizer that drops white space, folds case and splits off punctuation spells a word alike wherever it
+    stands. If a probe shows that it does, each distinct word is encoded only once.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core, so the tokenizer's own threads would only compete with them.
@@ -59,24 +65,34 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._by_word = len(self._divider) == 1 and np.array_equal(by_word, self._ids(_PROBE))
         self._known: dict[bytes, bytes] = {}
+        self._divider = self._ids(_DIVIDER)
+        probe = pa.array([_PROBE])
+        splits_alike = len(self._divider) == 1 and self._word_by_word(probe) == self._text_by_text(probe)
+        self.encode = self._word_by_word if splits_alike else self._text_by_text
+
+    def _text_by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, as bytes."""
-        if not self._by_word:
-            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        distinct = words.distinct().tolist()
+        spelled = words.vocabulary
+        is_plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(spelled, _MARKS)), spelled)
+        has_mark = pc.less(pc.binary_length(letters), pc.binary_length(spelled))
+        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(spelled, -1), "")
+        ids = pc.binary_join_element_wise(self._looked_up(letters), self._looked_up(marks), b"")
+        return pc.binary_join(lists(ids.take(words.codes), words.owners, len(texts)), b"")
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        encoded = words.cast(pa.large_binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         new = list(filterfalse(self._known.__contains__, distinct))
         for start in range(0, len(new), _LEARNED_AT_ONCE):
             self._learn(new[start : start + _LEARNED_AT_ONCE])
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.codes)
-        return pc.binary_join(lists(ids, words.owners, len(texts)), b"")
+        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(encoded.indices)
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode the words in one call, with a divider between them; one by one if any holds that sign itself."""
