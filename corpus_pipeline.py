@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the labels and the
-benchmark. All but the last return the columns that they were given.
+benchmark. All but the last return the columns that they were given, whatever their names. Texts are read in full,
+nulls in other columns change nothing, every row counts as a document, and an empty table gives an empty result.
 """
 
 import argparse
@@ -23,29 +24,41 @@ from evenkeel.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repetitive, or that a rule learned from the labels rejects."""
+    """Drop the documents that are too short or repetitive, or that a rule learned from the labels rejects.
+
+    Null and empty texts are too short. Repeated rows share their verdict.
+    """
     rules = learn_quality_rules(docs, load(spark, sf_dir, "labels"))
     return _restored(apply_quality_rules(_set_aside(docs), rules).where("kept"), docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents share. Every document stays, with its new length."""
+    """Take out the lines that ten or more documents share. Every document stays, with its new length.
+
+    A null text, and one that loses all its lines, comes out empty. Repeated rows count separately.
+    """
     stripped = _restored(drop_common_lines(_set_aside(docs), min_documents=10), docs)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else stripped
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that shares 80 % of its runs of five words."""
+    """Keep the document with the least id of each group that shares 80 % of its runs of five words.
+
+    A null id comes last, and of repeated rows one stays. Texts without words belong to no group and all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a run of ten words with a benchmark item."""
+    """Drop the documents that share a run of ten words with a benchmark item. Null and empty texts stay."""
     return _restored(drop_contaminated(_set_aside(docs), load(spark, sf_dir, "benchmark"), window=10), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token `ids` of each piece of each document, with its place in a sequence of at most 4,096 tokens."""
+    """The token `ids` of each piece of each document, with its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is the end token alone, and repeated rows are each packed.
+    """
     pieces = token_pieces(docs, vocabulary_path(WORD_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
@@ -72,8 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns in one struct where no result of an operator can replace them."""
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
-    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def find_contamination(
     UTF-8 bytes, and the sorted `items` whose windows occur.
 
     Null and empty texts have no words, on either side. An item id that is given twice is listed once; an item
-    without an id causes hits but is not listed.
+    without an id causes hits but is not listed. Each row is scanned on its own and in full.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
 
     At most about `shard_bytes` of items are broadcast at a time. A larger benchmark takes one scan per shard,
     with the same result.

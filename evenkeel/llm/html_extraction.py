@@ -60,6 +60,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. A null or empty page, or
     one without main text, gives an empty text. Each row is handled on its own, without a shuffle.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
     """
     page = F.col(name := spare_name(pages, "_page"))
     main = F.filter(page["blocks"], lambda _, index: verdict(tree, _features(page, index)))

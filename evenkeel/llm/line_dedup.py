@@ -21,6 +21,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
 
     A null or empty text is one empty line and comes out empty, as does a text that loses every line. A line
     counts once per row however often it occurs there, and repeated rows count separately.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
 
     Only 128-bit hashes and positions are shuffled to find the lines. Their counts are summed within each task
     first, so a line that is in every document costs no more than any other.

@@ -38,7 +38,8 @@ def near_duplicate_groups(
     then compared even if they are known to be connected, which takes quadratic work in a group of near copies.
 
     A null text or one without words has no shingles and links with nothing. Repeated rows are copies of each
-    other and lead together. A null id names a component only if no other id is in it.
+    other and lead together. A null id names a component only if no other id is in it. An empty table gives an
+    empty result, and other columns of `docs` play no part.
 
     Two parameters change the cost but not the result. Shingle frequencies are first counted on `Prefixes` with
     `one_in`; lower it if unrelated texts share more than a third of their shingles. A task joins two blocks of
@@ -73,15 +74,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The one row that leads each of the `near_duplicate_groups`, and all rows without words, which have no group."""
     groups = near_duplicate_groups(docs, width, threshold)
-    repeated = spare_name(docs, "_repeated")
-    leaders, repeats = materialize_counting(
-        groups.where("leads").groupBy(KEY).agg((F.count_if(F.col("n_shingles") > 0) > 1).alias(repeated)),
-        F.col(repeated),
+    leads = spare_name(docs, "_leads")
+    # The keys whose rows do not all stay: those that do not lead, and those of a leader that is repeated.
+    exceptions, repeated_leaders = materialize_counting(
+        groups.where(F.col("n_shingles") > 0)
+        .groupBy(KEY, F.col("leads").alias(leads))
+        .count()
+        .where(~F.col(leads) | (F.col("count") > 1))
+        .drop("count"),
+        F.col(leads),
     )
-    kept = attach(docs, leaders, "inner")
-    if repeats:
-        kept = kept.where(~F.col(repeated)).unionByName(kept.where(repeated).dropDuplicates(["doc_id", "text"]))
-    return kept.drop(repeated)
+    marked = attach(docs, exceptions)
+    kept = marked.where(F.col(leads).isNull())
+    if repeated_leaders:
+        kept = kept.union(marked.where(leads).dropDuplicates(["doc_id", "text"]))
+    return kept.drop(leads)
 
 
 def _candidates(

@@ -22,6 +22,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     `pieces` needs a `length` from 1 to `capacity`, as `token_pieces` gives it; anything else raises ValueError.
     Sequences are numbered from 0. Repeated rows each get a place, and which of several equally long pieces goes
     where depends on their content alone.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
 
     The packing is global, yet only the number of pieces of each length is collected. The plan made from those
     numbers allots ranks to sequences, and each piece finds its place by its rank among those of its length. A

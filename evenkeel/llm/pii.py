@@ -106,6 +106,7 @@ def sanitise(
 
     A null or empty text has no spans and comes out empty. Repeated rows count in the probabilities, but as one
     text towards `min_texts`. Terms are counted over the whole corpus, within each task first.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
     """
     kinds = (*_KINDS, _named(names)) if any(names) else _KINDS
     with scratch_scope(docs.sparkSession) as keep:

@@ -65,6 +65,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     A document is kept unless it is `base_failed`, as null and empty texts are, or a rule rejects it. Each row is
     judged on its own and in full, without a shuffle.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
     """
     judged = with_statistics(docs).withColumn("rule", rules.first_match(_features()))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

@@ -60,6 +60,7 @@ def find_secrets(docs: DataFrame, ranks_path: str, min_length: int = 20, max_cha
     under the tiktoken vocabulary in `ranks_path`, unless it is a known digest or reads as a name, path or number.
 
     A null or empty text has no secrets. Each row is scanned on its own and in full, without a shuffle.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
     """
     spark = docs.sparkSession
     ranks = broadcast_vocabulary(spark, ranks_path)

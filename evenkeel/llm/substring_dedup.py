@@ -33,6 +33,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_rows: int = 1024)
     text into the next. A cut may split a character; `make_valid_utf8` turns `kept` into text again.
 
     A null or empty text keeps no bytes and has no spans. Repeated rows repeat each other's strings.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
 
     No task sorts more than `bucket_rows` suffixes together: a larger bucket is split, with the same result.
     """

@@ -73,6 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     A null or empty text gets the model's leak as its score. Nothing but the text enters a score, and each row is
     scored on its own, without a shuffle.
+    An empty table gives an empty result, and columns named like the new ones are replaced.
     """
     returns = "struct<score:double,offending:array<struct<start:bigint,end:bigint,score:double>>>"
     score = batches.text_udf(docs.sparkSession, partial(_scores, model=model, threshold=threshold), returns)

@@ -50,7 +50,7 @@ OPERATORS = {
     "secrets": lambda docs: find_secrets(docs, vocabulary_path(BYTE_RANKS)),
     "lines": lambda docs: drop_common_lines(docs, 2),
 }
-WORKING_NAMES = "key _key _fields _lines _page _characters _repeated count start end node size bucket row draw".split()
+WORKING_NAMES = "key _key _fields _lines _page _characters _leads count start end node size bucket row draw".split()
 
 
 def corpus_folder(folder, **tables):
@@ -102,6 +102,27 @@ def test_the_command_writes_a_whole_result(spark, tmp_path, path):
     assert_same_rows(spark.read.parquet(path), [(4, 1, 4), (5, 1, 4)])
 
 
+def test_each_stage_takes_odd_rows_and_keeps_columns_of_any_name(spark, tmp_path):
+    long = (1, prose(random.Random(0), 200_000))
+    rows = [*ODD_ROWS, long, long]
+    extra = {name: F.lit("mine") for name in ("kept", "n_lines", "items", "others", "length", "a.b")}
+    docs = materialize(documents(spark, rows).withColumns(extra))
+    folder = corpus_folder(tmp_path, benchmark=[(0, "one ID")])
+    expected = {
+        "quality_rules": [long, long],
+        "line_dedup": [(doc_id, text or "") for doc_id, text in rows],
+        "near_duplicates": dict.fromkeys(rows),
+        "decontamination": [row for row in rows if row[1] != "one id"],
+    }
+    stages = dict(corpus_pipeline.STAGES)
+    for name, kept in expected.items():
+        result = stages[name](spark, docs, folder)
+        assert result.columns == docs.columns
+        assert_same_rows(result, [(*row, *["mine"] * len(extra)) for row in kept])
+    first_pieces = stages["packing"](spark, docs, folder).where("piece = 0")
+    assert_same_rows(first_pieces.select("doc_id"), [row[:1] for row in rows])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = random.Random(0)
     question = prose(chance, 12)
