@@ -18,7 +18,8 @@ from evenkeel.llm.vocabularies import broadcast_vocabulary
 # How ids are stored: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+# The words met first are the frequent ones, so those are kept when there are more than this.
+_REMEMBERED_WORDS = 500_000
 _LEARNED_AT_ONCE = 100
 _DIVIDER = "^"
 _MARKS = ".,;:!?"
@@ -35,7 +36,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     """
     spark = docs.sparkSession
     definition = broadcast_vocabulary(spark, tokenizer_path)
-    encode = text_udf(spark, partial(_encode, end_id=end_id), "binary", lambda: _Encoder(definition.value))
+    # A Python worker keeps its copy of a broadcast value from task to task, and with it the words it has learned.
+    known = spark.sparkContext.broadcast({})
+    encode = text_udf(spark, partial(_encode, end_id=end_id), "binary", lambda: _Encoder(definition.value, known.value))
     piece_bytes = F.lit(capacity * ID_TYPE.itemsize)
     cuts = F.sequence(F.lit(0), F.length("ids") - 1, piece_bytes)
     pieces = evaluated_once(F.col("ids"), lambda ids: F.transform(cuts, lambda cut: ids.substr(cut + 1, piece_bytes)))
@@ -59,13 +62,13 @@ class _Encoder:
     stands. If a probe shows that it does, each distinct word is encoded only once.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, known: dict[bytes, bytes]) -> None:
         # Spark already runs one task per core, so the tokenizer's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = known
         self._divider = self._ids(_DIVIDER)
         probe = pa.array([_PROBE])
         splits_alike = len(self._divider) == 1 and self._word_by_word(probe) == self._text_by_text(probe)
@@ -87,12 +90,13 @@ class _Encoder:
     def _looked_up(self, words: pa.Array) -> pa.Array:
         encoded = words.cast(pa.large_binary()).dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         new = list(filterfalse(self._known.__contains__, distinct))
         for start in range(0, len(new), _LEARNED_AT_ONCE):
             self._learn(new[start : start + _LEARNED_AT_ONCE])
-        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(encoded.indices)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
+        return ids.take(encoded.indices)
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode the words in one call, with a divider between them; one by one if any holds that sign itself."""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from evenkeel.llm import queries
+from evenkeel.llm import queries, tokenizing
 from evenkeel.llm.packing import pack_pieces
 from evenkeel.llm.packing_plan import best_fit, plan_sequences
 from evenkeel.llm.tokenizing import ID_TYPE, token_pieces
@@ -46,7 +46,8 @@ def sequence_count(packed, capacity):
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
-def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
+def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
     texts = ["It's 'ok 42", "^ 2^3 ^^", "ΟΔΟΣ Σ é ́x", "a<|endoftext|> b", "a\x1cb\x85c", "a " * 63, "a " * 64]
     rows = [*enumerate([*texts, prose(random.Random(0), 30_000)]), *ODD_ROWS]
     assert_same_rows(token_pieces(documents(spark, rows), vocabulary_path(name), 64), plain_pieces(rows, name, 64))
