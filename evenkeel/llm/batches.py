@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES = 1024 * 1024
 _SPACE = ord(" ")
 
 # An odd 64-bit number without a bit pattern: the fraction of the golden ratio.
@@ -21,7 +21,7 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a few megabytes at a time, unless the session names a size of its own."""
+    """Have Spark hand texts to Python a megabyte at a time, unless the session names a size of its own."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, _BATCH_BYTES)
 
@@ -40,6 +40,9 @@ def text_udf(
         for batch in batches:
             for texts in _small_batches(batch.fill_null("")):
                 yield scan(texts, *prepared)
+        # The worker outlives the task, and would otherwise sit on this memory during later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # The mark keeps Spark from running the scan a second time for a filter on its result.
     return F.arrow_udf(scan_texts, returns).asNondeterministic()

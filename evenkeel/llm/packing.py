@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.numbers import floor_div
 from evenkeel.llm.packing_plan import Lengths, plan_sequences
 from evenkeel.operators.joins import lookup_join
-from evenkeel.plans.materialize import materialize
+from evenkeel.plans.materialize import materialize, materialize_measuring
 from evenkeel.plans.settings import shuffle_partitions
 
 _ALLOTMENT = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
@@ -26,10 +26,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     The packing is global, yet only the number of pieces of each length is collected. The plan made from those
     numbers allots ranks to sequences, and each piece finds its place by its rank among those of its length. A
-    length that would fill a task is ranked in slices.
+    length that would fill a task is ranked in slices. The other columns, such as the ids, are never sorted.
     """
     carried = pieces.drop("sequence_id", "offset")
-    rows = materialize(carried.select("length", F.xxhash64("*").alias("draw"), F.struct("*").alias("row")))
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(carried.select(number, "length", F.xxhash64("*").alias("draw"), F.struct("*").alias("row")))
     checked_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(checked_length).count().collect())
     if None in counts:
@@ -38,15 +39,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     rank = F.col("rank")
     place = rank - F.col("first_rank")
-    return (
-        lookup_join(_ranked(rows, counts), allotments, "length", "inner")
+    places, _, fits = materialize_measuring(
+        lookup_join(_ranked(rows.drop("row"), counts), allotments, "length", "inner")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .select(
-            "row.*",
+            "number",
             (F.col("first_sequence") + floor_div(place, F.col("per_sequence"))).alias("sequence_id"),
             (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
         )
     )
+    placed = rows.join(places.hint("broadcast" if fits else "shuffle_hash"), "number")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def _ranked(rows: DataFrame, counts: dict[int, int]) -> DataFrame:

@@ -19,7 +19,7 @@ from evenkeel.llm.vocabularies import broadcast_vocabulary
 ID_TYPE = np.dtype("<u4")
 
 # The words met first are the frequent ones, so those are kept when there are more than this.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 _LEARNED_AT_ONCE = 100
 _DIVIDER = "^"
 _MARKS = ".,;:!?"
@@ -56,9 +56,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
 
 class _Encoder:
-    """Gives the ids of each text as bytes, through `encode`.
+    """A tokenizer with a memory of the `known` words.
 
-    A tokenizer that drops white space, folds case and splits off punctuation spells a word alike wherever it
+    One that drops white space, folds case and splits off punctuation spells a word alike wherever it
     stands. If a probe shows that it does, each distinct word is encoded only once.
     """
 
@@ -71,8 +71,11 @@ class _Encoder:
         self._known = known
         self._divider = self._ids(_DIVIDER)
         probe = pa.array([_PROBE])
-        splits_alike = len(self._divider) == 1 and self._word_by_word(probe) == self._text_by_text(probe)
-        self.encode = self._word_by_word if splits_alike else self._text_by_text
+        self._splits_alike = len(self._divider) == 1 and self._word_by_word(probe) == self._text_by_text(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as bytes."""
+        return self._word_by_word(texts) if self._splits_alike else self._text_by_text(texts)
 
     def _text_by_text(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
