@@ -12,7 +12,7 @@ _BIAS = -4.0
 # What a unit of weight costs, in units of log-likelihood.
 _PENALTY = 0.35
 # How far the other instances of a bag excuse one. At 1, features that never come alone would not be learned.
-_EXCUSE = 0.3
+_EXCUSE = 0.5
 # A feature is dropped unless its instances are this likely positive on average; weak ones add up in large bags.
 _LEAST_PROBABILITY = 0.3
 _STEPS = 300

@@ -20,7 +20,10 @@ from evenkeel.llm import batches, noisy_or
 from evenkeel.llm.batches import NOT_ALPHANUMERIC, Words
 from evenkeel.llm.corpus import labelled_sample, with_fields
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
+# A stem is sighted once for each of its different forms in a text, but so few times that no single text decides.
+_MOST_SIGHTINGS = 3
+_LEAST_TOXIC_TEXTS = 3
 # The log-likelihood ratio by which a cue must lean toxic. Of tens of thousands of words, few reach it by chance.
 _LEAST_EVIDENCE = 8.0
 
@@ -81,17 +84,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 
 def _leaning_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The cues whose texts are toxic more often than chance explains, by a likelihood-ratio test."""
+    """The cues that are sighted in toxic texts more often than chance explains, by a likelihood-ratio test."""
     (usual,) = sample.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()
-    texts, toxic = F.col("texts"), F.col("toxic")
-    share = toxic / texts
-    clean_part = F.coalesce((texts - toxic) * F.log((1 - share) / (1 - usual)), F.lit(0))
+    sightings, toxic = F.col("sightings"), F.col("toxic")
+    share = toxic / sightings
+    clean_part = F.coalesce((sightings - toxic) * F.log((1 - share) / (1 - usual)), F.lit(0))
     batches.bound_batches(sample.sparkSession)
     chosen = (
-        sample.mapInArrow(_count_cues, "cue string, texts bigint, toxic bigint")
+        sample.mapInArrow(_count_cues, "cue string, sightings bigint, toxic bigint, toxic_texts bigint")
         .groupBy("cue")
-        .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
-        .where((toxic > 1) & (share > usual))
+        .agg(*(F.sum(name).alias(name) for name in ("sightings", "toxic", "toxic_texts")))
+        .where((F.col("toxic_texts") >= _LEAST_TOXIC_TEXTS) & (share > usual))
         .withColumn("evidence", toxic * F.log(share / usual) + clean_part)
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
@@ -103,30 +106,34 @@ def _count_cues(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sample:
         words = Words(batch["text"], NOT_ALPHANUMERIC, lower=True)
         cues = _forms(words).dictionary_encode()
-        owners, codes = batches.distinct_pairs(words.owners, words.codes)
-        owners, found = _having_cues(owners, codes, cues.indices)
+        size = len(cues.dictionary)
+        owners, found = _having_cues(*batches.distinct_pairs(words.owners, words.codes), cues.indices)
+        pairs, forms = np.unique(owners * size + found, return_counts=True)
+        owners, found = np.divmod(pairs, size)
+        sightings = np.minimum(forms, _MOST_SIGHTINGS)
         is_toxic = batch["label"].to_numpy(zero_copy_only=False)[owners]
-        counts = [np.bincount(found[chosen], minlength=len(cues.dictionary)) for chosen in (slice(None), is_toxic)]
-        yield pa.record_batch([cues.dictionary.cast(pa.string()), *counts], ["cue", "texts", "toxic"])
+        weights = {"sightings": sightings, "toxic": sightings * is_toxic, "toxic_texts": is_toxic}
+        counts = {name: np.bincount(found, weight, size).astype(np.int64) for name, weight in weights.items()}
+        yield pa.record_batch({"cue": cues.dictionary.cast(pa.string()), **counts})
 
 
 def _forms(words: Words) -> pa.Array:
-    """The whole vocabulary in lower case, then once more for each length of stem; null where a word is shorter."""
+    """The whole vocabulary in lower case, then once more for each length of stem; null where no ending is left."""
     whole = pc.utf8_lower(words.vocabulary)
     lengths = pc.utf8_length(whole)
     stems = (
-        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_replace_slice(whole, length, 2**31, "*"), None)
+        pc.if_else(pc.greater(lengths, length), pc.utf8_replace_slice(whole, length, 2**31, "*"), None)
         for length in _STEM_LENGTHS
     )
     return pa.concat_arrays([whole, *stems])
 
 
 def _having_cues(holders: np.ndarray, codes: np.ndarray, cue_of_form: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a holder and a cue, given the words (`codes`) that the `holders` have."""
+    """A pair of holder and cue for each cue of each word (`codes`) that the `holders` have."""
     cues_of_word = cue_of_form.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)
     telling = np.flatnonzero((cues_of_word >= 0).any(axis=0)[codes])
     cues = cues_of_word[:, codes[telling]]
-    return batches.distinct_pairs(np.broadcast_to(holders[telling], cues.shape)[cues >= 0], cues[cues >= 0])
+    return np.broadcast_to(holders[telling], cues.shape)[cues >= 0], cues[cues >= 0]
 
 
 class _Sentences(NamedTuple):
@@ -145,7 +152,8 @@ def _sentences(texts: pa.Array, cues: list[str] | tuple[str, ...]) -> _Sentences
     stops = np.flatnonzero((marks == ord("\n")) | ((marks == ord(".")) & (np.roll(marks, -1) == ord(" "))))
     bounds = batches.sorted_distinct(np.append(np.searchsorted(words.starts, stops), 0))
     sentence_of_word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    pairs = _having_cues(sentence_of_word, words.codes, pc.index_in(_forms(words), pa.array(cues, pa.large_string())))
+    cue_of_form = pc.index_in(_forms(words), pa.array(cues, pa.large_string()))
+    pairs = batches.distinct_pairs(*_having_cues(sentence_of_word, words.codes, cue_of_form))
     owners = words.owners[bounds[:-1]]
     origins = words.offsets[owners]
     return _Sentences(owners, words.starts[bounds[:-1]] - origins, words.ends[bounds[1:] - 1] - origins, *pairs)

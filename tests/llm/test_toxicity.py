@@ -52,6 +52,23 @@ def test_texts_without_cues_score_the_leak(spark, model):
     assert_same_rows(scored.select("doc_id", "score", "predicted"), [(row[0], model.leak, 0) for row in ODD_ROWS])
 
 
+def test_a_stem_is_learned_from_few_texts_that_share_no_form_of_it(spark):
+    chance = random.Random(1)
+    endings = iter("abcdefghi")
+    insulting = [". ".join(f"{prose(chance, 8)} grizzwok{next(endings)}" for _ in range(3)) for _ in range(3)]
+    # On its own, the made-up stem is a harmless word.
+    harmless = [f"{prose(chance, 24)} grizzwok" for _ in range(27)]
+    labels = frame(spark, [(doc_id, int(doc_id < 3)) for doc_id in range(30)], "doc_id bigint, toxic int")
+    model = train_toxicity(documents(spark, enumerate(insulting + harmless)), labels)
+    scored = score_toxicity(documents(spark, [(0, "You grizzwokling."), (1, "A grizzwok.")]), model)
+    assert_same_rows(scored.select("doc_id", "predicted"), [(0, 1), (1, 0)])
+
+
+def test_labelled_texts_without_words_teach_no_cues(spark):
+    labels = frame(spark, [(0, 1), (1, 0)], "doc_id bigint, toxic int")
+    assert train_toxicity(documents(spark, [(0, None), (1, "?!")]), labels).cues == ()
+
+
 def test_a_score_is_the_noisy_or_of_the_sentences(spark):
     model = ToxicityModel(("bad", "wors*"), (4, 1), 0.1)
     scored = score_toxicity(documents(spark, [(0, "bad. fine. bad worse")]), model)
