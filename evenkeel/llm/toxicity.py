@@ -26,6 +26,9 @@ _MOST_SIGHTINGS = 3
 _LEAST_TOXIC_TEXTS = 3
 # The log-likelihood ratio by which a cue must lean toxic. Of tens of thousands of words, few reach it by chance.
 _LEAST_EVIDENCE = 8.0
+# How far a cue must lean, from 0 (as toxic as any text) to 1 (always toxic). In a large sample, everyday words have
+# evidence for a slight leaning, and their many occurrences would be collected only to get no weight.
+_LEAST_LEANING = 0.2
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,7 @@ def _leaning_cues(sample: DataFrame, max_cues: int) -> list[str]:
         sample.mapInArrow(_count_cues, "cue string, sightings bigint, toxic bigint, toxic_texts bigint")
         .groupBy("cue")
         .agg(*(F.sum(name).alias(name) for name in ("sightings", "toxic", "toxic_texts")))
-        .where((F.col("toxic_texts") >= _LEAST_TOXIC_TEXTS) & (share > usual))
+        .where((F.col("toxic_texts") >= _LEAST_TOXIC_TEXTS) & (share >= usual + _LEAST_LEANING * (1 - usual)))
         .withColumn("evidence", toxic * F.log(share / usual) + clean_part)
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")

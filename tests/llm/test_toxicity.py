@@ -8,7 +8,7 @@ import pytest
 
 from evenkeel.llm import queries
 from evenkeel.llm.tables import load
-from evenkeel.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from evenkeel.llm.toxicity import ToxicityModel, _leaning_cues, score_toxicity, train_toxicity
 from tests.llm.support import ODD_ROWS, documents, pairs, prose
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -64,6 +64,11 @@ def test_a_stem_is_learned_from_few_texts_that_share_no_form_of_it(spark):
     assert_same_rows(scored.select("doc_id", "predicted"), [(0, 1), (1, 0)])
 
 
+def test_an_everyday_word_with_a_slight_leaning_is_no_cue(spark):
+    rows = [("often quäx", True)] * 500 + [("often", False)] * 2500 + [("other", False)] * 2000
+    assert set(_leaning_cues(frame(spark, rows, "text string, label boolean"), 100)) == {"quäx", "quä*"}
+
+
 def test_labelled_texts_without_words_teach_no_cues(spark):
     labels = frame(spark, [(0, 1), (1, 0)], "doc_id bigint, toxic int")
     assert train_toxicity(documents(spark, [(0, None), (1, "?!")]), labels).cues == ()
