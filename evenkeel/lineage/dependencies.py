@@ -12,6 +12,7 @@ from evenkeel.operators.joins import fanout_join, lookup_join
 from evenkeel.operators.ordered import Frame, OrderedGroups, running_count
 from evenkeel.operators.profiling import union_all
 from evenkeel.plans.materialize import materialize, materialize_counting
+from evenkeel.plans.settings import slice_rows
 
 # Node names start with their kind. Models sort first, so the least node of a group is always a model.
 _MODEL, _PATH = "m", "p"
@@ -56,23 +57,28 @@ class ModelGraph:
             raise ValueError(f"max_direct must be at least 1, got {max_direct}")
         usage = path_usage(lineage)
         both_ways = F.when(is_read() & is_written(), F.col("model_name"))
-        crowded, count = materialize_counting(
+        readers, writers = F.count_if(is_read()), F.count_if(is_written())
+        busy, busy_paths = materialize_counting(
             usage.groupBy("path")
             .agg(
-                (F.least(F.count_if(is_read()), F.count_if(is_written())) > max_direct).alias("crowded"),
+                (F.least(readers, writers) > max_direct).alias("crowded"),
+                (readers * writers > slice_rows(lineage.sparkSession)).alias("fills_task"),
                 F.when(F.count(both_ways) == 1, F.max(both_ways)).alias("sole_rereader"),
             )
-            .where("crowded")
+            .where(F.col("crowded") | F.col("fills_task"))
+            .drop("fills_task")
         )
+        crowded = busy.where("crowded")
         self._crowd = None
         ordinary = usage
-        if count:
+        if busy_paths and not crowded.isEmpty():
             flagged = materialize(lookup_join(usage, crowded, "path"))
             ordinary, self._crowd = flagged.where(F.col("crowded").isNull()), _Crowd(flagged.where("crowded"))
 
         self.models = usage.select("model_name").distinct()
+        join = fanout_join if busy_paths else DataFrame.join
         self._direct = materialize(
-            fanout_join(_readers(ordinary), _writers(ordinary), "path")
+            join(_readers(ordinary), _writers(ordinary), "path")
             .where(F.col("upstream") != F.col("model_name"))
             .select("upstream", "model_name")
             .distinct()

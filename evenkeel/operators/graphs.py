@@ -6,6 +6,7 @@ plans short and survives lost executors. What is known per node is joined by `lo
 a hub, or the label of a giant component, over many tasks.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from evenkeel.plans.sizing import broadcast_if_small
 _AFFORDABLE_GROWTH = 8
 # Trimming goes on while a pass leaves at most this share of the edges. A long chain is left to the labels.
 _WORTH_TRIMMING = 0.9
+_SHORTEST_CYCLE = 2
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -37,6 +39,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         stride, onward = reach, known.withColumnRenamed("src", "via")
         sizes = joined_rows_per_key(ends, onward, "via")
         joined_rows, known_rows = sizes.agg(F.sum("joined_rows"), F.sum("right_rows")).first()
+        if not joined_rows:
+            break
         if joined_rows > known_rows * _AFFORDABLE_GROWTH:
             stride, onward = 1, links.withColumnRenamed("src", "via")
         join = fanout_join if joined_rows > slice_rows(edges.sparkSession) else DataFrame.join
@@ -139,6 +143,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the least node among those that it reaches and that reach it.
 
     Every node on a cycle is listed. A node on no cycle is left out or listed as its own component.
+    `edges` is read more than once, so it should come from saved tables.
 
     Most edges go before any label is spread, because nothing leads to them or nothing follows them.
     Nodes on one cycle agree in their least ancestor and their least descendant. Where those two are the
@@ -146,17 +151,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     edges, remaining = _trimmed(_without_loops(edges))
     components = edges.toDF("node", "component").limit(0)
+    closed = F.col("ancestor") == F.col("descendant")
     while remaining:
-        extremes = materialize(
+        extremes, open_nodes = materialize_counting(
             _least_ancestors(_both_directions(edges))
             .groupBy("node")
             .agg(
                 F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),
                 F.min(F.when(~F.col("forward"), F.col("label"))).alias("descendant"),
-            )
+            ),
+            ~closed,
         )
-        closed = F.col("ancestor") == F.col("descendant")
         components = components.union(extremes.where(closed).select("node", "ancestor"))
+        if open_nodes < _SHORTEST_CYCLE:
+            break
         undecided = extremes.where(~closed)
         edges, remaining = materialize_counting(
             edges.join(undecided.withColumnRenamed("node", "src"), "src")
@@ -197,7 +205,7 @@ def _least_ancestors(arcs: DataFrame) -> DataFrame:
 
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """Peel off the edges that start at a source or end at a sink, for as long as that pays, and count the rest."""
-    edges, remaining = materialize_counting(edges)
+    remaining = math.inf
     while remaining:
         before = remaining
         entered, left = (edges.select(F.col(end).alias(other)) for end, other in (("dst", "src"), ("src", "dst")))

@@ -85,6 +85,21 @@ def test_strong_components(table, edges, nodes):
         assert found.get(node, node) == min(circle(edges, node), default=node)
 
 
+@pytest.mark.parametrize("links", ["", "aa", "ab bc", "ab ba bc cd dc", "ab ba bz zc cd dc", "yz zy zm ma ab ba"])
+def test_strong_components_with_few_nodes_left_over(spark, links):
+    edges = [tuple(link) for link in links.split()]
+    found = dict(rows_of(graphs.strong_components(frame(spark, edges, "src string, dst string"))))
+    for node in set(links) - {" "}:
+        assert found.get(node, node) == min(circle(edges, node), default=node)
+
+
+def test_a_path_with_one_writer_and_many_readers(spark, large_data_plans):
+    at, readers = datetime(2025, 1, 1), [f"reader{number}" for number in range(40)]
+    events = [(at, "write", "hub", "shared", None), *((at, "read", model, "shared", None) for model in readers)]
+    graph = ModelGraph(frame(spark, events, LINEAGE))
+    assert_same_rows(graph.upstream_counts(), [("hub", 0), *((model, 1) for model in readers)])
+
+
 def test_cycles_block_only_what_lies_below_them_in_a_deep_branching_graph(spark):
     ladder = [(f"{up}{level}", f"{down}{level + 1}") for level in range(70) for up in "ab" for down in "ab"]
     links = ladder + [tuple(link) for link in ("pq", "qp", "xy", "yz", "zx", "zu", "uv")] + [("a70", "v")]
