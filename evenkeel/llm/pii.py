@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.corpus import KEY, attach, document_key, spare_name
 from evenkeel.llm.spans import or_none_found
-from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.joins import fanout_join, lookup_join
 from evenkeel.operators.profiling import union_all
 from evenkeel.plans.materialize import materialize, scratch_scope
 
@@ -77,14 +77,13 @@ KINDS = tuple(kind.name for kind in _KINDS)
 class DisclosurePolicy:
     """When a term says too much about an entity.
 
-    The two co-occur in a document that has the term within `reach` code points of a mention, with no other mention
-    between them. Co-occurrence in fewer than `min_texts` different texts is put down to chance. A term is
-    generalised from a disclosure of `generalise_at` and removed from `remove_at`.
+    The two co-occur in every document that has both, wherever they stand in it. Co-occurrence in fewer than
+    `min_texts` different texts is put down to chance. A term is generalised from a disclosure of `generalise_at`
+    and removed from `remove_at`.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    reach: int = 200
     min_texts: int = 3
 
 
@@ -134,7 +133,8 @@ def _texts_with_entities(docs: DataFrame, kinds: Sequence[_Kind]) -> DataFrame:
     has_entity = reduce(or_, (F.exists(_all_matches(kind.pattern), kind.is_valid) for kind in kinds))
     if kinds is _KINDS:
         has_entity = F.when(F.col("text").rlike("[0-9@]"), has_entity)
-    return docs.where(has_entity).groupBy(document_key().alias(KEY), "text").count()
+    texts = docs.where(has_entity).groupBy(document_key().alias(KEY), "text").count()
+    return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
 def _per_document(mentions: DataFrame, terms: DataFrame) -> DataFrame:
@@ -163,8 +163,7 @@ def _located(texts: DataFrame, pattern: str) -> DataFrame:
     )
     end = F.sum("step.advance").over(Window.partitionBy(KEY).orderBy("number"))
     return (
-        texts.withColumn("text_hash", F.xxhash64("text"))
-        .select(KEY, "count", "text_hash", F.posexplode(with_gaps).alias("number", "step"))
+        texts.select(KEY, "count", "text_hash", F.posexplode(with_gaps).alias("number", "step"))
         .where(F.col("step.match").isNotNull())
         .select(KEY, "count", "text_hash", "step.match", end.alias("end"))
         .withColumn("start", F.col("end") - F.length("match"))
@@ -179,31 +178,54 @@ def _mentions(texts: DataFrame, kind: _Kind) -> DataFrame:
 
 
 def _disclosing_terms(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Where a document has a term that discloses an entity near it, with the `worst` disclosure and its entity."""
-    entities = materialize(_supported(mentions, ["entity"], "with_entity", policy))
-    concerned = lookup_join(mentions, entities, "entity", "inner")
-    terms = materialize(_terms_among(texts.join(concerned, KEY, "semi"), mentions, policy.reach))
-    neighbours = terms.select(KEY, "count", "text_hash", TERM, F.explode("entities").alias("entity"))
-    pairs = materialize(_supported(neighbours, ["entity", TERM], "with_both", policy))
-
-    distinct_terms = F.array_distinct(F.transform(_all_matches(_TERM_PATTERN), F.lower))
-    frequencies = docs.select(F.explode(distinct_terms).alias(TERM)).groupBy(TERM).agg(F.count("*").alias("with_term"))
-    frequencies = materialize(frequencies.join(pairs.select(TERM).distinct(), TERM))
-
-    total = docs.count()
-    information = F.log(total / F.col("with_entity"))
-    remaining = F.log(F.col("with_term") / F.col("with_both"))
+    """Where a document has a term that discloses any of its entities, with the `worst` disclosure and its entity."""
+    concerned = lookup_join(mentions, materialize(_entities_to_score(mentions, policy)), "entity", "inner")
+    entities = materialize(concerned.select("text_hash", "entity", "with_entity").distinct())
+    terms = materialize(_terms_to_score(docs, texts.join(concerned, KEY, "semi"), policy))
+    total, threshold = docs.count(), min(policy.generalise_at, policy.remove_at)
+
+    def disclosure(with_both: Column) -> Column:
+        return 1 - F.try_divide(F.log(F.col("with_term") / with_both), F.log(total / F.col("with_entity")))
+
+    # No pair is in more documents than the rarer of the two, so most are ruled out before they are counted.
+    pairs = fanout_join(terms, entities, "text_hash")
+    pairs = pairs.where(disclosure(F.least("with_term", "with_entity")) >= threshold)
     risks = materialize(
-        lookup_join(lookup_join(pairs, frequencies, TERM), entities, "entity")
-        .select("entity", TERM, (1 - F.try_divide(remaining, information)).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+        _supported(pairs, ["entity", TERM, "with_entity", "with_term"], "with_both", policy)
+        .select("entity", TERM, disclosure(F.col("with_both")).alias("disclosure"))
+        .where(F.col("disclosure") >= threshold)
     )
-    worst = (
-        lookup_join(neighbours, risks, ["entity", TERM], "inner")
+    worst = materialize(
+        lookup_join(pairs, risks, ["entity", TERM], "inner")
         .groupBy(KEY, TERM)
         .agg(F.max(F.struct("disclosure", "entity")).alias("worst"))
     )
-    return terms.join(worst, [KEY, TERM])
+    return _terms_outside(texts.join(worst, KEY, "semi"), mentions).join(worst, [KEY, TERM])
+
+
+def _entities_to_score(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each `entity` of enough texts, and the documents `with_entity`.
+
+    Entities in the very same texts are disclosed alike, so the greatest stands for all. A list of addresses that
+    several texts quote then costs as much as one address.
+    """
+    fingerprint = F.sum_distinct(F.col("text_hash").cast("decimal(38,0)")).alias("fingerprint")
+    return (
+        _supported(mentions, ["entity"], "with_entity", policy)
+        .join(mentions.groupBy("entity").agg(fingerprint), "entity")
+        .groupBy("with_entity", "fingerprint")
+        .agg(F.max("entity").alias("entity"))
+        .drop("fingerprint")
+    )
+
+
+def _terms_to_score(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Once per document of `texts`, each `term` that enough of them have, and the number of all `docs` `with_term`."""
+    each_term = F.explode(F.array_distinct(F.transform(_all_matches(_TERM_PATTERN), F.lower))).alias(TERM)
+    terms = materialize(texts.select(KEY, "count", "text_hash", each_term))
+    recurring = materialize(_supported(terms, [TERM], "documents", policy).select(TERM))
+    frequencies = docs.select(each_term).groupBy(TERM).agg(F.count("*").alias("with_term"))
+    return lookup_join(terms, materialize(frequencies.join(recurring, TERM)), TERM, "inner")
 
 
 def _replacements(terms: DataFrame, policy: DisclosurePolicy, taxonomy: DataFrame | None) -> DataFrame:
@@ -227,21 +249,17 @@ def _supported(occurrences: DataFrame, columns: list[str], name: str, policy: Di
     )
 
 
-def _terms_among(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each `term` outside the mentions, with the `entities` mentioned next to it on either side."""
+def _terms_outside(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The `start` and `end` of each `term` that overlaps no mention."""
     terms = _located(texts, _TERM_PATTERN).withColumn(TERM, F.lower("match")).drop("match")
     start, end, is_mention = F.col("start"), F.col("end"), F.col("entity").isNotNull()
     so_far = Window.partitionBy(KEY).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before, after = F.col("before"), F.col("after")
-    near = F.array(
-        F.when(start - before["end"] <= reach, before["entity"]), F.when(after["start"] - end <= reach, after["entity"])
-    )
     return (
         terms.unionByName(mentions, allowMissingColumns=True)
-        .withColumn("before", F.max(F.when(is_mention, F.struct("end", "entity"))).over(so_far.orderBy(start)))
-        .withColumn("after", F.min(F.when(is_mention, F.struct("start", "entity"))).over(so_far.orderBy(-start)))
-        .where(~is_mention & ~((before["end"] > start) | (after["start"] < end)).eqNullSafe(True))
-        .select(KEY, "count", "text_hash", TERM, start, end, F.array_compact(near).alias("entities"))
+        .withColumn("last_end", F.max(F.when(is_mention, end)).over(so_far.orderBy(start)))
+        .withColumn("next_start", F.min(F.when(is_mention, start)).over(so_far.orderBy(-start)))
+        .where(~is_mention & ~((F.col("last_end") > start) | (F.col("next_start") < end)).eqNullSafe(True))
+        .select(KEY, TERM, start, end)
     )
 
 

@@ -1,5 +1,6 @@
 """Finding personal data and the terms that disclose it. All addresses and numbers are made up."""
 
+import math
 import random
 import re
 from hashlib import sha256
@@ -81,11 +82,44 @@ def test_names_are_protected_and_a_taxonomy_generalises(spark):
     assert texts == [f"[name] plays the instrument, take{number}" for number in range(4)] + others
 
 
-def test_copies_and_distant_terms_are_no_evidence(spark):
-    copies = ["rare c@example.org"] * 5
-    distant = [f"remote{' ' * (201 + extra)}d@example.org" for extra in range(5)]
-    texts = sanitised(spark, copies + distant + ["other"] * 50)
-    assert all(text.startswith(("rare [", "remote ", "other")) for text in texts)
+def test_copies_are_no_evidence(spark):
+    texts = sanitised(spark, ["rare c@example.org"] * 5 + ["other"] * 50)
+    assert texts == ["rare [email]"] * 5 + ["other"] * 50
+
+
+def test_a_term_counts_wherever_it_stands_in_the_document(spark):
+    behind_another = {f"Quorna Vash, 10.0.0.{number}, q@example.org": " , [ip], [email]" for number in range(5)}
+    distant = {f"remote{' ' * gap}d@example.org": f"{' ' * gap}[email]" for gap in (201, 202, 203, 204, 50_000)}
+    also_inside = {f"Tilvo tilvo@example.org{'!' * marks}": f" [email]{'!' * marks}" for marks in range(3)}
+    also_inside |= {f"tilvo@example.org{'?' * marks}": f"[email]{'?' * marks}" for marks in range(5)}
+    cases, others = behind_another | distant | also_inside, ["other"] * 50
+    assert sanitised(spark, [*cases, *others]) == [*cases.values(), *others]
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_disclosures_equal_those_of_all_pairs(spark):
+    chance, policy = random.Random(1), DisclosurePolicy(generalise_at=0.7)
+    people = [[f"a{n}@x.example", f"b{n}@x.example c{n}@x.example", f"name{n}", f"job{n // 2}"] for n in range(40)]
+    chosen = (chance.sample(people, chance.randint(1, 4)) for _ in range(100))
+    texts = [" ".join(["the", *(word for one in some for word in one if chance.random() < 0.7)]) for some in chosen]
+    texts += texts[:10] + ["the end"] * 100
+    holders = {word: {at for at, text in enumerate(texts) if word in text.split()} for word in " ".join(texts).split()}
+
+    def disclosure(term, entity):
+        both = holders[term] & holders[entity]
+        if len({texts[at] for at in both}) < policy.min_texts:
+            return 0
+        return 1 - math.log(len(holders[term]) / len(both)) / math.log(len(texts) / len(holders[entity]))
+
+    def plain(word, text):
+        worst = max((disclosure(word, other) for other in text.split() if "@" in other), default=0)
+        if "@" in word:
+            return "[email]"
+        return "" if worst >= policy.remove_at else "[email-related]" if worst >= policy.generalise_at else word
+
+    expected = [[plain(word, text) for word in text.split()] for text in texts]
+    assert {"", "[email-related]"} < {word for words in expected for word in words}
+    assert sanitised(spark, texts, policy=policy) == [*map(" ".join, expected)]
 
 
 def test_the_stored_documents(spark, data_dir):
