@@ -78,13 +78,13 @@ class DisclosurePolicy:
     """When a term says too much about an entity.
 
     The two co-occur in every document that has both, wherever they stand in it. Co-occurrence in fewer than
-    `min_texts` different texts is put down to chance. A term is generalised from a disclosure of `generalise_at`
-    and removed from `remove_at`.
+    `min_texts` different texts is put down to chance: with 1, every word that occurs just once would imply the
+    entities of its text. A term is generalised from a disclosure of `generalise_at` and removed from `remove_at`.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    min_texts: int = 3
+    min_texts: int = 2
 
 
 def sanitise(

@@ -87,6 +87,11 @@ def test_copies_are_no_evidence(spark):
     assert texts == ["rare [email]"] * 5 + ["other"] * 50
 
 
+def test_two_different_texts_are_evidence(spark):
+    texts = ["Quorna: q@example.org", "q@example.org (Quorna)", "once o@example.org"] + ["other"] * 50
+    assert sanitised(spark, texts) == [": [email]", "[email] ()", "once [email]"] + ["other"] * 50
+
+
 def test_a_term_counts_wherever_it_stands_in_the_document(spark):
     behind_another = {f"Quorna Vash, 10.0.0.{number}, q@example.org": " , [ip], [email]" for number in range(5)}
     distant = {f"remote{' ' * gap}d@example.org": f"{' ' * gap}[email]" for gap in (201, 202, 203, 204, 50_000)}
