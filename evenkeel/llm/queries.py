@@ -69,9 +69,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each document, where documents link if they share 85 % of their runs of four words."""
-    groups = near_duplicate_groups(load(spark, data_dir, "documents"), width=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """The group and number of links of each document. Two link if they share 85 % of their runs of four words."""
+    groups = near_duplicate_groups(load(spark, data_dir, "documents"), width=4, threshold=0.85, count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,13 @@ def test_a_query_equals_its_sql(spark, data_dir, query, statement):
 def test_the_command_writes_a_whole_result(spark, tmp_path, path):
     copies = [(doc_id, "a b", "", "", 3) for doc_id in (4, 5)]
     main(["near_duplicates", corpus_folder(tmp_path, documents=copies), path])
-    assert_same_rows(spark.read.parquet(path), [(4, 1, 4), (5, 1, 4)])
+    assert_same_rows(spark.read.parquet(path), [(4, 1, 4, 1), (5, 1, 4, 1)])
+
+
+def test_near_duplicates_counts_only_direct_links(spark, tmp_path):
+    chain = [(at, " ".join(f"word{number}" for number in range(at, at + 23)), "", "", 0) for at in range(3)]
+    groups = queries.near_duplicates(spark, corpus_folder(tmp_path, documents=[*chain, (3, "alone", "", "", 0)]))
+    assert_same_rows(groups, [(0, 20, 0, 1), (1, 20, 0, 2), (2, 20, 0, 1), (3, 1, 3, 0)])
 
 
 def test_each_stage_takes_odd_rows_and_keeps_columns_of_any_name(spark, tmp_path):
