@@ -6,7 +6,7 @@ two characters of a random string.
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -38,7 +38,21 @@ _DIGEST = re.compile(
 )
 # One part of a name or path: a number, or a word in one case or in camel case with a short number after it.
 _NAME_PART = re.compile(r"[0-9]*|(?:[A-Z]+|[a-z]+|[a-z]*(?:[A-Z]{1,5}[a-z]{2,}[0-9]{0,2})+[A-Z]{0,4})[0-9]{0,4}")
-_NAME_JOINTS = re.compile(r"[+/_=-]")
+# What lies between the parts: the time in a timestamp, an escape in a URL, or any punctuation.
+_NAME_JOINTS = re.compile(r"T[0-9]{2}:[0-9:.]+Z?|%[0-9A-F]{2}|[^A-Za-z0-9]")
+# Abbreviations compress as badly as keys do, but are short. Longer runs of one case have to compress like words.
+_LONG_RUN = re.compile(r"[A-Z]?[a-z]{12,}|[A-Z]{12,}")
+# With fewer different letters, a run is padding or a drawn-out sound.
+_LEAST_LETTERS = 5
+# Foreign words can compress badly too. They are of a word's length, and half made of the commonest letters.
+_WORD_LENGTH, _COMMON_LETTERS = 20, "etaoinsrh"
+
+# Keys are written in Base64. Passwords may have any printable ASCII, and mix all of these sorts of characters.
+_IN_KEY, _IN_PASSWORD = "[A-Za-z0-9+/_-]", "[!-~]"
+_PASSWORD_SORTS = tuple(map(re.compile, ("[0-9]", "[A-Z]", "[a-z]", "[^A-Za-z0-9+/_-]")))
+_OPENING, _CLOSING = "\"'`([{<", "\"'`)]}>.,:;"
+# Punctuation takes tokens of its own in code and prose too, so a password has to be this much denser than a key.
+_PASSWORD_FACTOR = 0.75
 
 # Merging takes quadratic time in the length of an unbroken string, so long ones are counted in stretches.
 _STRETCH = 1024
@@ -52,12 +66,14 @@ class Secret(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame, ranks_path: str, min_length: int = 20, max_chars_per_token: float = 2.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ranks_path: str, min_length: int = 16, max_chars_per_token: float = 2.0) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each finding in `text`, in code points, ordered by start.
 
     Matches of the `SHAPES` are always listed, whole, even where kinds overlap; ties are in the order of the kinds.
     Any other string of `min_length` or more Base64 characters is `random` if it has at most `max_chars_per_token`
     under the tiktoken vocabulary in `ranks_path`, unless it is a known digest or reads as a name, path or number.
+    A name is `random` too if it has such a run of twelve or more letters in one case that is no plausible word.
+    Strings with other punctuation are judged as passwords if they mix digits and both cases and hold no other finding.
 
     A null or empty text has no secrets. Each row is scanned on its own and in full, without a shuffle.
     An empty table gives an empty result, and columns named like the new ones are replaced.
@@ -75,14 +91,13 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
 
 
 def _scan(texts: pa.Array, encoding: tiktoken.Encoding, min_length: int, max_chars_per_token: float) -> pa.Array:
+    def is_dense(string: str, factor: float = 1.0) -> bool:
+        return _chars_per_token(string, encoding) <= factor * max_chars_per_token
+
     found = []
     for text in texts.to_pylist():
         known = list(_known_shapes(text))
-        random = [
-            Secret(RANDOM, *match.span())
-            for match in _unexplained_strings(text, known, min_length)
-            if _chars_per_token(match[0], encoding) <= max_chars_per_token
-        ]
+        random = list(_random_strings(text, known, min_length, is_dense))
         found.append(sorted(known + random, key=lambda secret: secret.start))
     return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
 
@@ -92,21 +107,36 @@ def _known_shapes(text: str) -> Iterator[Secret]:
         yield from (Secret(kind, *match.span()) for match in re.finditer(pattern, text) if len(match["value"]) >= least)
 
 
-def _unexplained_strings(text: str, known: list[Secret], min_length: int) -> Iterator[re.Match]:
-    """The strings with `min_length` characters outside the `known` secrets that are no digests or identifiers."""
+def _random_strings(text: str, known: list[Secret], min_length: int, is_dense: Callable[..., bool]) -> Iterator[Secret]:
+    """The random keys with `min_length` characters outside the `known` secrets, and the passwords beside both."""
     covered = bytearray(len(text))
     for _, start, end in known:
         covered[start:end] = b"\1" * (end - start)
-    for match in re.finditer(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}", text):
-        if covered.count(0, *match.span()) >= min_length and not _is_public(match[0]):
-            yield match
-
-
-def _is_public(string: str) -> bool:
-    return all(
-        _DIGEST.fullmatch(step) or all(map(_NAME_PART.fullmatch, _NAME_JOINTS.split(step)))
-        for step in string.split("/")
-    ) or bool(_DIGEST.fullmatch(string))
+    key_pattern = re.compile(f"{_IN_KEY}{{{min_length},}}={{0,2}}")
+    is_denser = partial(is_dense, factor=_PASSWORD_FACTOR)
+    for unbroken in re.finditer(f"{_IN_PASSWORD}{{{min_length},}}", text):
+        explained = covered.count(1, *unbroken.span()) > 0
+        for key in key_pattern.finditer(text, *unbroken.span()):
+            if covered.count(0, *key.span()) >= min_length and _is_random(key[0], is_dense):
+                explained = True
+                yield Secret(RANDOM, *key.span())
+        password = unbroken[0].lstrip(_OPENING)
+        start, password = unbroken.end() - len(password), password.rstrip(_CLOSING)
+        if not explained and all(sort.search(password) for sort in _PASSWORD_SORTS):
+            if _is_random(_DIGEST.sub("", password), is_denser):
+                yield Secret(RANDOM, start, start + len(password))
+
+
+def _is_random(string: str, is_dense: Callable[[str], bool]) -> bool:
+    steps = [] if _DIGEST.fullmatch(string) else [step for step in string.split("/") if not _DIGEST.fullmatch(step)]
+    is_name = all(_NAME_PART.fullmatch(part) for step in steps for part in _NAME_JOINTS.split(step))
+    runs = (run.lower() for step in steps for run in _LONG_RUN.findall(step))
+    return (not is_name and is_dense(string)) or any(is_dense(run) for run in runs if not _reads_as_word(run))
+
+
+def _reads_as_word(run: str) -> bool:
+    is_plausible = len(run) <= _WORD_LENGTH and 2 * sum(map(run.count, _COMMON_LETTERS)) >= len(run)
+    return is_plausible or len(set(run)) < _LEAST_LETTERS
 
 
 def _chars_per_token(string: str, encoding: tiktoken.Encoding) -> float:

@@ -56,6 +56,23 @@ def test_digests_identifiers_and_words_are_no_secrets(spark):
     assert scan(spark, texts) == [[]] * len(texts)
 
 
+def test_keys_in_one_case_short_keys_and_passwords_with_punctuation(spark):
+    # Made up for the test.
+    letters = "qzkxvbjwpmfhdtrnlgcsyqwx"
+    keys = [f"sk_live_{letters}", letters.upper(), letters.title(), f"production_service_account_{letters[:12]}"]
+    keys += ["q7Zk2Xv9Bj4Wp8Mf", "x7$Kq!9zP#2m&Vw4", "p4;Zq(8x,K2v]J7w:Q"]
+    assert scan(spark, [f'😀 use "{key}".' for key in keys]) == [[(RANDOM, 7, 7 + len(key))] for key in keys]
+
+
+def test_long_words_addresses_times_and_code_are_no_secrets(spark):
+    texts = [
+        "internationalization INCOMPREHENSIBILITY Jane.Doe1984@example.org 2024-01-02T03:04:05.678Z",
+        "https://example.org/wiki/Caf%C3%A9_%E2%82%AC np.zeros((N,3),dtype=np.int64)",
+        f"https://example.org/Orders/{uuid.uuid5(uuid.NAMESPACE_URL, 'made up')}?page=2",
+    ]
+    assert scan(spark, texts) == [[]] * len(texts)
+
+
 def test_the_stored_documents(spark, data_dir):
     def report(text):
         spans = plain_spans(text)
