@@ -191,7 +191,7 @@ def transactions_with_customer_totals(spark: SparkSession, data_dir: str) -> Dat
 
 def customer_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per customer, date, segment and bucket, which add up to the daily rollup."""
-    return sales_totals(*_star(spark, data_dir), ["customer_id", *ROLLUP_KEY])
+    return sales_totals(*_star(spark, data_dir), ["customer_id", *ROLLUP_KEY], strategy=JoinStrategy.PREAGGREGATED)
 
 
 def customer_dimension_build(

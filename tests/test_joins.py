@@ -1,15 +1,18 @@
 """Skew-safe joins return the rows of a plain join, through the plan they promise."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import Salting, fanout_join, lookup_join, salted_join
 from evenkeel.plans.explain import plan_facts
-from evenkeel.plans.settings import BROADCAST_BYTES, overridden
+from evenkeel.plans.settings import BROADCAST_BYTES, TASK_ROWS, overridden
 from evenkeel.plans.sizing import measured_bytes
+from evenkeel.sales.queries import customer_day_totals
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
-from evenkeel.sales.sql import DAILY_SALES
-from tests.support import assert_matches_sql, assert_same_rows, frame, largest_task_share
+from evenkeel.sales.sql import CUSTOMER_DAY_TOTALS, DAILY_SALES
+from tests.support import assert_matches_sql, assert_same_rows, frame, largest_task_share, write_data_folder
 
 
 @pytest.fixture
@@ -91,3 +94,15 @@ def test_every_strategy_gives_the_same_rollup_without_python(transactions, custo
     rollup = sales_totals(transactions, customers, strategy=strategy)
     assert_matches_sql(rollup, DAILY_SALES, awkward_dir)
     assert not plan_facts(rollup).runs_python
+
+
+@pytest.mark.parametrize("buyers", [10_000, 30_000])
+def test_more_customer_totals_make_more_tasks_and_not_larger_ones(spark, tmp_path, buyers):
+    keys = [*range(buyers), *[7, None] * 2000]
+    sales = [(1, key, 5.0 * (at % 30), datetime(2025, 2, 1), date(2025, 2, 1)) for at, key in enumerate(keys)]
+    listed = [(key, segment, None) for key in (0, 7, 8, None) for segment in ("VIP", "VIP", "STD", None)]
+    folder = write_data_folder(tmp_path, {"raw_transactions": sales, "raw_customers": listed})
+    with overridden(spark, {TASK_ROWS: 1000}):
+        totals = customer_day_totals(spark, folder)
+    assert largest_task_share(totals) * totals.count() < 1500
+    assert_matches_sql(totals, CUSTOMER_DAY_TOTALS, folder)
