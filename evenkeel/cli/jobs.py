@@ -23,7 +23,7 @@ from evenkeel.sales.workflow import compare_jobs
 from evenkeel.sources.schemas import CUSTOMERS, DAILY_SALES, LINEAGE, RUNS, TRANSACTIONS
 from evenkeel.sources.tables import read_checked
 from evenkeel.streaming import boards, transactions
-from evenkeel.streaming.runner import arriving_files
+from evenkeel.streaming.runner import arriving_files, paced_files
 
 _DATA = option("data", "folder with raw_transactions.parquet and raw_customers.parquet")
 _RATE = option("--hourly-rate", "price of a cluster hour in euros", default=HOURLY_RATE_EUR)
@@ -172,10 +172,13 @@ def compact_raw(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
     start, schema = _STREAMS[options.job]
-    arrivals = arriving_files(spark, options.source, schema)
-    if options.job != "daily-sales":
-        running = start(arrivals, options.target, options.every)
+    if options.job == "unique-landing":
+        with paced_files(spark, options.source, schema) as arrivals:
+            running = start(arrivals, options.target, options.every)
+    elif options.job != "daily-sales":
+        running = start(arriving_files(spark, options.source, schema), options.target, options.every)
     elif options.customers:
+        arrivals = arriving_files(spark, options.source, schema)
         customers = read_checked(spark, options.customers, CUSTOMERS)
         running = start(arrivals, customers, options.target, options.every, _rule(options))
     else:

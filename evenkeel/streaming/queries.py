@@ -9,7 +9,7 @@ from evenkeel.sources.data_folder import load, table_path
 from evenkeel.sources.schemas import TABLES, TRANSACTIONS
 from evenkeel.sources.tables import read_own
 from evenkeel.streaming import boards, transactions
-from evenkeel.streaming.runner import arriving_files
+from evenkeel.streaming.runner import arriving_files, paced_files
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -25,7 +25,9 @@ def stream_dedup_landing(spark: SparkSession, data_dir: str, lake: Lake | None =
     """The transactions landed exactly once each, although files are replayed within and across days."""
     lake = lake or Lake.scratch(spark)
     path = lake.path("bronze/transactions_unique")
-    transactions.start_unique_landing(_stream(spark, data_dir, "raw_transactions"), path).awaitTermination()
+    with paced_files(spark, table_path(data_dir, "raw_transactions"), TRANSACTIONS) as arrivals:
+        running = transactions.start_unique_landing(arrivals, path)
+    running.awaitTermination()
     return read_own(spark, path, TRANSACTIONS)
 
 

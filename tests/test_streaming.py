@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from evenkeel.plans.settings import overridden
+from evenkeel.plans.settings import STREAM_TASK_BYTES, overridden
 from evenkeel.sales.jobs import read_rollup
 from evenkeel.sales.sql import DAILY_SALES
 from evenkeel.sources.schemas import TABLES, TRANSACTIONS
@@ -45,6 +45,24 @@ def deliver(spark, tmp_path, path):
     return run
 
 
+@pytest.fixture(params=[1, 12], ids=["one_file", "many_files"])
+def backlog_dir(request, spark, tmp_path):
+    """A data folder with as many transactions as twelve tasks of a stream may take."""
+    sales = [(at, at % 4 and at, 1.0, datetime(2025, 2, 1, at % 24), date(2025, 2, 1)) for at in range(1201)] * 2
+    table = tmp_path / "data/raw_transactions.parquet"
+    for name in TABLES.keys() - {table.stem}:
+        write_file(table.with_stem(name), [], TABLES[name])
+    for part in range(request.param):
+        write_file(table / f"{part}.parquet", sales[part :: request.param], TRANSACTIONS)
+    with overridden(spark, {STREAM_TASK_BYTES: sum(file.stat().st_size for file in table.iterdir()) // 12}):
+        yield str(table.parent)
+
+
+def state_updates(path):
+    """How many tasks have changed the state of the stream at `path`: one per partition and batch."""
+    return len(list(Path(path).glob("_checkpoint/state/0/*/[0-9]*.changelog")))
+
+
 def assert_landed_once(landed, data_dir):
     identities = run_sql("SELECT DISTINCT id, customer_id, amount, event_ts FROM raw_transactions", data_dir)
     assert_same_rows(landed.drop("day"), identities.fetchall())
@@ -66,6 +84,11 @@ def test_unique_landing_of_a_data_folder(spark, any_dir):
     assert_landed_once(queries.stream_dedup_landing(spark, any_dir), any_dir)
 
 
+def test_unique_landing_spreads_a_backlog_over_enough_tasks(spark, backlog_dir, lake):
+    assert_landed_once(queries.stream_dedup_landing(spark, backlog_dir, lake), backlog_dir)
+    assert state_updates(lake.path("bronze/transactions_unique")) >= 12
+
+
 def test_unique_landing_adds_one_file_per_day_and_batch_without_python(spark, tmp_path, path):
     for batch in range(2):
         sales = [(number, batch, 1.0, None, date(2025, 2, 1 + number % 3)) for number in range(3000)]
