@@ -172,7 +172,7 @@ def compact_raw(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
     start, schema = _STREAMS[options.job]
-    if options.job == "unique-landing":
+    if options.job in ("unique-landing", "hot-key-alerts"):
         with paced_files(spark, options.source, schema) as arrivals:
             running = start(arrivals, options.target, options.every)
     elif options.job != "daily-sales":

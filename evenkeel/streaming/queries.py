@@ -37,8 +37,9 @@ def stream_hot_key_alerts(
     """The standing alerts on customers that dominate a six-hour window."""
     lake = lake or Lake.scratch(spark)
     path = lake.path("ops/hot_key_alerts")
-    arrivals = _stream(spark, data_dir, "raw_transactions")
-    transactions.start_hot_key_alerts(arrivals, path, min_rows=min_rows, min_pct=min_pct).awaitTermination()
+    with paced_files(spark, table_path(data_dir, "raw_transactions"), TRANSACTIONS) as arrivals:
+        running = transactions.start_hot_key_alerts(arrivals, path, min_rows=min_rows, min_pct=min_pct)
+    running.awaitTermination()
     return transactions.alert_table(spark, path).read()
 
 

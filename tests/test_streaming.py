@@ -110,6 +110,13 @@ def test_hot_key_alerts(spark, deliver, path, awkward_dir):
     assert_matches_sql(alert_table(spark, path).read(), sql.HOT_KEY_ALERTS, awkward_dir)
 
 
+def test_hot_key_alerts_spread_a_backlog_over_enough_tasks(spark, backlog_dir, lake):
+    alerts = queries.stream_hot_key_alerts(spark, backlog_dir, lake=lake)
+    assert alerts.count() == 4
+    assert_matches_sql(alerts, sql.HOT_KEY_ALERTS, backlog_dir)
+    assert state_updates(lake.path("ops/hot_key_alerts")) >= 12
+
+
 def test_model_health(spark, deliver, path, awkward_dir):
     deliver("job_runs", lambda stream: boards.start_model_health(stream, path))
     assert_matches_sql(boards.read_model_health(spark, path), sql.MODEL_HEALTH, awkward_dir)
