@@ -1,12 +1,13 @@
 """Skew-safe joins return the rows of a plain join, through the plan they promise."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import Salting, fanout_join, lookup_join, salted_join
-from evenkeel.plans.explain import plan_facts
+from evenkeel.plans.explain import plan_facts, plan_text
 from evenkeel.plans.settings import BROADCAST_BYTES, TASK_ROWS, overridden
 from evenkeel.plans.sizing import measured_bytes
 from evenkeel.sales.queries import customer_day_totals
@@ -106,3 +107,13 @@ def test_more_customer_totals_make_more_tasks_and_not_larger_ones(spark, tmp_pat
         totals = customer_day_totals(spark, folder)
     assert largest_task_share(totals) * totals.count() < 1500
     assert_matches_sql(totals, CUSTOMER_DAY_TOTALS, folder)
+
+
+@pytest.mark.parametrize("strategy", ["PREAGGREGATED", "BROADCAST"])
+def test_totals_are_not_shuffled_again_to_meet_a_large_dimension(
+    transactions, customers, awkward_dir, large_data_plans, strategy
+):
+    rollup = sales_totals(transactions, customers, strategy=JoinStrategy[strategy])
+    below_join = plan_text(rollup).partition("Join")[2]
+    assert re.findall("HashAggregate|Exchange", below_join)[:3] == ["HashAggregate", "HashAggregate", "Exchange"]
+    assert_matches_sql(rollup, DAILY_SALES, awkward_dir)
