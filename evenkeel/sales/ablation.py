@@ -14,7 +14,8 @@ from evenkeel.functions.numbers import reduction_pct
 from evenkeel.lake import Lake, RawZone
 from evenkeel.plans.explain import PlanFacts, plan_facts
 from evenkeel.plans.materialize import materialize
-from evenkeel.plans.settings import overridden
+from evenkeel.plans.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from evenkeel.plans.sizing import tasks_for
 from evenkeel.quality.parity import compare_rollups, require_parity
 from evenkeel.sales.jobs import BASELINE_FILES, read_rollup
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
@@ -64,10 +65,12 @@ def measure_tuning_steps(
     """
     variant = Variant()
     expected = materialize(Variant(JoinStrategy.PREAGGREGATED, python_rule=False).rollup(spark, raw))
+    # With too few tasks for the input, the sorts before a join would spill every transaction to disk.
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, sum(table.count() for table in raw.read(spark))))
     measured = []
     for position, (step, change) in enumerate({"untuned": {}, **steps}.items()):
         variant, path = replace(variant, **change), lake.path(f"ablation/{step}")
-        times, plans = zip(*(_run(spark, raw, variant, path) for _ in range(repeats)))
+        times, plans = zip(*(_run(spark, raw, variant, path, tasks) for _ in range(repeats)))
         written = read_rollup(spark, path)
         require_parity(compare_rollups(expected, written))
         measured.append(
@@ -90,8 +93,8 @@ def measure_tuning_steps(
     return spark.createDataFrame(pa.Table.from_pylist(measured)).withColumns(gains).drop("seconds_before")
 
 
-def _run(spark: SparkSession, raw: RawZone, variant: Variant, path: str) -> tuple[float, PlanFacts]:
-    with overridden(spark, {"spark.sql.adaptive.enabled": variant.adaptive}):
+def _run(spark: SparkSession, raw: RawZone, variant: Variant, path: str, tasks: int) -> tuple[float, PlanFacts]:
+    with overridden(spark, {"spark.sql.adaptive.enabled": variant.adaptive, SHUFFLE_PARTITIONS: tasks}):
         started = time.perf_counter()
         rollup = variant.rollup(spark, raw)
         if variant.compact_output:

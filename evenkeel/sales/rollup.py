@@ -69,12 +69,16 @@ def sales_totals(
     `strategy` comes from `strategy_for` and the customers are not measured again.
     """
     grain = ["customer_id", *(name for name in by if name not in ("customer_id", "segment"))]
-    sales = classify(transactions, rule).select(*grain, F.lit(1).alias("tx_count"), F.col("amount").alias("revenue"))
+    # A join of every transaction shuffles only the amount, and not the columns that follow from it.
+    carried = [name for name in grain if name not in ("bucket", "amount")]
+    narrow = transactions.withColumn("event_date", event_date()).select(*carried, "amount")
+    derived = {"bucket": rule(F.col("amount")), "tx_count": F.lit(1), "revenue": F.col("amount")}
+    sales = narrow.withColumns(derived).select(*grain, "tx_count", "revenue")
     segments = customers.select("customer_id", "segment")
     if strategy is JoinStrategy.SHUFFLE:
-        matched = sales.join(segments.hint("merge"), "customer_id", "left")
+        matched = narrow.join(segments.hint("merge"), "customer_id", "left").withColumns(derived)
     elif strategy is JoinStrategy.SALTED:
-        matched = salted_join(sales, segments.hint("merge"), "customer_id", salting)
+        matched = salted_join(narrow, segments.hint("merge"), "customer_id", salting).withColumns(derived)
     elif strategy is JoinStrategy.BROADCAST and (measured or fits_broadcast(segments)):
         # What fits a broadcast fits one task, which spares the shuffle before it.
         listings = F.broadcast(_listings(segments.coalesce(1)))

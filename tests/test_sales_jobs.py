@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.lake import RawZone
 from evenkeel.lineage.tracking import Tracker, read_lineage_log
-from evenkeel.plans.explain import plan_facts
+from evenkeel.plans.explain import plan_facts, plan_text
+from evenkeel.plans.settings import TASK_ROWS, overridden, shuffle_partitions
 from evenkeel.quality.parity import ParityError
 from evenkeel.sales import ablation, jobs, landing, maintenance, queries
 from evenkeel.sales.customers import saved_matches
@@ -220,6 +221,24 @@ class TestAblation:
         for before, after in zip(measured, measured[1:]):
             assert after.step_gain_pct == pytest.approx((1 - after.seconds / before.seconds) * 100)
 
+    @pytest.mark.parametrize("strategy", ["SHUFFLE", "SALTED"])
+    def test_buckets_are_not_carried_through_the_join(self, spark, awkward_dir, strategy):
+        rollup = ablation.Variant(JoinStrategy[strategy]).rollup(spark, RawZone.of_data_folder(awkward_dir))
+        _, below_join = plan_text(rollup).split("SortMergeJoin")
+        assert "bucket#" not in below_join
+        assert_matches_sql(rollup, DAILY_SALES, awkward_dir)
+
+    def test_the_timed_runs_get_enough_tasks_for_their_input(self, spark, small_dir, lake, monkeypatch):
+        def write(*arguments):
+            tasks.append(shuffle_partitions(spark))
+            sinks.overwrite_table(*arguments)
+
+        raw, tasks = RawZone.of_data_folder(small_dir), []
+        monkeypatch.setattr(ablation, "overwrite_table", write)
+        with overridden(spark, {TASK_ROWS: raw.read(spark)[0].count() // 20}):
+            ablation.measure_tuning_steps(spark, raw, lake, steps={}, repeats=1)
+        assert min(tasks) >= 20 > shuffle_partitions(spark)
+
     def test_a_step_that_changes_the_figures_is_refused(self, spark, awkward_dir, lake, monkeypatch):
         def lossy(rows, dimension, rule, strategy):
             return sales_totals(rows.where("id > 0") if strategy is JoinStrategy.SALTED else rows, dimension, rule=rule)
