@@ -10,7 +10,9 @@ from pathlib import Path
 
 import pytest
 
-from evenkeel.plans.settings import STREAM_TASK_BYTES, overridden
+from evenkeel.plans.explain import plan_text
+from evenkeel.plans.materialize import materialize
+from evenkeel.plans.settings import STREAM_TASK_BYTES, TASK_ROWS, overridden
 from evenkeel.sales.jobs import read_rollup
 from evenkeel.sales.sql import DAILY_SALES
 from evenkeel.sources.schemas import TABLES, TRANSACTIONS
@@ -75,6 +77,19 @@ def test_daily_sales(spark, deliver, customers, path, awkward_dir):
     assert_matches_sql(read_rollup(spark, path), DAILY_SALES, awkward_dir)
 
 
+def test_daily_sales_joins_a_large_batch_in_enough_tasks(spark, small_dir, large_data_plans, monkeypatch):
+    def save(rows):
+        tasks.extend(re.findall(r"hashpartitioning\(customer_id#\w+, _salt#\w+, (\d+)\)", plan_text(rows)))
+        return materialize(rows)
+
+    tasks = []
+    (count,) = run_sql("SELECT count(*) FROM raw_transactions", small_dir).fetchone()
+    monkeypatch.setattr("evenkeel.streaming.transactions.materialize", save)
+    with overridden(spark, {TASK_ROWS: count // 80}):
+        assert_matches_sql(queries.stream_daily_sales(spark, small_dir), DAILY_SALES, small_dir)
+    assert min(map(int, tasks)) > 40
+
+
 def test_unique_landing(spark, deliver, path, awkward_dir):
     deliver("raw_transactions", lambda stream: start_unique_landing(stream, path))
     assert_landed_once(read_own(spark, path, TRANSACTIONS), awkward_dir)
