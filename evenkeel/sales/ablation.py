@@ -14,7 +14,7 @@ from evenkeel.functions.numbers import reduction_pct
 from evenkeel.lake import Lake, RawZone
 from evenkeel.plans.explain import PlanFacts, plan_facts
 from evenkeel.plans.materialize import materialize
-from evenkeel.plans.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from evenkeel.plans.settings import SHUFFLE_PARTITIONS, overridden
 from evenkeel.plans.sizing import tasks_for
 from evenkeel.quality.parity import compare_rollups, require_parity
 from evenkeel.sales.jobs import BASELINE_FILES, read_rollup
@@ -66,7 +66,7 @@ def measure_tuning_steps(
     variant = Variant()
     expected = materialize(Variant(JoinStrategy.PREAGGREGATED, python_rule=False).rollup(spark, raw))
     # With too few tasks for the input, the sorts before a join would spill every transaction to disk.
-    tasks = max(shuffle_partitions(spark), tasks_for(spark, sum(table.count() for table in raw.read(spark))))
+    tasks = tasks_for(spark, sum(table.count() for table in raw.read(spark)))
     measured = []
     for position, (step, change) in enumerate({"untuned": {}, **steps}.items()):
         variant, path = replace(variant, **change), lake.path(f"ablation/{step}")

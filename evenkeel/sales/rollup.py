@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
-from evenkeel.operators.joins import Salting, lookup_join, preaggregated_join, salted_join
+from evenkeel.operators.joins import Salting, lookup_join, salted_join
 from evenkeel.plans.sizing import fits_broadcast
 
 ROLLUP_KEY = ("event_date", "segment", "bucket")
@@ -84,7 +84,8 @@ def sales_totals(
         listings = F.broadcast(_listings(segments.coalesce(1)))
         matched = _once_per_listing(sales.join(listings, "customer_id", "left"))
     else:
-        matched = _once_per_listing(preaggregated_join(sales, _listings(segments), grain, add_up, salting))
+        totals = salted_join(sales, _listings(segments), "customer_id", salting, "left", add_up, grain[1:])
+        matched = _once_per_listing(totals)
         if {"customer_id", "segment"} <= set(by):
             # Each total has met each of its customer's segments once, so these rows are the groups.
             return matched.select(*by, "tx_count", "revenue")
