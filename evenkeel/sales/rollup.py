@@ -6,6 +6,7 @@ none. It belongs to the date on which it happened, whichever day folder it arriv
 
 from collections.abc import Sequence
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +85,7 @@ def sales_totals(
         listings = F.broadcast(_listings(segments.coalesce(1)))
         matched = _once_per_listing(sales.join(listings, "customer_id", "left"))
     else:
-        totals = salted_join(sales, _listings(segments), "customer_id", salting, "left", add_up, grain[1:])
-        matched = _once_per_listing(totals)
+        matched = _once_per_listing(_listed_totals(narrow, segments, grain[1:], rule, salting))
         if {"customer_id", "segment"} <= set(by):
             # Each total has met each of its customer's segments once, so these rows are the groups.
             return matched.select(*by, "tx_count", "revenue")
@@ -105,6 +105,26 @@ def add_up(totals: DataFrame, by: Sequence[str] = ROLLUP_KEY) -> DataFrame:
     )
 
 
+def _listed_totals(
+    sales: DataFrame, segments: DataFrame, by: Sequence[str], rule: BucketRule, salting: Salting
+) -> DataFrame:
+    """The totals per customer and `by`, each beside the customer's listings."""
+    blanks = {"bucket": F.lit(None), "tx_count": F.lit(None).cast("bigint"), "revenue": F.col("amount")}
+    # A shuffle compresses better with the two columns that vary most side by side.
+    singles = sales.withColumns(blanks).select(*by, "tx_count", "revenue", "customer_id")
+    combine, listed = partial(_add_up_singles, rule=rule), segments.count()
+    return salted_join(singles, _listings(segments), "customer_id", salting, "left", combine, by, listed)
+
+
+def _add_up_singles(rows: DataFrame, by: Sequence[str], rule: BucketRule) -> DataFrame:
+    """Like `add_up`, where a row without a count is a single sale that has yet to get its bucket."""
+    single = F.isnull("tx_count")
+    if "bucket" in by:
+        amount = F.when(single, F.col("revenue"))
+        rows = rows.withColumn("bucket", F.when(single, rule(amount)).otherwise(F.col("bucket")))
+    return add_up(rows.fillna(1, "tx_count"), by)
+
+
 def _listings(segments: DataFrame) -> DataFrame:
     """Repeated customer rows as one row with their number, so that they multiply figures and not rows."""
     return segments.groupBy("customer_id", "segment").agg(F.count("*").alias("listings"))

@@ -69,6 +69,13 @@ def scanned_rows(table: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffled_so_far(spark: SparkSession) -> int:
+    """How many bytes the session's tasks have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def damage(folder: Path | str) -> None:
     """Make any read of the Parquet files in a folder fail, while their sizes and times stay the same."""
     for file in Path(folder).glob("*.parquet"):

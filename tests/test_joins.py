@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.functions.buckets import STANDARD_BUCKETS, per_value
 from evenkeel.operators.joins import Salting, fanout_join, lookup_join, salted_join
 from evenkeel.plans.explain import plan_facts, plan_text
 from evenkeel.plans.settings import BROADCAST_BYTES, TASK_ROWS, overridden
@@ -13,7 +14,14 @@ from evenkeel.plans.sizing import measured_bytes
 from evenkeel.sales.queries import customer_day_totals
 from evenkeel.sales.rollup import JoinStrategy, sales_totals
 from evenkeel.sales.sql import CUSTOMER_DAY_TOTALS, DAILY_SALES
-from tests.support import assert_matches_sql, assert_same_rows, frame, largest_task_share, write_data_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    largest_task_share,
+    shuffled_so_far,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -117,3 +125,37 @@ def test_totals_are_not_shuffled_again_to_meet_a_large_dimension(
     below_join = plan_text(rollup).partition("Join")[2]
     assert re.findall("HashAggregate|Exchange", below_join)[:3] == ["HashAggregate", "HashAggregate", "Exchange"]
     assert_matches_sql(rollup, DAILY_SALES, awkward_dir)
+
+
+@pytest.mark.parametrize(("sold", "listed", "allowed"), [(400_000, 100, 1.15), (100, 400_000, 2.6)])
+def test_a_rollup_shuffles_little_more_than_the_columns_it_reads(spark, large_data_plans, sold, listed, allowed):
+    def drawn(seed, limit):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(limit))
+
+    sales = spark.range(sold, numPartitions=2).select(
+        F.date_add(F.lit(date(2025, 2, 1)), (F.col("id") / 100_000).cast("int")).alias("event_ts"),
+        (drawn(1, 15_000) / 100).alias("amount"),
+        drawn(2, 10**6).alias("customer_id"),
+    )
+    buyers = spark.range(listed, numPartitions=2).select(
+        drawn(2, 10**9).alias("customer_id"), F.lit("STD").alias("segment")
+    )
+    start = shuffled_so_far(spark)
+    for table in (sales, buyers):
+        table.repartition("customer_id").write.save(format="noop", mode="overwrite")
+    plain = shuffled_so_far(spark) - start
+    assert sum(row.tx_count for row in sales_totals(sales, buyers).collect()) == sold
+    assert shuffled_so_far(spark) - start - plain < allowed * plain
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [lambda amount: F.when(amount >= 100, 1), lambda amount: per_value(STANDARD_BUCKETS.as_value_function())(amount)],
+    ids=["with_gaps", "in_python"],
+)
+def test_buckets_follow_from_single_amounts_and_never_from_totals(spark, rule):
+    rows = [(key, amount, datetime(2025, 2, 1)) for key in (0, 1, None) for amount in (15.0, 60.0, 100.0, None) * 3]
+    sales = frame(spark, rows, "customer_id bigint, amount double, event_ts timestamp_ntz")
+    buyers = frame(spark, [(0, "STD"), (1, "VIP"), (1, "VIP")], "customer_id bigint, segment string")
+    rollup = sales_totals(sales, buyers, rule=rule, strategy=JoinStrategy.PREAGGREGATED)
+    assert_same_rows(rollup, sales_totals(sales, buyers, rule=rule, strategy=JoinStrategy.SHUFFLE))
