@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.buckets import STANDARD_BUCKETS, BucketRule
-from evenkeel.operators.joins import Salting, lookup_join, salted_join
+from evenkeel.operators.joins import Salting, combine_in_tasks, lookup_join, salted_join
 from evenkeel.plans.sizing import fits_broadcast
 
 ROLLUP_KEY = ("event_date", "segment", "bucket")
@@ -82,7 +82,7 @@ def sales_totals(
         matched = salted_join(narrow, segments.hint("merge"), "customer_id", salting).withColumns(derived)
     elif strategy is JoinStrategy.BROADCAST and (measured or fits_broadcast(segments)):
         # What fits a broadcast fits one task, which spares the shuffle before it.
-        listings = F.broadcast(_listings(segments.coalesce(1)))
+        listings = F.broadcast(_add_up_listings(_listed_once(segments).coalesce(1), segments.columns))
         matched = _once_per_listing(sales.join(listings, "customer_id", "left"))
     else:
         matched = _once_per_listing(_listed_totals(narrow, segments, grain[1:], rule, salting))
@@ -113,7 +113,8 @@ def _listed_totals(
     # A shuffle compresses better with the two columns that vary most side by side.
     singles = sales.withColumns(blanks).select(*by, "tx_count", "revenue", "customer_id")
     combine, listed = partial(_add_up_singles, rule=rule), segments.count()
-    return salted_join(singles, _listings(segments), "customer_id", salting, "left", combine, by, listed)
+    listings = combine_in_tasks(_listed_once(segments), listed, _add_up_listings, segments.columns)
+    return salted_join(singles, listings, "customer_id", salting, "left", combine, by, listed)
 
 
 def _add_up_singles(rows: DataFrame, by: Sequence[str], rule: BucketRule) -> DataFrame:
@@ -125,9 +126,13 @@ def _add_up_singles(rows: DataFrame, by: Sequence[str], rule: BucketRule) -> Dat
     return add_up(rows.fillna(1, "tx_count"), by)
 
 
-def _listings(segments: DataFrame) -> DataFrame:
+def _listed_once(segments: DataFrame) -> DataFrame:
+    return segments.withColumn("listings", F.lit(1))
+
+
+def _add_up_listings(listings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Repeated customer rows as one row with their number, so that they multiply figures and not rows."""
-    return segments.groupBy("customer_id", "segment").agg(F.count("*").alias("listings"))
+    return listings.groupBy(*by).agg(F.sum("listings").alias("listings"))
 
 
 def _once_per_listing(matched: DataFrame) -> DataFrame:

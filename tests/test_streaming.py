@@ -21,7 +21,15 @@ from evenkeel.streaming import boards, queries, sql
 from evenkeel.streaming.runner import arriving_files
 from evenkeel.streaming.transactions import alert_table, start_daily_sales, start_hot_key_alerts, start_unique_landing
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, parquet_files, rows_of, run_sql, write_file
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    parquet_files,
+    rows_of,
+    run_sql,
+    write_data_folder,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -90,6 +98,24 @@ def test_daily_sales_joins_a_large_batch_in_enough_tasks(spark, small_dir, large
     assert min(map(int, tasks)) > 40
 
 
+@pytest.mark.parametrize("buyers", [2000, 5000])
+def test_daily_sales_groups_more_customers_in_more_tasks(spark, tmp_path, large_data_plans, monkeypatch, buyers):
+    def save(rows):
+        plans.append(plan_text(rows))
+        return materialize(rows)
+
+    plans = []
+    keys = [*range(buyers), *[7, None] * 1000]
+    listed = [(key, ("VIP", "STD", None)[at % 3], None) for at, key in enumerate(keys)]
+    sales = [(1, key, 30.0, datetime(2025, 2, 1), date(2025, 2, 1)) for key in (0, 7, 7, 8, -1, None)]
+    folder = write_data_folder(tmp_path, {"raw_transactions": sales, "raw_customers": listed})
+    monkeypatch.setattr("evenkeel.streaming.transactions.materialize", save)
+    with overridden(spark, {TASK_ROWS: 100}):
+        assert_matches_sql(queries.stream_daily_sales(spark, folder), DAILY_SALES, folder)
+    tasks = re.findall(r"hashpartitioning\(customer_id#\w+, segment#\w+, (\d+)\)", *plans)
+    assert max(map(int, tasks)) == len(listed) // 100
+
+
 def test_unique_landing(spark, deliver, path, awkward_dir):
     deliver("raw_transactions", lambda stream: start_unique_landing(stream, path))
     assert_landed_once(read_own(spark, path, TRANSACTIONS), awkward_dir)
