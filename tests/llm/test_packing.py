@@ -1,19 +1,23 @@
 """Tokenizing documents and packing their pieces."""
 
+import cProfile
 import math
+import pstats
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from evenkeel.llm import queries, tokenizing
 from evenkeel.llm.packing import pack_pieces
 from evenkeel.llm.packing_plan import best_fit, plan_sequences
 from evenkeel.llm.tokenizing import ID_TYPE, token_pieces
 from evenkeel.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
+from evenkeel.llm.word_memory import WordMemory
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -53,6 +57,62 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
     assert_same_rows(token_pieces(documents(spark, rows), vocabulary_path(name), 64), plain_pieces(rows, name, 64))
 
 
+def word_tokenizer():
+    return Tokenizer.from_file(vocabulary_path(WORD_TOKENIZER))
+
+
+def assert_encodes_like(tokenizer, *batches):
+    encoder = tokenizing._Encoder(tokenizer.to_str())
+    for texts in batches:
+        encoded = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded.to_pylist()] == expected
+
+
+def test_new_words_cost_no_python_call_each():
+    words = sorted(set(prose(random.Random(0), 50_000).split()))
+    encoder = tokenizing._Encoder(word_tokenizer().to_str())
+    with cProfile.Profile() as profile:
+        encoder.encode(pa.array([" ".join(words)]))
+    assert pstats.Stats(profile).total_calls < len(words)
+
+
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    used = []
+    monkeypatch.setattr(tokenizing, "_ids", lambda tokenizer, text: used.append((tokenizer.normalizer, text)))
+    tokenizing._letter_encoding(word_tokenizer())("Un Été")
+    assert used == [(None, "un Ã©tÃ©")]
+
+
+@pytest.mark.parametrize("remembered", [0, 500, 200_000])
+def test_known_new_and_overlong_words_keep_their_ids(monkeypatch, remembered):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", remembered)
+    chance = random.Random(0)
+    # Garbled text, made up for the test.
+    signs = [*map(chr, range(256)), *"\u0301İΣẞ中😀", "'s", "<|endoftext|>", *" " * 90]
+    texts = ["".join(chance.choices(signs, k=5000)) for _ in range(8)] + ["Straße" * 50 + "!"]
+    assert_encodes_like(word_tokenizer(), texts[:5], texts[3:], texts[3:], ["", " "])
+
+
+def test_words_of_one_slot_are_not_mistaken_for_each_other():
+    memory = WordMemory(10)
+    memory.remember(pa.array([b"12345678a12345678", b"x" * 65, b"b"]), pa.array([b"first", b"long", b""]))
+    found, values = memory.recall(pa.array([b"12345678b12345678", b"b\0", b"b", b"x" * 65, b"12345678a12345678"]))
+    assert (found.tolist(), values.to_pylist()) == ([2, 4], [b"", b"first"])
+
+
+def test_an_added_token_of_letters_is_found_inside_a_word():
+    tokenizer = word_tokenizer()
+    tokenizer.add_tokens(["zorp"])
+    assert_encodes_like(tokenizer, ["Unzorped zorp, photo"])
+
+
+def test_a_normalizer_may_rewrite_several_letters_at_once():
+    tokenizer = word_tokenizer()
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("ph", "f")])
+    assert_encodes_like(tokenizer, ["Photograph of a phone."])
+
+
 @pytest.mark.parametrize(
     ("lengths", "capacity", "sequences"),
     [([6, 4, 7, 3], 10, 2), ([4, 4, 3, 3, 3, 3], 10, 2), ([8, 8, 5, 5, 5, 5, 5, 5], 23, 2), ([6, 6, 6, 2], 10, 3)],
